@@ -111,7 +111,8 @@ def server_error_incidents(
         .withColumnsRenamed({"start": "incident_start", "end": "incident_end"})
     )
     first, after = (time_slot(edge, slot_seconds) for edge in ("incident_start", "incident_end"))
-    slots = incidents.select("incident_start", F.explode(F.sequence(first, after - 1)).alias("slot"))
+    slot = F.explode(F.sequence(first, after - 1)).alias("slot")
+    slots = incidents.select("incident_start", slot)
     affected = (
         join_per_key(requests.where(is_server_error()), slots, ["slot"])
         .groupBy("incident_start")
@@ -136,7 +137,10 @@ def error_rate_anomalies(
         timed_requests(logs)
         .where(F.col("action").isNotNull())
         .groupBy("action", slot_start("timestamp", HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("requests"), F.avg(F.col("is_error").cast("int")).alias("error_rate"))
+        .agg(
+            F.count("*").alias("requests"),
+            (F.count_if("is_error") / F.count("*")).alias("error_rate"),
+        )
         .withColumn("hour", time_slot("hour_start", HOUR))
     )
     baseline = Window.partitionBy("action").orderBy("hour").rangeBetween(-baseline_hours, -1)
@@ -154,27 +158,28 @@ def error_rate_anomalies(
 def error_recovery_times(logs: DataFrame, within_seconds: int = HOUR) -> DataFrame:
     """For each failure, the same user's next success at the same action, if it comes in time."""
     keys, failed = ["user_id", "action"], F.col("is_error")
-    moments = (
+    attempts = (
         timed_requests(logs)
         .where(F.col("action").isNotNull() & F.col("status_code").isNotNull())
-        .groupBy(*keys, "timestamp")
-        .agg(
-            F.max(F.when(failed, F.col("status_code"))).alias("status_code"),
-            F.bool_or(~failed).alias("succeeded"),
-        )
         .withColumn("backwards", -F.unix_micros("timestamp"))
     )
+    at_one_instant = [
+        F.max("timestamp").alias("timestamp"),
+        F.max(F.when(failed, F.col("status_code"))).alias("status_code"),
+        F.bool_or(~failed).alias("succeeded"),
+    ]
+    # Going backwards in time, the previous success is the next one.
     success = F.when(F.col("succeeded"), F.col("timestamp"))
-    wait = micros_between("timestamp", "next_success")
+    wait = micros_between("timestamp", "previous")
     in_time = wait <= within_seconds * MICROS_PER_SECOND
     return (
-        with_previous(moments, keys, ["backwards"], success, "next_success")
+        with_previous(attempts, keys, ["backwards"], success, merged=at_one_instant)
         .where(F.col("status_code").isNotNull())
         .select(
             *keys,
             F.col("timestamp").alias("failed_at"),
             "status_code",
-            F.when(in_time, F.col("next_success")).alias("recovered_at"),
+            F.when(in_time, F.col("previous")).alias("recovered_at"),
             F.when(in_time, wait / MICROS_PER_SECOND).alias("recovery_seconds"),
         )
     )

@@ -1,4 +1,4 @@
-"""What users do in sequence. No user's rows are ever sorted in one task."""
+"""What users do in sequence. A hot user's rows are never sorted in one task."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from loglake.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, utc_date
 from loglake.operators.cleaning import timed_requests
-from loglake.operators.joins import join_per_key
 from loglake.operators.ordering import pause_slot, with_previous, with_run_start
+from loglake.operators.skew import split_hot_keys, with_group_values
 from loglake.session import materialize
 
 SESSION_PAUSE_SECONDS = 30 * MINUTE
@@ -17,30 +17,38 @@ SESSION_PAUSE_SECONDS = 30 * MINUTE
 
 def user_sessions(logs: DataFrame, pause_seconds: int = SESSION_PAUSE_SECONDS) -> DataFrame:
     """Cut each user's requests into sessions at longer pauses; tell which ended in an error."""
-    span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-    pieces = materialize(
-        timed_requests(logs)
-        .groupBy("user_id", pause_slot("timestamp", pause_seconds), "action")
-        .agg(
-            F.min("timestamp").alias("first_at"),
-            F.max("timestamp").alias("last_at"),
-            F.count("*").alias("requests"),
-            F.count_if("is_error").alias("errors"),
-            F.max(F.when(F.col("is_error"), F.col("timestamp"))).alias("last_error_at"),
-        )
+    user = ["user_id"]
+    ordinary, hot = split_hot_keys(timed_requests(logs), user)
+    sessions = _sessions(with_run_start(_spans(ordinary, pause_seconds), user, pause_seconds))
+    if hot is None:
+        return sessions
+
+    # Actions can be free text, so a hot user's sessions are found from the slots alone.
+    spans = materialize(_spans(hot, pause_seconds))
+    slots = spans.groupBy("user_id", "slot").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     )
-    slots = with_run_start(pieces.groupBy("user_id", "slot").agg(*span), ["user_id"], pause_seconds)
-    starts = slots.select("user_id", "slot", F.col("run_start").alias("session_start"))
-    return (
-        pieces.join(starts, ["user_id", "slot"])
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("last_at").alias("session_end"),
-            F.sum("requests").alias("requests"),
-            F.sum("errors").alias("errors"),
-            F.count_distinct("action").alias("actions"),
-            F.max("last_error_at").eqNullSafe(F.max("last_at")).alias("ended_in_error"),
-        )
+    starts = with_run_start(slots, user, pause_seconds).select("user_id", "slot", "run_start")
+    return sessions.union(_sessions(spans.join(starts, ["user_id", "slot"])))
+
+
+def _spans(requests: DataFrame, pause_seconds: int) -> DataFrame:
+    return requests.groupBy("user_id", pause_slot("timestamp", pause_seconds), "action").agg(
+        F.min("timestamp").alias("first_at"),
+        F.max("timestamp").alias("last_at"),
+        F.count("*").alias("requests"),
+        F.count_if("is_error").alias("errors"),
+        F.max(F.when(F.col("is_error"), F.col("timestamp"))).alias("last_error_at"),
+    )
+
+
+def _sessions(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("user_id", F.col("run_start").alias("session_start")).agg(
+        F.max("last_at").alias("session_end"),
+        F.sum("requests").alias("requests"),
+        F.sum("errors").alias("errors"),
+        F.count_distinct("action").alias("actions"),
+        F.max("last_error_at").eqNullSafe(F.max("last_at")).alias("ended_in_error"),
     )
 
 
@@ -51,21 +59,19 @@ def action_transitions(logs: DataFrame, pause_seconds: int = SESSION_PAUSE_SECON
     """
     order, origin = ["timestamp", "log_id", "action", "is_error"], ["from_action", "from_error"]
     requests = timed_requests(logs).where(F.col("action").isNotNull())
-    requests = requests.select("user_id", *order).distinct()
-    step = F.struct("timestamp", "action", "is_error")
+    pause = micros_between("previous.timestamp", "timestamp")
     counts = materialize(
-        with_previous(requests, ["user_id"], order, step, "before")
-        .where(micros_between("before.timestamp", "timestamp") <= pause_seconds * MICROS_PER_SECOND)
+        with_previous(requests, ["user_id"], order, F.struct("timestamp", "action", "is_error"))
+        .where(pause <= pause_seconds * MICROS_PER_SECOND)
         .groupBy(
-            F.col("before.action").alias("from_action"),
-            F.col("before.is_error").alias("from_error"),
+            F.col("previous.action").alias("from_action"),
+            F.col("previous.is_error").alias("from_error"),
             F.col("action").alias("to_action"),
         )
         .agg(F.count("*").alias("transitions"))
     )
-    totals = counts.groupBy(*origin).agg(F.sum("transitions").alias("total"))
-    share = (F.col("transitions") / F.col("total")).alias("share")
-    return join_per_key(counts, totals, origin).select(*counts.columns, share)
+    totalled = with_group_values(counts, origin, {"total": F.sum("transitions")})
+    return totalled.select(*counts.columns, (F.col("transitions") / F.col("total")).alias("share"))
 
 
 def action_funnel(
@@ -95,11 +101,15 @@ def action_funnel(
         for number, visits in enumerate(reached, start=1)
     ]
     per_stage = [F.count_if(F.col("stage_no") == number + 1) for number in range(len(stages))]
-    days = reduce(DataFrame.union, numbered).groupBy("event_day").agg(F.array(*per_stage).alias("all"))
-    return days.select("*", F.posexplode("all").alias("index", "users")).select(
-        "event_day",
-        (F.col("index") + 1).alias("stage_no"),
-        F.lit(list(stages))[F.col("index")].alias("action"),
-        "users",
-        (F.col("users") / F.col("all")[0]).alias("conversion"),
+    days = reduce(DataFrame.union, numbered).groupBy("event_day")
+    return (
+        days.agg(F.array(*per_stage).alias("funnel"))
+        .select("*", F.posexplode("funnel").alias("index", "users"))
+        .select(
+            "event_day",
+            (F.col("index") + 1).alias("stage_no"),
+            F.lit(list(stages))[F.col("index")].alias("action"),
+            "users",
+            (F.col("users") / F.col("funnel")[0]).alias("conversion"),
+        )
     )

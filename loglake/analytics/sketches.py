@@ -76,7 +76,8 @@ def approx_heavy_users(logs: DataFrame, share: float = 0.01, tolerance: float =
     # A sketch that tracks k items is off by less than 3 / k of its total.
     tracked = math.ceil(3 / tolerance)
     candidates = min(tracked, math.ceil(2 / (share - tolerance)))
-    measures = F.when(F.col("is_error"), F.lit(["requests", "errors"])).otherwise(F.lit(["requests"]))
+    both, requests_only = F.lit(["requests", "errors"]), F.lit(["requests"])
+    measures = F.when(F.col("is_error"), both).otherwise(requests_only)
     sketches = (
         clean_logs(logs)
         .withColumn("group", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))

@@ -13,15 +13,12 @@ from loglake.session import materialize
 
 def feed_delivery_gaps(listings: DataFrame, factor: float = 3) -> DataFrame:
     """The pauses between a feed's file stamps that exceed ``factor`` times its median pause."""
-    stamps = (
-        listings.select(feed_name("object_key").alias("feed"), key_stamp("object_key").alias("gap_end"))
-        .where((F.col("feed") != "") & F.col("gap_end").isNotNull())
-        .distinct()
-    )
+    stamps = listings.select(feed_name("object_key"), key_stamp("object_key")).toDF("feed", "stamp")
+    deliveries = materialize(stamps.distinct()).where(F.col("feed") != "").dropna()
     gaps = materialize(
-        with_previous(stamps, ["feed"], ["gap_end"], F.col("gap_end"), "gap_start")
-        .dropna(subset="gap_start")
-        .select("feed", "gap_start", "gap_end")
+        with_previous(deliveries, ["feed"], ["stamp"], F.col("stamp"))
+        .where(F.col("previous").isNotNull())
+        .select("feed", F.col("previous").alias("gap_start"), F.col("stamp").alias("gap_end"))
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
     )
     histogram = gaps.groupBy("feed", "gap_seconds").count()

@@ -13,7 +13,7 @@ from loglake.functions.keys import (
 )
 from loglake.functions.status import is_error
 from loglake.operators.components import connected_components
-from loglake.operators.joins import join_per_key
+from loglake.operators.skew import with_group_values
 from loglake.schema import LOG_COLUMNS
 from loglake.session import materialize
 from loglake.sources.objects import Objects
@@ -62,10 +62,9 @@ def duplicate_deliveries(landing: Objects, archive: Objects) -> DataFrame:
     archived = archive.digests().withColumn("zone", F.lit("archive"))
     files = materialize(waiting.union(archived).where(F.col("size_bytes") > 0))
     identity = F.struct("last_modified", "object_key", "zone")
-    contents = files.groupBy("sha256").agg(
-        F.count("*").alias("copies"), F.min(identity).alias("original")
-    )
-    return join_per_key(files, contents.where(F.col("copies") > 1), ["sha256"]).select(
+    group = {"copies": F.count("*"), "original": F.min(identity)}
+    copies = with_group_values(files, ["sha256"], group).where(F.col("copies") > 1)
+    return copies.select(
         "zone",
         "object_key",
         "sha256",
@@ -127,19 +126,10 @@ def overlapping_file_groups(logs: DataFrame) -> DataFrame:
     record = ["log_id", "timestamp"]
     sightings = logs.select(*record, "source_key").dropna()
     # Linking each file to the record's least file connects as much as linking all pairs would.
-    shared = (
-        sightings.groupBy(*record)
-        .agg(F.min("source_key").alias("least"), F.max("source_key").alias("greatest"))
-        .where(F.col("least") != F.col("greatest"))
-        .drop("greatest")
-    )
-    links = join_per_key(sightings, shared, record).select("source_key", "least")
-    roots = connected_components(links).toDF("source_key", "root")
+    links = with_group_values(sightings, record, {"least": F.min("source_key")})
+    roots = connected_components(links.select("source_key", "least")).toDF("source_key", "root")
 
     files = logs.groupBy("source_key").count().join(roots, "source_key", "left")
     files = materialize(files.withColumn("group_key", F.coalesce("root", "source_key")))
-    groups = files.groupBy("group_key").agg(
-        F.count("*").alias("group_files"), F.sum("count").alias("group_rows")
-    )
-    grouped = join_per_key(files, groups, ["group_key"])
-    return grouped.select("source_key", "group_key", "group_files", "group_rows")
+    sizes = {"group_files": F.count("*"), "group_rows": F.sum("count")}
+    return with_group_values(files, ["group_key"], sizes).select("source_key", "group_key", *sizes)

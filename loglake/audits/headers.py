@@ -30,11 +30,12 @@ def validate_csv_headers(objects: Objects) -> DataFrame:
     Case, padding and quoting of the names do not matter.
     """
     header = F.col("header")
+    missing = F.array_except(expected_names(), _names(header))
     return objects.headers().select(
         "object_key",
         header_verdict(header).alias("verdict"),
         F.size(_names(header)).alias("column_count"),
-        F.array_join(F.array_except(expected_names(), _names(header)), ",").alias("missing_columns"),
+        F.array_join(missing, ",").alias("missing_columns"),
     )
 
 

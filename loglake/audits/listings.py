@@ -11,7 +11,9 @@ from loglake.functions.times import seconds_between
 from loglake.operators.ordering import with_previous
 
 
-def poll_new_files(polls: DataFrame, listings: DataFrame, landing: str = LANDING_PREFIX) -> DataFrame:
+def poll_new_files(
+    polls: DataFrame, listings: DataFrame, landing: str = LANDING_PREFIX
+) -> DataFrame:
     """For each run: whether it had CSV files to process, how many, and the longest wait."""
     is_work = is_csv_in("object_key", landing)
     seen = listings.groupBy("poll_id").agg(
@@ -76,8 +78,8 @@ def files_left_after_success(
 
 
 def _with_previous_run(polls: DataFrame) -> DataFrame:
-    run = F.struct("poll_id", "polled_at", "exit_code")
-    return with_previous(polls, [], ["polled_at", "poll_id"], run, "previous")
+    run = ["polled_at", "poll_id", "exit_code"]
+    return with_previous(polls, [], run, F.struct(*run))
 
 
 def _beside_previous_listing(runs: DataFrame, listings: DataFrame) -> DataFrame:

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglake.audits import feeds, files, headers, listings, rows
 from loglake.functions.keys import ARCHIVE_PREFIX, is_batch_input, is_csv_in
-from loglake.sources.datasets import read_archive, read_landing, read_listings, read_logs, read_polls
+from loglake.sources.datasets import (
+    read_archive,
+    read_landing,
+    read_listings,
+    read_logs,
+    read_polls,
+)
 
 
 def validate_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each waiting file's header matches the log schema."""
-    return headers.validate_csv_headers(read_landing(spark, data_dir).where(is_csv_in("object_key")))
+    waiting = read_landing(spark, data_dir).where(is_csv_in("object_key"))
+    return headers.validate_csv_headers(waiting)
 
 
 def scan_logs_by_header(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loglake.functions.times import utc_date
 from loglake.operators.aggregates import most_frequent
 from loglake.operators.cleaning import drop_anonymous, normalize_action
-from loglake.operators.joins import join_per_key
+from loglake.operators.skew import with_group_values
 from loglake.schema import LOG_COLUMNS
 from loglake.session import materialize
 
@@ -17,8 +17,8 @@ def conflicting_log_ids(logs: DataFrame) -> DataFrame:
     ``kind`` is ``repeat`` (not at all, but for the case of the action), ``status_changed`` (only
     in status) or ``id_clash`` (unrelated records share the id).
     """
-    counts = logs.dropna(subset="log_id").groupBy("log_id").count()
-    repeated = counts.where(F.col("count") > 1).select("log_id")
+    identified = normalize_action(logs).where(F.col("log_id").isNotNull())
+    counted = with_group_values(identified, ["log_id"], {"copies": F.count("*")})
     request = F.struct("timestamp", "user_id", "action")
     versions = F.count_distinct(F.struct(request, "status_code"))
     kind = (
@@ -28,7 +28,7 @@ def conflicting_log_ids(logs: DataFrame) -> DataFrame:
     )
     # Most ids are unique; only the others are worth the distinct counts.
     return (
-        join_per_key(normalize_action(logs), repeated, ["log_id"], "left_semi")
+        counted.where(F.col("copies") > 1)
         .groupBy("log_id")
         .agg(
             F.count("*").alias("row_count"),

@@ -66,7 +66,8 @@ def fit(featured: DataFrame) -> ErrorModel:
         "count",
     )
     fitted = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5).fit(training)
-    return ErrorModel(fitted.intercept, dict(zip(_FEATURES, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return ErrorModel(fitted.intercept, dict(zip(_FEATURES, weights)))
 
 
 def with_features(requests: DataFrame, is_past: Column) -> DataFrame:
@@ -76,9 +77,8 @@ def with_features(requests: DataFrame, is_past: Column) -> DataFrame:
     )
     overall = actions.select(_error_share(F.col("requests"))).first()[0]
     errors = F.sum(F.when(F.col("is_error"), F.col("requests")))
-    action_odds = actions.groupBy("action").agg(
-        _excess_odds(errors, F.sum("requests"), overall, _ACTION_PRIOR_REQUESTS).alias("action_odds")
-    )
+    odds = _excess_odds(errors, F.sum("requests"), overall, _ACTION_PRIOR_REQUESTS)
+    action_odds = actions.groupBy("action").agg(odds.alias("action_odds"))
     requests = requests.withColumns(
         {"day": time_slot("timestamp", DAY), "minute": time_slot("timestamp", MINUTE)}
     )
@@ -97,7 +97,8 @@ def _user_history(requests: DataFrame, overall: float) -> DataFrame:
     days = requests.groupBy("user_id", "day").agg(
         F.count("*").alias("requests"), F.count_if("is_error").alias("errors")
     )
-    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     errors, total = F.sum("errors").over(earlier), F.sum("requests").over(earlier)
     odds = _excess_odds(errors, total, overall, _USER_PRIOR_REQUESTS)
     return days.select("user_id", "day", odds.alias("user_odds"))
@@ -111,8 +112,9 @@ def _outages(requests: DataFrame) -> DataFrame:
     ages = F.explode(F.sequence(F.lit(1), F.lit(max(_OUTAGE_MINUTES.values()))))
 
     def share(span: int) -> Column:
-        errors, total = (F.sum(F.when(F.col("age") <= span, minutes[name])) for name in ("errors", "requests"))
-        return errors / (total + _OUTAGE_PRIOR_REQUESTS)
+        recent = F.col("age") <= span
+        total = F.sum(F.when(recent, F.col("requests"))) + _OUTAGE_PRIOR_REQUESTS
+        return F.sum(F.when(recent, F.col("errors"))) / total
 
     return (
         minutes.withColumn("age", ages)
@@ -123,20 +125,20 @@ def _outages(requests: DataFrame) -> DataFrame:
 
 def _retries(requests: DataFrame) -> DataFrame:
     """The moments that closely follow a failure of the same user, and whether they repeat it."""
-    moments = requests.groupBy("user_id", "timestamp").agg(
+    at_one_instant = [
         F.max(F.xxhash64("action")).alias("tried"),
         F.max(F.when(F.col("is_error"), F.xxhash64("action"))).alias("failed"),
-    )
+    ]
     moment = F.struct("timestamp", "failed")
     return (
-        with_previous(moments, ["user_id"], ["timestamp"], moment, "before")
-        .where(F.col("before.failed").isNotNull())
-        .where(seconds_between("before.timestamp", "timestamp") <= _RETRY_SECONDS)
+        with_previous(requests, ["user_id"], ["timestamp"], moment, merged=at_one_instant)
+        .where(F.col("previous.failed").isNotNull())
+        .where(seconds_between("previous.timestamp", "timestamp") <= _RETRY_SECONDS)
         .select(
             "user_id",
             "timestamp",
             F.lit(1.0).alias("after_error"),
-            (F.col("before.failed") == F.col("tried")).cast("double").alias("retry"),
+            (F.col("previous.failed") == F.col("tried")).cast("double").alias("retry"),
         )
     )
 

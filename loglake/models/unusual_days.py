@@ -48,7 +48,8 @@ def score_user_days(logs: DataFrame, min_other_days: int = 3) -> DataFrame:
 
     columns = [name for categories in mixes.values() for name in categories]
     population = days.agg(*[F.sum(name).alias(name) for name in ["requests", *columns]]).first()
-    shares = {name: ((population[name] or 0) + 1) / ((population.requests or 0) + 2) for name in columns}
+    total = (population.requests or 0) + 2
+    shares = {name: ((population[name] or 0) + 1) / total for name in columns}
     measured = materialize(_measure(days, mixes, shares))
     scored = _with_z_scores(measured).where(F.col("other_days") >= min_other_days)
 
@@ -121,14 +122,13 @@ def _measure(
         for name, share in shares.items()
     }
 
+    def evidence(name: str) -> Column:
+        count, expected = F.col(name), requests * F.col(f"usual_{name}")
+        return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
+
     def surprise(categories: dict[str, Column]) -> Column:
         """The root of the likelihood-ratio statistic of the day's mix against the usual one."""
-        terms = (
-            F.when(days[name] > 0, days[name] * F.log(days[name] / requests / F.col(f"usual_{name}")))
-            .otherwise(0.0)
-            for name in categories
-        )
-        return F.sqrt(F.greatest(2 * sum(terms), F.lit(0.0)))
+        return F.sqrt(F.greatest(2 * sum(map(evidence, categories)), F.lit(0.0)))
 
     error_rate = F.try_divide("failed", requests)
     more_errors = F.coalesce(F.signum(error_rate - F.col("usual_failed")), F.lit(0.0))
@@ -151,7 +151,8 @@ def _measure(
 
 
 def _with_z_scores(measured: DataFrame) -> DataFrame:
-    variances = measured.groupBy("user_id").agg(*[F.variance(name).alias(name) for name in MEASURES])
+    accounts = measured.groupBy("user_id")
+    variances = accounts.agg(*[F.variance(name).alias(name) for name in MEASURES])
     typical = variances.agg(*[F.avg(name).alias(name) for name in MEASURES]).first()
     other_days = F.col("other_days")
 
@@ -161,7 +162,7 @@ def _with_z_scores(measured: DataFrame) -> DataFrame:
         squares = _on_other_days(value**2) - other_days * mean**2
         variance = (squares + (typical[name] or 0) * _PRIOR_DAYS) / (other_days - 1 + _PRIOR_DAYS)
         # The mean of a few days is uncertain itself, which widens what can be expected.
-        variance = F.greatest(variance, F.lit(_MIN_SPREAD**2)) * (1 + F.try_divide(F.lit(1), other_days))
-        return (value - mean) / F.sqrt(variance)
+        widening = F.try_divide(other_days + 1, other_days)
+        return (value - mean) / F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2)) * widening)
 
     return measured.withColumns({f"{name}_z": z_score(name) for name in MEASURES})

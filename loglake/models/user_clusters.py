@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.operators.cleaning import clean_logs
@@ -30,12 +30,12 @@ def cluster_users(
     shares = [F.count_if(F.col("action") == action) / F.count("*") for action in actions]
     users = materialize(
         requests.groupBy("user_id")
-        .agg(F.count("*").alias("requests"), F.array(*shares).cast("array<double>").alias("profile"))
+        .agg(F.count("*").alias("requests"), _doubles(shares).alias("profile"))
         .where(F.col("requests") >= min_requests)
     )
     users = _with_cluster(users, clusters)
     means = [F.avg(F.col("profile")[index]) for index in range(len(actions))]
-    centres = users.groupBy("cluster_id").agg(F.array(*means).cast("array<double>").alias("centre"))
+    centres = users.groupBy("cluster_id").agg(_doubles(means).alias("centre"))
     squares = ((F.col("profile")[i] - F.col("centre")[i]) ** 2 for i in range(len(actions)))
     distance = F.sqrt(sum(squares, F.lit(0.0))).alias("distance")
     # There is one centre per cluster, so the broadcast is bounded.
@@ -43,6 +43,10 @@ def cluster_users(
     return located.select("user_id", "requests", "cluster_id", distance)
 
 
+def _doubles(values: list[Column]) -> Column:
+    return F.array(*values).cast("array<double>")
+
+
 def _with_cluster(users: DataFrame, clusters: int) -> DataFrame:
     features = array_to_vector("profile")
     profiles = materialize(users.groupBy("profile").count())
@@ -50,7 +54,9 @@ def _with_cluster(users: DataFrame, clusters: int) -> DataFrame:
     if clusters < 2:
         return users.withColumn("cluster_id", F.lit(0))
 
-    kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", maxIter=200, tol=1e-5)
+    kmeans = KMeans(
+        k=clusters, weightCol="count", predictionCol="cluster_id", maxIter=200, tol=1e-5
+    )
     for seed in range(_MAX_RESTARTS):
         model = kmeans.setSeed(seed).fit(profiles.withColumn("features", features))
         # An unlucky start can leave a cluster empty.

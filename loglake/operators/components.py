@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.operators.joins import join_per_key
-from loglake.session import materialize
+from loglake.session import is_empty, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,4 +49,4 @@ def _only_stars(links: DataFrame) -> bool:
     """True once every node that points somewhere has no other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
     degrees = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("links"))
-    return degrees.where((F.col("points") == 1) & (F.col("links") > 1)).isEmpty()
+    return is_empty(degrees.where((F.col("points") == 1) & (F.col("links") > 1)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.keys import LANDING_PREFIX, archive_key, landing_key
-from loglake.operators.joins import join_per_key
+from loglake.operators.skew import with_group_values
 
 
 def plan_landing_keys(
@@ -17,8 +17,7 @@ def plan_landing_keys(
     Folders are dropped from the key, so files of one name on several hosts collide.
     """
     planned = sources.withColumn("target_key", landing_key("source_path", stamp, landing))
-    sharing = planned.groupBy("target_key").agg(F.count("*").alias("files_with_key"))
-    return join_per_key(planned, sharing, ["target_key"]).select(*planned.columns, "files_with_key")
+    return with_group_values(planned, ["target_key"], {"files_with_key": F.count("*")})
 
 
 def plan_archive_keys(objects: DataFrame) -> DataFrame:

@@ -6,41 +6,63 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglake.functions.times import MICROS_PER_SECOND, micros_between, time_slot
+from loglake.operators.skew import split_hot_keys
 from loglake.session import materialize
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    merged: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add the last non-null ``value`` among the earlier rows of the same key as column ``name``.
+    """Add ``previous``: the last non-null ``value`` among the earlier rows of the same key.
+
+    Rows that are equal in ``keys`` and ``order`` first become one, with the aggregates in
+    ``merged``; other columns are dropped. Keys must not be null, and there may be none at all.
+    """
+
+    def merge(part: DataFrame) -> DataFrame:
+        if merged:
+            return part.groupBy(*keys, *order).agg(*merged)
+        return part.select(*keys, *order).distinct()
+
+    if not keys:
+        return _in_slices(merge(rows), keys, order, value)
+    ordinary, hot = split_hot_keys(rows, keys)
+    result = merge(ordinary).withColumn("previous", _look_back(value, keys, order))
+    return result if hot is None else result.union(_in_slices(merge(hot), keys, order, value))
+
+
+def _look_back(value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
+    in_order = Window.partitionBy(*partition).orderBy(*order)
+    return F.last(value, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
-    Keys must not be null, and no two rows may be equal in keys and order.
 
-    The rows are cut into even slices of their sort order, so a hot key spans many slices, even if
-    all its rows share one timestamp. A window looks back inside each slice. Only the first key of
-    a slice can continue from earlier ones, so what is handed across is at most one row per slice.
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column
+) -> DataFrame:
+    """Cut the sort order into even slices, look back inside each, and hand over between them.
+
+    A key spans many slices even if all its rows share one timestamp.
     """
     # Slice bounds come from a random sample; storing the slices makes both passes agree on them.
     sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_value", value)
-
-    def look_back(partition: Sequence[str], by: Sequence[str]) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(*by)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        return F.last("_value", ignorenulls=True).over(earlier)
-
-    place = F.when(F.col("_value").isNotNull(), F.struct(*order))
+        rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
+    )
+    last_value = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
     handed_over = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.max_by("_value", place).alias("_value"))
-        .select(*keys, "_slice", look_back(keys, ["_slice"]).alias("_handed_over"))
-        .where(F.col("_handed_over").isNotNull())
+        sliced.groupBy(*keys, "slice")
+        .agg(last_value.alias("last"))
+        .select(*keys, "slice", _look_back(F.col("last"), keys, ["slice"]).alias("handed_over"))
+        .where(F.col("handed_over").isNotNull())
     )
     return (
-        sliced.withColumn("_inside", look_back([*keys, "_slice"], order))
-        .join(handed_over, [*keys, "_slice"], "left")
-        .select(*rows.columns, F.coalesce("_inside", "_handed_over").alias(name))
+        sliced.withColumn("inside", _look_back(value, [*keys, "slice"], order))
+        # Only the first key of a slice can continue from earlier ones: one row per slice at most.
+        .join(F.broadcast(handed_over), [*keys, "slice"], "left")
+        .select(*rows.columns, F.coalesce("inside", "handed_over").alias("previous"))
     )
 
 
@@ -52,8 +74,8 @@ def pause_slot(timestamp: Column | str, pause_seconds: int) -> Column:
 def with_run_start(spans: DataFrame, keys: Sequence[str], pause_seconds: int) -> DataFrame:
     """Chain a key's spans (``first_at`` to ``last_at``) into runs, and add ``run_start``.
 
-    A run ends at a pause of more than ``pause_seconds``. Spans may overlap. Make them by grouping
-    on :func:`pause_slot`: then the calendar bounds their number, however busy the key is.
+    A run ends at a pause of more than ``pause_seconds``. Spans may overlap. Give a hot key one
+    span per :func:`pause_slot`: then the calendar bounds their number, however busy it is.
     """
     in_order = Window.partitionBy(*keys).orderBy("first_at", "last_at")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

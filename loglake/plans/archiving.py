@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loglake.functions.keys import archive_key
 from loglake.lake import SUPERSEDED_PREFIX, Lake
-from loglake.session import materialize
+from loglake.session import is_empty, materialize
 from loglake.sources.csv_logs import list_zone
 from loglake.sources.manifests import map_files
 from loglake.sources.storage import Folder
@@ -19,10 +19,8 @@ class ArchiveIncomplete(OSError):
     """Some files could not be moved; all others were. ``failures`` lists them with their errors."""
 
     def __init__(self, failures: DataFrame):
-        example = failures.first()
-        super().__init__(
-            f"{failures.count()} file(s) not archived, such as {example.object_key}: {example.error}"
-        )
+        key, error = failures.first()
+        super().__init__(f"{failures.count()} file(s) not archived, such as {key}: {error}")
         self.failures = failures
 
 
@@ -39,7 +37,8 @@ def archive_files(spark: SparkSession, lake: Lake) -> DataFrame:
         .when(F.col("archive_holds") == "other", "replaced")
         .otherwise("moved")
     )
-    return inspect_archived(files.select("object_key", "archive_key", outcome.alias("outcome")), lake)
+    report = files.select("object_key", "archive_key", outcome.alias("outcome"))
+    return inspect_archived(report, lake)
 
 
 def with_archive_key(files: DataFrame, lake: Lake) -> DataFrame:
@@ -66,9 +65,10 @@ def move_to_archive(files: DataFrame, lake: Lake) -> None:
 
     def move(file: dict) -> dict | None:
         source, target = file["object_key"], file["archive_key"]
+        as_listed = file["size_bytes"], file["modified_micros"]
         try:
             found = root.stat(source)
-            if found and (found.size_bytes, found.modified_micros) != (file["size"], file["micros"]):
+            if found and (found.size_bytes, found.modified_micros) != as_listed:
                 return None
             if _archive_holds(root, source, target) == "other":
                 root.move(target, f"{SUPERSEDED_PREFIX}{root.sha256(target)}/{target}")
@@ -80,12 +80,12 @@ def move_to_archive(files: DataFrame, lake: Lake) -> None:
     listed = with_archive_key(files, lake).select(
         "object_key",
         "archive_key",
-        F.col("size_bytes").alias("size"),
-        F.unix_micros("last_modified").alias("micros"),
+        "size_bytes",
+        F.unix_micros("last_modified").alias("modified_micros"),
     )
     results = map_files(listed, root, move, "error string")
     failures = materialize(results.dropna(subset="error").select("object_key", "error"))
-    if not failures.isEmpty():
+    if not is_empty(failures):
         raise ArchiveIncomplete(failures)
 
 

@@ -17,7 +17,7 @@ from loglake.plans.archiving import inspect_archived, move_to_archive
 from loglake.plans.landing import land_files
 from loglake.plans.loading import count_loads, deliveries, with_rows_written
 from loglake.schema import CLEAN_COLUMNS
-from loglake.session import materialize
+from loglake.session import is_empty, materialize
 from loglake.sources.csv_logs import NoInputFiles, list_zone, read_listed, scan_logs_csv
 from loglake.sources.tables import Change
 
@@ -67,7 +67,7 @@ def orchestrate_landing_run(spark: SparkSession, lake: Lake) -> DataFrame:
     """
     was_read = is_batch_input("object_key", lake.landing)
     files = materialize(list_zone(spark, lake, lake.landing).withColumn("was_read", was_read))
-    if not files.isEmpty():
+    if not is_empty(files):
         _replace_from_files(files.where("was_read"), lake)
         move_to_archive(files, lake)
     counted = with_rows_written(files, lake).fillna(0, "rows_written")
@@ -76,7 +76,7 @@ def orchestrate_landing_run(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def _replace_from_files(files: DataFrame, lake: Lake) -> None:
-    if files.isEmpty():
+    if is_empty(files):
         raise NoInputFiles(lake.root.uri(lake.landing))
     # The table does not say which file a row is from, so the counts need the parsed rows again.
     cleaned = clean_logs(read_listed(lake, lake.landing, files)).persist()

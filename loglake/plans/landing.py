@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from loglake.functions.keys import landing_key
 from loglake.lake import TABLE_PREFIX, Lake
-from loglake.operators.joins import join_per_key
 from loglake.operators.naming import plan_landing_keys
-from loglake.session import materialize
+from loglake.operators.skew import with_group_values
+from loglake.session import is_empty, materialize
 from loglake.sources.manifests import glob_files, list_files, map_files, with_sha256
 from loglake.sources.storage import WORK_PREFIX, Folder
 from loglake.sources.tables import Change
@@ -45,18 +45,23 @@ def land_unseen_files(
     """
     stamp = stamp or datetime.now(timezone.utc)
     hosts, matches = glob_files(spark, source_pattern)
-    sources = materialize(with_sha256(matches, hosts).withColumnRenamed("object_key", "source_path"))
+    sources = materialize(with_sha256(matches, hosts))
 
     held = _lake_digests(lake, sizes=sources.select("size_bytes").distinct())
-    known = held.groupBy("sha256").agg(F.min("object_key").alias("known_key"))
-    contents = sources.groupBy("sha256").agg(F.min("source_path").alias("first_path"))
+    # Sources and held files meet in one table, in which only the sources have a path.
+    both = sources.select("sha256", F.col("object_key").alias("source_path")).unionByName(
+        held.select("sha256", "object_key"), allowMissingColumns=True
+    )
+    least = {"known_key": F.min("object_key"), "first_path": F.min("source_path")}
     verdict = (
         F.when(F.col("sha256").isNull(), "failed")
         .when(F.col("known_key").isNotNull(), "known")
         .when(F.col("source_path") != F.col("first_path"), "duplicate")
     )
     judged = materialize(
-        join_per_key(sources, contents.join(known, "sha256", "left"), ["sha256"], "left").select(
+        with_group_values(both, ["sha256"], least)
+        .where(F.col("source_path").isNotNull())
+        .select(
             "source_path",
             landing_key("source_path", stamp, lake.landing).alias("target_key"),
             verdict.alias("status"),
@@ -82,7 +87,7 @@ def _lake_digests(lake: Lake, sizes: DataFrame) -> DataFrame:
     files = materialize(everything.join(sizes, "size_bytes", "left_semi"))
     with Change(spark, table) as change:
         unread = files.join(table.read(spark), version, "left_anti")
-        if not unread.isEmpty():
+        if not is_empty(unread):
             change.append(table, with_sha256(unread, lake.root).dropna(subset="sha256"))
     return table.read(spark).join(files, version, "left_semi")
 

@@ -10,6 +10,7 @@ from loglake.functions.times import to_millisecond
 from loglake.lake import Lake
 from loglake.operators.cleaning import clean_logs
 from loglake.schema import DELIVERY_COLUMNS
+from loglake.session import is_empty
 from loglake.sources.csv_logs import read_listed
 from loglake.sources.tables import Change
 
@@ -23,7 +24,10 @@ def deliveries(files: DataFrame) -> DataFrame:
 
 def with_rows_written(files: DataFrame, lake: Lake) -> DataFrame:
     """Add to a manifest the ``rows_written`` for each file; null if it is not loaded."""
-    return deliveries(files).join(lake.loads.read(files.sparkSession), DELIVERY_COLUMNS, "left")
+    files = deliveries(files)
+    # The record grows with the lake's history; narrowed first, it needs no shuffle of its own.
+    known = lake.loads.read(files.sparkSession).join(files, DELIVERY_COLUMNS, "left_semi")
+    return files.join(known, DELIVERY_COLUMNS, "left")
 
 
 def count_loads(written: DataFrame, expected: DataFrame | None = None) -> DataFrame:
@@ -44,9 +48,10 @@ def append_logs(logs: DataFrame, lake: Lake, expected: DataFrame | None = None)
 
 
 def append_files(files: DataFrame, lake: Lake) -> None:
-    """Load the landing files of a manifest."""
-    if not files.isEmpty():
-        append_logs(read_listed(lake, lake.landing, files), lake, expected=deliveries(files))
+    """Load the landing files of a manifest, unless they have no row to give."""
+    logs = read_listed(lake, lake.landing, files)
+    if not is_empty(clean_logs(logs)):
+        append_logs(logs, lake, expected=deliveries(files))
 
 
 def adopt_logs(logs: DataFrame, lake: Lake) -> None:

@@ -1,4 +1,4 @@
-"""Keeping the growing processed table in shape: compaction and retention."""
+"""Keeping growing tables in shape: compaction and retention."""
 
 from datetime import date, datetime
 
@@ -11,7 +11,7 @@ from loglake.lake import Lake
 from loglake.operators.joins import join_null_safe
 from loglake.session import materialize
 from loglake.sources.manifests import list_files
-from loglake.sources.tables import FILE, Change
+from loglake.sources.tables import FILE, Change, Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # A file of this share of the target size is large enough to be left alone.
@@ -21,26 +21,16 @@ _LARGE_ENOUGH = 0.75
 def compact_processed_table(
     spark: SparkSession, lake: Lake, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Merge each status folder's small files into few of about the target size.
+    """Compact the processed table, and the record of loads, which gains a file with every run.
 
-    Files are packed in the order in which they were written, so rows of one time stay together.
     Returns, per status code, what the table holds and how many files it had before and after.
     """
-    table = lake.processed
-    with Change(spark, table) as change:
-        before = materialize(_pack(_data_files(spark, lake), target_bytes))
-        small = before.where(F.col("files_in_bin") > 1)
-        if bins := small.select("status_code", "bin").distinct().count():
-            rows = table.read_files(small).join(small.select(FILE, "bin"), FILE)
-            # Two bins of one folder never share a task, so each bin becomes exactly one file.
-            task = F.pmod(F.pmod(F.hash("status_code"), bins) + F.col("bin"), bins)
-            change.replace_files(table, small, rows.drop(FILE).repartitionById(bins, task))
+    before = compact_table(spark, lake.processed, target_bytes)
+    if lake.root.exists(lake.loads.key):
+        compact_table(spark, lake.loads, target_bytes)
 
-    def file_counts(files: DataFrame, name: str) -> DataFrame:
-        return files.groupBy("status_code").agg(F.count("*").alias(name))
-
-    contents = (
-        table.read(spark)
+    report = (
+        lake.processed.read(spark)
         .groupBy("status_code")
         .agg(
             F.count("*").alias("row_count"),
@@ -48,30 +38,56 @@ def compact_processed_table(
             F.count_distinct("log_id").alias("log_ids"),
         )
     )
-    report = join_null_safe(contents, file_counts(before, "files_before"), ["status_code"])
-    after = file_counts(_data_files(spark, lake), "files_after")
-    return join_null_safe(report, after, ["status_code"])
+    status = F.regexp_extract(FILE, r"/status_code=(-?[0-9]+)/", 1).try_cast("int")
+    after = _data_files(spark, lake.processed)
+    for name, files in {"files_before": before, "files_after": after}.items():
+        counts = files.groupBy(status.alias("status_code")).agg(F.count("*").alias(name))
+        report = join_null_safe(report, counts, ["status_code"])
+    return report
 
 
-def _data_files(spark: SparkSession, lake: Lake) -> DataFrame:
-    folder = lake.processed.key + "/"
-    status = F.regexp_extract(FILE, r"/status_code=(-?[0-9]+)/", 1).try_cast("int")
-    files = list_files(spark, lake.root, folder).withColumnRenamed("object_key", FILE)
-    return files.where(~is_hidden(FILE, folder)).withColumn("status_code", status)
+def compact_table(
+    spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge each folder's small files into few of about the target size; return the old listing.
+
+    Files are packed in the order in which they were written, so rows of one time stay together.
+    Large files are not read.
+    """
+    with Change(spark, table) as change:
+        files = materialize(_pack(_data_files(spark, table), target_bytes))
+        small = files.where(F.col("files_in_bin") > 1)
+        if bins := small.select("folder", "bin").distinct().count():
+            # Two bins of one folder never share a task, so each bin becomes exactly one file.
+            task = F.pmod(F.pmod(F.hash("folder"), bins) + F.col("bin"), bins).alias("task")
+            rows = table.read_files(small).join(small.select(FILE, task), FILE).drop(FILE)
+            change.replace_files(table, small, rows.repartitionById(bins, "task"))
+    return files
+
+
+def _data_files(spark: SparkSession, table: Table) -> DataFrame:
+    prefix = table.key + "/"
+    files = list_files(spark, table.root, prefix).withColumnRenamed("object_key", FILE)
+    folder = F.regexp_extract(FILE, "(.*)/", 1)
+    return files.where(~is_hidden(FILE, prefix)).withColumn("folder", folder)
 
 
 def _pack(files: DataFrame, target_bytes: int) -> DataFrame:
-    """Give each small file the number of its ``bin`` in the folder, and add ``files_in_bin``."""
+    """Give each small file the number of its ``bin`` in the folder, and add ``files_in_bin``.
+
+    The windows see one short row per file, as does Spark's own index of the table.
+    """
     is_small = F.col("size_bytes") < target_bytes * _LARGE_ENOUGH
     small_bytes = F.when(is_small, F.col("size_bytes"))
-    by_age = Window.partitionBy("status_code").orderBy("last_modified", FILE)
+    by_age = Window.partitionBy("folder").orderBy("last_modified", FILE)
     bytes_before = F.sum(small_bytes).over(by_age) - small_bytes
-    filled = files.withColumn("bin", F.floor(bytes_before / target_bytes)).withColumn(
-        "files_in_bin", F.count("bin").over(Window.partitionBy("status_code", "bin"))
+    # Bins of one file are not rewritten; the others are numbered without gaps.
+    in_use = Window.partitionBy("folder", F.col("files_in_bin") > 1).orderBy("bin")
+    return (
+        files.withColumn("bin", F.floor(bytes_before / target_bytes))
+        .withColumn("files_in_bin", F.count("bin").over(Window.partitionBy("folder", "bin")))
+        .withColumn("bin", F.dense_rank().over(in_use))
     )
-    # Bins of one file are not rewritten; number the others without gaps.
-    in_use = Window.partitionBy("status_code", F.col("files_in_bin") > 1).orderBy("bin")
-    return filled.withColumn("bin", F.dense_rank().over(in_use))
 
 
 def expire_old_logs(spark: SparkSession, lake: Lake, cutoff: date | datetime) -> DataFrame:

@@ -7,7 +7,7 @@ from loglake.functions.csv_text import is_well_formed, parse_checked
 from loglake.lake import Lake
 from loglake.operators.cleaning import clean_logs
 from loglake.schema import CLEAN_COLUMNS
-from loglake.session import materialize
+from loglake.session import is_empty, materialize
 from loglake.sources.csv_logs import NoInputFiles, list_batch_input, read_listed
 from loglake.sources.lines import find_data_lines
 from loglake.sources.tables import Change, Table
@@ -26,11 +26,11 @@ def quarantine_malformed_rows(spark: SparkSession, lake: Lake) -> DataFrame:
     ``bad_status`` or ``missing_log_id``. Any other empty field is fine.
     """
     files = materialize(list_batch_input(spark, lake))
-    if files.isEmpty():
+    if is_empty(files):
         raise NoInputFiles(lake.root.uri(lake.landing))
 
     refused = find_data_lines(lake.root, lake.landing, files, lambda line: ~is_well_formed(line))
-    refused = refused.withColumnRenamed("line", "raw_line").withColumn("reason", _reason("raw_line"))
+    refused = refused.withColumn("reason", _reason("line")).withColumnRenamed("line", "raw_line")
     accepted = read_listed(lake, lake.landing, files, mode="DROPMALFORMED").dropna(subset="log_id")
     with Change(spark, lake.processed) as change:
         change.overwrite(quarantine(lake), refused)

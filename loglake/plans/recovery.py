@@ -9,6 +9,7 @@ from loglake.plans.loading import append_files, with_rows_written
 from loglake.session import materialize
 from loglake.sources.csv_logs import list_visible
 from loglake.sources.manifests import map_files
+from loglake.sources.tables import finish_stopped_change
 
 
 def plan_recovery(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -36,6 +37,7 @@ def recover_lake_state(spark: SparkSession, lake: Lake) -> DataFrame:
     Conflicts stay in the landing zone. Running again adds nothing.
     """
     root, remedy = lake.root, F.col("remedy")
+    finish_stopped_change(spark, lake.processed)
     plan = materialize(plan_recovery(spark, lake))
     append_files(plan.where(remedy == "load"), lake)
     move_to_archive(plan.where(remedy != "conflict"), lake)

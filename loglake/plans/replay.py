@@ -45,4 +45,5 @@ def backfill_event_days(
 
 def _archived_rows(spark: SparkSession, lake: Lake) -> DataFrame:
     rows = clean_logs(read_zone(spark, lake, lake.archive, nested=True))
-    return rows.withColumn("source_key", former_landing_key("source_key", lake.landing, lake.archive))
+    landed_as = former_landing_key("source_key", lake.landing, lake.archive)
+    return rows.withColumn("source_key", landed_as)

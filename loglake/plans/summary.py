@@ -11,7 +11,7 @@ from loglake.operators.cleaning import normalize_action
 from loglake.operators.joins import join_null_safe
 from loglake.plans.loading import deliveries
 from loglake.schema import DELIVERY_COLUMNS, DELIVERY_SCHEMA
-from loglake.session import materialize
+from loglake.session import is_empty, materialize
 from loglake.sources.csv_logs import list_batch_input, read_listed
 from loglake.sources.tables import Change, Table
 
@@ -61,7 +61,7 @@ def add_to_daily_summary(logs: DataFrame, lake: Lake) -> DataFrame:
             .groupBy(*_KEY)
             .agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
         )
-        if not new.isEmpty():
+        if not is_empty(new):
             totals = add_counts(summary.read(spark), added, _KEY)
             change.replace_keys(summary, added.select(*_KEY), totals)
             change.append(counted, new.select(*DELIVERY_COLUMNS).distinct())

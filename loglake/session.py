@@ -43,6 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.options(**FILE_OPTIONS).schema(rows.schema).parquet(folder.read_path())
 
 
+def is_empty(rows: DataFrame) -> bool:
+    """Like ``DataFrame.isEmpty``, but stops at the first row instead of starting every task."""
+    return not rows.select(F.lit(True)).take(1)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -15,9 +15,15 @@ from loglake.functions.keys import is_batch_input, is_csv_in, is_visible_csv
 from loglake.functions.times import slot_start
 from loglake.lake import Lake
 from loglake.schema import DELIVERED_LOG_SCHEMA, LOG_COLUMNS, LOG_SCHEMA
-from loglake.session import no_rows
+from loglake.session import is_empty, no_rows
 from loglake.sources.manifests import list_files
-from loglake.sources.scans import encoded_path_below, scan_files, scanned_key, source_keys
+from loglake.sources.scans import (
+    lies_directly_in,
+    lies_in_underscore_folder,
+    scan_files,
+    scanned_key,
+    source_keys,
+)
 from loglake.sources.storage import FILE_OPTIONS, Folder
 
 # A zone is read as one folder, not through a glob, which would cost one lookup per file. The
@@ -62,7 +68,7 @@ def scan_logs_csv(spark: SparkSession, lake: Lake, **options: str) -> DataFrame:
     files with an unexpected header. Raises :class:`NoInputFiles` if no file matches.
     """
     rows = read_zone(spark, lake, lake.landing, nested=False, **options)
-    if rows.isEmpty() and list_batch_input(spark, lake).isEmpty():
+    if is_empty(rows) and is_empty(list_batch_input(spark, lake)):
         raise NoInputFiles(lake.root.uri(lake.landing))
     return rows.select(*LOG_COLUMNS)
 
@@ -74,7 +80,7 @@ def read_zone(
     if not lake.root.exists(zone):
         return no_rows(spark, DELIVERED_LOG_SCHEMA)
     reader = spark.read.schema(LOG_SCHEMA).options(**{**_READ_OPTIONS, **options})
-    rows = only_visible(reader.csv(lake.root.read_path(zone)), lake.root, zone, nested)
+    rows = _only_visible(reader.csv(lake.root.read_path(zone)), lake.root, zone, nested)
     return _with_delivery(rows, lake.root)
 
 
@@ -101,16 +107,14 @@ def stream_landing(spark: SparkSession, lake: Lake, max_bytes_per_batch: int) ->
         .option("ignoreMissingFiles", True)
         .csv(lake.root.read_path(lake.landing))
     )
-    return _with_delivery(only_visible(rows, lake.root, lake.landing, nested=True), lake.root)
+    return _with_delivery(_only_visible(rows, lake.root, lake.landing, nested=True), lake.root)
 
 
-def only_visible(scan: DataFrame, root: Folder, zone: str, nested: bool) -> DataFrame:
-    """Prune a scan made with ``ZONE_OPTIONS`` to the top level, or else to visible folders."""
-    path = encoded_path_below(root, zone)
+def _only_visible(scan: DataFrame, root: Folder, zone: str, nested: bool) -> DataFrame:
     if nested:
         # Spark skips hidden folders by itself, except those named like _key=value.
-        return scan.where(~F.concat(F.lit("/"), path).contains("/_"))
-    return scan.where(~path.contains("/"))
+        return scan.where(~lies_in_underscore_folder(root, zone))
+    return scan.where(lies_directly_in(root, zone))
 
 
 def _with_delivery(scan: DataFrame, root: Folder) -> DataFrame:

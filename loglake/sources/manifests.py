@@ -8,6 +8,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -33,8 +34,8 @@ def list_files(
 ) -> DataFrame:
     """List ``object_key``, ``size_bytes`` and ``last_modified`` of all files below a prefix.
 
-    No file is opened, and a missing folder gives no rows. ``skip`` names prefixes of direct
-    subfolders to leave out. Every action lists anew; materialize the result to fix it in time.
+    No file is opened, and a missing folder gives no rows. ``skip`` names prefixes to leave
+    out. Every action lists anew; materialize the result to fix it in time.
     """
 
     def top_level() -> Iterator[Entry]:
@@ -42,7 +43,7 @@ def list_files(
             if not entry.is_folder or (nested and f"{entry.object_key}/" not in skip):
                 yield entry
 
-    return _list(spark, top_level, root.walk if nested else None)
+    return _list(spark, top_level, partial(root.walk, skip=skip) if nested else None)
 
 
 def glob_files(spark: SparkSession, pattern: str) -> tuple[Folder, DataFrame]:
@@ -93,8 +94,11 @@ def _list(
             for entry in map(Entry, *batch.to_pydict().values()):
                 yield from descend(entry.object_key) if entry.is_folder else [entry]
 
-    seed = spark.range(1, numPartitions=1)
-    entries = seed.mapInArrow(lambda _: to_batches(top_level()), schema)
+    def start(seed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in seed:
+            yield from to_batches(top_level())
+
+    entries = spark.range(1, numPartitions=1).mapInArrow(start, schema)
     if descend:
         entries = _spread(entries).mapInArrow(lambda batches: to_batches(expand(batches)), schema)
     modified = F.timestamp_micros("modified_micros").alias("last_modified")

@@ -90,12 +90,14 @@ class ExportedObjects(Objects):
         return lines.where(~F.col("is_header")).select("source_key", "line")
 
     def lines(self, layout: Callable[[Column], Column]) -> DataFrame:
-        from_header_on = F.regexp_replace("content", _OPENING, "$1")
-        lines = self._objects.select(
+        # Splitting at one plain character needs no pattern matching. CRLF leaves blank lines.
+        text = F.replace(F.regexp_replace("content", _OPENING, "$1"), F.lit("\r"), F.lit("\n"))
+        files = self._objects.withColumn("layout", layout(self._header()))
+        lines = files.select(
             F.col("object_key").alias("source_key"),
-            layout(self._header()).alias("layout"),
-            F.split(from_header_on, r"[\r\n]+").alias("lines"),
-        ).select("source_key", "layout", F.posexplode("lines").alias("index", "line"))
+            "layout",
+            F.posexplode(F.split(text, "\n")).alias("index", "line"),
+        )
         # Parsing is the costly part, so the lines of a large file are shared out before it.
         shared = lines.repartition("source_key", F.floor(F.col("index") / _LINES_PER_SHARE))
         is_header = (F.col("index") == 0).alias("is_header")

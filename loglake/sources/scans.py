@@ -1,4 +1,8 @@
-"""Tying the rows of a file scan to the files they come from."""
+"""Tying the rows of a file scan to the files they come from.
+
+Spark reports a file's path URL-encoded. Filters on it prune files before any is opened, but run
+again for every row, so the ones here compare bytes and decode nothing.
+"""
 
 import re
 from collections.abc import Callable, Sequence
@@ -14,25 +18,36 @@ from loglake.sources.storage import Folder
 # The most file names that are handed to a reader one by one.
 MAX_NAMED_FILES = 100_000
 
+_PATH = "_metadata.file_path"
 _ENCODED_IN_PATHS = re.compile(r'[\s\x00-\x1f\x7f-\x9f"#%<>?\[\\\]^`{|}]')
 
 
-def encoded_path_below(root: Folder, prefix: str = "") -> Column:
-    """The scanned file's path below a prefix, still URL-encoded as Spark reports it.
-
-    Filters on this prune files before any is opened, and cost no decoding for each row.
-    """
-    base = _ENCODED_IN_PATHS.sub(lambda match: quote(match[0]), f"{root.path}/{prefix}")
-    base = root.authority + base
-    path = F.col("_metadata.file_path")
-    return F.substr(path, F.instr(path, base) + len(base))
-
-
 def scanned_key(root: Folder) -> Column:
     """The object key of the file that a row was read from."""
-    key = encoded_path_below(root)
+    key = _encoded_path_below(root, "")
     decoded = F.url_decode(F.replace(key, F.lit("+"), F.lit("%2B")))
-    return F.when(key.contains("%"), decoded).otherwise(key)
+    return F.when(F.col(_PATH).contains("%"), decoded).otherwise(key)
+
+
+def lies_directly_in(root: Folder, prefix: str) -> Column:
+    """True for rows of files that are in a folder itself, not in its subfolders."""
+    return F.endswith(_PATH, F.concat(F.lit(_encoded(root, prefix)), "_metadata.file_name"))
+
+
+def lies_in_underscore_folder(root: Folder, prefix: str) -> Column:
+    """True for rows of files with a leading ``_`` somewhere on their path below a prefix."""
+    below = F.concat(F.lit("/"), _encoded_path_below(root, prefix))
+    return F.col(_PATH).contains("/_") & below.contains("/_")
+
+
+def _encoded(root: Folder, prefix: str) -> str:
+    path = _ENCODED_IN_PATHS.sub(lambda match: quote(match[0]), f"{root.path}/{prefix}")
+    return root.authority + path
+
+
+def _encoded_path_below(root: Folder, prefix: str) -> Column:
+    base = _encoded(root, prefix)
+    return F.substr(_PATH, F.instr(_PATH, base) + len(base))
 
 
 def scan_files(

@@ -7,7 +7,7 @@ import hashlib
 import os
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -91,13 +91,13 @@ class Folder:
         for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
             yield _entry(prefix + info.base_name, info)
 
-    def walk(self, key: str = "") -> Iterator[Entry]:
-        """The files at any depth of a folder."""
+    def walk(self, key: str = "", skip: Container[str] = ()) -> Iterator[Entry]:
+        """The files at any depth of a folder, except below the prefixes in ``skip``."""
         for entry in self.entries(key):
-            if entry.is_folder:
-                yield from self.walk(entry.object_key)
-            else:
+            if not entry.is_folder:
                 yield entry
+            elif f"{entry.object_key}/" not in skip:
+                yield from self.walk(entry.object_key, skip)
 
     def read(self, key: str) -> Iterator[bytes]:
         """A file's bytes in pieces of bounded size, never decompressed."""

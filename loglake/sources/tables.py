@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglake.operators.joins import match_keys
-from loglake.session import no_rows, sql_setting
+from loglake.session import is_empty, no_rows, sql_setting
 from loglake.sources.manifests import for_each, list_files, map_files
 from loglake.sources.scans import scan_files, scanned_key
 from loglake.sources.storage import FILE_OPTIONS, WORK_PREFIX, Folder
@@ -174,7 +174,8 @@ class Change:
 
     def staged(self, table: Table) -> DataFrame:
         """The rows that this change has written for a table; readable until the block ends."""
-        return table._scan(self._spark, _Step(table.key, self._attempt, "nothing").staged)
+        folder = _Step(table.key, self._attempt, "nothing").staged
+        return table._scan(self._spark, folder).drop(FILE)
 
     def _rewrite(
         self,
@@ -188,7 +189,7 @@ class Change:
         if self._root.exists(table.key):
             stored = table.read_with_files(self._spark)
             files = self._save_list(table, leaving(stored).select(FILE).distinct())
-        if files is not None and not files.isEmpty():
+        if files is not None and not is_empty(files):
             kept = staying(table.read_files(files)).drop(FILE)
             if rows is not None:
                 kept = kept.unionByName(rows, allowMissingColumns=True)
@@ -217,6 +218,11 @@ class Change:
         self._steps.append(step)
 
 
+def finish_stopped_change(spark: SparkSession, table: Table) -> None:
+    """Complete the moves of a change that was decided but stopped, if there is one."""
+    _finish_pending(spark, table.root, table.journal)
+
+
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:
     """Aim at few, even files: a rebalance merges small partitions and splits the hot ones."""
     if table.partition_by:

@@ -7,7 +7,7 @@ original, so a batch looks only at the days that it contains.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructType
 
 from loglake.functions.times import utc_date
 from loglake.lake import Lake
@@ -43,8 +43,8 @@ def stream_dedupe_logs(logs: DataFrame, lake: Lake) -> DataFrame:
 
 def memory_table(lake: Lake, owner: Table, columns: list[str]) -> Table:
     """Where the records that went into ``owner`` are remembered, by these log columns."""
-    fields = [*[LOG_SCHEMA[name] for name in columns], StructField("event_day", DateType())]
-    return lake.table(f"{owner.journal}_seen", StructType(fields), "event_day", journal=owner.journal)
+    schema = StructType([LOG_SCHEMA[name] for name in columns]).add("event_day", DateType())
+    return lake.table(f"{owner.journal}_seen", schema, "event_day", journal=owner.journal)
 
 
 def first_sightings(records: DataFrame, memory: Table, change: Change) -> DataFrame:
@@ -53,13 +53,14 @@ def first_sightings(records: DataFrame, memory: Table, change: Change) -> DataFr
     A batch that is repeated after a stop therefore brings nothing new.
     """
     day = F.col("event_day")
-    records = materialize(records.distinct().withColumn("event_day", utc_date("timestamp")))
+    records = records.distinct().withColumn("event_day", utc_date("timestamp"))
     if memory.root.exists(memory.key):
+        records = materialize(records)
         days = [row.event_day for row in records.select(day).distinct().collect()]
         same_days = day.isin(days) | (day.isNull() & F.lit(None in days))
         remembered = memory.read(records.sparkSession).where(same_days)
         # Narrowing the memory first spares it a shuffle whenever the batch is small.
         repeats = match_keys(remembered, records, "left_semi")
-        records = materialize(match_keys(records, repeats, "left_anti"))
+        records = match_keys(records, repeats, "left_anti")
     change.append(memory, records)
-    return records.drop("event_day")
+    return change.staged(memory).drop("event_day")

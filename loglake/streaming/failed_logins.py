@@ -42,13 +42,15 @@ def stream_failed_logins(
     """
     table = login_bursts(lake)
     memory = memory_table(lake, table, _REFUSAL)
+    is_alert = F.col("refusals") >= min_refusals
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         with Change(batch.sparkSession, table) as change:
             spans = _spans(first_sightings(batch, memory, change), pause_seconds)
             near = _bursts_near(table.read(batch.sparkSession), spans, pause_seconds)
-            chained = materialize(with_run_start(spans.unionByName(near), ["user_id"], pause_seconds))
-            revised = _changed_bursts(chained).withColumn("is_alert", F.col("refusals") >= min_refusals)
+            chained = with_run_start(spans.unionByName(near), ["user_id"], pause_seconds)
+            chained = materialize(chained)
+            revised = _changed_bursts(chained).withColumn("is_alert", is_alert)
             change.replace_keys(table, _absorbed_bursts(chained), revised)
 
     is_refusal = (F.col("action") == "login") & F.col("status_code").isin(*REFUSED_STATUSES)

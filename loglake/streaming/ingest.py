@@ -7,8 +7,9 @@ from loglake.lake import Lake
 from loglake.plans.archiving import move_to_archive, with_archive_key
 from loglake.plans.loading import append_files, append_logs, with_rows_written
 from loglake.schema import DELIVERY_COLUMNS
-from loglake.session import materialize
+from loglake.session import is_empty, materialize
 from loglake.sources.csv_logs import list_visible, stream_landing
+from loglake.sources.tables import finish_stopped_change
 from loglake.streaming.runner import MAX_BYTES_PER_BATCH, drain
 
 
@@ -18,10 +19,11 @@ def ingest_new_files(
     """Load and archive the visible CSV files of the landing zone; one row per file found.
 
     Any failure is raised, and the next run carries on from the stored state alone. A file is
-    archived only once it is on record as loaded, so one that arrives meanwhile is never lost.
+    archived only if it was there before the reading began, so none is ever archived unread.
     """
+    finish_stopped_change(spark, lake.processed)
     waiting = materialize(list_visible(spark, lake, lake.landing))
-    if not waiting.isEmpty():
+    if not is_empty(waiting):
         _load_arrivals(waiting, lake, max_bytes_per_batch)
         # A stream knows files by name, and ignores those much older than its newest. So it misses
         # reused names and long-delayed files, and it never shows files without rows.
@@ -29,16 +31,18 @@ def ingest_new_files(
         append_files(materialize(missed), lake)
         move_to_archive(waiting, lake)
     report = with_archive_key(with_rows_written(waiting, lake), lake)
-    return report.select("object_key", "archive_key", "rows_written")
+    return report.select("object_key", "archive_key", "rows_written").fillna(0)
 
 
 def _load_arrivals(waiting: DataFrame, lake: Lake, max_bytes_per_batch: int) -> None:
     # Files can be loaded without the stream knowing: by another job, or just before a stop.
     loaded = with_rows_written(waiting, lake).dropna(subset="rows_written")
-    any_loaded = not loaded.isEmpty()
+    any_loaded = not is_empty(loaded)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        append_logs(batch.join(loaded, DELIVERY_COLUMNS, "left_anti") if any_loaded else batch, lake)
+        if any_loaded:
+            batch = batch.join(loaded, DELIVERY_COLUMNS, "left_anti")
+        append_logs(batch, lake)
 
     arrivals = stream_landing(waiting.sparkSession, lake, max_bytes_per_batch)
     drain(arrivals, lake.checkpoint("ingest"), load)

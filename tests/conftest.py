@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loglake import Lake
+from tests.awkward import write_awkward_export, write_export
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +29,15 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def export(request, data_root, tmp_path_factory) -> str:
+    """In turn: the sample export, one made of hard cases, and one without rows."""
+    if request.param == "sample":
+        return str(data_root / "sf0.01")
+    folder = tmp_path_factory.mktemp(request.param)
+    return write_awkward_export(folder) if request.param == "awkward" else write_export(folder)
+
+
 @pytest.fixture
 def lake(tmp_path) -> Lake:
     """An empty lake whose root needs both URL encoding and glob escaping."""

@@ -24,7 +24,9 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
-def frame(spark: SparkSession, records: Iterable[tuple | dict], schema: StructType | str) -> DataFrame:
+def frame(
+    spark: SparkSession, records: Iterable[tuple | dict], schema: StructType | str
+) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in records]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
@@ -66,7 +68,8 @@ def put(folder: str | Path, files: Mapping[str, str | bytes], modified: datetime
 def files_in(folder: str | Path, prefix: str = "") -> dict[str, bytes]:
     """The bytes of all files below a prefix, by their path from there."""
     base = Path(folder, prefix)
-    return {str(path.relative_to(base)): path.read_bytes() for path in base.rglob("*") if path.is_file()}
+    paths = (path for path in base.rglob("*") if path.is_file())
+    return {str(path.relative_to(base)): path.read_bytes() for path in paths}
 
 
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
