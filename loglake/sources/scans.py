@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.session import sql_setting
-from loglake.sources.storage import Folder
+from loglake.sources.storage import GLOB_CHARACTER, Folder
 
 # The most file names that are handed to a reader one by one.
 MAX_NAMED_FILES = 100_000
@@ -60,7 +60,8 @@ def scan_files(
     """
     (key_column,) = keys.columns
     first = keys.limit(MAX_NAMED_FILES + 1).toArrow()[key_column].to_pylist()
-    if len(first) > MAX_NAMED_FILES:
+    # A name with a glob character, even escaped, would cost a listing of its whole folder.
+    if len(first) > MAX_NAMED_FILES or any(map(GLOB_CHARACTER.search, first)):
         rows = scan([folder])
         return rows.join(keys, key_column, "left_semi").select(*rows.columns)
     with grouped_lookups(keys.sparkSession):

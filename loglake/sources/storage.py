@@ -22,6 +22,8 @@ FILE_OPTIONS = {
     "fs.file.impl.disable.cache": "true",
 }
 
+GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _SCHEMES_WITH_FOLDERS = ("file", "hdfs", "viewfs")
@@ -62,7 +64,7 @@ class Folder:
 
     def read_path(self, key: str = "") -> str:
         """The location of a key as Spark's readers take it, with glob characters escaped."""
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri(key))
+        return GLOB_CHARACTER.sub(r"\\\g<0>", self.uri(key))
 
     def _locate(self, key: str) -> tuple[fs.FileSystem, str]:
         if ".." in key.split("/"):

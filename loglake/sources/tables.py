@@ -276,7 +276,8 @@ def _move_folder(spark: SparkSession, root: Folder, source: str, target: str) ->
         return
     keys = [entry.object_key for entry in islice(root.walk(source), MAX_DIRECT_MOVES + 1)]
     if len(keys) > MAX_DIRECT_MOVES:
-        _move_files(root, list_files(spark, root, source), source, target)
+        files = list_files(spark, root, source).select(F.col("object_key").alias(FILE))
+        _move_files(root, files, source, target)
     else:
         for_each(root, lambda key: root.move(key, target + key[len(source) :]), keys)
 

@@ -4,7 +4,9 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -128,3 +130,19 @@ def _equal(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
     return one == other
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a DataFrame and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+def stop(*arguments, **named) -> None:
+    raise Stop
