@@ -13,6 +13,7 @@ from loglake.functions.keys import (
 )
 from loglake.functions.status import is_error
 from loglake.operators.components import connected_components
+from loglake.operators.joins import join_per_key
 from loglake.operators.skew import with_group_values
 from loglake.schema import LOG_COLUMNS
 from loglake.session import materialize
@@ -118,6 +119,26 @@ def reconcile_archive(
     return keys.join(counts, "object_key", "left").fillna(0).withColumn("verdict", verdict)
 
 
+def swapped_column_files(logs: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """The loaded files whose user and action were read in each other's place.
+
+    A row looks swapped if its user id is a word that the logs use more often as an action. Unlike
+    a check of headers, this also finds files whose originals are gone or have a misleading header.
+    """
+    word = F.lower("user_id").alias("word")
+    per_file = materialize(logs.groupBy("source_key", word).count())
+    as_user = per_file.groupBy("word").agg(F.sum("count").alias("as_user"))
+    as_action = logs.groupBy(F.lower("action").alias("word")).agg(F.count("*").alias("as_action"))
+    actions = as_user.join(as_action, "word").where(F.col("as_action") > F.col("as_user"))
+    swapped = F.sum(F.when(F.col("as_action").isNotNull(), F.col("count")))
+    return (
+        join_per_key(per_file, actions, ["word"], "left")
+        .groupBy("source_key")
+        .agg(F.sum("count").alias("row_count"), swapped.alias("swapped_rows"))
+        .where(F.col("swapped_rows") > min_share * F.col("row_count"))
+    )
+
+
 def overlapping_file_groups(logs: DataFrame) -> DataFrame:
     """Group the loaded files that share a log id and timestamp, directly or through other files.
 

@@ -45,17 +45,25 @@ def scan_logs_by_header(objects: Objects) -> DataFrame:
     Unknown columns are ignored and missing ones are null. If no name is known, the file has no
     header: it is read by position, its first line included.
     """
-    layout, line = F.col("layout"), F.col("line")
-    headerless = F.array_max(layout) == 0
-    in_order = headerless | (layout == F.sequence(F.lit(1), F.lit(len(LOG_COLUMNS))))
-    lines = objects.lines(_positions).where(~F.col("is_header") | headerless)
-    lines = lines.withColumn("fields", F.when(~in_order, split_fields(line)))
-    picked = [F.get("fields", layout[index] - 1) for index in range(len(LOG_COLUMNS))]
+    headerless = F.array_max("layout") == 0
+    lines = objects.lines(header_positions).where(~F.col("is_header") | headerless)
+    return parse_in_layout(lines.withColumn("layout", F.when(~headerless, F.col("layout"))))
+
+
+def parse_in_layout(lines: DataFrame) -> DataFrame:
+    """Parse each ``line``, taking the log columns from the positions in its ``layout``.
+
+    Positions count from 1, and 0 marks a missing column. A null layout is the usual order.
+    """
+    layout, line, width = F.col("layout"), F.col("line"), len(LOG_COLUMNS)
+    is_unusual = layout != F.sequence(F.lit(1), F.lit(width))
+    picked = [F.get("fields", layout[index] - 1) for index in range(width)]
     rearranged = F.array_join(F.array(*picked), ",", null_replacement="")
-    return lines.select(log_fields(F.when(in_order, line).otherwise(rearranged)), "source_key")
+    lines = lines.withColumn("fields", F.when(is_unusual, split_fields(line)))
+    return lines.select(log_fields(F.when(is_unusual, rearranged).otherwise(line)), "source_key")
 
 
-def _positions(header: Column) -> Column:
+def header_positions(header: Column) -> Column:
     """Where each log column first stands in a header, from 1; 0 if it is missing."""
     names = header_names(split_fields(header))
     return F.transform(expected_names(), lambda name: F.array_position(names, name).cast("int"))

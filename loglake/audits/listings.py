@@ -3,7 +3,7 @@
 Runs are ordered by ``polled_at``, then ``poll_id``. Listings of unknown runs are ignored.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.functions.keys import LANDING_PREFIX, is_csv_in
@@ -36,6 +36,38 @@ def poll_new_files(
     )
 
 
+def failed_run_streaks(
+    polls: DataFrame, listings: DataFrame, landing: str = LANDING_PREFIX
+) -> DataFrame:
+    """Each unbroken series of failed or killed runs, and the backlog that built up during it.
+
+    ``recovered_at`` is the time of the next successful run; it is null while the series goes on.
+    """
+    order, succeeded = ["polled_at", "poll_id"], F.col("exit_code").eqNullSafe(0)
+    # A success and the failures just before it have the same previous success.
+    runs = with_previous(polls, [], [*order, "exit_code"], F.when(succeeded, F.col("poll_id")))
+    work = poll_new_files(polls, listings, landing).drop("polled_at")
+
+    def of_failures(column: str) -> Column:
+        return F.when(~succeeded, F.col(column))
+
+    return (
+        runs.join(work, "poll_id")
+        .groupBy("previous")
+        .agg(
+            F.min_by("poll_id", F.struct(*order)).alias("first_poll_id"),
+            F.min("polled_at").alias("first_failed_at"),
+            F.max(F.when(succeeded, F.col("polled_at"))).alias("recovered_at"),
+            F.count_if(~succeeded).alias("failed_runs"),
+            F.count_if(F.isnull("exit_code")).alias("killed_runs"),
+            F.max(of_failures("csv_files")).alias("peak_files"),
+            F.max(of_failures("csv_bytes")).alias("peak_bytes"),
+        )
+        .where(F.col("failed_runs") > 0)
+        .drop("previous")
+    )
+
+
 def listing_changes(polls: DataFrame, listings: DataFrame) -> DataFrame:
     """Per run, the objects ``added``, ``removed``, ``rewritten`` or ``touched`` since the last."""
     old, new = F.col("old"), F.col("new")

@@ -47,6 +47,11 @@ def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.reconcile_archive(archived, read_logs(spark, data_dir))
 
 
+def swapped_column_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded files in which user and action changed places."""
+    return files.swapped_column_files(read_logs(spark, data_dir))
+
+
 def overlapping_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of loaded files that share records."""
     return files.overlapping_file_groups(read_logs(spark, data_dir))
@@ -72,6 +77,11 @@ def poll_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.poll_new_files(read_polls(spark, data_dir), read_listings(spark, data_dir))
 
 
+def failed_run_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series of failed runs, and the backlog that each one caused."""
+    return listings.failed_run_streaks(read_polls(spark, data_dir), read_listings(spark, data_dir))
+
+
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed in the landing zone from run to run."""
     return listings.listing_changes(read_polls(spark, data_dir), read_listings(spark, data_dir))

@@ -8,7 +8,7 @@ profiles by the Bhattacharyya coefficient, which is 1 for equal distributions an
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglake.audits.headers import header_verdict
+from loglake.audits.headers import header_positions, header_verdict, parse_in_layout
 from loglake.functions.csv_text import header_names, split_fields, unquote
 from loglake.schema import LOG_COLUMNS
 from loglake.session import materialize
@@ -19,6 +19,7 @@ _MIN_TRAIT_SHARE = 1e-4
 # Every time has the same traits, however it is written.
 _ANY_TIME = "1970-01-01"
 _TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME_OR_NUMBER = r'^"?([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]+"?$)'
 
 
 def learn_column_profiles(logs: DataFrame) -> DataFrame:
@@ -70,6 +71,29 @@ def infer_column_roles(
     return _assign(candidates, min_similarity)
 
 
+def scan_logs_by_content(objects: Objects, profiles: DataFrame) -> DataFrame:
+    """Read files into the log schema by header where it is known, and else by inferred roles.
+
+    Reading by header alone loses renamed columns and has to trust the order of headerless files.
+    """
+    role, position = F.col("role"), F.col("position")
+    positions = [F.max(F.when(role == name, position).otherwise(0)) for name in LOG_COLUMNS]
+    inferred = materialize(
+        infer_column_roles(objects, profiles)
+        .groupBy(F.col("object_key").alias("source_key"))
+        .agg(F.array(*positions).alias("inferred"))
+    )
+    starts_with_data = (F.array_max("layout") == 0) & _holds_data(split_fields("line"))
+    lines = objects.lines(header_positions).where(~F.col("is_header") | starts_with_data)
+    lines = lines.join(inferred, "source_key", "left")
+    return parse_in_layout(lines.withColumn("layout", F.coalesce("inferred", "layout")))
+
+
+def _holds_data(fields: Column) -> Column:
+    """Tell a first line of data from one of unknown names: only data has a time or a number."""
+    return F.exists(fields, lambda field: field.rlike(_TIME_OR_NUMBER))
+
+
 def _needs_inference(header: Column) -> Column:
     return header_verdict(header).isin("no_header", "changed")
 
@@ -77,12 +101,10 @@ def _needs_inference(header: Column) -> Column:
 def _cells(objects: Objects) -> DataFrame:
     """One row per field, which is either a header ``name`` or a ``value``."""
     lines = objects.lines(header_verdict).withColumn("fields", split_fields("line"))
-    # A first line without any known name is data if it holds a time or a number.
-    has_data = F.exists("fields", lambda field: unquote(field).rlike(rf"{_TIME_PATTERN}|^[0-9]+$"))
-    names_columns = F.col("is_header") & ((F.col("layout") == "changed") | ~has_data)
+    has_names = (F.col("layout") == "changed") | ~_holds_data(F.col("fields"))
     fields = F.when(F.col("is_names"), header_names(F.col("fields"))).otherwise(F.col("fields"))
     return materialize(
-        lines.withColumn("is_names", names_columns)
+        lines.withColumn("is_names", F.col("is_header") & has_names)
         .select("source_key", "layout", "is_names", F.posexplode(fields).alias("index", "field"))
         .select(
             F.col("source_key").alias("object_key"),

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglake.functions.keys import is_csv_in
+from loglake.functions.keys import is_batch_input, is_csv_in
 from loglake.models import (
     column_roles,
     request_errors,
@@ -47,3 +47,10 @@ def infer_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = column_roles.learn_column_profiles(read_logs(spark, data_dir))
     waiting = read_landing(spark, data_dir).where(is_csv_in("object_key"))
     return column_roles.infer_column_roles(waiting, profiles)
+
+
+def scan_logs_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch job's input, with renamed and unnamed columns placed by their values."""
+    profiles = column_roles.learn_column_profiles(read_logs(spark, data_dir))
+    batch_input = read_landing(spark, data_dir).where(is_batch_input("object_key"))
+    return column_roles.scan_logs_by_content(batch_input, profiles)

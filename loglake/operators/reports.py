@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglake.operators import cleaning, dedupe, naming
+from loglake.functions.csv_text import is_well_formed
+from loglake.functions.keys import is_batch_input
+from loglake.operators import cleaning, dedupe, naming, salvage
 from loglake.schema import LOG_COLUMNS
-from loglake.sources.datasets import read_dataset, read_logs
+from loglake.sources.datasets import read_dataset, read_landing, read_logs
 
 # A plan is made before the upload has a time; a fixed stamp keeps plans comparable.
 PLANNING_STAMP = datetime(2024, 2, 1, 3, 4, 5)
@@ -42,6 +44,13 @@ def dedupe_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.dedupe_logs(read_logs(spark, data_dir))
 
 
+def salvage_malformed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed lines of the batch job's input whose values can be recovered."""
+    lines = read_landing(spark, data_dir).where(is_batch_input("object_key")).data_lines()
+    malformed = lines.where(~is_well_formed("line")).withColumnRenamed("line", "raw_line")
+    return salvage.salvage_malformed_rows(malformed)
+
+
 def landing_key(spark: SparkSession, data_dir: str, stamp: datetime = PLANNING_STAMP) -> DataFrame:
     """The key that each file on the hosts would land under, and which keys would collide."""
     sources = read_dataset(spark, data_dir, "source_files").select("source_path")

@@ -70,7 +70,8 @@ def move_to_archive(files: DataFrame, lake: Lake) -> None:
             found = root.stat(source)
             if found and (found.size_bytes, found.modified_micros) != as_listed:
                 return None
-            if _archive_holds(root, source, target) == "other":
+            holds = _archive_holds(root, source, target) if found else None
+            if holds == "other" or (holds == "same" and not root.moves_onto_files):
                 root.move(target, f"{SUPERSEDED_PREFIX}{root.sha256(target)}/{target}")
             root.move(source, target)
         except OSError as error:

@@ -17,7 +17,7 @@ from loglake.plans.archiving import inspect_archived, move_to_archive
 from loglake.plans.landing import land_files
 from loglake.plans.loading import count_loads, deliveries, with_rows_written
 from loglake.schema import CLEAN_COLUMNS
-from loglake.session import is_empty, materialize
+from loglake.session import is_empty
 from loglake.sources.csv_logs import NoInputFiles, list_zone, read_listed, scan_logs_csv
 from loglake.sources.tables import Change
 
@@ -66,7 +66,7 @@ def orchestrate_landing_run(spark: SparkSession, lake: Lake) -> DataFrame:
     without being read, which ``was_read`` shows.
     """
     was_read = is_batch_input("object_key", lake.landing)
-    files = materialize(list_zone(spark, lake, lake.landing).withColumn("was_read", was_read))
+    files = list_zone(spark, lake, lake.landing).withColumn("was_read", was_read)
     if not is_empty(files):
         _replace_from_files(files.where("was_read"), lake)
         move_to_archive(files, lake)

@@ -31,7 +31,7 @@ def land_files(
     ``size_bytes`` and ``sha256`` are read back from the copy. The stamp defaults to now, in UTC.
     """
     hosts, matches = glob_files(spark, source_pattern)
-    sources = materialize(matches.select(F.col("object_key").alias("source_path")))
+    sources = matches.select(F.col("object_key").alias("source_path"))
     return _copy(sources, hosts, lake, stamp or datetime.now(timezone.utc))
 
 

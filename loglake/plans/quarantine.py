@@ -7,7 +7,7 @@ from loglake.functions.csv_text import is_well_formed, parse_checked
 from loglake.lake import Lake
 from loglake.operators.cleaning import clean_logs
 from loglake.schema import CLEAN_COLUMNS
-from loglake.session import is_empty, materialize
+from loglake.session import is_empty
 from loglake.sources.csv_logs import NoInputFiles, list_batch_input, read_listed
 from loglake.sources.lines import find_data_lines
 from loglake.sources.tables import Change, Table
@@ -25,7 +25,7 @@ def quarantine_malformed_rows(spark: SparkSession, lake: Lake) -> DataFrame:
     A line is refused for the first reason that fits: ``field_count``, ``bad_timestamp``,
     ``bad_status`` or ``missing_log_id``. Any other empty field is fine.
     """
-    files = materialize(list_batch_input(spark, lake))
+    files = list_batch_input(spark, lake)
     if is_empty(files):
         raise NoInputFiles(lake.root.uri(lake.landing))
 

@@ -19,7 +19,7 @@ def plan_recovery(spark: SparkSession, lake: Lake) -> DataFrame:
     must decide), ``load`` (its rows are not in the table), ``delete`` (the archive has its copy
     and only the original is left over) or ``archive``.
     """
-    files = compare_with_archive(list_visible(spark, lake, lake.landing), lake)
+    files = materialize(compare_with_archive(list_visible(spark, lake, lake.landing), lake))
     remedy = (
         F.when(F.col("archive_holds") == "other", "conflict")
         .when(F.col("rows_written").isNull(), "load")

@@ -10,9 +10,10 @@ from loglake.functions.times import as_utc, instant
 from loglake.lake import Lake
 from loglake.operators.cleaning import clean_logs
 from loglake.plans.batch import read_processed
-from loglake.plans.loading import count_loads
+from loglake.plans.loading import count_loads, deliveries
 from loglake.schema import CLEAN_COLUMNS
-from loglake.sources.csv_logs import read_zone
+from loglake.session import is_empty, materialize
+from loglake.sources.csv_logs import list_visible, read_listed, read_zone
 from loglake.sources.tables import Change
 
 
@@ -43,6 +44,36 @@ def backfill_event_days(
     return read_processed(spark, lake)
 
 
+def reload_archived_files(files: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the stored rows of some files by a fresh load, and return the table.
+
+    ``files`` holds archive keys in ``object_key``, such as those that ``reconcile_archive`` found
+    fault with. A file is passed over if it is hidden or gone, or if its name was loaded at several
+    times, because the archive has only the last of those deliveries.
+    """
+    spark, table = files.sparkSession, lake.processed
+    landed_as = former_landing_key("object_key", lake.landing, lake.archive)
+    with Change(spark, table) as change:
+        if not is_empty(table.read(spark).where(F.col("source_key").isNull())):
+            raise ValueError("The table does not say which file each row is from; replay it first.")
+        loads = lake.loads.read(spark).groupBy("source_key")
+        loads = loads.agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+        chosen = materialize(
+            deliveries(list_visible(spark, lake, lake.archive))
+            .join(files, "object_key", "left_semi")
+            .withColumn("source_key", landed_as)
+            .join(loads, "source_key", "left")
+            .where(F.col("first").eqNullSafe(F.col("last")))
+            .select("object_key", "source_key", F.coalesce("last", "landed_at").alias("landed_at"))
+        )
+        rows = clean_logs(read_listed(lake, lake.archive, chosen))
+        rows = rows.select(*CLEAN_COLUMNS, F.col("source_key").alias("object_key"))
+        rows = materialize(rows.join(chosen, "object_key"))
+        change.replace_keys(table, chosen.select("source_key"), rows)
+        change.replace_keys(lake.loads, chosen.select("source_key"), count_loads(rows, chosen))
+    return table.read(spark).select(*CLEAN_COLUMNS, "source_key")
+
+
 def _archived_rows(spark: SparkSession, lake: Lake) -> DataFrame:
     rows = clean_logs(read_zone(spark, lake, lake.archive, nested=True))
     landed_as = former_landing_key("source_key", lake.landing, lake.archive)

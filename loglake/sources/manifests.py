@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loglake.session import materialize
 from loglake.sources.storage import Entry, Folder
 
 _ENTRY_SCHEMA = "object_key string, size_bytes bigint, modified_micros bigint, is_folder boolean"
@@ -34,8 +35,7 @@ def list_files(
 ) -> DataFrame:
     """List ``object_key``, ``size_bytes`` and ``last_modified`` of all files below a prefix.
 
-    No file is opened, and a missing folder gives no rows. ``skip`` names prefixes to leave
-    out. Every action lists anew; materialize the result to fix it in time.
+    No file is opened, and a missing folder gives no rows. ``skip`` names prefixes to leave out.
     """
 
     def top_level() -> Iterator[Entry]:
@@ -102,7 +102,8 @@ def _list(
     if descend:
         entries = _spread(entries).mapInArrow(lambda batches: to_batches(expand(batches)), schema)
     modified = F.timestamp_micros("modified_micros").alias("last_modified")
-    return entries.select("object_key", "size_bytes", modified)
+    # Stored, the listing stays fixed in time and Spark knows how large it really is.
+    return materialize(entries.select("object_key", "size_bytes", modified))
 
 
 def _spread(files: DataFrame) -> DataFrame:

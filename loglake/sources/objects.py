@@ -120,7 +120,7 @@ class StoredObjects(Objects):
     @classmethod
     def below(cls, spark: SparkSession, root: Folder, prefix: str) -> "StoredObjects":
         """All files that are now below a prefix, such as a lake's landing zone."""
-        return cls(root, prefix, materialize(list_files(spark, root, prefix)))
+        return cls(root, prefix, list_files(spark, root, prefix))
 
     def where(self, condition: Column) -> Objects:
         return StoredObjects(self._root, self._prefix, self._files.where(condition))

@@ -26,7 +26,8 @@ GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_SCHEMES_WITH_FOLDERS = ("file", "hdfs", "viewfs")
+_HDFS_SCHEMES = ("hdfs", "viewfs")
+_SCHEMES_WITH_FOLDERS = ("file", *_HDFS_SCHEMES)
 _CHUNK_BYTES = 1 << 20
 
 
@@ -52,6 +53,7 @@ class Folder:
         self.authority = authority
         self.path = re.sub("/+", "/", path).rstrip("/")
         self.renames_folders = scheme in _SCHEMES_WITH_FOLDERS
+        self.moves_onto_files = scheme not in _HDFS_SCHEMES
         self._connection: tuple[fs.FileSystem, str] | None = None
 
     def __getstate__(self) -> dict:

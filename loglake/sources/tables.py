@@ -279,11 +279,18 @@ def _move_folder(spark: SparkSession, root: Folder, source: str, target: str) ->
         files = list_files(spark, root, source).select(F.col("object_key").alias(FILE))
         _move_files(root, files, source, target)
     else:
-        for_each(root, lambda key: root.move(key, target + key[len(source) :]), keys)
+        for_each(root, lambda key: _move_file(root, key, source, target), keys)
 
 
 def _move_files(root: Folder, files: DataFrame, source: str, target: str) -> None:
     def move(file: dict) -> None:
-        root.move(file[FILE], target + file[FILE][len(source) :])
+        _move_file(root, file[FILE], source, target)
 
     map_files(files, root, move, "moved boolean").write.format("noop").mode("append").save()
+
+
+def _move_file(root: Folder, key: str, source: str, target: str) -> None:
+    destination = target + key[len(source) :]
+    # Data files have unique names. Spark's success marker does not, and one is enough.
+    if not (key.endswith("/_SUCCESS") and root.exists(destination)):
+        root.move(key, destination)

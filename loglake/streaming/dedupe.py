@@ -5,7 +5,7 @@ the records are remembered in a table with one folder per event day. A repeat ha
 original, so a batch looks only at the days that it contains.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -18,6 +18,9 @@ from loglake.session import materialize
 from loglake.sources.tables import Change, Table
 from loglake.streaming.runner import drain
 
+# A batch that spans more days than this is compared with all days.
+_MAX_NAMED_DAYS = 1000
+
 
 def distinct_logs(lake: Lake) -> Table:
     """Cleaned records without repeats, one folder per status code."""
@@ -52,15 +55,20 @@ def first_sightings(records: DataFrame, memory: Table, change: Change) -> DataFr
 
     A batch that is repeated after a stop therefore brings nothing new.
     """
-    day = F.col("event_day")
     records = records.distinct().withColumn("event_day", utc_date("timestamp"))
     if memory.root.exists(memory.key):
         records = materialize(records)
-        days = [row.event_day for row in records.select(day).distinct().collect()]
-        same_days = day.isin(days) | (day.isNull() & F.lit(None in days))
-        remembered = memory.read(records.sparkSession).where(same_days)
+        remembered = memory.read(records.sparkSession).where(_on_days_of(records))
         # Narrowing the memory first spares it a shuffle whenever the batch is small.
         repeats = match_keys(remembered, records, "left_semi")
         records = match_keys(records, repeats, "left_anti")
     change.append(memory, records)
     return change.staged(memory).drop("event_day")
+
+
+def _on_days_of(records: DataFrame) -> Column:
+    day = F.col("event_day")
+    days = [row.event_day for row in records.select(day).distinct().take(_MAX_NAMED_DAYS + 1)]
+    if len(days) > _MAX_NAMED_DAYS:
+        return F.lit(True)
+    return day.isin(days) | (day.isNull() & F.lit(None in days))

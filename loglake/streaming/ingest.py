@@ -7,7 +7,7 @@ from loglake.lake import Lake
 from loglake.plans.archiving import move_to_archive, with_archive_key
 from loglake.plans.loading import append_files, append_logs, with_rows_written
 from loglake.schema import DELIVERY_COLUMNS
-from loglake.session import is_empty, materialize
+from loglake.session import is_empty
 from loglake.sources.csv_logs import list_visible, stream_landing
 from loglake.sources.tables import finish_stopped_change
 from loglake.streaming.runner import MAX_BYTES_PER_BATCH, drain
@@ -22,13 +22,13 @@ def ingest_new_files(
     archived only if it was there before the reading began, so none is ever archived unread.
     """
     finish_stopped_change(spark, lake.processed)
-    waiting = materialize(list_visible(spark, lake, lake.landing))
+    waiting = list_visible(spark, lake, lake.landing)
     if not is_empty(waiting):
         _load_arrivals(waiting, lake, max_bytes_per_batch)
         # A stream knows files by name, and ignores those much older than its newest. So it misses
         # reused names and long-delayed files, and it never shows files without rows.
         missed = with_rows_written(waiting, lake).where(F.col("rows_written").isNull())
-        append_files(materialize(missed), lake)
+        append_files(missed, lake)
         move_to_archive(waiting, lake)
     report = with_archive_key(with_rows_written(waiting, lake), lake)
     return report.select("object_key", "archive_key", "rows_written").fillna(0)

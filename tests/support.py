@@ -10,6 +10,7 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -98,6 +99,12 @@ def keyed(rows: DataFrame, key: str, *columns: str) -> dict:
     return result
 
 
+def logs_in_pandas(data_dir: str | Path) -> pd.DataFrame:
+    """The log rows of an export with lower-cased actions, for brute-force answers."""
+    logs = pd.read_parquet(Path(data_dir, "app_logs.parquet"))
+    return logs.assign(action=logs.action.str.lower(), is_error=logs.status_code >= 400)
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL in DuckDB over the datasets of an export."""
     with duckdb.connect() as connection:

@@ -1,6 +1,7 @@
 from loglake.operators.cleaning import clean_logs, flag_errors, preview_logs
 from loglake.operators.dedupe import dedupe_logs
-from tests.support import at, bag, final_plan, keyed, log, logs_frame
+from loglake.operators.salvage import salvage_malformed_rows
+from tests.support import at, bag, final_plan, frame, keyed, log, logs_frame
 
 
 def test_errors_start_at_400_and_an_unknown_status_is_none(spark):
@@ -49,3 +50,16 @@ def test_the_latest_delivery_of_an_id_wins_whole(spark):
         ("id", "corrected", False, 3): 1,
         (None, "view", False, 1): 2,
     }
+
+
+def test_salvage_recovers_only_what_is_unambiguous(spark):
+    # Made up for the test: lines that are damaged in ways that can and cannot be undone.
+    expected = {
+        "a,02/01/2024 00:00:00,ann,view,200": (at(days=1), "view", 200, "timestamp"),
+        "b,1704067200,ann,view, 404.0": (at(), "view", 404, "timestamp,status_code"),
+        "c,2024-01-01,ann,get a, b,201": (at(), "get a, b", 201, "action,status_code"),
+    }
+    hopeless = ["d,31/02/2024 00:00:00,ann,view,OK", "e,2024-01-01,ann,view,200,404", "f,,,200"]
+    lines = frame(spark, [(line,) for line in [*expected, *hopeless]], "raw_line string")
+    columns = ["timestamp", "action", "status_code", "repairs"]
+    assert keyed(salvage_malformed_rows(lines), "raw_line", *columns) == expected

@@ -6,7 +6,6 @@ import pytest
 from loglake import Lake
 from loglake.plans.archiving import ArchiveIncomplete, archive_files, move_to_archive
 from loglake.plans.landing import land_files, land_unseen_files
-from loglake.session import materialize
 from loglake.sources.csv_logs import list_zone
 from tests.support import bag, files_in, keyed, put
 
@@ -125,7 +124,7 @@ def test_archiving_moves_every_csv_file_and_loses_no_bytes(spark, lake):
 
 def test_repeating_finished_moves_is_harmless_and_rewritten_files_stay(spark, lake):
     put(lake.root.path, {"raw/logs/a.csv": "a", "raw/logs/b.csv": "b"})
-    listed = materialize(list_zone(spark, lake, lake.landing))
+    listed = list_zone(spark, lake, lake.landing)
     put(lake.root.path, {"raw/logs/b.csv": "B"})
     move_to_archive(listed, lake)
     move_to_archive(listed, lake)

@@ -1,9 +1,11 @@
 """The models are judged on data that they have not learned from, or on planted cases."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,13 +19,11 @@ from loglake.models.volume_forecast import forecast_hourly_volume, next_week
 from loglake.schema import LOG_COLUMNS
 from loglake.sources.datasets import read_logs
 from loglake.sources.objects import ExportedObjects
-from tests.support import HEADER, at, bag, frame, keyed, log, logs_frame, run_sql, tuples
+from tests.support import HEADER, at, bag, frame, keyed, log, logs_frame, logs_in_pandas, tuples
 
-REQUESTS_SQL = """
-    SELECT log_id, timestamp, user_id, lower(action) AS action, status_code >= 400 AS is_error
-    FROM app_logs
-    WHERE user_id IS NOT NULL AND timestamp IS NOT NULL AND status_code IS NOT NULL
-"""
+
+def labelled_requests(data_dir):
+    return logs_in_pandas(data_dir).dropna(subset=["user_id", "timestamp", "status_code"])
 
 
 @pytest.fixture
@@ -33,14 +33,15 @@ def sample_logs(spark, data_root):
 
 def test_every_later_request_gets_a_probability(spark, export):
     scored = reports.predict_request_errors(spark, export)
-    later = [row for row in tuples(run_sql(REQUESTS_SQL, export)) if row[1] >= at(days=7)]
-    assert sorted(map(str, tuples(scored.drop("error_probability")))) == sorted(map(str, later))
+    requests = labelled_requests(export)
+    later = requests[requests.timestamp >= as_utc(DEFAULT_CUTOFF)][scored.columns[:-1]]
+    assert bag(scored.drop("error_probability")) == Counter(later.itertuples(index=False))
     assert all(0 <= probability <= 1 for probability in bag(scored, "error_probability"))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_error_predictions_beat_the_error_share_of_the_action(spark, data_root, scale):
-    requests = run_sql(REQUESTS_SQL, data_root / scale).to_pandas()
+    requests = labelled_requests(data_root / scale)
     past = requests[requests.timestamp < as_utc(DEFAULT_CUTOFF)]
     scored = reports.predict_request_errors(spark, f"{data_root}/{scale}").toArrow().to_pandas()
     plain = scored.action.map(past.groupby("action").is_error.mean()).fillna(past.is_error.mean())
@@ -79,8 +80,7 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(spark, data_root
 
 
 def test_the_forecast_covers_every_hour_with_exact_counts(spark, export):
-    sql = "SELECT time_bucket(INTERVAL 1 HOUR, timestamp, 'UTC'), count(*) FROM app_logs GROUP BY 1"
-    counts = dict(tuples(run_sql(sql, export)))
+    counts = Counter(logs_in_pandas(export).timestamp.dt.floor("h"))
     forecast = reports.forecast_hourly_volume(spark, export)
     hours = [at(days=7, hours=hour) for hour in range(168)]
     assert keyed(forecast, "hour_start", "actual_rows", "last_week_rows") == {
@@ -97,8 +97,7 @@ def test_the_forecast_keeps_a_weekly_job_and_skips_stray_early_rows():
 
 
 def test_clusters_are_a_settled_k_means_solution(spark, export):
-    sql = "SELECT user_id, lower(action) AS action FROM app_logs"
-    rows = run_sql(sql, export).to_pandas().dropna()
+    rows = logs_in_pandas(export).dropna(subset=["user_id", "action"])
     counts = rows.groupby(["user_id", "action"]).size().unstack(fill_value=0)
     top = sorted(counts, key=lambda action: (-counts[action].sum(), action))[:10]
     totals = counts.sum(axis=1)
@@ -160,9 +159,9 @@ def test_unusual_days_are_ranked_by_a_finite_score(spark, export):
 
 
 def test_roles_are_found_in_unseen_files_with_shuffled_columns(spark, data_root, sample_logs):
-    sql = f"SELECT content FROM landing_objects WHERE starts_with(content, '{HEADER}\n')"
+    contents = pd.read_parquet(data_root / "sf0.01/landing_objects.parquet").content
     rng, files, truth = random.Random(0), [], {}
-    for number, (content,) in enumerate(tuples(run_sql(sql, data_root / "sf0.01"))):
+    for number, content in enumerate(contents[contents.str.startswith(HEADER + "\n")]):
         whole = [line for line in content.splitlines() if line.count(",") == 4]
         rows = [[*line.split(","), "eu-west"] for line in whole]
         order = rng.sample(range(6), k=rng.choice([4, 5, 6]))
@@ -181,6 +180,33 @@ def test_roles_are_found_in_unseen_files_with_shuffled_columns(spark, data_root,
     assert np.mean([found[column] == role for column, role in truth.items()]) > 0.98
 
 
+def test_any_layout_of_a_file_reads_back_as_the_same_rows(spark, sample_logs):
+    rows = [
+        (f"{7919**number % 16**16:016x}", at(minutes=number), f"u{number:08}", "view", 200 + number)
+        for number in range(5, 25)
+    ]
+    rows[3] = (None, None, "svc-sync", "a, b", None)
+
+    def text(header, order):
+        def field(value):
+            return "" if value is None else f'"{value}"'
+
+        lines = [",".join(field(row[index]) for index in order) for row in rows]
+        return "\n".join([header, *lines])
+
+    files = {
+        "usual": text(HEADER, range(5)),
+        "reordered": text("action,log_id,timestamp,user_id,status_code", [3, 0, 1, 2, 4]),
+        "partly renamed": text("log_id,http_status,user_id,action,event_time", [0, 4, 2, 3, 1]),
+        "all renamed": text("code,what,who,when,id", [4, 3, 2, 1, 0]),
+        "headerless": text("", [1, 0, 3, 2, 4]),
+    }
+    objects = ExportedObjects(frame(spark, files.items(), "object_key string, content string"))
+    profiles = column_roles.learn_column_profiles(sample_logs)
+    scanned = column_roles.scan_logs_by_content(objects, profiles)
+    assert bag(scanned) == Counter((*row, name) for row in rows for name in files)
+
+
 def test_no_file_gets_a_role_twice(spark, export):
     assigned = reports.infer_column_roles(spark, export).dropna(subset="role")
     assert set(bag(assigned, "object_key", "role").values()) <= {1}

@@ -1,28 +1,27 @@
 """The estimates stay within their stated error of exact counts."""
 
 from bisect import bisect_left, bisect_right
-from collections import Counter
-from datetime import date
+from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
 from loglake.analytics import reports, sketches
-from tests.support import at, bag, keyed, log, logs_frame, run_sql, tuples
+from tests.support import at, bag, keyed, log, logs_frame, logs_in_pandas, tuples
 
 
 def test_distinct_users_per_period(spark, export):
-    sql = """
-        SELECT kind, CAST(date_trunc(kind, timezone('UTC', timestamp)) AS DATE),
-               count(*), count(DISTINCT user_id)
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS kind FROM app_logs)
-        WHERE user_id IS NOT NULL AND timestamp IS NOT NULL
-        GROUP BY ALL
-    """
-    exact = {row[:3]: row[3] for row in tuples(run_sql(sql, export))}
+    users = defaultdict(list)
+    for row in logs_in_pandas(export).dropna(subset=["user_id", "timestamp"]).itertuples():
+        day = row.timestamp.date()
+        starts = {"day": day, "week": day - timedelta(day.weekday()), "month": day.replace(day=1)}
+        for period in starts.items():
+            users[period].append(row.user_id)
+    exact = {(*period, len(seen)): len(set(seen)) for period, seen in users.items()}
     estimated = {row[:3]: row[3] for row in tuples(reports.approx_active_users(spark, export))}
     assert estimated.keys() == exact.keys()
-    for period, users in exact.items():
-        assert abs(estimated[period] - users) <= max(0.03 * users, 1)
+    for period, count in exact.items():
+        assert abs(estimated[period] - count) <= max(0.03 * count, 1)
 
 
 def test_days_are_sketched_apart_and_combined_later(spark, lake):
@@ -45,16 +44,13 @@ def test_a_sketch_stays_small_however_many_users_it_holds(spark, lake):
 
 
 def test_lag_quantiles_are_lags_of_nearly_the_right_rank(spark, export):
-    sql = """
-        SELECT CAST(timezone('UTC', landed_at) AS DATE),
-               list_sort(list(floor((epoch_us(landed_at) - epoch_us(timestamp)) / 1e6)))
-        FROM app_logs WHERE timestamp IS NOT NULL GROUP BY ALL
-    """
-    exact = dict(tuples(run_sql(sql, export)))
+    exact = defaultdict(list)
+    for row in logs_in_pandas(export).dropna(subset="timestamp").itertuples():
+        exact[row.landed_at.date()].append((row.landed_at - row.timestamp) // timedelta(seconds=1))
     found = tuples(reports.approx_lag_quantiles(spark, export))
     assert sorted(row[0] for row in found) == sorted(exact)
     for day, count, *estimates in found:
-        lags = exact[day]
+        lags = sorted(exact[day])
         assert count == len(lags) and estimates == sorted(estimates)
         for quantile, estimate in zip([0.5, 0.95, 0.99], estimates):
             assert estimate in lags
@@ -74,9 +70,9 @@ def assert_heavy_users(report, measure: str, exact: Counter) -> None:
 
 def test_heavy_users(spark, export):
     report = reports.approx_heavy_users(spark, export)
-    for measure, condition in {"requests": "true", "errors": "status_code >= 400"}.items():
-        sql = f"SELECT user_id FROM app_logs WHERE user_id IS NOT NULL AND {condition}"
-        assert_heavy_users(report, measure, Counter(run_sql(sql, export)["user_id"].to_pylist()))
+    logs = logs_in_pandas(export).dropna(subset="user_id")
+    assert_heavy_users(report, "requests", Counter(logs.user_id))
+    assert_heavy_users(report, "errors", Counter(logs.user_id[logs.is_error]))
 
 
 def test_heavy_users_among_far_more_users_than_the_sketch_holds(spark):

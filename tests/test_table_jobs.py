@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from loglake.plans.batch import orchestrate_landing_run
 from loglake.plans.loading import append_logs
 from loglake.plans.maintenance import compact_processed_table, compact_table, expire_old_logs
-from loglake.plans.replay import backfill_event_days, replay_archive
+from loglake.plans.replay import backfill_event_days, reload_archived_files, replay_archive
 from loglake.plans.summary import add_to_daily_summary, refresh_daily_summary
 from loglake.plans.upsert import merge_logs, rows_without_id, upsert_logs
 from loglake.sources.tables import Change
-from tests.support import HEADER, at, bag, csv_of, files_in, keyed, log, logs_frame, put
+from tests.support import HEADER, at, bag, csv_of, files_in, frame, keyed, log, logs_frame, put
 
 
 def data_files(lake, table) -> dict[str, bytes]:
@@ -42,6 +42,38 @@ def test_backfill_replaces_only_its_range(spark, lake):
         backfill_event_days(spark, lake, date(2024, 1, 3), date(2024, 1, 2))
 
 
+def test_reloading_touches_only_files_that_the_archive_can_replace(spark, lake):
+    loads = {"twice": [1, 1], "fine": [1], "gone": [1], "reused": [1, 2]}
+    stored = [
+        log(log_id=f"stored {name}", source_key=f"raw/logs/{name}.csv", landed_at=at(days=day))
+        for name, days in loads.items()
+        for day in days
+    ]
+    append_logs(logs_frame(spark, stored), lake)
+    archived = ["twice", "fine", "reused", "unread"]
+    put(lake.root.path, {f"archive/logs/{name}.csv": csv_of(name) for name in archived}, at(days=5))
+    keys = [(f"archive/logs/{name}.csv",) for name in ("twice", "gone", "reused", "unread")]
+
+    for _ in range(2):
+        reload_archived_files(frame(spark, keys, "object_key string"), lake)
+        assert bag(lake.processed.read(spark), "log_id", "landed_at") == {
+            ("twice", at(days=1)): 1,
+            ("unread", at(days=5)): 1,
+            ("stored fine", at(days=1)): 1,
+            ("stored gone", at(days=1)): 1,
+            ("stored reused", at(days=1)): 1,
+            ("stored reused", at(days=2)): 1,
+        }
+        assert bag(lake.loads.read(spark), "rows_written") == {1: 6}
+
+
+def test_reloading_refuses_a_table_that_does_not_know_its_files(spark, lake):
+    put(lake.root.path, {"raw/logs/a.csv": csv_of("a")})
+    files = orchestrate_landing_run(spark, lake).select(F.col("archive_key").alias("object_key"))
+    with pytest.raises(ValueError):
+        reload_archived_files(files, lake)
+
+
 def test_upsert_corrects_rows_and_can_be_repeated(spark, lake):
     stored = [log(log_id=name, status_code=500) for name in ("corrected", "resent", "untouched")]
     merge_logs(logs_frame(spark, [*stored, log(log_id="newer", landed_at=at(days=9))]), lake)
