@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglake.functions.keys import feed_name, key_stamp
+from loglake.functions.keys import feed_name, file_name, key_stamp
 from loglake.functions.times import DAY, seconds_between
 from loglake.operators.aggregates import lower_median
 from loglake.operators.joins import join_per_key
@@ -13,8 +13,9 @@ from loglake.session import materialize
 
 def feed_delivery_gaps(listings: DataFrame, factor: float = 3) -> DataFrame:
     """The pauses between a feed's file stamps that exceed ``factor`` times its median pause."""
-    stamps = listings.select(feed_name("object_key"), key_stamp("object_key")).toDF("feed", "stamp")
-    deliveries = materialize(stamps.distinct()).where(F.col("feed") != "").dropna()
+    names = listings.select(file_name("object_key").alias("name")).distinct()
+    stamps = names.select(feed_name("name").alias("feed"), key_stamp("name").alias("stamp"))
+    deliveries = materialize(stamps).where((F.col("feed") != "") & F.col("stamp").isNotNull())
     gaps = materialize(
         with_previous(deliveries, ["feed"], ["stamp"], F.col("stamp"))
         .where(F.col("previous").isNotNull())

@@ -84,5 +84,5 @@ def feed_name(key: Column | str) -> Column:
 
 def key_stamp(key: Column | str) -> Column:
     """The stamp in a landing key, read as UTC; null if there is none or it is no real time."""
-    stamp = F.regexp_extract(key, _STAMPED_ENDING, 1)
+    stamp = F.nullif(F.regexp_extract(key, _STAMPED_ENDING, 1), F.lit(""))
     return F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX"))

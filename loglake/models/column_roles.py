@@ -29,7 +29,7 @@ def learn_column_profiles(logs: DataFrame) -> DataFrame:
         "status_code": F.col("status_code").cast("string"),
     }
     values = logs.withColumns(as_text).unpivot([], LOG_COLUMNS, "role", "value").dropna()
-    counts = _count_traits(values, ["role"])
+    counts = _count_traits(values, ["role"], min_text_count=2)
     totals = logs.agg(*[F.count(name).alias(name) for name in LOG_COLUMNS])
     totals = totals.unpivot([], LOG_COLUMNS, "role", "values")
     shares = counts.join(F.broadcast(totals), "role").select(
@@ -116,7 +116,7 @@ def _cells(objects: Objects) -> DataFrame:
     )
 
 
-def _count_traits(values: DataFrame, keys: list[str]) -> DataFrame:
+def _count_traits(values: DataFrame, keys: list[str], min_text_count: int = 1) -> DataFrame:
     value = F.col("value")
     text = F.when(value.rlike(_TIME_PATTERN), _ANY_TIME).otherwise(F.lower(F.trim(value)))
     # Runs of letters become "a" and runs of digits "9"; a jumble of both, as in a hash, "x".
@@ -125,13 +125,14 @@ def _count_traits(values: DataFrame, keys: list[str]) -> DataFrame:
     traits = F.array(
         F.concat(F.lit("shape:"), "shape"),
         F.concat(F.lit("length:"), F.length("text").cast("string"), F.lit(":"), "shape"),
-        F.concat(F.lit("text:"), "text"),
+        F.when(F.col("count") >= min_text_count, F.concat(F.lit("text:"), "text")),
     )
     return (
         values.groupBy(*keys, text.alias("text"))
         .count()
         .withColumn("shape", shape)
         .select(*keys, F.explode(traits).alias("trait"), "count")
+        .where(F.col("trait").isNotNull())
         .groupBy(*keys, "trait")
         .agg(F.sum("count").alias("count"))
     )

@@ -24,6 +24,8 @@ _USER_PRIOR_REQUESTS = 40
 _OUTAGE_PRIOR_REQUESTS = 2
 _OUTAGE_MINUTES = {"outage_now": 3, "outage_lately": 20}
 _RETRY_SECONDS = 5 * MINUTE
+# The model's vocabulary. Rarer actions, mostly free text, are scored like unseen ones.
+_KNOWN_ACTIONS = 10_000
 # Training sees features in steps of this size, so it runs on a bounded grid of weighted cells.
 _FEATURE_STEP = 0.05
 
@@ -72,18 +74,17 @@ def fit(featured: DataFrame) -> ErrorModel:
 
 def with_features(requests: DataFrame, is_past: Column) -> DataFrame:
     """Add the features. Apart from rates learned where ``is_past``, they use only earlier rows."""
-    actions = materialize(
-        requests.where(is_past).groupBy("action", "is_error").agg(F.count("*").alias("requests"))
-    )
-    overall = actions.select(_error_share(F.col("requests"))).first()[0]
-    errors = F.sum(F.when(F.col("is_error"), F.col("requests")))
-    odds = _excess_odds(errors, F.sum("requests"), overall, _ACTION_PRIOR_REQUESTS)
-    action_odds = actions.groupBy("action").agg(odds.alias("action_odds"))
+    past = requests.where(is_past)
+    overall = past.select(_error_share(F.lit(1))).first()[0]
     requests = requests.withColumns(
-        {"day": time_slot("timestamp", DAY), "minute": time_slot("timestamp", MINUTE)}
+        {
+            "action_id": F.xxhash64("action"),
+            "day": time_slot("timestamp", DAY),
+            "minute": time_slot("timestamp", MINUTE),
+        }
     )
     return (
-        requests.join(materialize(action_odds), "action", "left")
+        requests.join(F.broadcast(_action_history(past, overall)), "action_id", "left")
         .join(materialize(_outages(requests)), "minute", "left")
         .join(materialize(_user_history(requests, overall)), ["user_id", "day"], "left")
         .join(_retries(requests), ["user_id", "timestamp"], "left")
@@ -92,6 +93,16 @@ def with_features(requests: DataFrame, is_past: Column) -> DataFrame:
     )
 
 
+def _action_history(past: DataFrame, overall: float) -> DataFrame:
+    """For the most common actions, how much more often than others they failed."""
+    actions = past.groupBy(F.xxhash64("action").alias("action_id")).agg(
+        F.count("*").alias("requests"), F.count_if("is_error").alias("errors")
+    )
+    odds = _excess_odds(F.col("errors"), F.col("requests"), overall, _ACTION_PRIOR_REQUESTS)
+    common = actions.orderBy(F.desc("requests"), "action_id").limit(_KNOWN_ACTIONS)
+    return common.select("action_id", odds.alias("action_odds"))
+
+
 def _user_history(requests: DataFrame, overall: float) -> DataFrame:
     """Per user and day, how much more often than others the user failed on earlier days."""
     days = requests.groupBy("user_id", "day").agg(
@@ -126,8 +137,8 @@ def _outages(requests: DataFrame) -> DataFrame:
 def _retries(requests: DataFrame) -> DataFrame:
     """The moments that closely follow a failure of the same user, and whether they repeat it."""
     at_one_instant = [
-        F.max(F.xxhash64("action")).alias("tried"),
-        F.max(F.when(F.col("is_error"), F.xxhash64("action"))).alias("failed"),
+        F.max("action_id").alias("tried"),
+        F.max(F.when(F.col("is_error"), F.col("action_id"))).alias("failed"),
     ]
     moment = F.struct("timestamp", "failed")
     return (

@@ -7,8 +7,8 @@ from loglake.functions.csv_text import is_well_formed, parse_checked
 from loglake.lake import Lake
 from loglake.operators.cleaning import clean_logs
 from loglake.schema import CLEAN_COLUMNS
-from loglake.session import is_empty
-from loglake.sources.csv_logs import NoInputFiles, list_batch_input, read_listed
+from loglake.session import is_empty, no_rows
+from loglake.sources.csv_logs import list_batch_input, read_listed
 from loglake.sources.lines import find_data_lines
 from loglake.sources.tables import Change, Table
 
@@ -23,11 +23,12 @@ def quarantine_malformed_rows(spark: SparkSession, lake: Lake) -> DataFrame:
     """Replace the processed table from well-formed lines only, and return the quarantine.
 
     A line is refused for the first reason that fits: ``field_count``, ``bad_timestamp``,
-    ``bad_status`` or ``missing_log_id``. Any other empty field is fine.
+    ``bad_status`` or ``missing_log_id``. Any other empty field is fine. Without input files,
+    nothing is changed.
     """
     files = list_batch_input(spark, lake)
     if is_empty(files):
-        raise NoInputFiles(lake.root.uri(lake.landing))
+        return no_rows(spark, quarantine(lake).schema)
 
     refused = find_data_lines(lake.root, lake.landing, files, lambda line: ~is_well_formed(line))
     refused = refused.withColumn("reason", _reason("line")).withColumnRenamed("line", "raw_line")

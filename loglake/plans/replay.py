@@ -13,17 +13,21 @@ from loglake.plans.batch import read_processed
 from loglake.plans.loading import count_loads, deliveries
 from loglake.schema import CLEAN_COLUMNS
 from loglake.session import is_empty, materialize
-from loglake.sources.csv_logs import list_visible, read_listed, read_zone
+from loglake.sources.csv_logs import NoInputFiles, list_visible, read_listed, read_zone
 from loglake.sources.tables import Change
 
 
 def replay_archive(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rebuild the whole table from the archive, which restores what replacing runs dropped.
 
-    Returns the table, with each row's former landing key as ``source_key``.
+    Returns the table, with each row's former landing key as ``source_key``. An archive without
+    rows is taken for a mistake if it would wipe out a table: that raises :class:`NoInputFiles`.
     """
+    rows = _archived_rows(spark, lake)
     with Change(spark, lake.processed) as change:
-        change.overwrite(lake.processed, _archived_rows(spark, lake))
+        if not is_empty(lake.processed.read(spark)) and is_empty(rows):
+            raise NoInputFiles(lake.root.uri(lake.archive))
+        change.overwrite(lake.processed, rows)
         change.overwrite(lake.loads, count_loads(change.staged(lake.processed)))
     return lake.processed.read(spark).select(*CLEAN_COLUMNS, "source_key")
 

@@ -7,6 +7,7 @@ from loglake.lake import Lake
 from loglake.operators.cleaning import clean_logs
 from loglake.operators.dedupe import latest_per_id, precedence
 from loglake.operators.joins import join_per_key
+from loglake.plans.loading import count_loads
 from loglake.schema import CLEAN_COLUMNS, DELIVERY_COLUMNS, PROCESSED_SCHEMA
 from loglake.session import materialize
 from loglake.sources.csv_logs import read_zone
@@ -21,7 +22,7 @@ def rows_without_id(lake: Lake) -> Table:
 def upsert_logs(spark: SparkSession, lake: Lake) -> DataFrame:
     """Merge the batch job's input files into the table, and return it with ``change_kind``.
 
-    The landing files stay where they are; merging them again changes nothing.
+    The landing files count as loaded but stay where they are; merging them again changes nothing.
     """
     changes = merge_logs(read_zone(spark, lake, lake.landing, nested=False), lake)
     table = lake.processed.read(spark).select(*CLEAN_COLUMNS, "landed_at")
@@ -44,6 +45,9 @@ def merge_logs(logs: DataFrame, lake: Lake) -> DataFrame:
         unmatched = cleaned.where(F.col("log_id").isNull())
         files = unmatched.select(*DELIVERY_COLUMNS).distinct()
         change.replace_keys(rows_without_id(lake), files, unmatched)
+
+        loads = count_loads(cleaned).join(lake.loads.read(spark), DELIVERY_COLUMNS, "left_anti")
+        change.append(lake.loads, loads)
     return winners.select("log_id", "change_kind")
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     # Split a hot join key even where that costs a further shuffle.
-    with sql_setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true"):
+    with sql_settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}):
         rows.write.options(**FILE_OPTIONS).parquet(folder.uri())
     return spark.read.options(**FILE_OPTIONS).schema(rows.schema).parquet(folder.read_path())
 
@@ -56,14 +56,16 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 @contextmanager
-def sql_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change one SQL setting for the length of a ``with`` block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
+def sql_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change SQL settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -50,7 +50,8 @@ def glob_files(spark: SparkSession, pattern: str) -> tuple[Folder, DataFrame]:
     """Expand a shell pattern: the folder before its first wildcard, and the matches below it.
 
     As in a shell, matching is case-sensitive, wildcards cross no slash and match no leading dot,
-    and a folder can match too.
+    and a folder can match too. A subfolder that cannot be listed is returned in place of its
+    files, so that one unreachable host neither stops the others nor goes unnoticed.
     """
     parts = pattern.split("/")
     wild = [index for index, part in enumerate(parts) if re.search(r"[*?\[]", part)]
@@ -67,7 +68,12 @@ def glob_files(spark: SparkSession, pattern: str) -> tuple[Folder, DataFrame]:
                 yield entry
 
     def descend(folder: str, depth: int = 1) -> Iterator[Entry]:
-        for entry in matches(folder, depth):
+        try:
+            entries = list(matches(folder, depth))
+        except OSError:
+            yield Entry(folder, None, None, is_folder=True)
+            return
+        for entry in entries:
             if depth == len(segments) - 1:
                 yield entry
             else:
@@ -107,8 +113,12 @@ def _list(
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """Use every core: the rows are tiny, but each stands for real work."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    """Use every core: the rows are tiny, but each stands for real work.
+
+    Placing rows by their key, the first column, keeps them in place if a lost listing task runs
+    again and finds more files.
+    """
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, files.columns[0])
 
 
 def map_files(

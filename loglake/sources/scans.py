@@ -12,7 +12,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.session import sql_setting
+from loglake.session import sql_settings
 from loglake.sources.storage import GLOB_CHARACTER, Folder
 
 # The most file names that are handed to a reader one by one.
@@ -76,4 +76,4 @@ def source_keys(files: DataFrame) -> DataFrame:
 def grouped_lookups(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark look up named files in one task per core instead of one task per file."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return sql_setting(spark, setting, spark.sparkContext.defaultParallelism)
+    return sql_settings(spark, {setting: spark.sparkContext.defaultParallelism})

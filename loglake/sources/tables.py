@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglake.operators.joins import match_keys
-from loglake.session import is_empty, no_rows, sql_setting
+from loglake.session import is_empty, no_rows, sql_settings
 from loglake.sources.manifests import for_each, list_files, map_files
 from loglake.sources.scans import scan_files, scanned_key
 from loglake.sources.storage import FILE_OPTIONS, WORK_PREFIX, Folder
@@ -209,9 +209,12 @@ class Change:
         rows = rows.select(*[name for name in table.schema.names if name in rows.columns])
         order = [column for column in (table.partition_by, table.sort_by) if column]
         writer = (rows.sortWithinPartitions(*order) if order else rows).write
-        # Spark's default type for timestamps has no statistics, so time filters could skip nothing.
-        setting = "spark.sql.parquet.outputTimestampType"
-        with sql_setting(rows.sparkSession, setting, "TIMESTAMP_MICROS"):
+        # The default type for timestamps has no statistics, so time filters could skip nothing.
+        settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+        if table.partition_by:
+            # Folders get files of their own anyway; merging their tasks would only queue them.
+            settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+        with sql_settings(rows.sparkSession, settings):
             writer.options(**FILE_OPTIONS).parquet(
                 self._root.uri(step.staged), partitionBy=table.partition_by
             )
@@ -224,7 +227,7 @@ def finish_stopped_change(spark: SparkSession, table: Table) -> None:
 
 
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:
-    """Aim at few, even files: a rebalance merges small partitions and splits the hot ones."""
+    """Aim at few, even files: a rebalance gathers each partition and splits the hot ones."""
     if table.partition_by:
         return rows.hint("rebalance", table.partition_by)
     return rows.hint("rebalance")

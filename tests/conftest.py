@@ -11,7 +11,11 @@ from tests.awkward import write_awkward_export, write_export
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        # A failed task gets a second attempt, as on a cluster.
+        SparkSession.builder.master("local[*,2]")
+        # The tests run many short jobs, which can share their generated code.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

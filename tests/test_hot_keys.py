@@ -2,7 +2,6 @@
 
 import random
 import statistics
-from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from loglake.operators.components import connected_components
 from loglake.operators.joins import join_per_key
 from loglake.operators.ordering import with_previous
 from loglake.operators.skew import split_hot_keys, with_group_values
-from loglake.session import sql_setting
+from loglake.session import sql_settings
 from tests.support import bag, final_plan, frame, keyed, log, logs_frame
 
 
@@ -27,9 +26,7 @@ def as_if_large(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.shuffle.partitions": "24",
     }
-    with ExitStack() as stack:
-        for name, value in settings.items():
-            stack.enter_context(sql_setting(spark, name, value))
+    with sql_settings(spark, settings):
         yield
 
 

@@ -2,11 +2,14 @@ from datetime import datetime
 from hashlib import sha256
 
 import pytest
+from pyspark import TaskContext
 
 from loglake import Lake
 from loglake.plans.archiving import ArchiveIncomplete, archive_files, move_to_archive
 from loglake.plans.landing import land_files, land_unseen_files
+from loglake.sources import manifests
 from loglake.sources.csv_logs import list_zone
+from loglake.sources.storage import Folder
 from tests.support import bag, files_in, keyed, put
 
 STAMP = datetime(2024, 2, 1, 3, 4, 5)
@@ -139,6 +142,43 @@ def test_a_failed_move_is_raised_after_the_others_are_done(spark, lake):
     assert files_in(lake.root.path, "raw/logs") == {"a.csv": b"a"}
 
 
+def test_tasks_that_die_after_their_work_are_repeated_without_harm(spark, hosts, lake, monkeypatch):
+    def die_on_first_attempt(root, step, items):
+        results = [step(item) for item in items]
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        return results
+
+    monkeypatch.setattr(manifests, "for_each", die_on_first_attempt)
+    put(hosts, {f"{number}.csv": str(number) for number in range(5)})
+    assert bag(land_files(spark, f"{hosts}/*", lake, STAMP), "status") == {"landed": 5}
+    assert bag(archive_files(spark, lake), "outcome", "in_landing") == {("moved", False): 5}
+    assert files_in(lake.root.path) == {
+        f"archive/logs/{number}_20240201_030405.csv": str(number).encode() for number in range(5)
+    }
+
+
+def test_an_unreachable_host_is_reported_and_the_others_land(spark, hosts, lake, monkeypatch):
+    class FlakyFolder(Folder):
+        def entries(self, key=""):
+            if key == "down":
+                raise OSError("stale mount")
+            return super().entries(key)
+
+    monkeypatch.setattr(manifests, "Folder", FlakyFolder)
+    put(hosts, {"up/a.csv": "a", "down/b.csv": "b"})
+    report = land_files(spark, f"{hosts}/*/*.csv", lake, STAMP)
+    assert keyed(report, "source_path", "status") == {"up/a.csv": "landed", "down": "failed"}
+
+
+def test_an_equal_copy_makes_way_where_a_move_cannot_land_on_it(spark, lake):
+    lake.root.moves_onto_files = False
+    put(lake.root.path, {"raw/logs/a.csv": "a", "archive/logs/a.csv": "a"})
+    report = archive_files(spark, lake)
+    assert bag(report, "outcome", "in_landing") == {("already_copied", False): 1}
+    assert list(files_in(lake.root.path, "archive/superseded").values()) == [b"a"]
+
+
 def test_zones_can_have_other_names(spark, hosts, tmp_path):
     lake = Lake(tmp_path / "lake", landing="in", archive="done/csv")
     put(hosts, {"a.csv": "a"})

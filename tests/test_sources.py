@@ -1,5 +1,6 @@
 import glob
 import random
+import threading
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from loglake import Lake
 from loglake.audits import files, headers
 from loglake.functions.keys import is_csv_in
-from loglake.session import materialize, scratch_folder, sql_setting
+from loglake.session import materialize, scratch_folder, sql_settings
 from loglake.sources import scans
 from loglake.sources.csv_logs import (
     NoInputFiles,
@@ -18,7 +19,7 @@ from loglake.sources.csv_logs import (
     read_zone,
     scan_logs_csv,
 )
-from loglake.sources.manifests import glob_files
+from loglake.sources.manifests import for_each, glob_files
 from loglake.sources.objects import ExportedObjects, StoredObjects
 from loglake.sources.storage import Folder
 from tests.awkward import NAMES, log_file
@@ -72,7 +73,7 @@ def test_a_manifest_limits_a_scan_however_long_it_is(spark, lake, monkeypatch, m
 def test_a_large_file_is_split_and_loses_only_its_header(spark, lake):
     ids = [str(number) for number in range(3000)]
     put(lake.root.path, {"raw/logs/bulk.csv": csv_of(*ids)})
-    with sql_setting(spark, "spark.sql.files.maxPartitionBytes", 10_000):
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
         rows = scan_logs_csv(spark, lake).withColumn("task", F.spark_partition_id())
         tasks = keyed(rows, "log_id", "task")
     assert set(tasks) == set(ids) and len(set(tasks.values())) > 5
@@ -146,6 +147,16 @@ def test_locations_become_full_uris(location, uri):
     assert Folder(location).uri("a b") == uri
 
 
+def test_requests_to_remote_storage_overlap_and_keep_their_order():
+    all_started = threading.Barrier(3, timeout=10)
+
+    def request(number):
+        all_started.wait()
+        return -number
+
+    assert for_each(Folder("s3a://bucket"), request, [1, 2, 3]) == [-1, -2, -3]
+
+
 def test_bad_locations_are_refused(tmp_path):
     with pytest.raises(ValueError):
         Folder("")

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from loglake.plans.batch import orchestrate_landing_run
 from loglake.plans.loading import append_logs
 from loglake.plans.maintenance import compact_processed_table, compact_table, expire_old_logs
+from loglake.plans.recovery import plan_recovery
 from loglake.plans.replay import backfill_event_days, reload_archived_files, replay_archive
 from loglake.plans.summary import add_to_daily_summary, refresh_daily_summary
 from loglake.plans.upsert import merge_logs, rows_without_id, upsert_logs
+from loglake.sources.csv_logs import NoInputFiles
 from loglake.sources.tables import Change
 from tests.support import HEADER, at, bag, csv_of, files_in, frame, keyed, log, logs_frame, put
 
@@ -29,6 +31,13 @@ def test_replay_restores_the_history_that_runs_replaced(spark, lake):
     assert files_in(lake.root.path, "archive") == archive
 
 
+def test_replay_of_an_empty_archive_keeps_the_table(spark, lake):
+    append_logs(logs_frame(spark, [log()]), lake)
+    with pytest.raises(NoInputFiles):
+        replay_archive(spark, lake)
+    assert lake.processed.read(spark).count() == 1
+
+
 def test_backfill_replaces_only_its_range(spark, lake):
     times = {"before": at(days=1, microseconds=-1), "inside": at(days=1), "after": at(days=2)}
     stored = [log(log_id=name, timestamp=time) for name, time in {**times, "untimed": None}.items()]
@@ -93,6 +102,7 @@ def test_upsert_corrects_rows_and_can_be_repeated(spark, lake):
     assert bag(upsert_logs(spark, lake), "change_kind") == {"unchanged": 5}
     assert data_files(lake, lake.processed) == files
     assert rows_without_id(lake).read(spark).count() == 2
+    assert bag(plan_recovery(spark, lake), "remedy") == {"archive": 1}
 
 
 def test_compaction_changes_files_but_no_row(spark, lake):

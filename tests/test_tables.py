@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from loglake.session import sql_setting
+from loglake.session import sql_settings
 from loglake.sources import tables
 from loglake.sources.tables import FILE, Change, finish_stopped_change
 from tests.support import Stop, at, bag, files_in, frame, keyed
@@ -135,7 +135,7 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, lake):
     table = lake.table("skewed", "id bigint, part int", partition_by="part")
     part = F.when(F.col("id") < 10, 1).otherwise(0).alias("part")
     rows = spark.range(200_000, numPartitions=8).select(F.xxhash64("id").alias("id"), part)
-    with sql_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k"):
+    with sql_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
         with Change(spark, table) as change:
             change.overwrite(table, rows)
     files = bag(table.read_with_files(spark).select("part", FILE).distinct(), "part")
