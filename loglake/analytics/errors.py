@@ -15,7 +15,6 @@ from loglake.functions.times import (
 )
 from loglake.operators.aggregates import most_frequent
 from loglake.operators.cleaning import clean_logs, timed_requests
-from loglake.operators.joins import join_per_key
 from loglake.operators.ordering import with_previous
 from loglake.session import materialize
 
@@ -103,7 +102,7 @@ def server_error_incidents(
         .where((errors >= min_errors) & (errors / F.col("requests") >= min_share))
         .withColumn("start", F.timestamp_seconds(F.col("slot") * slot_seconds))
     )
-    # Chaining sees one row per bad slot: the calendar bounds that, not the volume of logs.
+    # Chaining and the broadcast see one row per bad slot, which the calendar bounds.
     incidents = materialize(
         bad_slots.groupBy(F.session_window("start", f"{slot_seconds} seconds"))
         .agg(F.sum("requests").alias("requests"), F.sum(errors).alias("server_errors"))
@@ -114,7 +113,8 @@ def server_error_incidents(
     slot = F.explode(F.sequence(first, after - 1)).alias("slot")
     slots = incidents.select("incident_start", slot)
     affected = (
-        join_per_key(requests.where(is_server_error()), slots, ["slot"])
+        requests.where(is_server_error())
+        .join(F.broadcast(slots), "slot")
         .groupBy("incident_start")
         .agg(F.count_distinct("user_id").alias("affected_users"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loglake.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, utc_date
 from loglake.operators.cleaning import timed_requests
 from loglake.operators.ordering import pause_slot, with_previous, with_run_start
-from loglake.operators.skew import split_hot_keys, with_group_values
+from loglake.operators.skew import find_hot_keys, salted_join, split_hot_keys, with_group_values
 from loglake.session import materialize
 
 SESSION_PAUSE_SECONDS = 30 * MINUTE
@@ -92,7 +92,9 @@ def action_funnel(
     for action in stages:
         attempts = successes.where(F.col("action") == action).select(*visit, "timestamp")
         if reached:
-            attempts = attempts.join(reached[-1], visit).where("timestamp > reached_at")
+            hot = find_hot_keys(attempts, visit)
+            attempts = salted_join(attempts, reached[-1], visit, "inner", hot)
+            attempts = attempts.where(F.col("timestamp") > F.col("reached_at"))
         earliest = attempts.groupBy(*visit).agg(F.min("timestamp").alias("reached_at"))
         reached.append(materialize(earliest))
 

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -122,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_job(commands, job: Callable) -> None:
-    text = inspect.getdoc(job).replace("``", "")
+    text = re.sub(r":\w+:`|`", "", inspect.getdoc(job))
     name = job.__name__.replace("_", "-")
     parser = commands.add_parser(name, help=text.splitlines()[0], description=text)
     parser.set_defaults(job=job)

@@ -48,6 +48,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_seconds(F.timestamp_micros(micros_between(start, end)))
 
 
-def to_millisecond(timestamp: Column | str) -> Column:
-    """Cut a timestamp to the precision at which Spark reports when a file was written."""
-    return F.timestamp_millis(F.unix_millis(timestamp))
+def to_second(timestamp: Column | str) -> Column:
+    """Cut a timestamp to whole seconds: all that storage clients agree on about a file's time."""
+    return F.timestamp_seconds(F.unix_seconds(timestamp))

@@ -16,6 +16,7 @@ from loglake.functions.status import is_server_error
 from loglake.functions.times import DAY, MINUTE, instant, seconds_between, time_slot
 from loglake.operators.cleaning import timed_requests
 from loglake.operators.ordering import with_previous
+from loglake.operators.skew import find_hot_keys, salted_join
 from loglake.session import materialize
 
 # A rate is blended with its prior as if that had been seen in this many requests.
@@ -83,14 +84,16 @@ def with_features(requests: DataFrame, is_past: Column) -> DataFrame:
             "minute": time_slot("timestamp", MINUTE),
         }
     )
-    return (
-        requests.join(F.broadcast(_action_history(past, overall)), "action_id", "left")
-        .join(materialize(_outages(requests)), "minute", "left")
-        .join(materialize(_user_history(requests, overall)), ["user_id", "day"], "left")
-        .join(_retries(requests), ["user_id", "timestamp"], "left")
-        .fillna(0.0, _FEATURES)
-        .select("log_id", "timestamp", "user_id", "action", "is_error", *_FEATURES)
-    )
+    featured = requests.join(F.broadcast(_action_history(past, overall)), "action_id", "left")
+    for keys, features in [
+        (["minute"], _outages(requests)),
+        (["user_id", "day"], _user_history(requests, overall)),
+        (["user_id", "timestamp"], _retries(requests)),
+    ]:
+        hot = find_hot_keys(requests, keys)
+        featured = salted_join(featured, materialize(features), keys, "left", hot)
+    columns = ["log_id", "timestamp", "user_id", "action", "is_error"]
+    return featured.fillna(0.0, _FEATURES).select(*columns, *_FEATURES)
 
 
 def _action_history(past: DataFrame, overall: float) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of all rows."""
+"""Joins to aggregates, and joins in which null equals null."""
 
 from collections.abc import Sequence
 
@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Give each row the values that were aggregated for its key.
+    """Join rows to values that were aggregated per key, so that Spark can split a hot key.
 
-    A window would send a hot key to one task. So would a plain join: adaptive execution splits a
-    skewed partition only when both sides come straight from a shuffle, and an aggregate sits
-    above its own. Rebalancing the small side lets Spark split the hot key, or broadcast the side
-    if it measures small. If the result is next grouped by ``on``, materialize that aggregate:
-    otherwise Spark would give up the split to save a shuffle.
+    Adaptive execution splits a skewed partition only when both sides come straight from a shuffle,
+    and an aggregate sits above its own; hence the rebalance. This needs no sampling pass, which
+    suits rows that stand for files. For log rows, see :mod:`loglake.operators.skew`.
     """
     return rows.join(per_key.hint("rebalance"), list(on), how)
 

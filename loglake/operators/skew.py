@@ -1,15 +1,19 @@
 """Keeping work by key even when a few keys hold a large share of all rows.
 
-Most keys are small, and for them one shuffle and a window is the cheapest plan there is. Only the
-few hot keys need a plan that spreads them over many tasks, so the two kinds are parted first.
+Most keys are small, and for them one shuffle is the cheapest plan there is. Only the few hot keys
+need a plan that spreads them over many tasks. A key is hot if it alone would fill half an average
+task. A sample finds those keys; it decides which way a key's rows take, never whether they stay.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglake.operators.joins import join_null_safe
+from loglake.session import materialize
 
 MAX_HOT_KEYS = 20_000
 
@@ -17,26 +21,37 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 3
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Part the rows of ordinary keys, shuffled by key, from those of hot keys, if there are any.
+class HotKeys(NamedTuple):
+    """A test for the rows of hot keys, and the number of tasks that the hottest one deserves."""
 
-    A key is hot if it alone would fill half an average task. A sample finds those keys; it
-    affects only which way a key's rows take, never whether they are kept.
-    """
+    is_hot: Column
+    tasks: int
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """Find the hot keys, if there are any. There cannot be more than ``MAX_HOT_KEYS``."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most = min(2 * max(partitions, spark.sparkContext.defaultParallelism), MAX_HOT_KEYS)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
-    sample = rows.select(F.expr(key_hash).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+    sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.expr(key_hash).alias("key"))
     # The rollup's grand total, under a null key, is the largest count.
     sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
     least = max(sizes.pop(None, 0) / most, _MIN_SAMPLED_ROWS)
     hot = [f"{key}L" for key, size in sizes.items() if size >= least]
     if not hot:
-        return rows.repartition(*keys), None
+        return None
     is_hot = F.expr(f"{key_hash} IN ({', '.join(hot)})")
-    return rows.where(~is_hot).repartition(*keys), rows.where(is_hot)
+    return HotKeys(is_hot, tasks=math.ceil(2 * max(sizes.values()) / least))
+
+
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Part the rows of ordinary keys, shuffled by key, from those of hot keys, if there are any."""
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
+        return rows.repartition(*keys), None
+    return rows.where(~hot.is_hot).repartition(*keys), rows.where(hot.is_hot)
 
 
 def with_group_values(
@@ -54,3 +69,21 @@ def with_group_values(
     totals = hot.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])
     # At most MAX_HOT_KEYS rows.
     return result.unionByName(join_null_safe(hot, F.broadcast(totals), keys))
+
+
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str, hot: HotKeys | None
+) -> DataFrame:
+    """Join many rows to few per key, dealing out the rows of ``hot`` keys over several tasks.
+
+    ``hot`` is from :func:`find_hot_keys` for the same columns, which must have the same types on
+    both sides. Only those keys are copied in ``per_key``. ``how`` is an inner or left kind of join.
+    """
+    if hot is None:
+        return rows.join(per_key, list(on), how)
+    # The partition id parts exact copies, and stays the same when a task is run again.
+    scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), hot.tasks)
+    last_salt = F.when(hot.is_hot, hot.tasks - 1).otherwise(0)
+    rows = rows.withColumn("salt", F.when(hot.is_hot, scatter).otherwise(0))
+    copies = materialize(per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt))))
+    return rows.join(copies, [*on, "salt"], how).drop("salt")

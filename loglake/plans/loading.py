@@ -6,19 +6,19 @@ Rows and record are one change, so whatever stops a job, a file is either loaded
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglake.functions.times import to_millisecond
+from loglake.functions.times import to_second
 from loglake.lake import Lake
 from loglake.operators.cleaning import clean_logs
 from loglake.schema import DELIVERY_COLUMNS
 from loglake.session import is_empty
 from loglake.sources.csv_logs import read_listed
-from loglake.sources.tables import Change
+from loglake.sources.tables import Change, ConcurrentChange
 
 
 def deliveries(files: DataFrame) -> DataFrame:
-    """Add to a manifest the ``source_key`` and ``landed_at`` that its files' rows carry."""
+    """Add to a manifest the ``source_key`` and ``landed_at`` under which loads are recorded."""
     return files.withColumns(
-        {"source_key": F.col("object_key"), "landed_at": to_millisecond("last_modified")}
+        {"source_key": F.col("object_key"), "landed_at": to_second("last_modified")}
     )
 
 
@@ -32,7 +32,7 @@ def with_rows_written(files: DataFrame, lake: Lake) -> DataFrame:
 
 def count_loads(written: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """Count the written rows of each delivery; ``expected`` ones without rows get a zero."""
-    landed_at = to_millisecond("landed_at").alias("landed_at")
+    landed_at = to_second("landed_at").alias("landed_at")
     tally = written.select("source_key", landed_at, F.lit(1).alias("rows"))
     if expected is not None:
         tally = tally.union(expected.select("source_key", landed_at, F.lit(0)))
@@ -41,10 +41,13 @@ def count_loads(written: DataFrame, expected: DataFrame | None = None) -> DataFr
 
 def append_logs(logs: DataFrame, lake: Lake, expected: DataFrame | None = None) -> None:
     """Clean delivered rows, append them, and record their files and the ``expected`` as loaded."""
-    with Change(logs.sparkSession, lake.processed) as change:
+    spark = logs.sparkSession
+    with Change(spark, lake.processed) as change:
         change.append(lake.processed, clean_logs(logs))
         # Counting in the Parquet just written saves parsing the input a second time.
         change.append(lake.loads, count_loads(change.staged(lake.processed), expected))
+        if not is_empty(lake.loads.read(spark).join(change.staged(lake.loads), DELIVERY_COLUMNS)):
+            raise ConcurrentChange("Another job has already loaded some of these files.")
 
 
 def append_files(files: DataFrame, lake: Lake) -> None:

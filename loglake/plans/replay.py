@@ -27,7 +27,7 @@ def replay_archive(spark: SparkSession, lake: Lake) -> DataFrame:
     with Change(spark, lake.processed) as change:
         if not is_empty(lake.processed.read(spark)) and is_empty(rows):
             raise NoInputFiles(lake.root.uri(lake.archive))
-        change.overwrite(lake.processed, rows)
+        change.overwrite_by_day(lake.processed, rows)
         change.overwrite(lake.loads, count_loads(change.staged(lake.processed)))
     return lake.processed.read(spark).select(*CLEAN_COLUMNS, "source_key")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.functions.status import is_error
-from loglake.functions.times import to_millisecond, utc_date
+from loglake.functions.times import to_second, utc_date
 from loglake.lake import Lake
 from loglake.operators.aggregates import add_counts
 from loglake.operators.cleaning import normalize_action
@@ -47,7 +47,7 @@ def add_to_daily_summary(logs: DataFrame, lake: Lake) -> DataFrame:
     identified = F.col("user_id").isNotNull()
     per_file = (
         normalize_action(logs)
-        .withColumns({"landed_at": to_millisecond("landed_at"), "event_day": utc_date("timestamp")})
+        .withColumns({"landed_at": to_second("landed_at"), "event_day": utc_date("timestamp")})
         .groupBy(*DELIVERY_COLUMNS, *_KEY)
         .agg(
             F.count_if(identified).alias("requests"),

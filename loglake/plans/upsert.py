@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loglake.lake import Lake
 from loglake.operators.cleaning import clean_logs
 from loglake.operators.dedupe import latest_per_id, precedence
-from loglake.operators.joins import join_per_key
+from loglake.operators.skew import find_hot_keys, salted_join
 from loglake.plans.loading import count_loads
 from loglake.schema import CLEAN_COLUMNS, DELIVERY_COLUMNS, PROCESSED_SCHEMA
 from loglake.session import materialize
@@ -53,7 +53,8 @@ def merge_logs(logs: DataFrame, lake: Lake) -> DataFrame:
 
 def _winners(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
     ids = cleaned.select("log_id").dropna().distinct()
-    rivals = latest_per_id(join_per_key(stored, ids, ["log_id"], "left_semi"))
+    hot = find_hot_keys(stored, ["log_id"])
+    rivals = latest_per_id(salted_join(stored, ids, ["log_id"], "left_semi", hot))
     rivals = rivals.select("log_id", precedence().alias("rival"))
     new, old = precedence(), F.col("rival")
     kind = (

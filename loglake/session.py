@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,12 +56,22 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+@lru_cache(maxsize=1)
+def file_name_encoding(spark: SparkSession) -> str:
+    """The encoding in which the session's JVM reads the names of local files."""
+    call = ("java.lang.System", "getProperty", "sun.jnu.encoding")
+    return spark.range(1, numPartitions=1).select(F.reflect(*map(F.lit, call))).first()[0]
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change SQL settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    before = {}
     for name, value in settings.items():
-        spark.conf.set(name, str(value))
+        # What is set already, perhaps by another thread's block, is not this block's to restore.
+        if (current := spark.conf.get(name, None)) != str(value):
+            before[name] = current
+            spark.conf.set(name, str(value))
     try:
         yield
     finally:

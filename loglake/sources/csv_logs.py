@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from loglake.functions.csv_text import CSV_OPTIONS
 from loglake.functions.keys import is_batch_input, is_csv_in, is_visible_csv
-from loglake.functions.times import slot_start
+from loglake.functions.times import to_second
 from loglake.lake import Lake
 from loglake.schema import DELIVERED_LOG_SCHEMA, LOG_COLUMNS, LOG_SCHEMA
-from loglake.session import is_empty, no_rows
+from loglake.session import file_name_encoding, is_empty, no_rows
 from loglake.sources.manifests import list_files
 from loglake.sources.scans import (
     lies_directly_in,
@@ -58,7 +58,7 @@ def list_batch_input(spark: SparkSession, lake: Lake) -> DataFrame:
 def list_landing_files(spark: SparkSession, lake: Lake) -> DataFrame:
     """The CSV files that wait in the landing zone, with size and arrival time to the second."""
     files = list_zone(spark, lake, lake.landing)
-    return files.withColumn("last_modified", slot_start("last_modified", seconds=1))
+    return files.withColumn("last_modified", to_second("last_modified"))
 
 
 def scan_logs_csv(spark: SparkSession, lake: Lake, **options: str) -> DataFrame:
@@ -79,6 +79,7 @@ def read_zone(
     """Read a zone's visible CSV files, with ``source_key`` and ``landed_at`` on every row."""
     if not lake.root.exists(zone):
         return no_rows(spark, DELIVERED_LOG_SCHEMA)
+    _require_visible_names(spark, lake, zone)
     reader = spark.read.schema(LOG_SCHEMA).options(**{**_READ_OPTIONS, **options})
     rows = _only_visible(reader.csv(lake.root.read_path(zone)), lake.root, zone, nested)
     return _with_delivery(rows, lake.root)
@@ -110,6 +111,14 @@ def stream_landing(spark: SparkSession, lake: Lake, max_bytes_per_batch: int) ->
     return _with_delivery(_only_visible(rows, lake.root, lake.landing, nested=True), lake.root)
 
 
+def _require_visible_names(spark: SparkSession, lake: Lake, zone: str) -> None:
+    """Outside a UTF-8 locale, the JVM silently leaves files with accented names out of a folder."""
+    if lake.root.scheme == "file" and file_name_encoding(spark) != "UTF-8":
+        accented = F.octet_length("object_key") > F.length("object_key")
+        if unseen := list_visible(spark, lake, zone).where(accented).first():
+            raise OSError(f"Spark cannot see {unseen.object_key}; start it with LC_ALL=C.UTF-8.")
+
+
 def _only_visible(scan: DataFrame, root: Folder, zone: str, nested: bool) -> DataFrame:
     if nested:
         # Spark skips hidden folders by itself, except those named like _key=value.

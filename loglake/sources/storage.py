@@ -130,6 +130,16 @@ class Folder:
                 system.delete_file(path)
             raise
 
+    def read_note(self, key: str) -> bytes | None:
+        """All of a small file; None if it is missing."""
+        return b"".join(self.read(key)) if self.exists(key) else None
+
+    def write_note(self, key: str, content: bytes) -> None:
+        """Write a small file in place."""
+        system, path = self._prepare(key)
+        with system.open_output_stream(path, compression=None) as stream:
+            stream.write(content)
+
     def move(self, source: str, target: str) -> None:
         """Give a file a new key. A move that has already happened counts as done.
 

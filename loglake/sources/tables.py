@@ -5,7 +5,7 @@ replaces what, then decides it. Only after that are files moved, and every move
 if the job stops, readers already see the new state and the next change finishes the moves.
 
 Replaced files are kept under ``_work/retired/``; nothing here deletes data. Tables that share a
-journal take one writing job at a time.
+journal take one writing job at a time: a change that another has overtaken is refused.
 """
 
 import json
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loglake.functions.times import utc_date
 from loglake.operators.joins import match_keys
 from loglake.session import is_empty, no_rows, sql_settings
 from loglake.sources.manifests import for_each, list_files, map_files
@@ -32,6 +33,10 @@ FILE = "table_file"
 MAX_DIRECT_MOVES = 500
 
 
+class ConcurrentChange(RuntimeError):
+    """Another job changed the table meanwhile. This one changed nothing and can be run again."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with a declared schema, so that it reads the same when empty or missing."""
@@ -123,26 +128,39 @@ class Change:
         self._attempt = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         self._name = name or self._attempt
         self._steps: list[_Step] = []
+        self._latest_at_start: bytes | None = None
         self.already_applied = False
 
     def __enter__(self) -> "Change":
+        self._latest_at_start = self._root.read_note(_latest_key(self._journal))
         _finish_pending(self._spark, self._root, self._journal)
         self.already_applied = self._root.exists(_applied_key(self._journal, self._name))
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None and self._steps and not self.already_applied:
+            if self._root.read_note(_latest_key(self._journal)) != self._latest_at_start:
+                raise ConcurrentChange(f"Another job changed {self._journal} while this one ran.")
+            self._root.write_note(_latest_key(self._journal), self._attempt.encode())
             note = {"name": self._name, "steps": [asdict(step) for step in self._steps]}
             self._root.write(_pending_key(self._journal), [json.dumps(note).encode()])
             _finish_pending(self._spark, self._root, self._journal)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows."""
-        self._stage(table, _arrange(table, rows), "nothing")
+        self._stage(table, rows, "nothing")
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole table, partitions that ``rows`` lacks included."""
-        self._stage(table, _arrange(table, rows), "all")
+        self._stage(table, rows, "all")
+
+    def overwrite_by_day(self, table: Table, rows: DataFrame) -> None:
+        """Like :meth:`overwrite`, for a long history, keeping each day of the sort column together.
+
+        A later change to a few days then finds them in few files.
+        """
+        days = rows.withColumn("day", utc_date(table.sort_by))
+        self._stage(table, days.hint("rebalance", table.partition_by, "day"), "all", arranged=True)
 
     def clear(self, table: Table) -> None:
         """Empty the table, if it exists."""
@@ -170,7 +188,7 @@ class Change:
     def replace_files(self, table: Table, files: DataFrame, rows: DataFrame) -> None:
         """Swap the files named in ``FILE`` for ``rows``, written as they are partitioned."""
         self._save_list(table, files)
-        self._stage(table, rows, "listed")
+        self._stage(table, rows, "listed", arranged=True)
 
     def staged(self, table: Table) -> DataFrame:
         """The rows that this change has written for a table; readable until the block ends."""
@@ -193,7 +211,7 @@ class Change:
             kept = staying(table.read_files(files)).drop(FILE)
             if rows is not None:
                 kept = kept.unionByName(rows, allowMissingColumns=True)
-            self._stage(table, _arrange(table, kept), "listed")
+            self._stage(table, kept, "listed")
         elif rows is not None:
             self.append(table, rows)
 
@@ -202,18 +220,22 @@ class Change:
         files.select(FILE).write.options(**FILE_OPTIONS).parquet(self._root.uri(step.listed))
         return _read_list(self._spark, self._root, step)
 
-    def _stage(self, table: Table, rows: DataFrame, replaces: str) -> None:
+    def _stage(self, table: Table, rows: DataFrame, replaces: str, arranged: bool = False) -> None:
         if table.journal != self._journal:
             raise ValueError(f"{table.key} does not belong to the journal {self._journal}.")
         step = _Step(table.key, self._attempt, replaces)
         rows = rows.select(*[name for name in table.schema.names if name in rows.columns])
-        order = [column for column in (table.partition_by, table.sort_by) if column]
-        writer = (rows.sortWithinPartitions(*order) if order else rows).write
         # The default type for timestamps has no statistics, so time filters could skip nothing.
         settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-        if table.partition_by:
-            # Folders get files of their own anyway; merging their tasks would only queue them.
+        if not arranged and table.partition_by:
+            # A rebalance gathers each partition into few files and splits the hot ones. Merging
+            # small partitions into one task would save no file, since each has its own folder.
+            rows = rows.hint("rebalance", table.partition_by)
             settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+        elif not arranged:
+            rows = rows.hint("rebalance")
+        order = [column for column in (table.partition_by, table.sort_by) if column]
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write
         with sql_settings(rows.sparkSession, settings):
             writer.options(**FILE_OPTIONS).parquet(
                 self._root.uri(step.staged), partitionBy=table.partition_by
@@ -226,24 +248,21 @@ def finish_stopped_change(spark: SparkSession, table: Table) -> None:
     _finish_pending(spark, table.root, table.journal)
 
 
-def _arrange(table: Table, rows: DataFrame) -> DataFrame:
-    """Aim at few, even files: a rebalance gathers each partition and splits the hot ones."""
-    if table.partition_by:
-        return rows.hint("rebalance", table.partition_by)
-    return rows.hint("rebalance")
-
-
 def _pending_key(journal: str) -> str:
     return f"{WORK_PREFIX}journal/{journal}/pending.json"
 
 
+def _latest_key(journal: str) -> str:
+    return f"{WORK_PREFIX}journal/{journal}/latest"
+
+
 def _applied_key(journal: str, name: str) -> str:
     return f"{WORK_PREFIX}journal/{journal}/applied/{name}.json"
 
 
 def _pending_note(root: Folder, journal: str) -> dict | None:
-    key = _pending_key(journal)
-    return json.loads(b"".join(root.read(key))) if root.exists(key) else None
+    text = root.read_note(_pending_key(journal))
+    return json.loads(text) if text else None
 
 
 def _pending_steps(root: Folder, journal: str) -> list[_Step]:

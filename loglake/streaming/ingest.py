@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglake.functions.times import to_second
 from loglake.lake import Lake
 from loglake.plans.archiving import move_to_archive, with_archive_key
 from loglake.plans.loading import append_files, append_logs, with_rows_written
-from loglake.schema import DELIVERY_COLUMNS
 from loglake.session import is_empty
 from loglake.sources.csv_logs import list_visible, stream_landing
 from loglake.sources.tables import finish_stopped_change
@@ -37,11 +37,13 @@ def ingest_new_files(
 def _load_arrivals(waiting: DataFrame, lake: Lake, max_bytes_per_batch: int) -> None:
     # Files can be loaded without the stream knowing: by another job, or just before a stop.
     loaded = with_rows_written(waiting, lake).dropna(subset="rows_written")
+    loaded = loaded.select(F.struct("source_key", "landed_at").alias("delivery"))
     any_loaded = not is_empty(loaded)
+    delivery = F.struct("source_key", to_second("landed_at").alias("landed_at"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if any_loaded:
-            batch = batch.join(loaded, DELIVERY_COLUMNS, "left_anti")
+            batch = batch.join(loaded, delivery == F.col("delivery"), "left_anti")
         append_logs(batch, lake)
 
     arrivals = stream_landing(waiting.sparkSession, lake, max_bytes_per_batch)

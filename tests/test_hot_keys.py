@@ -11,7 +11,7 @@ from loglake.operators.aggregates import lower_median
 from loglake.operators.components import connected_components
 from loglake.operators.joins import join_per_key
 from loglake.operators.ordering import with_previous
-from loglake.operators.skew import split_hot_keys, with_group_values
+from loglake.operators.skew import find_hot_keys, salted_join, split_hot_keys, with_group_values
 from loglake.session import sql_settings
 from tests.support import bag, final_plan, frame, keyed, log, logs_frame
 
@@ -52,6 +52,15 @@ def test_group_values_are_exact_and_no_task_gets_a_whole_hot_key(skewed):
     assert tasks.total() == 60_000 and max(tasks.values()) < 5000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_is_exact_and_parts_even_exact_copies(skewed, how):
+    copies = skewed.select("key")
+    totals = copies.groupBy("key").count().where("key < 900")
+    joined = salted_join(copies, totals, ["key"], how, find_hot_keys(copies, ["key"]))
+    assert bag(joined) == bag(copies.join(totals, "key", how))
+    assert max(bag(joined.withColumn("task", F.spark_partition_id()), "task").values()) < 12_000
+
+
 def test_a_join_to_per_key_totals_splits_the_hot_key(skewed):
     totals = skewed.groupBy("key").count()
     assert "skew=true" in final_plan(join_per_key(skewed, totals, ["key"]))

@@ -4,9 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loglake.plans import batch
-from loglake.plans.loading import adopt_logs
+from loglake.plans.loading import adopt_logs, append_files
 from loglake.plans.recovery import plan_recovery, recover_lake_state
 from loglake.sources import tables
+from loglake.sources.csv_logs import list_visible
 from loglake.streaming import ingest
 from loglake.streaming.ingest import ingest_new_files
 from tests.support import HEADER, Stop, at, bag, csv_of, files_in, keyed, log, logs_frame, put, stop
@@ -73,6 +74,19 @@ def test_a_file_that_arrives_during_a_run_is_not_archived_by_it(spark, lake, mon
     assert_loaded_once_and_archived(spark, lake, "a", "late")
 
 
+def test_overlapping_jobs_do_not_load_a_file_twice(spark, lake, monkeypatch):
+    def drain_after_another_job(*arguments, drain=ingest.drain):
+        append_files(list_visible(spark, lake, lake.landing), lake)
+        drain(*arguments)
+
+    arrive(lake, "a")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="already loaded"):
+        patch.setattr(ingest, "drain", drain_after_another_job)
+        ingest_new_files(spark, lake)
+    ingest_new_files(spark, lake)
+    assert_loaded_once_and_archived(spark, lake, "a")
+
+
 def append_then_stop(*arguments, append=ingest.append_logs):
     append(*arguments)
     stop()

@@ -10,7 +10,7 @@ from loglake import Lake
 from loglake.audits import files, headers
 from loglake.functions.keys import is_csv_in
 from loglake.session import materialize, scratch_folder, sql_settings
-from loglake.sources import scans
+from loglake.sources import csv_logs, scans
 from loglake.sources.csv_logs import (
     NoInputFiles,
     list_landing_files,
@@ -89,6 +89,15 @@ def test_a_scan_fails_without_files_but_not_without_rows(spark, lake):
     assert scan_logs_csv(spark, lake).count() == 0
 
 
+def test_names_that_the_jvm_cannot_see_are_an_error_not_a_gap(spark, lake, monkeypatch):
+    monkeypatch.setattr(csv_logs, "file_name_encoding", lambda spark: "ANSI_X3.4-1968")
+    put(lake.root.path, {"raw/logs/plain.csv": csv_of("a")})
+    assert scan_logs_csv(spark, lake).count() == 1
+    put(lake.root.path, {"raw/logs/relatório.csv": csv_of("b")})
+    with pytest.raises(OSError, match="UTF-8"):
+        scan_logs_csv(spark, lake)
+
+
 def test_the_listing_is_complete(spark, lake):
     assert list_landing_files(spark, lake).count() == 0
     names = [*NAMES, *(f"many/{number % 7}/{number}.csv" for number in range(1200))]

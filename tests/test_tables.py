@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from loglake.session import sql_settings
 from loglake.sources import tables
-from loglake.sources.tables import FILE, Change, finish_stopped_change
+from loglake.sources.tables import FILE, Change, ConcurrentChange, finish_stopped_change
 from tests.support import Stop, at, bag, files_in, frame, keyed
 
 SCHEMA = "id int, part int"
@@ -121,6 +121,14 @@ def test_tables_of_one_journal_change_together_or_not_at_all(spark, lake, table)
         change.append(lake.table("stranger", SCHEMA), rows)
 
 
+def test_a_change_that_was_overtaken_is_refused(spark, table):
+    with pytest.raises(ConcurrentChange), Change(spark, table) as slow:
+        slow.overwrite(table, table.read(spark))
+        with Change(spark, table) as quick:
+            quick.append(table, frame(spark, NEW, SCHEMA))
+    assert as_others_see_it(spark, table) == Counter(OLD + NEW)
+
+
 def test_only_files_with_leaving_rows_are_rewritten_and_they_are_kept(spark, lake, table):
     before = keyed(table.read_with_files(spark), "id", FILE)
     replaced = files_in(lake.root.path)[before[1]]
@@ -142,6 +150,26 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, lake):
     assert files[0] >= 4 and files[1] == 1
 
 
+def test_a_history_written_by_day_keeps_each_day_in_few_files(spark, lake):
+    table = lake.table("history", "time timestamp, part int", partition_by="part", sort_by="time")
+    time = F.timestamp_seconds(F.pmod(F.xxhash64("id"), 40 * 86_400)).alias("time")
+    rows = spark.range(200_000, numPartitions=8).select(time, F.lit(0).alias("part"))
+    small_files = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    }
+
+    def share_of_files_with_first_day(write) -> float:
+        with sql_settings(spark, small_files), Change(spark, table) as change:
+            write(change, table, rows)
+        stored = table.read_with_files(spark)
+        first_day = stored.where(F.unix_seconds("time") < 86_400)
+        return len(bag(first_day, FILE)) / len(bag(stored, FILE))
+
+    assert share_of_files_with_first_day(Change.overwrite) == 1
+    assert share_of_files_with_first_day(Change.overwrite_by_day) <= 0.5
+
+
 def test_timestamps_are_stored_with_statistics(spark, lake):
     table = lake.table("times", "time timestamp", sort_by="time")
     with Change(spark, table) as change:
