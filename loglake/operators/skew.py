@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglake.operators.joins import join_null_safe
-from loglake.session import materialize
+from loglake.session import materialize, shuffle_tasks
 
 MAX_HOT_KEYS = 20_000
 
@@ -30,9 +30,7 @@ class HotKeys(NamedTuple):
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Find the hot keys, if there are any. There cannot be more than ``MAX_HOT_KEYS``."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most = min(2 * max(partitions, spark.sparkContext.defaultParallelism), MAX_HOT_KEYS)
+    most = min(2 * shuffle_tasks(rows.sparkSession), MAX_HOT_KEYS)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
     sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.expr(key_hash).alias("key"))

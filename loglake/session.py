@@ -56,6 +56,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffle of all the data should have."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 @lru_cache(maxsize=1)
 def file_name_encoding(spark: SparkSession) -> str:
     """The encoding in which the session's JVM reads the names of local files."""

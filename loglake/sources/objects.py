@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from loglake.functions.csv_text import is_blank, log_fields
 from loglake.functions.keys import is_visible_csv
-from loglake.session import materialize
+from loglake.session import materialize, shuffle_tasks
 from loglake.sources.lines import read_data_lines
 from loglake.sources.manifests import list_files, map_files, with_sha256
 from loglake.sources.storage import Folder
 
-# A byte order mark, any blank lines, and then, captured, the first line with text.
-_OPENING = r"\A\x{FEFF}?(?:[\x00-\x20]*[\r\n])?([^\r\n]*)"
-_LINES_PER_SHARE = 1024
+# What may come before the header: a byte order mark and blank lines.
+_PREAMBLE = r"\A\x{FEFF}?+(?:[\x00-\x20]*[\r\n])?+"
+_HEADER = _PREAMBLE + r"([\x00-\x20]*+[^\r\n]+)"
+# Each match is the next 65,536 characters of a text and the rest of their last line.
+_BLOCK = rf"(?s)(?:{_PREAMBLE})?(.{{0,65536}}+[^\r\n]*+)"
 
 
 class Objects(ABC):
@@ -90,23 +92,27 @@ class ExportedObjects(Objects):
         return lines.where(~F.col("is_header")).select("source_key", "line")
 
     def lines(self, layout: Callable[[Column], Column]) -> DataFrame:
-        # Splitting at one plain character needs no pattern matching. CRLF leaves blank lines.
-        text = F.replace(F.regexp_replace("content", _OPENING, "$1"), F.lit("\r"), F.lit("\n"))
-        files = self._objects.withColumn("layout", layout(self._header()))
-        lines = files.select(
+        files = self._objects.withColumn("header", self._header())
+        blocks = files.withColumn("layout", layout(F.col("header"))).select(
             F.col("object_key").alias("source_key"),
             "layout",
-            F.posexplode(F.split(text, "\n")).alias("index", "line"),
+            F.posexplode(F.regexp_extract_all("content", F.lit(_BLOCK))).alias("block", "text"),
+        )
+        # Splitting at one plain character needs no pattern matching. CRLF leaves blank lines.
+        split = F.split(F.replace("text", F.lit("\r"), F.lit("\n")), "\n")
+        is_header = (F.col("block") == 0) & (F.col("index") == 0)
+        # Parsing is the costly part, so a large file's blocks are shared out before it. The number
+        # of tasks is fixed because Spark would judge the work by its few compressed bytes.
+        return (
+            blocks.repartition(shuffle_tasks(blocks.sparkSession), "source_key", "block")
+            .select("*", F.posexplode(split).alias("index", "line"))
+            .where(~is_blank("line"))
+            .select("source_key", "line", is_header.alias("is_header"), "layout")
         )
-        # Parsing is the costly part, so the lines of a large file are shared out before it.
-        shared = lines.repartition("source_key", F.floor(F.col("index") / _LINES_PER_SHARE))
-        is_header = (F.col("index") == 0).alias("is_header")
-        return shared.where(~is_blank("line")).select("source_key", "line", is_header, "layout")
 
     @staticmethod
     def _header() -> Column:
-        first = F.regexp_extract("content", _OPENING, 1)
-        return F.when(~is_blank(first), first)
+        return F.nullif(F.regexp_extract("content", _HEADER, 1), F.lit(""))
 
 
 class StoredObjects(Objects):

@@ -135,6 +135,8 @@ def test_patterns_expand_like_the_standard_library(spark, tmp_path, pattern):
 def test_live_files_and_their_export_give_the_same_audit(spark, lake, audit):
     rng = random.Random(1)
     contents = {f"raw/logs/{name}": log_file(rng) for name in NAMES}
+    long_line = f"\r\nid,,ann,{'😀' * 70_000},200\n"
+    contents["raw/logs/bulk.csv"] = long_line.join([csv_of(*map(str, range(4000)))] * 2)
     put(lake.root.path, contents, modified=at())
     rows = [(key, at(), text) for key, text in contents.items()]
     table = frame(spark, rows, "object_key string, last_modified timestamp, content string")
