@@ -88,10 +88,17 @@ def with_features(requests: DataFrame, is_past: Column) -> DataFrame:
     for keys, features in [
         (["minute"], _outages(requests)),
         (["user_id", "day"], _user_history(requests, overall)),
-        (["user_id", "timestamp"], _retries(requests)),
+        (["user_id", "timestamp"], _recent_failures(requests)),
     ]:
         hot = find_hot_keys(requests, keys)
         featured = salted_join(featured, materialize(features), keys, "left", hot)
+    failed = F.col("failed_action_id")
+    featured = featured.withColumns(
+        {
+            "after_error": failed.isNotNull().cast("double"),
+            "retry": (failed == F.col("action_id")).cast("double"),
+        }
+    )
     columns = ["log_id", "timestamp", "user_id", "action", "is_error"]
     return featured.fillna(0.0, _FEATURES).select(*columns, *_FEATURES)
 
@@ -137,23 +144,15 @@ def _outages(requests: DataFrame) -> DataFrame:
     )
 
 
-def _retries(requests: DataFrame) -> DataFrame:
-    """The moments that closely follow a failure of the same user, and whether they repeat it."""
-    at_one_instant = [
-        F.max("action_id").alias("tried"),
-        F.max(F.when(F.col("is_error"), F.col("action_id"))).alias("failed"),
-    ]
-    moment = F.struct("timestamp", "failed")
+def _recent_failures(requests: DataFrame) -> DataFrame:
+    """The moments that closely follow a failure of the same user, with the action that failed."""
+    failed = F.max(F.when(F.col("is_error"), F.col("action_id"))).alias("failed_action_id")
+    moment = F.struct("timestamp", "failed_action_id")
     return (
-        with_previous(requests, ["user_id"], ["timestamp"], moment, merged=at_one_instant)
-        .where(F.col("previous.failed").isNotNull())
+        with_previous(requests, ["user_id"], ["timestamp"], moment, merged=[failed])
         .where(seconds_between("previous.timestamp", "timestamp") <= _RETRY_SECONDS)
-        .select(
-            "user_id",
-            "timestamp",
-            F.lit(1.0).alias("after_error"),
-            (F.col("previous.failed") == F.col("tried")).cast("double").alias("retry"),
-        )
+        .select("user_id", "timestamp", "previous.failed_action_id")
+        .where(F.col("failed_action_id").isNotNull())
     )
 
 

@@ -1,9 +1,12 @@
 """Moving processed files from the landing zone to the archive, on the executors.
 
-An original leaves the landing zone only by arriving whole in the archive, and every move is safe
-to repeat. Other bytes found at an archive key make way to ``archive/superseded/``.
+An original leaves the landing zone only once its bytes are whole in the archive, and every move is
+safe to repeat. No file is deleted or written over. If the archive key is taken, the file that is
+not needed there goes to ``archive/superseded/``: the older one, or the original if both are equal.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,10 +73,11 @@ def move_to_archive(files: DataFrame, lake: Lake) -> None:
             found = root.stat(source)
             if found and (found.size_bytes, found.modified_micros) != as_listed:
                 return None
-            holds = _archive_holds(root, source, target) if found else None
-            if holds == "other" or (holds == "same" and not root.moves_onto_files):
-                root.move(target, f"{SUPERSEDED_PREFIX}{root.sha256(target)}/{target}")
-            root.move(source, target)
+            holds = _archive_holds(root, source, target) if found else "nothing"
+            aside = f"{SUPERSEDED_PREFIX}{uuid.uuid4().hex}/{target}"
+            if holds == "other":
+                root.move(target, aside)
+            root.move(source, aside if holds == "same" else target)
         except OSError as error:
             return {"error": str(error)}
         return None

@@ -52,18 +52,23 @@ def test_error_predictions_beat_the_error_share_of_the_action(spark, data_root,
     assert squared_error(scored.error_probability) < 0.95 * squared_error(plain)
 
 
-def test_a_prediction_ignores_its_own_and_later_statuses(sample_logs):
+def test_a_prediction_uses_only_strictly_earlier_rows(spark, sample_logs):
     moment = instant(at(days=9, hours=12))
-    probe = sample_logs.where("user_id = 'svc-sync' AND status_code = 200").limit(1)
-    logs = sample_logs.union(probe.withColumn("timestamp", moment))
+    probe = logs_frame(spark, [log(user_id="svc-sync")])
+    just_before = instant(at(days=9, hours=12, microseconds=-1))
+    failure = probe.withColumns({"timestamp": just_before, "status_code": F.lit(500)})
+    logs = sample_logs.union(failure).union(probe.withColumn("timestamp", moment))
     status = F.col("status_code")
     broken = F.when((F.col("timestamp") >= moment) & status.isNotNull(), 503).otherwise(status)
 
     def probabilities(rows):
         scored = predict_request_errors(rows, DEFAULT_CUTOFF).where(F.col("timestamp") <= moment)
+        scored = scored.where(~F.col("log_id").eqNullSafe("neighbour"))
         return sorted(bag(scored, "error_probability").elements())
 
-    changed = probabilities(logs.withColumn("status_code", broken))
+    neighbours = probe.withColumns({"timestamp": moment, "log_id": F.lit("neighbour")})
+    neighbours = neighbours.withColumn("action", F.explode(F.lit(list("abcdefgh"))))
+    changed = probabilities(logs.union(neighbours).withColumn("status_code", broken))
     assert changed == pytest.approx(probabilities(logs), abs=1e-6)
 
 
