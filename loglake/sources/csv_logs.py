@@ -67,22 +67,18 @@ def scan_logs_csv(spark: SparkSession, lake: Lake, **options: str) -> DataFrame:
     ``options`` go to Spark's CSV reader; ``enforceSchema="false"``, for one, makes it refuse
     files with an unexpected header. Raises :class:`NoInputFiles` if no file matches.
     """
-    rows = read_zone(spark, lake, lake.landing, nested=False, **options)
-    if is_empty(rows) and is_empty(list_batch_input(spark, lake)):
-        raise NoInputFiles(lake.root.uri(lake.landing))
-    return rows.select(*LOG_COLUMNS)
+    if lake.root.exists(lake.landing):
+        rows = _scan_zone(spark, lake, lake.landing, nested=False, **options)
+        if not (is_empty(rows) and is_empty(list_batch_input(spark, lake))):
+            return rows
+    raise NoInputFiles(lake.root.uri(lake.landing))
 
 
-def read_zone(
-    spark: SparkSession, lake: Lake, zone: str, nested: bool, **options: str
-) -> DataFrame:
+def read_zone(spark: SparkSession, lake: Lake, zone: str, nested: bool) -> DataFrame:
     """Read a zone's visible CSV files, with ``source_key`` and ``landed_at`` on every row."""
     if not lake.root.exists(zone):
         return no_rows(spark, DELIVERED_LOG_SCHEMA)
-    _require_visible_names(spark, lake, zone)
-    reader = spark.read.schema(LOG_SCHEMA).options(**{**_READ_OPTIONS, **options})
-    rows = _only_visible(reader.csv(lake.root.read_path(zone)), lake.root, zone, nested)
-    return _with_delivery(rows, lake.root)
+    return _with_delivery(_scan_zone(spark, lake, zone, nested), lake.root)
 
 
 def read_listed(lake: Lake, zone: str, files: DataFrame, **options: str) -> DataFrame:
@@ -111,6 +107,14 @@ def stream_landing(spark: SparkSession, lake: Lake, max_bytes_per_batch: int) ->
     return _with_delivery(_only_visible(rows, lake.root, lake.landing, nested=True), lake.root)
 
 
+def _scan_zone(
+    spark: SparkSession, lake: Lake, zone: str, nested: bool, **options: str
+) -> DataFrame:
+    _require_visible_names(spark, lake, zone)
+    reader = spark.read.schema(LOG_SCHEMA).options(**{**_READ_OPTIONS, **options})
+    return _only_visible(reader.csv(lake.root.read_path(zone)), lake.root, zone, nested)
+
+
 def _require_visible_names(spark: SparkSession, lake: Lake, zone: str) -> None:
     """Outside a UTF-8 locale, the JVM silently leaves files with accented names out of a folder."""
     if lake.root.scheme == "file" and file_name_encoding(spark) != "UTF-8":
@@ -123,7 +127,9 @@ def _only_visible(scan: DataFrame, root: Folder, zone: str, nested: bool) -> Dat
     if nested:
         # Spark skips hidden folders by itself, except those named like _key=value.
         return scan.where(~lies_in_underscore_folder(root, zone))
-    return scan.where(lies_directly_in(root, zone))
+    # Testing every row's path slows the scan by about a tenth, which a flat zone can be spared.
+    has_subfolders = any(entry.is_folder for entry in root.entries(zone))
+    return scan.where(lies_directly_in(root, zone)) if has_subfolders else scan
 
 
 def _with_delivery(scan: DataFrame, root: Folder) -> DataFrame:

@@ -32,6 +32,13 @@ FILE = "table_file"
 # Up to this many files are moved directly; more are worth a Spark job.
 MAX_DIRECT_MOVES = 500
 
+_WRITE_SETTINGS = {
+    # The default type for timestamps has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task sees few partitions; keeping their files open spares it a sort by partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+}
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the table meanwhile. This one changed nothing and can be run again."""
@@ -50,7 +57,9 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as of the last decided change."""
-        return self.read_with_files(spark).drop(FILE)
+        if _pending_steps(self.root, self.journal):
+            return self.read_with_files(spark).drop(FILE)
+        return self._scan(spark, self.key, with_files=False)
 
     def read_with_files(self, spark: SparkSession) -> DataFrame:
         """Like :meth:`read`, with the key of each row's file."""
@@ -66,16 +75,22 @@ class Table:
         return scan_files(scan, self.key, files.select(FILE))
 
     def _scan(
-        self, spark: SparkSession, folder: str, keys: Sequence[str] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str] | None = None,
+        with_files: bool = True,
     ) -> DataFrame:
         if keys is None:
             keys = [folder] if self.root.exists(folder) else []
-        if not keys:
-            return no_rows(spark, self.schema).withColumn(FILE, F.lit(""))
-        reader = spark.read.schema(self.schema).options(**FILE_OPTIONS)
-        reader = reader.option("basePath", self.root.uri(folder))
-        rows = reader.parquet(*[self.root.read_path(key) for key in keys])
-        return rows.select(*self.schema.names, scanned_key(self.root).alias(FILE))
+        if keys:
+            reader = spark.read.schema(self.schema).options(**FILE_OPTIONS)
+            reader = reader.option("basePath", self.root.uri(folder))
+            rows, file = reader.parquet(*map(self.root.read_path, keys)), scanned_key(self.root)
+        else:
+            rows, file = no_rows(spark, self.schema), F.lit("")
+        # Dropping the column later would not do: Spark would still produce all file metadata.
+        return rows.select(*self.schema.names, *([file.alias(FILE)] if with_files else []))
 
     def _as_if_finished(self, rows: DataFrame, step: "_Step") -> DataFrame:
         spark = rows.sparkSession
@@ -193,7 +208,7 @@ class Change:
     def staged(self, table: Table) -> DataFrame:
         """The rows that this change has written for a table; readable until the block ends."""
         folder = _Step(table.key, self._attempt, "nothing").staged
-        return table._scan(self._spark, folder).drop(FILE)
+        return table._scan(self._spark, folder, with_files=False)
 
     def _rewrite(
         self,
@@ -225,8 +240,7 @@ class Change:
             raise ValueError(f"{table.key} does not belong to the journal {self._journal}.")
         step = _Step(table.key, self._attempt, replaces)
         rows = rows.select(*[name for name in table.schema.names if name in rows.columns])
-        # The default type for timestamps has no statistics, so time filters could skip nothing.
-        settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+        settings = dict(_WRITE_SETTINGS)
         if not arranged and table.partition_by:
             # A rebalance gathers each partition into few files and splits the hot ones. Merging
             # small partitions into one task would save no file, since each has its own folder.
@@ -234,8 +248,7 @@ class Change:
             settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
         elif not arranged:
             rows = rows.hint("rebalance")
-        order = [column for column in (table.partition_by, table.sort_by) if column]
-        writer = (rows.sortWithinPartitions(*order) if order else rows).write
+        writer = (rows.sortWithinPartitions(table.sort_by) if table.sort_by else rows).write
         with sql_settings(rows.sparkSession, settings):
             writer.options(**FILE_OPTIONS).parquet(
                 self._root.uri(step.staged), partitionBy=table.partition_by
