@@ -14,7 +14,8 @@ purchases AS (
     WHERE action = 'buy'
 ),
 stages AS (
-    SELECT event_day, unnest([1, 2, 3]) AS stage_no, unnest(['login', 'add_to_cart', 'buy']) AS action
+    SELECT event_day, unnest([1, 2, 3]) AS stage_no,
+           unnest(['login', 'add_to_cart', 'buy']) AS action
     FROM (SELECT DISTINCT event_day FROM logins)
 )
 SELECT event_day, stage_no, action,

@@ -1,5 +1,6 @@
 WITH ${cleaned_logs}
-SELECT ['action_status', 'action', 'status', 'total'][grouping(action, status_code) + 1] AS breakdown,
+SELECT ['action_status', 'action', 'status', 'total'][grouping(action, status_code) + 1]
+           AS breakdown,
        action, status_code,
        count(*) AS requests,
        count(*) FILTER (is_error) AS errors,

@@ -1,13 +1,13 @@
 WITH ${cleaned_logs},
 paused AS (
     SELECT *,
-           epoch_us(timestamp) - lag(epoch_us(timestamp)) OVER (PARTITION BY user_id ORDER BY timestamp)
-               AS pause
+           epoch_us(timestamp)
+               - lag(epoch_us(timestamp)) OVER (PARTITION BY user_id ORDER BY timestamp) AS pause
     FROM timed
 ),
 numbered AS (
     SELECT *,
-           count(*) FILTER (pause > 1800000000) OVER (PARTITION BY user_id ORDER BY timestamp)
+           sum(if(pause > 1800000000, 1, 0)) OVER (PARTITION BY user_id ORDER BY timestamp)
                AS session_no
     FROM paused
 )

@@ -1,5 +1,7 @@
 WITH ${cleaned_logs},
-visits AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_day) AS DATE) AS monday FROM timed),
+visits AS (
+    SELECT DISTINCT user_id, CAST(date_trunc('week', event_day) AS DATE) AS monday FROM timed
+),
 members AS (
     SELECT user_id, min(monday) AS cohort_week,
            count(*) OVER (PARTITION BY min(monday)) AS cohort_users

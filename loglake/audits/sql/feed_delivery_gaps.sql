@@ -3,7 +3,8 @@ WITH names AS (
     FROM landing_listings
 ),
 deliveries AS (
-    SELECT DISTINCT parts.feed, timezone('UTC', try_strptime(parts.stamp, '%Y%m%d_%H%M%S')) AS gap_end
+    SELECT DISTINCT parts.feed,
+           timezone('UTC', try_strptime(parts.stamp, '%Y%m%d_%H%M%S')) AS gap_end
     FROM names
     WHERE gap_end IS NOT NULL
 ),

@@ -8,7 +8,8 @@ later AS (SELECT landing_listings.* FROM landing_listings JOIN polls USING (poll
 SELECT poll_id, object_key,
        CASE WHEN earlier.etag IS NULL THEN 'added'
             WHEN later.etag IS NULL THEN 'removed'
-            WHEN earlier.etag <> later.etag OR earlier.size_bytes <> later.size_bytes THEN 'rewritten'
+            WHEN earlier.etag <> later.etag OR earlier.size_bytes <> later.size_bytes
+                THEN 'rewritten'
             WHEN earlier.last_modified <> later.last_modified THEN 'touched' END AS change_kind,
        earlier.size_bytes AS old_size,
        later.size_bytes AS new_size

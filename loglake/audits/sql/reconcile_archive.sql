@@ -1,6 +1,8 @@
 WITH files AS (SELECT * FROM archive_objects WHERE object_key LIKE 'archive/logs/%.csv'),
 ${csv_rows},
-expected AS (SELECT source_key AS file, log_id, timestamp, user_id, action, status_code FROM parsed),
+expected AS (
+    SELECT source_key AS file, log_id, timestamp, user_id, action, status_code FROM parsed
+),
 loaded AS (
     SELECT object_key AS file, log_id, timestamp, user_id, action, status_code
     FROM files JOIN app_logs ON source_key = 'raw/logs/' || object_key[14:]

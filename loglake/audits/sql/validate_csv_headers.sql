@@ -2,8 +2,8 @@ WITH files AS (SELECT * FROM landing_objects WHERE object_key LIKE 'raw/logs/%.c
 ${csv_lines},
 headers AS (
     SELECT object_key,
-           coalesce([lower(trim(replace(name, '"', ''), ' ')) FOR name IN string_split(line, ',')], [])
-               AS names,
+           coalesce([lower(trim(replace(name, '"', ''), ' '))
+                     FOR name IN string_split(line, ',')], []) AS names,
            ['log_id', 'timestamp', 'user_id', 'action', 'status_code'] AS expected
     FROM files LEFT JOIN text_lines ON source_key = object_key AND is_header
 ),

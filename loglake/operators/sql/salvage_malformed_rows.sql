@@ -10,7 +10,8 @@ candidates AS (
             FOR field IN fields[5:] IF status_code IS NULL] AS codes,
            coalesce(codes[1], codes[-1]) AS new_status,
            CASE WHEN codes[1] IS NULL AND codes[-1] IS NOT NULL
-                THEN regexp_extract(line, '^(?:(?:"[^"]*"|[^,]*),){3}(.*),[^,]*$', 1) END AS new_action
+                THEN regexp_extract(line, '^(?:(?:"[^"]*"|[^,]*),){3}(.*),[^,]*$', 1)
+           END AS new_action
     FROM parsed
 )
 SELECT source_key, line AS raw_line, log_id,
@@ -18,7 +19,8 @@ SELECT source_key, line AS raw_line, log_id,
        user_id,
        coalesce(new_action, action) AS action,
        coalesce(new_status, status_code) AS status_code,
-       concat_ws(',', if(new_time IS NULL, NULL, 'timestamp'), if(new_action IS NULL, NULL, 'action'),
+       concat_ws(',', if(new_time IS NULL, NULL, 'timestamp'),
+                 if(new_action IS NULL, NULL, 'action'),
                  if(new_status IS NULL, NULL, 'status_code')) AS repairs
 FROM candidates
 WHERE repairs <> ''

@@ -3,7 +3,8 @@ all_lines AS (
            unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
     FROM (
         SELECT *,
-               regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r\n|\n|\r') AS lines
+               regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r\n|\n|\r')
+                   AS lines
         FROM files
     )
 ),

@@ -9,8 +9,8 @@ parsed AS (
            END AS timestamp,
            fields[3] AS user_id,
            fields[4] AS action,
-           CASE WHEN regexp_full_match(fields[5], '[+-]?\d+') THEN TRY_CAST(fields[5] AS INTEGER) END
-               AS status_code,
+           CASE WHEN regexp_full_match(fields[5], '[+-]?\d+') THEN TRY_CAST(fields[5] AS INTEGER)
+           END AS status_code,
            source_key, landed_at, line_no, line, fields
     FROM data_lines
 ),

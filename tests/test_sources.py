@@ -2,6 +2,7 @@ import glob
 import random
 import threading
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -192,3 +193,10 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
     stored = materialize(spark.range(3)).inputFiles()
     assert stored and all(Folder(shared).path in path for path in stored)
+
+
+@pytest.mark.parametrize("master", ["yarn", "k8s://https://host", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
