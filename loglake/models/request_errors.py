@@ -25,8 +25,8 @@ _USER_PRIOR_REQUESTS = 40
 _OUTAGE_PRIOR_REQUESTS = 2
 _OUTAGE_MINUTES = {"outage_now": 3, "outage_lately": 20}
 _RETRY_SECONDS = 5 * MINUTE
-# The model's vocabulary. Rarer actions, mostly free text, are scored like unseen ones.
-_KNOWN_ACTIONS = 10_000
+# Rarer actions, mostly free text, are scored like unseen ones. At most 10,000 can be this common.
+_MIN_ACTION_SHARE = 1e-4
 # Training sees features in steps of this size, so it runs on a bounded grid of weighted cells.
 _FEATURE_STEP = 0.05
 
@@ -76,7 +76,8 @@ def fit(featured: DataFrame) -> ErrorModel:
 def with_features(requests: DataFrame, is_past: Column) -> DataFrame:
     """Add the features. Apart from rates learned where ``is_past``, they use only earlier rows."""
     past = requests.where(is_past)
-    overall = past.select(_error_share(F.lit(1))).first()[0]
+    overall, total = past.select(_error_share(F.lit(1)), F.count("*")).first()
+    actions = _action_history(past, overall, total)
     requests = requests.withColumns(
         {
             "action_id": F.xxhash64("action"),
@@ -84,7 +85,7 @@ def with_features(requests: DataFrame, is_past: Column) -> DataFrame:
             "minute": time_slot("timestamp", MINUTE),
         }
     )
-    featured = requests.join(F.broadcast(_action_history(past, overall)), "action_id", "left")
+    featured = requests.join(F.broadcast(actions), "action_id", "left")
     for keys, features in [
         (["minute"], _outages(requests)),
         (["user_id", "day"], _user_history(requests, overall)),
@@ -103,13 +104,13 @@ def with_features(requests: DataFrame, is_past: Column) -> DataFrame:
     return featured.fillna(0.0, _FEATURES).select(*columns, *_FEATURES)
 
 
-def _action_history(past: DataFrame, overall: float) -> DataFrame:
-    """For the most common actions, how much more often than others they failed."""
+def _action_history(past: DataFrame, overall: float, total: int) -> DataFrame:
+    """For the common actions, how much more often than others they failed."""
     actions = past.groupBy(F.xxhash64("action").alias("action_id")).agg(
         F.count("*").alias("requests"), F.count_if("is_error").alias("errors")
     )
     odds = _excess_odds(F.col("errors"), F.col("requests"), overall, _ACTION_PRIOR_REQUESTS)
-    common = actions.orderBy(F.desc("requests"), "action_id").limit(_KNOWN_ACTIONS)
+    common = actions.where(F.col("requests") >= _MIN_ACTION_SHARE * total)
     return common.select("action_id", odds.alias("action_odds"))
 
 

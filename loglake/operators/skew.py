@@ -34,14 +34,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
     sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.expr(key_hash).alias("key"))
-    # The rollup's grand total, under a null key, is the largest count.
-    sizes = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
-    least = max(sizes.pop(None, 0) / most, _MIN_SAMPLED_ROWS)
-    hot = [f"{key}L" for key, size in sizes.items() if size >= least]
-    if not hot:
+    sizes = sample.groupBy("key").count()
+    least = F.greatest(sizes.select(F.sum("count")).scalar() / most, F.lit(_MIN_SAMPLED_ROWS))
+    # Filtering first leaves at most that many keys in all tasks together, not in each.
+    heavy = sizes.select("key", (F.col("count") / least).alias("load")).where(F.col("load") >= 1)
+    loads = dict(heavy.orderBy(F.desc("load")).take(most))
+    if not loads:
         return None
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(hot)})")
-    return HotKeys(is_hot, tasks=math.ceil(2 * max(sizes.values()) / least))
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in loads)})")
+    return HotKeys(is_hot, tasks=math.ceil(2 * max(loads.values())))
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

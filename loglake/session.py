@@ -71,7 +71,11 @@ def file_name_encoding(spark: SparkSession) -> str:
 
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Change SQL settings for the length of a ``with`` block."""
+    """Change SQL settings for the length of a ``with`` block.
+
+    Other threads of the session see them come and go, so use only settings that cannot change a
+    result or fail a running query.
+    """
     before = {}
     for name, value in settings.items():
         # What is set already, perhaps by another thread's block, is not this block's to restore.
