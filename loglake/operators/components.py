@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglake.operators.joins import join_per_key
-from loglake.session import is_empty, materialize
+from loglake.session import frees_scratch, is_empty, materialize
 
 
+@frees_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of linked nodes, find each ``node``'s ``root``: its component's least node.
 

@@ -1,10 +1,24 @@
-"""Joins to aggregates, and joins in which null equals null."""
+"""Joins to aggregates, broadcasts of a measured size, and joins in which null equals null."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure stored rows of numbers and strings, and mark them for broadcast only if they fit.
+
+    Larger ones come back as they are, and a join with them shuffles.
+    """
+    strings = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(16 + 8 * len(rows.columns))
+    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in strings), fixed)
+    total = rows.select(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if total <= max_bytes else rows
+
 
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"

@@ -1,11 +1,12 @@
 """Looking back along the order of a key's rows without sorting a hot key in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglake.functions.times import MICROS_PER_SECOND, micros_between, time_slot
+from loglake.operators.joins import join_null_safe
 from loglake.operators.skew import split_hot_keys
 from loglake.session import materialize
 
@@ -47,10 +48,7 @@ def _in_slices(
 
     A key spans many slices even if all its rows share one timestamp.
     """
-    # Slice bounds come from a random sample; storing the slices makes both passes agree on them.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
-    )
+    sliced = _sliced(rows, [*keys, *order])
     last_value = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
     handed_over = (
         sliced.groupBy(*keys, "slice")
@@ -66,6 +64,43 @@ def _in_slices(
     )
 
 
+def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    # Slice bounds come from a random sample; storing the slices makes all passes agree on them.
+    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+
+
+def with_totals_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    values: Mapping[str, Column],
+) -> DataFrame:
+    """Add, under each name in ``values``, that value's sum over the earlier rows of the same key.
+
+    The sum of ones is a rank from 0. ``order`` must tell the rows of a key apart. Keys may be
+    null or absent. However large a key is, a task sorts only one even slice of it.
+    """
+
+    def before(value: Column, partition: Sequence[str], by: Sequence[Column | str]) -> Column:
+        in_order = Window.partitionBy(*partition).orderBy(*by)
+        return F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    sliced = _sliced(rows, [*keys, *order])
+    sums = sliced.groupBy(*keys, "slice").agg(*[F.sum(values[name]).alias(name) for name in values])
+    carried = F.struct(*[before(F.col(name), keys, ["slice"]).alias(name) for name in values])
+    continues = before(F.lit(1), keys, ["slice"]).isNotNull()
+    handed_over = sums.select(*keys, "slice", F.when(continues, carried).alias("handed_over"))
+    # Only the first key of a slice can continue from earlier ones: one row per slice at most.
+    handed_over = F.broadcast(handed_over.where(F.col("handed_over").isNotNull()))
+    totals = {
+        name: F.coalesce(before(value, [*keys, "slice"], order), F.lit(0))
+        + F.coalesce(F.col("handed_over")[name], F.lit(0))
+        for name, value in values.items()
+    }
+    joined = join_null_safe(sliced, handed_over, [*keys, "slice"], "left")
+    return joined.withColumns(totals).drop("slice", "handed_over")
+
+
 def pause_slot(timestamp: Column | str, pause_seconds: int) -> Column:
     """A time slot too short to hold a pause, so that all its rows can be summed up as one span."""
     return time_slot(timestamp, pause_seconds).alias("slot")

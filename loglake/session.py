@@ -1,10 +1,12 @@
 """What jobs need from the caller's Spark session: shared scratch space and scoped settings."""
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import lru_cache
+from contextvars import ContextVar
+from functools import lru_cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,11 @@ from pyspark.sql.types import StructType
 
 from loglake.sources.storage import FILE_OPTIONS, Folder
 
+_LOG = logging.getLogger(__name__)
+
+# What the innermost running job has materialized so far, and where.
+_MATERIALIZED: ContextVar[list[tuple[DataFrame, Folder]]] = ContextVar("materialized")
+
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """Name a new folder below ``spark.checkpoint.dir``, which every executor can reach.
@@ -41,7 +48,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     # Split a hot join key even where that costs a further shuffle.
     with sql_settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}):
         rows.write.options(**FILE_OPTIONS).parquet(folder.uri())
-    return spark.read.options(**FILE_OPTIONS).schema(rows.schema).parquet(folder.read_path())
+    stored = spark.read.options(**FILE_OPTIONS).schema(rows.schema).parquet(folder.read_path())
+    _MATERIALIZED.get([]).append((stored, folder))
+    return stored
+
+
+def frees_scratch(job: Callable) -> Callable:
+    """Make a job remove, when it ends, the intermediate results that it materialized itself.
+
+    A DataFrame that the job returns is materialized first, and is the only thing that stays.
+    """
+
+    @wraps(job)
+    def run(*arguments, **named):
+        outer, own, result = _MATERIALIZED.get([]), [], None
+        token = _MATERIALIZED.set(own)
+        try:
+            result = job(*arguments, **named)
+            if isinstance(result, DataFrame) and not any(result is rows for rows, _ in own):
+                result = materialize(result)
+            return result
+        finally:
+            _MATERIALIZED.reset(token)
+            for rows, folder in own:
+                if rows is result:
+                    outer.append((rows, folder))
+                else:
+                    _free(folder)
+
+    return run
+
+
+def _free(folder: Folder) -> None:
+    try:
+        system, path = folder.locate("")
+        system.delete_dir(path)
+    except (OSError, ValueError) as error:
+        _LOG.warning("Could not free the scratch folder %s: %s", folder.uri(), error)
 
 
 def is_empty(rows: DataFrame) -> bool:

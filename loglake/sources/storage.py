@@ -66,7 +66,8 @@ class Folder:
         """The location of a key as Spark's readers take it, with glob characters escaped."""
         return GLOB_CHARACTER.sub(r"\\\g<0>", self.uri(key))
 
-    def _locate(self, key: str) -> tuple[fs.FileSystem, str]:
+    def locate(self, key: str) -> tuple[fs.FileSystem, str]:
+        """The location of a key as pyarrow takes it: a file system and a path in it."""
         if ".." in key.split("/"):
             raise ValueError(f"The key {key!r} points outside {self.uri()}.")
         if self._connection is None:
@@ -79,7 +80,7 @@ class Folder:
 
     def stat(self, key: str) -> Entry | None:
         """What lies at a key, if anything."""
-        system, path = self._locate(key)
+        system, path = self.locate(key)
         info = system.get_file_info(path)
         return None if info.type == fs.FileType.NotFound else _entry(key, info)
 
@@ -88,7 +89,7 @@ class Folder:
 
     def entries(self, key: str = "") -> Iterator[Entry]:
         """The files and folders directly in a folder; none if it is missing."""
-        system, path = self._locate(key)
+        system, path = self.locate(key)
         prefix = key.rstrip("/") + "/" if key else ""
         for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
             yield _entry(prefix + info.base_name, info)
@@ -103,7 +104,7 @@ class Folder:
 
     def read(self, key: str) -> Iterator[bytes]:
         """A file's bytes in pieces of bounded size, never decompressed."""
-        system, path = self._locate(key)
+        system, path = self.locate(key)
         with system.open_input_stream(path, compression=None) as stream:
             while chunk := stream.read(_CHUNK_BYTES):
                 yield chunk
@@ -146,13 +147,13 @@ class Folder:
         """
         system, target_path = self._prepare(target)
         try:
-            system.move(self._locate(source)[1], target_path)
+            system.move(self.locate(source)[1], target_path)
         except OSError:
             if self.exists(source) or not self.exists(target):
                 raise
 
     def _prepare(self, key: str) -> tuple[fs.FileSystem, str]:
-        system, path = self._locate(key)
+        system, path = self.locate(key)
         if self.scheme in _SCHEMES_WITH_FOLDERS:
             system.create_dir(path.rpartition("/")[0])
         return system, path
