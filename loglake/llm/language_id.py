@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loglake.llm.batches import annotate, portions
 from loglake.llm.columns import text_or_empty
 from loglake.llm.learning import balanced_sample, fetch_sample
-from loglake.llm.texts import LOWER, MARK, Texts, ranges
+from loglake.llm.texts import LOWER, MARK, Texts
 from loglake.session import frees_scratch
 
 UNDETERMINED = "und"

@@ -170,5 +170,5 @@ def _filling_steps(
 
 
 def _level(total: Column) -> Column:
-    """A wrong guess at which rows are full always gives too low a level, so the highest is right."""
+    """A wrong guess at which rows are full gives too low a level, so the highest is right."""
     return F.max((total - F.col("held")) / F.col("open_weight"))

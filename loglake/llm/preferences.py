@@ -49,8 +49,8 @@ def format_preferences(
     The longest run of turns with which both conversations begin, ``prompt_turns`` long, is rendered
     once as ``prompt``. What follows on each side is ``chosen`` and ``rejected``. All three also
     come as token ids. The masks are true for the text and end marker of the trained role's turns.
-    Markers inside a text are ordinary characters. ``usable`` says that both masks have a true entry;
-    it is false for equal conversations and where one side is missing or only stops earlier.
+    Markers inside a text are ordinary characters. ``usable`` says that both masks have a true
+    entry; it is false for equal conversations and where one side is missing or only stops earlier.
 
     A pair with more than ``turns_per_row`` turns goes on in further rows, numbered by ``piece``.
     Each of its columns is then the concatenation of the pieces', so nothing is cut off, and no

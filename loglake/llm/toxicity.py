@@ -2,8 +2,8 @@
 
 Texts are compared by the exact cosine of their TF-IDF vectors. A few insults hardly turn the vector
 of a long text, so, as in Yang and Pedersen's "A Comparative Study on Feature Selection in Text
-Categorization" (1997), the vocabulary is the words and word beginnings that tell toxic examples from
-clean ones.
+Categorization" (1997), the vocabulary is the words and word beginnings that tell toxic examples
+from clean ones.
 """
 
 import math
@@ -22,9 +22,10 @@ from loglake.llm.learning import balanced_sample, sigmoid
 from loglake.llm.texts import Bags, Spans, Texts
 from loglake.session import frees_scratch, materialize
 
-_STEM_LENGTHS = (4, 5, 7)
+_STEM_LENGTHS = (3, 4, 5, 7)
 _FILTER_SIZE = 1 << 18
 _PENDING_TERMS = 1 << 21
+_VECTOR = "terms array<long>, weights array<double>, length double"
 _VERDICT = (
     "score double, predicted int, "
     "evidence array<struct<example_id: long, toxic: int, cosine: double>>"
@@ -49,6 +50,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_terms: int = 2_000,
+    min_lift: float = 16.0,
     neighbours: int = 15,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -56,6 +58,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Index at most ``max_examples`` labelled documents, over at most ``max_terms`` terms.
 
+    A term must be ``min_lift`` times as common in toxic examples as in clean ones, beyond doubt.
     ``labels`` gives 0 or 1 for some whole-number ids; other values teach nothing. Of several texts
     under one id the least is used, and copies of a text count once per label. Inverse document
     frequencies come from all ``documents``. Votes are calibrated by leaving each example out in
@@ -74,17 +77,18 @@ def train_toxicity_model(
         .groupBy("text", "label", "weight")
         .agg(F.min("id").alias("id"), F.min("draw").alias("draw"))
     )
-    terms = _telling_terms(examples, max_terms)
+    terms = _telling_terms(examples, max_terms, min_lift)
     idf = _inverse_frequencies(texts, terms)
 
     def vectorize(strings: list[str]) -> dict:
-        bags, weights = _vectors(strings, terms, idf)
+        bags, weights, lengths = _vectors(strings, terms, idf)
         return {
             "terms": list_array(bags.keys, bags.bounds),
             "weights": list_array(weights, bags.bounds),
+            "length": lengths,
         }
 
-    vectors = annotate(examples, ["text"], "terms array<long>, weights array<double>", vectorize)
+    vectors = annotate(examples, ["text"], _VECTOR, vectorize)
     # Examples with the same main term lie side by side, which keeps the blocks' maxima tight.
     main_term = F.array_max(F.arrays_zip("weights", "terms"))
     vectors = vectors.withColumns({"main": main_term["terms"], "peak": -main_term["weights"]})
@@ -97,11 +101,11 @@ def train_toxicity_model(
     is_toxic = table["label"].to_numpy()
 
     votes = np.zeros((len(table), 3))
-    for number, (keys, weights) in enumerate(zip(own_terms, own_weights)):
-        query = keys.values.to_numpy(), weights.values.to_numpy()
+    for number, length in enumerate(table["length"].to_numpy()):
+        query = own_terms[number].values.to_numpy(), own_weights[number].values.to_numpy()
         found, cosines = index.nearest(*query, neighbours + 1)
         others = np.flatnonzero(found != number)[:neighbours]
-        votes[number] = _votes(is_toxic[found[others]], cosines[others])
+        votes[number] = _votes(is_toxic[found[others]], cosines[others], length)
     calibration = _fit_logistic(votes, is_toxic, table["weight"].to_numpy())
     ids = table["id"].to_numpy()
     return ToxicityModel(terms, idf, index, ids, is_toxic, neighbours, calibration)
@@ -120,12 +124,13 @@ def score_toxicity(
     """
 
     def judge(strings: list[str]) -> dict:
-        bags, weights = _vectors(strings, model.terms, model.idf)
+        bags, weights, lengths = _vectors(strings, model.terms, model.idf)
         votes, evidence = [], []
-        for text in map(bags.of, range(len(strings))):
+        for number, length in enumerate(lengths):
+            text = bags.of(number)
             found, cosines = model.index.nearest(bags.keys[text], weights[text], model.neighbours)
             columns = model.example_ids[found], model.labels[found], cosines
-            votes.append(_votes(model.labels[found], cosines))
+            votes.append(_votes(model.labels[found], cosines, length))
             evidence.append(list(zip(*[column.tolist() for column in columns])))
         score = sigmoid(np.array(votes) @ model.calibration).round(12)
         return {"score": score, "predicted": (score >= 0.5).astype(np.int32), "evidence": evidence}
@@ -154,11 +159,14 @@ def _term_bags(strings: list[str], wanted: np.ndarray | None = None) -> Bags:
     return texts.tally(spans.owners[hits[exact]], places[exact])
 
 
-def _vectors(strings: list[str], terms: np.ndarray, idf: np.ndarray) -> tuple[Bags, np.ndarray]:
-    """TF-IDF weights of unit length, with logarithmic term frequency."""
+def _vectors(
+    strings: list[str], terms: np.ndarray, idf: np.ndarray
+) -> tuple[Bags, np.ndarray, np.ndarray]:
+    """TF-IDF weights with logarithmic term frequency, scaled to 1, and the lengths they had."""
     bags = _term_bags(strings, terms)
     weights = (1 + np.log(bags.counts)) * idf[bags.keys]
-    return bags, weights / np.sqrt(np.bincount(bags.owners, weights**2))[bags.owners]
+    lengths = np.sqrt(np.bincount(bags.owners, weights**2, minlength=len(strings)))
+    return bags, weights / lengths[bags.owners], lengths
 
 
 def _document_frequencies(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
@@ -193,7 +201,7 @@ def _inverse_frequencies(texts: DataFrame, terms: np.ndarray) -> np.ndarray:
     return 1 + np.log((1 + texts.count()) / (1 + frequencies))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame, max_terms: int, min_lift: float) -> np.ndarray:
     """The terms that are most clearly more common in toxic examples, by the G-test."""
     sizes = dict(examples.groupBy("label").count().collect())
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -205,29 +213,31 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
     statistic = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
     # More examples bring more terms that could pass by luck, so the bar rises with them.
-    bar = 2.5 * math.log(1 + n_toxic + n_clean)
+    bar = 2 * math.log(1 + n_toxic + n_clean)
     best = (
         _document_frequencies(examples)
-        .where((toxic * n_clean > clean * n_toxic) & (statistic >= bar))
+        .where((toxic * n_clean > min_lift * (clean + 0.5) * n_toxic) & (statistic >= bar))
         .orderBy(statistic.desc(), "term")
         .take(max_terms)
     )
     return np.array(sorted(row.term for row in best), np.int64)
 
 
-def _votes(labels: np.ndarray, cosines: np.ndarray) -> tuple[float, float, float]:
+def _votes(labels: np.ndarray, cosines: np.ndarray, length: float) -> tuple[float, float, float]:
     """The toxic and clean shares of a vote in which near examples weigh most, and a constant.
 
-    One abstention is counted in, so that a few distant examples cannot be sure of anything.
+    One abstention is counted in, so that a few distant examples cannot be sure of anything. A
+    cosine is the same for one stray term as for a tirade, so the toxic share also grows with the
+    ``length`` of the text's vector.
     """
     weights = cosines**2
     toxic, total = float(weights @ labels), float(weights.sum())
-    return toxic / (total + 1), (total - toxic) / (total + 1), 1.0
+    return math.log1p(length) * toxic / (total + 1), (total - toxic) / (total + 1), 1.0
 
 
 def _fit_logistic(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Platt scaling, held lightly to a prior that trusts the votes, for when examples are few."""
-    prior, pull = np.array([6.0, -2.0, -3.0]), 0.1
+    prior, pull = np.array([2.5, -2.0, -3.0]), 0.1
     # A fixed bound on the curvature makes every step an improvement (Böhning, 1992).
     step = np.linalg.inv(votes.T * weights @ votes / 4 + pull * np.eye(3))
     fitted = prior.copy()
