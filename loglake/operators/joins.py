@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure stored rows of numbers and strings, and mark them for broadcast only if they fit.
-
-    Larger ones come back as they are, and a join with them shuffles.
-    """
-    strings = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether stored rows stay within ``MAX_BROADCAST_BYTES``."""
+    texts = [F.col(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    texts += [F.to_json(name) for name, kind in rows.dtypes if kind.endswith(">")]
     fixed = F.lit(16 + 8 * len(rows.columns))
-    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in strings), fixed)
-    total = rows.select(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if total <= max_bytes else rows
+    row_bytes = sum((F.zeroifnull(F.octet_length(text)) for text in texts), fixed)
+    return (rows.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark stored rows for broadcast only if they fit. A join with larger ones shuffles."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def join_per_key(

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglake.operators.joins import join_null_safe
+from loglake.operators.joins import fits_broadcast, join_null_safe
 from loglake.session import materialize, shuffle_tasks
 
 MAX_HOT_KEYS = 20_000
@@ -86,3 +86,12 @@ def salted_join(
     rows = rows.withColumn("salt", F.when(hot.is_hot, scatter).otherwise(0))
     copies = materialize(per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt))))
     return rows.join(copies, [*on, "salt"], how).drop("salt")
+
+
+def lookup_join(
+    rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join many rows to stored ones: by broadcast if those fit, and else with hot keys salted."""
+    if fits_broadcast(per_key):
+        return rows.join(F.broadcast(per_key), list(on), how)
+    return salted_join(rows, per_key, on, how, find_hot_keys(rows, on))

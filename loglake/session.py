@@ -54,27 +54,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def frees_scratch(job: Callable) -> Callable:
-    """Make a job remove, when it ends, the intermediate results that it materialized itself.
+    """Make a job remove, once it has succeeded, the intermediate results that it materialized.
 
     A DataFrame that the job returns is materialized first, and is the only thing that stays.
     """
 
     @wraps(job)
     def run(*arguments, **named):
-        outer, own, result = _MATERIALIZED.get([]), [], None
+        outer, own = _MATERIALIZED.get([]), []
         token = _MATERIALIZED.set(own)
         try:
             result = job(*arguments, **named)
             if isinstance(result, DataFrame) and not any(result is rows for rows, _ in own):
                 result = materialize(result)
-            return result
         finally:
             _MATERIALIZED.reset(token)
-            for rows, folder in own:
-                if rows is result:
-                    outer.append((rows, folder))
-                else:
-                    _free(folder)
+        for rows, folder in own:
+            if rows is result:
+                outer.append((rows, folder))
+            else:
+                _free(folder)
+        return result
 
     return run
 

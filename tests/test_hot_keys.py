@@ -7,11 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglake.analytics.errors import top_failing_actions
+from loglake.operators import joins
 from loglake.operators.aggregates import lower_median
 from loglake.operators.components import connected_components
 from loglake.operators.joins import join_per_key
-from loglake.operators.ordering import with_previous
-from loglake.operators.skew import find_hot_keys, salted_join, split_hot_keys, with_group_values
+from loglake.operators.ordering import with_previous, with_totals_before
+from loglake.operators.skew import (
+    find_hot_keys,
+    lookup_join,
+    salted_join,
+    split_hot_keys,
+    with_group_values,
+)
 from loglake.session import sql_settings
 from tests.support import bag, final_plan, frame, keyed, log, logs_frame
 
@@ -116,3 +123,23 @@ def test_components_of_long_chains_stars_and_loops(spark):
 def test_the_daily_top_is_cut_before_the_shuffle(spark):
     logs = logs_frame(spark, [log(action=str(number), status_code=500) for number in range(50)])
     assert "row_number(), 5, Partial" in final_plan(top_failing_actions(logs))
+
+
+@pytest.mark.parametrize("fits", [True, False])
+def test_a_lookup_is_broadcast_only_if_it_fits(skewed, monkeypatch, fits):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10**6 if fits else 10**3)
+    totals = skewed.groupBy("key").count()
+    joined = lookup_join(skewed, totals, ["key"])
+    assert ("BroadcastHashJoin" in final_plan(joined)) == fits
+    assert bag(joined) == bag(skewed.join(totals, "key"))
+
+
+def test_running_totals_are_exact_and_no_task_gets_a_whole_hot_key(skewed):
+    expected, totals = {}, {}
+    for number, key in sorted(bag(skewed), reverse=True):
+        expected[number] = totals.get(key, 0)
+        totals[key] = expected[number] + number
+    result = with_totals_before(skewed, ["key"], [F.desc("id")], {"before": F.col("id")})
+    assert keyed(result, "id", "before") == expected
+    tasks = bag(result.where("before >= 0").withColumn("task", F.spark_partition_id()), "task")
+    assert max(tasks.values()) < 12_000
