@@ -118,40 +118,46 @@ def _with_template(text: Column | str, body: Callable[[Column, Column], Column])
     return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), on_tokens)
 
 
-def _windows(widths: Callable[[Column], Sequence[Column | int]], detailed: bool) -> Column:
-    """The ``hash`` of each window of ``text``; if detailed, also its start, shapes and values."""
+def _window_hashes(widths: Sequence[int]) -> Column:
+    """For each token of ``text`` in turn, the hash of its window of each width."""
 
-    def of_width(shapes: Column, values: Column, width: Column | int) -> Column:
+    def hashes(shapes: Column, values: Column) -> Column:
         def at(start: Column) -> Column:
-            window = F.slice(shapes, start + 1, width)
-            if not detailed:
-                return F.xxhash64(window)
+            return F.array(*[F.xxhash64(F.slice(shapes, start + 1, width)) for width in widths])
+
+        return F.flatten(F.transform(positions(F.size(shapes) - min(widths) + 1), at))
+
+    return _with_template("text", hashes)
+
+
+def _windows(starts: Column, widths: Sequence[Column | int]) -> Column:
+    """A row for each of the given windows of ``text``: its hash, start, shapes and values."""
+
+    def windows(shapes: Column, values: Column) -> Column:
+        def window(start: Column, width: Column | int) -> Column:
             return F.struct(
-                F.xxhash64(window).alias("hash"),
+                F.xxhash64(F.slice(shapes, start + 1, width)).alias("hash"),
                 start.alias("start"),
-                window.alias("shapes"),
+                F.slice(shapes, start + 1, width).alias("shapes"),
                 F.slice(values, start + 1, width).alias("values"),
             )
 
-        return F.transform(positions(F.size(shapes) - width + 1), at)
-
-    def of_all_widths(shapes: Column, values: Column) -> Column:
-        return F.concat(*[of_width(shapes, values, width) for width in widths(F.size(shapes))])
+        return F.flatten(F.transform(starts, lambda at: F.array(*[window(at, w) for w in widths])))
 
-    return _with_template("text", of_all_widths)
+    return F.inline(_with_template("text", windows))
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_plain_words: int) -> DataFrame:
     spellings = F.explode(F.array("text", F.lower("text"))).alias("text")
     item = F.struct("item_id", F.md5("text"), F.size(template("text")).alias("length"))
-    windows = _windows(lambda length: [F.least(length, F.lit(window))], detailed=True)
+    width = F.least("item.length", F.lit(window))
     plain_words = F.size(F.filter("shapes", lambda shape: ~shape.isin(*SLOTS)))
     return (
-        benchmark.select("item_id", spellings)
-        .distinct()
-        .select(item.alias("item"), "text")
-        .select("item", F.inline(windows))
+        benchmark.select(item.alias("item"), "text")
+        .select("item", spellings)
+        .select("item", _windows(positions(F.col("item.length") - width + 1), [width]))
         .where(plain_words >= max(min_plain_words, 1))
+        .distinct()
         .withColumnsRenamed({"start": "item_start", "values": "originals"})
     )
 
@@ -170,17 +176,21 @@ def _findings(
     widths = sought.select(F.collect_set(F.size("shapes"))).first()[0] or [window]
     hashes = broadcast_if_small(materialize(sought.select("hash").distinct()))
 
-    # All texts are screened by bare hashes. Only those with a hit are read again, once per copy.
+    # All texts are screened by bare hashes. Only hits are looked at closely, once for all copies.
     texts = texts.withColumn("digest", F.md5("text"))
-    screened = texts.select("digest", F.explode(_windows(lambda _: widths, False)).alias("hash"))
-    hits = materialize(screened.join(hashes, "hash", "left_semi").select("digest").distinct())
+    start = F.floor(F.col("index") / len(widths)).cast("int")
+    hits = materialize(
+        texts.select("digest", F.posexplode(_window_hashes(widths)).alias("index", "hash"))
+        .join(hashes, "hash", "left_semi")
+        .groupBy("digest")
+        .agg(F.collect_set(start).alias("starts"))
+    )
     matches = (
-        texts.join(broadcast_if_small(hits), "digest", "left_semi")
+        texts.join(broadcast_if_small(hits), "digest")
         .distinct()
-        .select("digest", F.inline(_windows(lambda _: widths, True)))
+        .select("digest", _windows(F.col("starts"), widths))
         .drop("shapes")
-        .join(hashes, "hash", "left_semi")
-        .join(sought, "hash")
+        .join(broadcast_if_small(sought), "hash")
     )
 
     places = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
