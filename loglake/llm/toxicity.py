@@ -23,6 +23,8 @@ from loglake.llm.texts import Bags, Spans, Texts
 from loglake.session import frees_scratch, materialize
 
 _STEM_LENGTHS = (3, 4, 5, 7)
+# The G statistic that an unrelated term reaches with this chance.
+_ONE_IN_TEN_THOUSAND = 15.14
 _FILTER_SIZE = 1 << 18
 _PENDING_TERMS = 1 << 21
 _VECTOR = "terms array<long>, weights array<double>, length double"
@@ -213,7 +215,7 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_lift: float) -> np.n
     apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
     statistic = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
     # More examples bring more terms that could pass by luck, so the bar rises with them.
-    bar = 2 * math.log(1 + n_toxic + n_clean)
+    bar = max(_ONE_IN_TEN_THOUSAND, 2 * math.log(1 + n_toxic + n_clean))
     best = (
         _document_frequencies(examples)
         .where((toxic * n_clean > min_lift * (clean + 0.5) * n_toxic) & (statistic >= bar))
