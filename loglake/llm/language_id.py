@@ -23,6 +23,7 @@ _LONGEST_SUBWORD = 4
 _BUCKET_BITS = 18
 _FAMILIAR_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_CHARS_AT_ONCE = 1 << 17
 _EXCERPTS_PER_STEP = 32
 _EXCERPT_CHARS = (8, 400)
 _CALIBRATION_EVERY = 5
@@ -160,18 +161,27 @@ def _familiar_triples(by_language: list[list[str]]) -> np.ndarray:
 
 
 def _read(model: LanguageModel, strings: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's logits, number of subwords and familiarity."""
+    """Each text's logits, number of subwords and familiarity. Long texts are summed in parts."""
+    totals = _add_up(model, [text[:_CHARS_AT_ONCE] for text in strings])
+    for total, text in zip(totals, strings):
+        for start in range(_CHARS_AT_ONCE, len(text), _CHARS_AT_ONCE):
+            total += _add_up(model, [text[start : start + _CHARS_AT_ONCE]])[0]
+    (letters, subwords, triples, familiar), sums = totals[:, :4].T, totals[:, 4:]
+    logits = sums / np.maximum(subwords, 1)[:, None] @ model.output
+    return logits, subwords * (letters > 0), familiar / np.maximum(triples, 1)
+
+
+def _add_up(model: LanguageModel, strings: list[str]) -> np.ndarray:
+    """Per text: its letters, subwords, triples and familiar triples, then its summed embeddings."""
     texts = Texts.folded(strings)
     hashes = _subwords(texts)
     vectors = np.zeros((len(texts.codes), model.embeddings.shape[1]), np.float32)
     for row in hashes:
         vectors += model.embeddings.take(_buckets(row, _BUCKET_BITS), axis=0)
+    subwords, triples = (hashes > 0).sum(axis=0, dtype=np.uint8), _triples(hashes)
+    marks = [texts.kinds >= LOWER, subwords, triples > 0, model.familiar[triples]]
     sums = np.add.reduceat(vectors, texts.bounds[:-1], dtype=np.float64)
-    has_letter = texts.count(texts.kinds >= LOWER) > 0
-    subwords = texts.count((hashes > 0).sum(axis=0, dtype=np.uint8)) * has_letter
-    triples = _triples(hashes)
-    familiarity = texts.count(model.familiar[triples]) / np.maximum(texts.count(triples > 0), 1)
-    return sums / np.maximum(subwords, 1)[:, None] @ model.output, subwords, familiarity
+    return np.column_stack([*map(texts.count, marks), sums])
 
 
 def _tempered(model: LanguageModel, logits: np.ndarray, subwords: np.ndarray) -> np.ndarray:

@@ -26,18 +26,16 @@ def balanced_sample(
     its label a drawn row stands for.
     """
     labelled = labelled.select("item", "label").where(F.col("label").isNotNull())
-    counts = materialize(labelled.groupBy("label").count())
-    sizes = dict(counts.take(MAX_CLASSES + 1))
+    sizes = dict(labelled.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"There are more than {MAX_CLASSES} different labels.")
     row_share, char_share = (bound / max(len(sizes), 1) for bound in (max_rows, max_chars))
+    label_size = F.create_map(*[F.lit(part) for pair in sizes.items() for part in pair])
 
     drawn = materialize(
         labelled.where(F.col("item").isNotNull())
         .withColumn("draw", uniform("item", "label", F.lit(seed)))
-        .join(F.broadcast(counts), "label")
-        .where(F.col("draw") * F.col("count") < _OVERDRAW * row_share)
-        .select("item", "label", "draw")
+        .where(F.col("draw") * (label_size[F.col("label")] if sizes else 0) < _OVERDRAW * row_share)
         .distinct()
     )
     lengths = drawn.select("draw", "label", F.length(F.col("item").cast("string")))
