@@ -27,7 +27,8 @@ _CHARS_AT_ONCE = 1 << 17
 _EXCERPTS_PER_STEP = 32
 _EXCERPT_CHARS = (8, 400)
 _CALIBRATION_EVERY = 5
-_CALIBRATION_EXCERPTS = 4_000
+# The chance allowed for a wrong label, so that a few of them cannot flatten all scores.
+_WRONG_LABELS = 1e-3
 _PREDICTION = "lang_pred string, score double, familiarity double, rejected boolean"
 
 
@@ -44,10 +45,20 @@ class LanguageModel(NamedTuple):
     familiar: np.ndarray
     sharpness: float = 1.0
     doubt: float = 1.0
-    min_score: float = 0.5
+    # Low enough for a text that is half one known language and half another.
+    min_score: float = 0.4
     min_familiarity: float = 0.0
 
 
+class _Trial(NamedTuple):
+    """What a model makes of texts whose languages are known."""
+
+    logits: np.ndarray
+    subwords: np.ndarray
+    familiarity: np.ndarray
+    labels: np.ndarray
+
+
 @frees_scratch
 def train_language_model(
     documents: DataFrame,
@@ -57,6 +68,7 @@ def train_language_model(
     steps_per_language: int = 250,
     learning_rate: float = 2.0,
     precision: float = 0.99,
+    false_rejections: float = 0.002,
     seed: int = 0,
     text_column: str = "text",
     language_column: str = "lang",
@@ -65,7 +77,8 @@ def train_language_model(
 
     Rows without a language or a letter teach nothing, and copies count once. Every fifth text of
     a language is held back for calibration: it sets the softmax's temperature by length, and the
-    least score at which accepted texts, short ones included, are right with ``precision``.
+    least score at which accepted texts are right with ``precision``. As labels can be wrong too,
+    that score never rises so far as to reject over ``false_rejections`` of the right ones.
     """
     text = text_or_empty(text_column)
     labelled = documents.select(
@@ -90,7 +103,15 @@ def train_language_model(
     if not languages:
         return model
     unseen = [held or fitted for held, fitted in zip(held_back, fitting)]
-    return _calibrate(model, *_excerpts(unseen, _CALIBRATION_EXCERPTS, random), precision)
+    labels = np.repeat(np.arange(len(unseen)), [len(texts) for texts in unseen])
+    whole = _trial(model, [text for texts in unseen for text in texts], labels)
+    short = _trial(model, *_excerpts(unseen, len(labels), random))
+    model = _with_temperature(model, _Trial(*map(np.concatenate, zip(whole, short))))
+    return model._replace(
+        min_score=max(_least_score(model, whole, precision, false_rejections), model.min_score),
+        # Half of what all but the strangest known excerpts reach leaves room for names and jargon.
+        min_familiarity=float(np.quantile([*short.familiarity, 1.0], 0.05)) / 2,
+    )
 
 
 def identify_languages(
@@ -236,28 +257,31 @@ def _descend(
     return embeddings, output
 
 
-def _calibrate(
-    model: LanguageModel, excerpts: list[str], labels: np.ndarray, precision: float
-) -> LanguageModel:
-    logits, subwords, familiarity = _read(model, excerpts)
-    usable = subwords > 0
-    if not usable.any():
-        return model
-    logits, subwords, labels = logits[usable], subwords[usable], labels[usable]
+def _trial(model: LanguageModel, texts: list[str], labels: np.ndarray) -> _Trial:
+    parts = [_read(model, texts[portion]) for portion in portions(pa.array(texts))]
+    trial = _Trial(*map(np.concatenate, zip(*parts)), labels)
+    return _Trial(*[column[trial.subwords > 0] for column in trial])
+
 
+def _with_temperature(model: LanguageModel, trial: _Trial) -> LanguageModel:
     def surprise(candidate: LanguageModel) -> float:
-        chances = _softmax(_tempered(candidate, logits, subwords))
-        return -np.log(chances[np.arange(len(labels)), labels] + 1e-6).mean()
-
-    grid = [(2 ** (a / 2), 2.0**b) for a in range(-4, 9) for b in range(9)]
-    model = min((model._replace(sharpness=a, doubt=b) for a, b in grid), key=surprise)
-    chances = _softmax(_tempered(model, logits, subwords))
-    surest_first = np.argsort(-chances.max(axis=1), kind="stable")
-    right = (chances.argmax(axis=1) == labels)[surest_first]
-    precise = np.cumsum(right) >= precision * np.arange(1, len(right) + 1)
-    least = chances.max(axis=1)[surest_first][precise].min(initial=precision)
-    # Half of what all but the strangest known excerpts reach leaves room for names and jargon.
-    return model._replace(
-        min_score=max(float(least), model.min_score),
-        min_familiarity=float(np.quantile(familiarity[usable], 0.05)) / 2,
-    )
+        chances = _softmax(_tempered(candidate, trial.logits, trial.subwords))
+        return -np.log(chances[np.arange(len(chances)), trial.labels] + _WRONG_LABELS).sum()
+
+    grid = [(2 ** (a / 2), 2.0**b) for a in range(-4, 9) for b in range(10)]
+    return min((model._replace(sharpness=a, doubt=b) for a, b in grid), key=surprise)
+
+
+def _least_score(
+    model: LanguageModel, trial: _Trial, precision: float, false_rejections: float
+) -> float:
+    """Reject the least sure texts until the others are precise enough, or it costs too much."""
+    chances = _softmax(_tempered(model, trial.logits, trial.subwords))
+    outcomes = sorted(zip(chances.max(axis=1), chances.argmax(axis=1) == trial.labels))
+    all_right = sum(is_right for _, is_right in outcomes)
+    least, right, accepted = 0.0, all_right, len(outcomes)
+    for score, is_right in outcomes:
+        if right >= precision * accepted or right - is_right < (1 - false_rejections) * all_right:
+            break
+        least, right, accepted = float(score), right - is_right, accepted - 1
+    return least

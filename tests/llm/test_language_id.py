@@ -73,3 +73,14 @@ def test_a_sample_keeps_its_bounds_and_rare_labels(spark):
 
     assert sizes(max_rows=200) == {"common": 100, "rare": 3}
     assert sizes(max_rows=200, max_chars=100) == {"common": 10, "rare": 2}
+
+
+def test_quoted_passages_and_wrong_labels_do_not_get_clean_texts_rejected(spark):
+    quoting = labelled(spark, range(60), 80).withColumn("draw", F.pmod(F.hash("text"), 20))
+    quote = F.when(F.col("draw") < 8, prose("quote", 60, "el")).otherwise("")
+    noisy = quoting.select(
+        F.concat_ws(" ", "text", quote).alias("text"),
+        F.when(F.col("draw") == 19, "ka").otherwise(F.col("lang")).alias("lang"),
+    )
+    judged = identify_languages(labelled(spark, range(100, 150), 40), train_language_model(noisy))
+    assert all(row.lang_pred == row.lang and not row.rejected for row in judged.collect())
