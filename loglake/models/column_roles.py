@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from loglake.audits.headers import header_positions, header_verdict, parse_in_layout
 from loglake.functions.csv_text import header_names, split_fields, unquote
+from loglake.operators.skew import lookup_join
 from loglake.schema import LOG_COLUMNS
 from loglake.session import materialize
 from loglake.sources.objects import Objects
 
-# Rarer traits are left out, which bounds a profile to 3 / _MIN_TRAIT_SHARE rows.
-_MIN_TRAIT_SHARE = 1e-4
 # Every time has the same traits, however it is written.
 _ANY_TIME = "1970-01-01"
 _TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -23,19 +22,19 @@ _TIME_OR_NUMBER = r'^"?([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]+"?$)'
 
 
 def learn_column_profiles(logs: DataFrame) -> DataFrame:
-    """From typed log rows, the ``share`` of each ``role``'s values that have a ``trait``."""
+    """From all typed log rows, the ``count`` and ``share`` of each ``role``'s every ``trait``."""
     as_text = {
         "timestamp": F.when(F.col("timestamp").isNotNull(), _ANY_TIME),
         "status_code": F.col("status_code").cast("string"),
     }
     values = logs.withColumns(as_text).unpivot([], LOG_COLUMNS, "role", "value").dropna()
-    counts = _count_traits(values, ["role"], min_text_count=2)
+    counts = _count_traits(values, ["role"])
     totals = logs.agg(*[F.count(name).alias(name) for name in LOG_COLUMNS])
     totals = totals.unpivot([], LOG_COLUMNS, "role", "values")
     shares = counts.join(F.broadcast(totals), "role").select(
-        "role", "trait", (F.col("count") / F.col("values")).alias("share")
+        "role", "trait", "count", (F.col("count") / F.col("values")).alias("share")
     )
-    return materialize(shares.where(F.col("share") >= _MIN_TRAIT_SHARE))
+    return materialize(shares)
 
 
 def infer_column_roles(
@@ -54,13 +53,14 @@ def infer_column_roles(
         F.count("value").alias("values"),
     )
     overlaps = (
-        _count_traits(cells.where(is_value), column)
-        .join(F.broadcast(profiles), "trait")
+        lookup_join(_count_traits(cells.where(is_value), column), profiles.drop("count"), ["trait"])
         .groupBy(*column, "role")
         .agg(F.sum(F.sqrt(F.col("count") * F.col("share"))).alias("overlap"))
     )
-    # A role whose texts never repeat, such as the log id, can match in fewer traits.
-    reach = profiles.groupBy("role").agg(F.sum("share").alias("reach"))
+    # A role whose texts never repeat, such as the log id, can match in fewer traits. The share of
+    # traits that were seen more than once estimates how many (Good and Turing).
+    recurring = F.sum(F.when(F.col("count") > 1, F.col("share")))
+    reach = profiles.groupBy("role").agg(F.greatest(recurring, F.lit(1.0)).alias("reach"))
     similarity = F.least(F.col("overlap") / F.sqrt("values") / F.col("reach"), F.lit(1.0))
     candidates = (
         columns.withColumn("role", F.explode(F.lit(LOG_COLUMNS)))
@@ -85,7 +85,7 @@ def scan_logs_by_content(objects: Objects, profiles: DataFrame) -> DataFrame:
     )
     starts_with_data = (F.array_max("layout") == 0) & _holds_data(split_fields("line"))
     lines = objects.lines(header_positions).where(~F.col("is_header") | starts_with_data)
-    lines = lines.join(inferred, "source_key", "left")
+    lines = lookup_join(lines, inferred, ["source_key"], "left")
     return parse_in_layout(lines.withColumn("layout", F.coalesce("inferred", "layout")))
 
 
@@ -116,7 +116,7 @@ def _cells(objects: Objects) -> DataFrame:
     )
 
 
-def _count_traits(values: DataFrame, keys: list[str], min_text_count: int = 1) -> DataFrame:
+def _count_traits(values: DataFrame, keys: list[str]) -> DataFrame:
     value = F.col("value")
     text = F.when(value.rlike(_TIME_PATTERN), _ANY_TIME).otherwise(F.lower(F.trim(value)))
     # Runs of letters become "a" and runs of digits "9"; a jumble of both, as in a hash, "x".
@@ -125,14 +125,13 @@ def _count_traits(values: DataFrame, keys: list[str], min_text_count: int = 1) -
     traits = F.array(
         F.concat(F.lit("shape:"), "shape"),
         F.concat(F.lit("length:"), F.length("text").cast("string"), F.lit(":"), "shape"),
-        F.when(F.col("count") >= min_text_count, F.concat(F.lit("text:"), "text")),
+        F.concat(F.lit("text:"), "text"),
     )
     return (
         values.groupBy(*keys, text.alias("text"))
         .count()
         .withColumn("shape", shape)
         .select(*keys, F.explode(traits).alias("trait"), "count")
-        .where(F.col("trait").isNotNull())
         .groupBy(*keys, "trait")
         .agg(F.sum("count").alias("count"))
     )

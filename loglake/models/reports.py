@@ -38,7 +38,7 @@ def cluster_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred days on which an account departed most from its habits."""
+    """Every day of every account, ranked by how far it departs from the account's habits."""
     return unusual_days.unusual_user_days(read_logs(spark, data_dir))
 
 

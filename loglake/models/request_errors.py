@@ -7,8 +7,7 @@ regression weighs one group of features for each of these causes.
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +15,8 @@ from loglake.functions.status import is_server_error
 from loglake.functions.times import DAY, MINUTE, instant, seconds_between, time_slot
 from loglake.operators.cleaning import timed_requests
 from loglake.operators.ordering import with_previous
-from loglake.operators.skew import find_hot_keys, salted_join
-from loglake.session import materialize
+from loglake.operators.skew import lookup_join, split_hot_keys
+from loglake.session import frees_scratch, materialize
 
 # A rate is blended with its prior as if that had been seen in this many requests.
 _ACTION_PRIOR_REQUESTS = 30
@@ -25,10 +24,11 @@ _USER_PRIOR_REQUESTS = 40
 _OUTAGE_PRIOR_REQUESTS = 2
 _OUTAGE_MINUTES = {"outage_now": 3, "outage_lately": 20}
 _RETRY_SECONDS = 5 * MINUTE
-# Rarer actions, mostly free text, are scored like unseen ones. At most 10,000 can be this common.
-_MIN_ACTION_SHARE = 1e-4
-# Training sees features in steps of this size, so it runs on a bounded grid of weighted cells.
-_FEATURE_STEP = 0.05
+# Each weight is drawn towards zero as if by this many requests.
+_WEIGHT_PRIOR_REQUESTS = 1.0
+_MAX_NEWTON_STEPS = 50
+# Fitting ends once a step promises less than this gain in log-likelihood per request.
+_TOLERANCE = 1e-6
 
 _FEATURES = ["action_odds", "user_odds", "after_error", "retry", *_OUTAGE_MINUTES]
 
@@ -45,6 +45,7 @@ class ErrorModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
+@frees_scratch
 def predict_request_errors(logs: DataFrame, cutoff: date | datetime) -> DataFrame:
     """Train on the requests before ``cutoff`` and give each later one an ``error_probability``."""
     requests = timed_requests(logs).where(F.col("status_code").isNotNull())
@@ -57,42 +58,55 @@ def predict_request_errors(logs: DataFrame, cutoff: date | datetime) -> DataFram
 
 
 def fit(featured: DataFrame) -> ErrorModel:
-    """Fit the model to rows from :func:`with_features`."""
-    steps = [(F.rint(F.col(name) / _FEATURE_STEP) * _FEATURE_STEP) for name in _FEATURES]
-    cells = materialize(featured.groupBy(F.array(*steps).alias("cell"), "is_error").count())
-    if cells.select("is_error").distinct().count() < 2:
-        odds = _log_odds(_error_share(F.col("count")))
-        return ErrorModel(cells.select(odds).first()[0], {})
-    training = cells.select(
-        array_to_vector("cell").alias("features"),
-        F.col("is_error").cast("double").alias("label"),
-        "count",
-    )
-    fitted = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5).fit(training)
-    weights = fitted.coefficients.toArray().tolist()
-    return ErrorModel(fitted.intercept, dict(zip(_FEATURES, weights)))
+    """Fit the model to all rows from :func:`with_features`, by Newton's method.
+
+    Each step is one pass, which sums up the gradient and the curvature.
+    """
+    inputs = [F.lit(1.0), *map(F.col, _FEATURES)]
+    rows, columns = np.triu_indices(len(inputs))
+    chance, prior = F.col("chance"), _WEIGHT_PRIOR_REQUESTS * np.eye(len(inputs))
+    slopes = [(chance - F.col("is_error").cast("double")) * value for value in inputs]
+    bends = [chance * (1 - chance) * inputs[i] * inputs[j] for i, j in zip(rows, columns)]
+    sums = [F.zeroifnull(F.sum(term)) for term in [F.lit(1.0), *slopes, *bends]]
+
+    def as_model(weights: np.ndarray) -> ErrorModel:
+        return ErrorModel(float(weights[0]), dict(zip(_FEATURES, weights[1:].tolist())))
+
+    weights = np.zeros(len(inputs))
+    for _ in range(_MAX_NEWTON_STEPS):
+        scored = featured.withColumn("chance", as_model(weights).probability())
+        requests, *totals = scored.select(*sums).first()
+        gradient, curvature = totals[: len(inputs)] + prior @ weights, np.zeros_like(prior)
+        curvature[rows, columns] = curvature[columns, rows] = totals[len(inputs) :]
+        step = np.linalg.solve(curvature + prior, gradient)
+        weights -= step
+        if step @ gradient <= _TOLERANCE * requests:
+            return as_model(weights)
+    raise RuntimeError(f"The fit did not settle in {_MAX_NEWTON_STEPS} steps.")
 
 
 def with_features(requests: DataFrame, is_past: Column) -> DataFrame:
-    """Add the features. Apart from rates learned where ``is_past``, they use only earlier rows."""
-    past = requests.where(is_past)
-    overall, total = past.select(_error_share(F.lit(1)), F.count("*")).first()
-    actions = _action_history(past, overall, total)
-    requests = requests.withColumns(
+    """Add the features. Apart from rates learned where ``is_past``, they use only earlier rows.
+
+    The input is read once, and the rows of ordinary users are shuffled once.
+    """
+    columns = ["log_id", "timestamp", "user_id", "action", "is_error"]
+    requests = materialize(requests.select(*columns, "status_code")).withColumns(
         {
             "action_id": F.xxhash64("action"),
             "day": time_slot("timestamp", DAY),
             "minute": time_slot("timestamp", MINUTE),
         }
     )
-    featured = requests.join(F.broadcast(actions), "action_id", "left")
-    for keys, features in [
-        (["minute"], _outages(requests)),
-        (["user_id", "day"], _user_history(requests, overall)),
-        (["user_id", "timestamp"], _recent_failures(requests)),
-    ]:
-        hot = find_hot_keys(requests, keys)
-        featured = salted_join(featured, materialize(features), keys, "left", hot)
+    past = requests.where(is_past)
+    overall = past.select((F.count_if("is_error") + 0.5) / (F.count("*") + 1)).first()[0]
+
+    ordinary, hot = split_hot_keys(requests, ["user_id"])
+    featured = _with_own_past(ordinary, overall)
+    if hot is not None:
+        featured = featured.unionByName(_with_summed_past(hot, overall))
+    for rates in (_action_history(past, overall), _outages(requests)):
+        featured = lookup_join(featured, materialize(rates), rates.columns[:1], "left")
     failed = F.col("failed_action_id")
     featured = featured.withColumns(
         {
@@ -100,18 +114,37 @@ def with_features(requests: DataFrame, is_past: Column) -> DataFrame:
             "retry": (failed == F.col("action_id")).cast("double"),
         }
     )
-    columns = ["log_id", "timestamp", "user_id", "action", "is_error"]
     return featured.fillna(0.0, _FEATURES).select(*columns, *_FEATURES)
 
 
-def _action_history(past: DataFrame, overall: float, total: int) -> DataFrame:
-    """For the common actions, how much more often than others they failed."""
-    actions = past.groupBy(F.xxhash64("action").alias("action_id")).agg(
-        F.count("*").alias("requests"), F.count_if("is_error").alias("errors")
+def _action_history(past: DataFrame, overall: float) -> DataFrame:
+    """For every action, how much more often than others it failed."""
+    odds = _excess_odds(F.count_if("is_error"), F.count("*"), overall, _ACTION_PRIOR_REQUESTS)
+    return past.groupBy("action_id").agg(odds.alias("action_odds"))
+
+
+def _with_own_past(requests: DataFrame, overall: float) -> DataFrame:
+    """Add ``user_odds`` and ``failed_action_id`` in one pass along each user's requests."""
+    user, before = Window.partitionBy("user_id"), (Window.unboundedPreceding, -1)
+    earlier_days = user.orderBy("day").rangeBetween(*before)
+    errors, total = F.count_if("is_error").over(earlier_days), F.count("*").over(earlier_days)
+    moment = F.struct("timestamp", F.when(F.col("is_error"), F.col("action_id")).alias("failed"))
+    previous = F.max(moment).over(user.orderBy(F.unix_micros("timestamp")).rangeBetween(*before))
+    is_recent = seconds_between(previous["timestamp"], "timestamp") <= _RETRY_SECONDS
+    return requests.withColumns(
+        {
+            "user_odds": _excess_odds(errors, total, overall, _USER_PRIOR_REQUESTS),
+            "failed_action_id": F.when(is_recent, previous["failed"]),
+        }
     )
-    odds = _excess_odds(F.col("errors"), F.col("requests"), overall, _ACTION_PRIOR_REQUESTS)
-    common = actions.where(F.col("requests") >= _MIN_ACTION_SHARE * total)
-    return common.select("action_id", odds.alias("action_odds"))
+
+
+def _with_summed_past(requests: DataFrame, overall: float) -> DataFrame:
+    """The same for hot users, whose requests no single task could sort."""
+    history = materialize(_user_history(requests, overall))
+    failures = materialize(_recent_failures(requests))
+    requests = lookup_join(requests, history, ["user_id", "day"], "left")
+    return lookup_join(requests, failures, ["user_id", "timestamp"], "left")
 
 
 def _user_history(requests: DataFrame, overall: float) -> DataFrame:
@@ -157,12 +190,6 @@ def _recent_failures(requests: DataFrame) -> DataFrame:
     )
 
 
-def _error_share(requests: Column) -> Column:
-    """Over pre-counted rows, the share of errors, kept away from 0 and 1."""
-    errors = F.coalesce(F.sum(F.when(F.col("is_error"), requests)), F.lit(0))
-    return (errors + 0.5) / (F.coalesce(F.sum(requests), F.lit(0)) + 1)
-
-
 def _excess_odds(errors: Column, requests: Column, prior: float, prior_requests: int) -> Column:
     errors, requests = F.coalesce(errors, F.lit(0)), F.coalesce(requests, F.lit(0))
     rate = (errors + prior * prior_requests) / (requests + prior_requests)

@@ -10,48 +10,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglake.functions.times import HOUR, time_slot, utc_date
-from loglake.models.user_clusters import common_actions
 from loglake.operators.cleaning import timed_requests
-from loglake.session import materialize
+from loglake.operators.ordering import with_totals_before
+from loglake.operators.skew import lookup_join
+from loglake.session import frees_scratch, materialize
 
 MEASURES = ["volume", "hours", "actions", "errors"]
 
 _PARTS_OF_DAY = 6
-_TOP_ACTIONS = 12
 # The population counts for this many requests and days in each account's baseline.
 _PRIOR_REQUESTS = 20
 _PRIOR_DAYS = 5
 # No measure is taken to vary less than this from day to day.
 _MIN_SPREAD = 0.25
-# Days with less than this share of the usual traffic come from wrong clocks or are not in yet.
-_STRAY_DAY_SHARE = 0.1
+# A date is flagged as quiet below this share of the usual traffic, and a history as short below
+# this many other days.
+_QUIET_DATE_SHARE = 0.1
+_SHORT_HISTORY_DAYS = 3
 # An account is regular if this share of its active days is followed by another.
 _REGULAR_SHARE = 0.8
 
 
-def unusual_user_days(logs: DataFrame, top: int = 100, min_other_days: int = 3) -> DataFrame:
-    """The ``top`` account days of :func:`score_user_days`, numbered from the most unusual."""
+@frees_scratch
+def unusual_user_days(logs: DataFrame) -> DataFrame:
+    """All days of :func:`score_user_days`, with their ``position`` from the most unusual."""
+    scored = materialize(score_user_days(logs))
     order = [F.desc("score"), "user_id", "event_day"]
-    leads = score_user_days(logs, min_other_days).orderBy(*order).limit(top)
-    return leads.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    ranked = with_totals_before(scored, [], order, {"ahead": F.lit(1)})
+    return ranked.select((F.col("ahead") + 1).alias("position"), *scored.columns)
 
 
-def score_user_days(logs: DataFrame, min_other_days: int = 3) -> DataFrame:
-    """Score every day of every account that has enough other days to compare it with.
+def score_user_days(logs: DataFrame) -> DataFrame:
+    """Score every day of every account.
 
     ``score`` combines the four z-scores and ``reason`` names the largest. Volume counts in both
     directions, and the day on which a regular account falls silent is scored with no requests.
+    ``short_history`` marks days that are compared mostly with the population. ``quiet_date`` marks
+    dates with little traffic from anyone, as an outage or a wrong clock makes them.
     """
-    requests = timed_requests(logs)
-    mixes = _mixes(common_actions(requests, _TOP_ACTIONS))
-    days = _with_silent_days(_count_days(requests, mixes))
+    requests = timed_requests(logs).withColumn("event_day", utc_date("timestamp"))
+    mixes = _mixes()
+    by_action = _count_by_action(requests, mixes)
+    days = _with_silent_days(materialize(_count_days(by_action, mixes)))
 
     columns = [name for categories in mixes.values() for name in categories]
     population = days.agg(*[F.sum(name).alias(name) for name in ["requests", *columns]]).first()
     total = (population.requests or 0) + 2
     shares = {name: ((population[name] or 0) + 1) / total for name in columns}
     measured = materialize(_measure(days, mixes, shares))
-    scored = _with_z_scores(measured).where(F.col("other_days") >= min_other_days)
+    scored = _with_z_scores(measured)
 
     sizes = {name: F.greatest(F.col(f"{name}_z"), F.lit(0.0)) for name in MEASURES}
     sizes["volume"] = F.abs("volume_z")
@@ -68,29 +75,53 @@ def score_user_days(logs: DataFrame, min_other_days: int = 3) -> DataFrame:
         "error_rate",
         "usual_error_rate",
         *[f"{name}_z" for name in MEASURES],
+        (F.col("other_days") < _SHORT_HISTORY_DAYS).alias("short_history"),
+        "quiet_date",
     )
 
 
-def _mixes(actions: list[str]) -> dict[str, dict[str, Column]]:
-    """For each measure but volume, the categories that a request falls into."""
+def _mixes() -> dict[str, dict[str, Column]]:
+    """For the measures that have a fixed set of categories, those that a request falls into."""
     part = F.pmod(time_slot("timestamp", 24 // _PARTS_OF_DAY * HOUR), _PARTS_OF_DAY)
-    action = F.col("action")
-    named = {f"action_{index}": action == name for index, name in enumerate(actions)}
     return {
         "hours": {f"part_{index}": part == index for index in range(_PARTS_OF_DAY)},
-        "actions": {**named, "other_action": action.isNull() | ~action.isin(actions)},
         "errors": {"failed": F.col("is_error"), "succeeded": ~F.col("is_error")},
     }
 
 
-def _count_days(requests: DataFrame, mixes: dict[str, dict[str, Column]]) -> DataFrame:
+def _count_by_action(requests: DataFrame, mixes: dict[str, dict[str, Column]]) -> DataFrame:
     counts = [F.count_if(test).alias(name) for mix in mixes.values() for name, test in mix.items()]
-    by_day = requests.groupBy("user_id", utc_date("timestamp").alias("event_day"))
-    return materialize(by_day.agg(F.count("*").alias("requests"), *counts))
+    groups = requests.groupBy("user_id", "event_day", F.xxhash64("action").alias("action_id"))
+    landed_at = F.max("landed_at").alias("landed_at")
+    return materialize(groups.agg(F.count("*").alias("requests"), landed_at, *counts))
+
+
+def _count_days(by_action: DataFrame, mixes: dict[str, dict[str, Column]]) -> DataFrame:
+    """Sum up each account's days, with the evidence that their actions are not its usual ones."""
+    requests = F.col("requests")
+    total = by_action.select(F.sum(requests)).first()[0] or 1
+    shares = by_action.groupBy("action_id").agg((F.sum(requests) / total).alias("share"))
+
+    def summed(*keys: str) -> Column:
+        return F.sum(requests).over(Window.partitionBy("user_id", *keys))
+
+    elsewhere = summed("action_id") - requests + F.col("share") * _PRIOR_REQUESTS
+    counted = ["requests", *[name for mix in mixes.values() for name in mix]]
+    days = (
+        lookup_join(by_action, materialize(shares), ["action_id"])
+        .withColumn("novelty", requests * F.log(requests / elsewhere))
+        .groupBy("user_id", "event_day")
+        .agg(
+            F.max("landed_at").alias("landed_at"),
+            *[F.sum(name).alias(name) for name in ["novelty", *counted]],
+        )
+    )
+    expected = requests * F.log(requests / (summed() - requests + _PRIOR_REQUESTS))
+    return days.withColumn("action_evidence", F.col("novelty") - expected)
 
 
 def _with_silent_days(days: DataFrame) -> DataFrame:
-    """Add each first day of a regular account's silence, and leave out stray dates."""
+    """Add each first day of a regular account's silence, once its logs are in, and flag dates."""
     account = Window.partitionBy("user_id")
     tomorrow = F.date_add("event_day", 1)
     goes_on = F.lead("event_day").over(account.orderBy("event_day")).eqNullSafe(tomorrow)
@@ -100,12 +131,17 @@ def _with_silent_days(days: DataFrame) -> DataFrame:
         .where(~F.col("goes_on") & (F.col("regularity") >= _REGULAR_SHARE))
         .select("user_id", tomorrow.alias("event_day"))
     )
-    traffic = days.groupBy("event_day").agg(F.sum("requests").cast("double").alias("rows"))
-    usual = traffic.select(F.sum(F.col("rows") ** 1.5) / F.sum(F.sqrt("rows"))).scalar()
-    real_days = traffic.where(F.col("rows") >= _STRAY_DAY_SHARE * usual)
+    traffic = materialize(
+        days.groupBy("event_day").agg(
+            F.sum("requests").cast("double").alias("rows"), F.max("landed_at").alias("last_arrival")
+        )
+    )
+    usual = traffic.select(F.sum(F.col("rows") ** 1.5) / F.sum(F.sqrt("rows"))).first()[0] or 0
+    is_busy = F.coalesce(F.col("rows") >= _QUIET_DATE_SHARE * usual, F.lit(False))
+    complete = F.greatest(F.when(is_busy, F.col("event_day")), utc_date("last_arrival") - 1)
+    silent = silent.where(F.col("event_day") <= traffic.select(F.max(complete)).scalar())
     all_days = days.unionByName(silent, allowMissingColumns=True).fillna(0)
-    # One row per date, so the calendar bounds the broadcast.
-    return all_days.join(F.broadcast(real_days), "event_day", "left_semi")
+    return lookup_join(all_days, traffic, ["event_day"], "left").withColumn("quiet_date", ~is_busy)
 
 
 def _on_other_days(value: Column) -> Column:
@@ -126,9 +162,9 @@ def _measure(
         count, expected = F.col(name), requests * F.col(f"usual_{name}")
         return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
 
-    def surprise(categories: dict[str, Column]) -> Column:
+    def surprise(*evidences: Column) -> Column:
         """The root of the likelihood-ratio statistic of the day's mix against the usual one."""
-        return F.sqrt(F.greatest(2 * sum(map(evidence, categories)), F.lit(0.0)))
+        return F.sqrt(F.greatest(2 * sum(evidences), F.lit(0.0)))
 
     error_rate = F.try_divide("failed", requests)
     more_errors = F.coalesce(F.signum(error_rate - F.col("usual_failed")), F.lit(0.0))
@@ -139,30 +175,41 @@ def _measure(
         "user_id",
         "event_day",
         "other_days",
+        "quiet_date",
         "requests",
         F.try_divide("other_requests", "other_days").alias("usual_requests"),
         error_rate.alias("error_rate"),
         F.col("usual_failed").alias("usual_error_rate"),
         F.log1p(requests).alias("volume"),
-        surprise(mixes["hours"]).alias("hours"),
-        surprise(mixes["actions"]).alias("actions"),
-        (more_errors * surprise(mixes["errors"])).alias("errors"),
+        surprise(*map(evidence, mixes["hours"])).alias("hours"),
+        surprise(F.col("action_evidence")).alias("actions"),
+        (more_errors * surprise(*map(evidence, mixes["errors"]))).alias("errors"),
     )
 
 
 def _with_z_scores(measured: DataFrame) -> DataFrame:
-    accounts = measured.groupBy("user_id")
-    variances = accounts.agg(*[F.variance(name).alias(name) for name in MEASURES])
-    typical = variances.agg(*[F.avg(name).alias(name) for name in MEASURES]).first()
+    """Measure each day against a blend of the account's other days and the population.
+
+    The blend follows how much accounts vary from day to day and from each other. With no other
+    days it is the population alone, and with many the account alone.
+    """
+    by_account = measured.unpivot(["user_id"], MEASURES, "name", "value").groupBy("name", "user_id")
+    accounts = by_account.agg(F.avg("value").alias("mean"), F.variance("value").alias("variance"))
+    spreads = [F.avg("variance").alias("within"), F.variance("mean").alias("between")]
+    population = accounts.groupBy("name").agg(F.avg("mean").alias("mean"), *spreads).fillna(0.0)
+    typical = {name: figures for name, *figures in population.collect()}
     other_days = F.col("other_days")
 
     def z_score(name: str) -> Column:
-        value = F.col(name)
-        mean = F.try_divide(_on_other_days(value), other_days)
-        squares = _on_other_days(value**2) - other_days * mean**2
-        variance = (squares + (typical[name] or 0) * _PRIOR_DAYS) / (other_days - 1 + _PRIOR_DAYS)
+        usual, *variances = typical.get(name, (0.0, 0.0, 0.0))
+        within, between = (max(variance, _MIN_SPREAD**2) for variance in variances)
+        value, total = F.col(name), _on_other_days(F.col(name))
+        days = other_days + within / between
+        mean = (total + usual * within / between) / days
+        squares = _on_other_days(value**2) - F.zeroifnull(F.try_divide(total**2, other_days))
+        freedom = F.greatest(other_days - 1, F.lit(0)) + _PRIOR_DAYS
+        variance = F.greatest((squares + within * _PRIOR_DAYS) / freedom, F.lit(_MIN_SPREAD**2))
         # The mean of a few days is uncertain itself, which widens what can be expected.
-        widening = F.try_divide(other_days + 1, other_days)
-        return (value - mean) / F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2)) * widening)
+        return (value - mean) / F.sqrt(variance * (1 + 1 / days))
 
     return measured.withColumns({f"{name}_z": z_score(name) for name in MEASURES})

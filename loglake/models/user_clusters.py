@@ -61,5 +61,5 @@ def _with_cluster(users: DataFrame, clusters: int) -> DataFrame:
         model = kmeans.setSeed(seed).fit(profiles.withColumn("features", features))
         # An unlucky start can leave a cluster empty.
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model.transform(users.withColumn("features", features)).drop("features")
+            return model.transform(users.withColumn("features", features)).drop("features")
+    raise RuntimeError(f"Each of {_MAX_RESTARTS} starts left one of {clusters} clusters empty.")

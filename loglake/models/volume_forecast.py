@@ -1,7 +1,7 @@
 """Next week's hourly log volume, to size the cluster and to notice missing data.
 
 The forecast is a weekly level times an hour-of-week profile. Spark counts the rows; the fit then
-sees a fixed number of hourly counts, however large the logs are.
+sees one count per hour, however large the logs are. All earlier hours count, the older ones less.
 """
 
 from datetime import date, datetime, timedelta
@@ -16,29 +16,26 @@ from loglake.session import materialize
 WEEK_HOURS = 168
 # Only this part of the weekly growth is expected to go on.
 _TREND_DAMPING = 0.8
-# History starts on the first day with this share of a usual day's rows; before it are strays.
-_FIRST_DAY_SHARE = 0.1
+_HALF_LIFE_WEEKS = 8
+# A trend is believed as if weeks this far apart, in squared weeks, had shown none.
+_TREND_PRIOR = 0.5
+_FITTING_PASSES = 20
 
 
-def forecast_hourly_volume(
-    logs: DataFrame, start: date | datetime, history_weeks: int = 8
-) -> DataFrame:
-    """Forecast the 168 hours from ``start`` out of the weeks before it.
+def forecast_hourly_volume(logs: DataFrame, start: date | datetime) -> DataFrame:
+    """Forecast the 168 hours from ``start`` out of all hours before it.
 
     Each hour also shows its actual count, as far as ``logs`` go, and that of a week earlier.
     """
     start = as_utc(start)
-    since, until = start - timedelta(weeks=history_weeks), start + timedelta(weeks=1)
     hour = F.col("hour")
     counts = materialize(
-        logs.where((F.col("timestamp") >= instant(since)) & (F.col("timestamp") < instant(until)))
+        logs.where(F.col("timestamp") < instant(start + timedelta(weeks=1)))
         .groupBy(F.floor(seconds_between(instant(start), "timestamp") / HOUR).alias("hour"))
         .count()
     )
-    history = np.zeros(history_weeks * WEEK_HOURS)
     past = counts.where(hour < 0).toArrow()
-    history[past["hour"].to_numpy()] = past["count"].to_numpy()
-    forecast = F.lit(next_week(history).tolist())
+    forecast = F.lit(next_week(past["hour"].to_numpy(), past["count"].to_numpy()).tolist())
 
     hours = logs.sparkSession.range(1).select(F.posexplode(forecast).alias("hour", "forecast_rows"))
     actual = counts.toDF("hour", "actual_rows")
@@ -52,40 +49,61 @@ def forecast_hourly_volume(
     )
 
 
-def next_week(history: np.ndarray) -> np.ndarray:
-    """Forecast 168 hourly counts from those of whole weeks, oldest first."""
-    days = history.reshape(-1, 24)
-    totals = days.sum(axis=1)
-    if not totals.any():
+def next_week(hours: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Forecast hours 0 to 167 from the counts of negative hours. Weeks without rows are gaps."""
+    if not counts.any():
         return np.zeros(WEEK_HOURS)
-    usual_day = np.average(totals, weights=np.sqrt(totals))
-    days = days[np.argmax(totals >= _FIRST_DAY_SHARE * usual_day) :]
-    if len(days) < 7:
-        return np.tile(days.mean(axis=0), 7)
-    weeks = days[len(days) % 7 :].reshape(-1, WEEK_HOURS)
-    return _next_level(weeks.sum(axis=1)) * _profile(weeks) if weeks.any() else weeks[-1]
+    numbers, places = np.unique(hours[counts > 0] // WEEK_HOURS, return_inverse=True)
+    weeks = np.zeros((len(numbers), WEEK_HOURS))
+    weeks[places, hours[counts > 0] % WEEK_HOURS] = counts[counts > 0]
+    recency = 0.5 ** ((numbers[-1] - numbers) / _HALF_LIFE_WEEKS)[:, None]
+    weights = recency * _has_begun(recency * weeks)
 
+    profile = np.full(WEEK_HOURS, 1 / WEEK_HOURS)
+    for _ in range(_FITTING_PASSES):
+        coverage = weights @ profile
+        levels = _ratio((weights * weeks).sum(axis=1), coverage)
+        profile = _profile(weeks, weights, levels)
+    return _next_level(numbers, levels, coverage) * profile
 
-def _next_level(levels: np.ndarray) -> float:
-    if len(levels) < 3:
-        return levels.mean()
-    slope = np.polyfit(np.arange(len(levels)), levels, deg=1)[0]
-    return max(levels.mean() + _TREND_DAMPING * slope * (len(levels) + 1) / 2, 0)
 
+def _has_begun(weeks: np.ndarray) -> np.ndarray:
+    """1 from the day by which half a usual day's rows have come; nearly 0 for strays before it."""
+    days = weeks.reshape(-1, 24).sum(axis=1)
+    so_far = np.cumsum(days) / np.average(days, weights=np.sqrt(days))
+    return np.repeat(np.minimum(2 * so_far, 1) ** 4, 24).reshape(weeks.shape)
 
-def _profile(weeks: np.ndarray) -> np.ndarray:
+
+def _ratio(above: np.ndarray, below: np.ndarray) -> np.ndarray:
+    return np.divide(above, below, out=np.zeros_like(above), where=below > 0)
+
+
+def _next_level(numbers: np.ndarray, levels: np.ndarray, weights: np.ndarray) -> float:
+    middle, mean = np.average(numbers, weights=weights), np.average(levels, weights=weights)
+    offsets = numbers - middle
+    slope = weights @ (offsets * (levels - mean)) / (weights @ offsets**2 + _TREND_PRIOR)
+    return max(mean + _TREND_DAMPING * slope * (offsets[-1] + 1), 0)
+
+
+def _profile(weeks: np.ndarray, weights: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Each hour's share of a week.
 
     The product of a weekday's share and a clock hour's share is smooth but blind to, say, a job
     that runs on Monday nights. Each hour's own share sees that but is noisy. The own shares are
-    trusted as far as they differ from the product by more than the noise between weeks explains.
+    trusted as far as they differ from the product by more than the noise between weeks explains,
+    and only as far as there are weeks to compare. A weekday that was never seen is an average one.
     """
-    own = weeks.sum(axis=0) / weeks.sum()
-    grid = own.reshape(7, 24)
-    smooth = np.outer(grid.sum(axis=1), grid.sum(axis=0)).ravel()
-    difference = np.mean((own - smooth) ** 2)
-    if len(weeks) < 2 or difference == 0:
-        return smooth
-    residuals = weeks - np.outer(weeks.sum(axis=1), own)
-    noise = residuals.var(axis=0, ddof=1).mean() * len(weeks) / weeks.sum() ** 2
-    return smooth + max(1 - noise / difference, 0) * (own - smooth)
+    seen, exposure = weights.sum(axis=0), levels @ weights
+    own = _ratio((weights * weeks).sum(axis=0), exposure)
+    known = np.minimum(seen, 1).reshape(7, 24)
+    average_day = np.average(own.reshape(7, 24), axis=0, weights=known)
+    grid = known * own.reshape(7, 24) + (1 - known) * average_day
+    smooth = np.outer(grid.sum(axis=1), grid.sum(axis=0)).ravel() / grid.sum()
+
+    repeats = seen - _ratio((weights**2).sum(axis=0), seen)
+    variance = (weights * (weeks - np.outer(levels, own)) ** 2).sum() / max(repeats.sum(), 1)
+    noise = variance * (weights**2).sum(axis=0).mean() / np.mean(exposure**2)
+    difference = np.mean((grid.ravel() - smooth) ** 2)
+    trust = (1 - noise / difference if difference > noise else 0) * np.minimum(repeats, 1)
+    blend = smooth + trust * (grid.ravel() - smooth)
+    return blend / blend.sum()

@@ -52,6 +52,27 @@ def test_error_predictions_beat_the_error_share_of_the_action(spark, data_root,
     assert squared_error(scored.error_probability) < 0.95 * squared_error(plain)
 
 
+def test_a_rare_action_keeps_its_own_rate_and_the_input_is_read_once(spark):
+    rare = [log(action="rare", status_code=500, user_id=str(number)) for number in range(3)]
+    later = [log(action=action, timestamp=at(days=9)) for action in ("rare", "unseen")]
+    number = F.col("number")
+    common = logs_frame(spark, [log()]).withColumn("number", F.expr("explode(sequence(1, 40000))"))
+    fails = F.when(number % 2 == 0, number % 10 == 0).otherwise(number % 50 == 1)
+    varied = {"action": (number % 2).cast("string"), "status_code": 200 + 300 * fails.cast("int")}
+    logs = common.withColumns(varied).drop("number").union(logs_frame(spark, rare + later))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    scored = predict_request_errors(logs.mapInArrow(counting, logs.schema), DEFAULT_CUTOFF)
+    chances = keyed(scored, "action", "error_probability")
+    assert chances["rare"] > 1.3 * chances["unseen"]
+    assert rows_read.value == 40_005
+
+
 def test_a_prediction_uses_only_strictly_earlier_rows(spark, sample_logs):
     moment = instant(at(days=9, hours=12))
     probe = logs_frame(spark, [log(user_id="svc-sync")])
@@ -98,7 +119,21 @@ def test_the_forecast_keeps_a_weekly_job_and_skips_stray_early_rows():
     week = np.full(168, 100.0)
     week[3] = 5000
     history = np.concatenate([[1], np.zeros(2 * 168 - 1), np.tile(week, 4)])
-    assert next_week(history) == pytest.approx(week)
+    assert forecast_from(history) == pytest.approx(week)
+
+
+def forecast_from(history):
+    return next_week(np.arange(-len(history), 0), np.asarray(history))
+
+
+def test_the_forecast_learns_from_old_weeks_partial_weeks_and_a_ramp_up():
+    for hours in (12 * 168, 168 + 3 * 24):
+        history = np.full(hours, 100.0)
+        assert forecast_from(history) == pytest.approx(100)
+        history[5] = 900
+        assert forecast_from(history)[(5 - hours) % 168] > 102
+    assert forecast_from(np.full(48, 100.0)) == pytest.approx(100)
+    assert 400 < forecast_from(np.repeat([20.0, 100, 200, 300, 400], 168)).mean() < 500
 
 
 def test_clusters_are_a_settled_k_means_solution(spark, export):
@@ -151,14 +186,29 @@ def test_planted_departures_are_the_most_unusual_days(spark):
             rows += day_of(user, day, **habits)
         rows += day_of("nightly export", day, count=200, hours=(0, 4), actions=["export"])
 
-    leads = unusual_user_days(logs_frame(spark, rows), top=len(departures))
+    leads = unusual_user_days(logs_frame(spark, rows)).where(F.col("position") <= len(departures))
     assert keyed(leads, "user_id", "event_day", "reason") == {
         user: (at(days=9).date(), reason) for user, (reason, _) in departures.items()
     }
 
-
-def test_unusual_days_are_ranked_by_a_finite_score(spark, export):
-    scores = keyed(reports.unusual_user_days(spark, export), "position", "score")
+    outage = at(days=15).date()
+    rows = [row for row in rows if not row["timestamp"] or row["timestamp"].date() != outage]
+    rows += [*day_of("user 1", 15, count=1), *day_of("newcomer", 4, count=900, actions=["probe"])]
+    days = unusual_user_days(logs_frame(spark, rows))
+    (newcomer,) = days.where("user_id = 'newcomer'").collect()
+    assert newcomer.short_history and newcomer.score > 4
+    quiet = days.where(F.col("event_day") == outage).collect()
+    assert len(quiet) == 36
+    assert all(day.quiet_date and day.reason == "volume" and day.score > 3 for day in quiet)
+
+
+def test_every_user_day_is_ranked_by_a_finite_score(spark, export):
+    days = reports.unusual_user_days(spark, export)
+    requests = logs_in_pandas(export).dropna(subset=["user_id", "timestamp"])
+    active = bag(days.where("requests > 0"), "user_id", "event_day", "requests")
+    counted = Counter(zip(requests.user_id, requests.timestamp.dt.date))
+    assert active == {(*day, count): 1 for day, count in counted.items()}
+    scores = keyed(days, "position", "score")
     in_order = [scores[position] for position in range(1, len(scores) + 1)]
     assert in_order == sorted(in_order, reverse=True) and np.isfinite(in_order).all()
 
