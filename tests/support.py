@@ -65,7 +65,7 @@ def put(folder: str | Path, files: Mapping[str, str | bytes], modified: datetime
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content.encode() if isinstance(content, str) else content)
         if modified:
-            os.utime(path, (modified.timestamp(), modified.timestamp()))
+            os.utime(path, ns=(round(modified.timestamp() * 1e6) * 1000,) * 2)
 
 
 def files_in(folder: str | Path, prefix: str = "") -> dict[str, bytes]:
@@ -91,6 +91,10 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(row[0] if len(columns) == 1 else row for row in found)
 
 
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    assert bag(result) == Counter(expected), bag(result)
+
+
 def keyed(rows: DataFrame, key: str, *columns: str) -> dict:
     """The values of some columns by a key that must be unique."""
     found = tuples(rows.select(key, *columns))
