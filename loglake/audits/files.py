@@ -14,7 +14,7 @@ from loglake.functions.keys import (
 from loglake.functions.status import is_error
 from loglake.operators.components import connected_components
 from loglake.operators.joins import join_per_key
-from loglake.operators.skew import with_group_values
+from loglake.operators.skew import lookup_join, with_group_values
 from loglake.schema import LOG_COLUMNS
 from loglake.session import materialize
 from loglake.sources.objects import Objects
@@ -89,7 +89,7 @@ def reconcile_archive(
     expected = archived.rows().select(
         F.col("source_key").alias("object_key"), *LOG_COLUMNS, F.lit(True).alias("in_file")
     )
-    loaded = logs.join(sources, "source_key", "left_semi").select(
+    loaded = lookup_join(logs, sources, ["source_key"], "left_semi").select(
         archive_key("source_key", landing, archive), *LOG_COLUMNS, F.lit(False)
     )
     lack = F.col("file_rows") - F.col("loaded_rows")

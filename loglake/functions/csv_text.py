@@ -1,17 +1,23 @@
 """Expressions over single lines of a CSV log file.
 
-Values are always typed by Spark's CSV parser with ``CSV_OPTIONS``, so a line gives the same row
-whether it is read from a file or from a column.
+Spark's CSV parser only splits a line into text fields. :func:`typed_fields` gives them their types,
+so a line gives the same row whether it comes from a file, a stream or a column.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loglake.schema import LOG_COLUMNS, LOG_SCHEMA
+from loglake.schema import LOG_COLUMNS
 
-# Times without an offset are UTC. Quotes are escaped by doubling, so backslashes are plain text.
-CSV_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "escape": '"'}
+# Quotes are escaped by doubling, so backslashes are plain text.
+CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
+TEXT_SCHEMA = ", ".join(f"{name} string" for name in LOG_COLUMNS)
 
+# The only spellings that count. Spark alone would also read "86400" as a year.
+_TIMESTAMP = r"^\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?\z"
+_STATUS = r"^[+-]?\d+\z"
 # Anything but what the CSV reader takes for white space.
 _VISIBLE_CHARACTER = r"[^\x00-\x20]"
 # A field with its comma. Only quotes that open the field protect commas.
@@ -23,26 +29,59 @@ def is_blank(line: Column | str) -> Column:
     return ~F.rlike(line, F.lit(_VISIBLE_CHARACTER))
 
 
+def typed_fields(field: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """The five log columns, from their texts by name; what cannot be parsed is null.
+
+    A time is ``yyyy-MM-dd``, then optionally a space or ``T``, ``HH:mm:ss``, up to six decimals,
+    and ``Z`` or an offset; the defaults are midnight and UTC. A status is a 32-bit integer.
+    """
+    time, status = field("timestamp"), field("status_code")
+    has_zone = time.endswith("Z") | F.substring(time, -len("+00:00"), 1).isin("+", "-")
+    is_date = F.length(time) == len("yyyy-MM-dd")
+    defaults = F.when(is_date, "T00:00:00Z").when(has_zone, "").otherwise("Z")
+    return {
+        **{name: field(name) for name in LOG_COLUMNS},
+        "timestamp": F.when(time.rlike(_TIMESTAMP), F.concat(time, defaults).try_cast("timestamp")),
+        "status_code": F.when(status.rlike(_STATUS), status.try_cast("int")),
+    }
+
+
+def value_fault(field: Callable[[str], Column] = F.col) -> Column:
+    """The first of ``bad_timestamp``, ``bad_status`` and ``missing_log_id`` that fits, or null."""
+    typed = typed_fields(field)
+    return (
+        F.when(field("timestamp").isNotNull() & typed["timestamp"].isNull(), "bad_timestamp")
+        .when(field("status_code").isNotNull() & typed["status_code"].isNull(), "bad_status")
+        .when(field("log_id").isNull(), "missing_log_id")
+    )
+
+
 def log_fields(line: Column | str) -> Column:
-    """Expand a line to the five typed log columns; what cannot be parsed is null.
+    """Expand a line to the five typed log columns.
 
     As a generator, this parses once, however many later filters use the columns.
     """
-    return F.inline(F.array(F.from_csv(line, LOG_SCHEMA.simpleString(), CSV_OPTIONS)))
 
+    def typed(row: Column) -> Column:
+        return F.struct(*[value.alias(name) for name, value in typed_fields(row.getField).items()])
+
+    return F.inline(F.transform(F.array(F.from_csv(line, TEXT_SCHEMA, CSV_OPTIONS)), typed))
+
+
+def line_fault(line: Column | str) -> Column:
+    """``field_count`` for a line that has not exactly five fields, else its :func:`value_fault`."""
+
+    def fault(row: Column) -> Column:
+        return F.when(row["damaged"].isNull(), value_fault(row.getField)).otherwise("field_count")
 
-def parse_checked(line: Column | str, typed: bool) -> Column:
-    """A struct of the five fields, typed or as text, and ``damaged``: null if the line fits."""
-    columns = [(field.name, field.dataType.simpleString()) for field in LOG_SCHEMA]
-    schema = ", ".join(f"{name} {kind if typed else 'string'}" for name, kind in columns)
     options = {**CSV_OPTIONS, "columnNameOfCorruptRecord": "damaged"}
-    return F.from_csv(line, f"{schema}, damaged string", options)
+    parsed = F.from_csv(line, f"{TEXT_SCHEMA}, damaged string", options)
+    return F.transform(F.array(parsed), fault)[0]
 
 
 def is_well_formed(line: Column | str) -> Column:
     """True for a line of exactly five fields that has a log id and no unparsable value."""
-    parsed = F.array(parse_checked(line, typed=True))
-    return F.forall(parsed, lambda row: row["damaged"].isNull() & row["log_id"].isNotNull())
+    return line_fault(line).isNull()
 
 
 def split_fields(line: Column | str) -> Column:

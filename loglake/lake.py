@@ -1,7 +1,10 @@
 """The layout of a lake: its zones and tables below one root URI."""
 
+import json
 import os
+from collections.abc import Mapping
 
+from pyarrow import fs
 from pyspark.sql.types import LongType, StructField, StructType
 
 from loglake.functions.keys import ARCHIVE_PREFIX, LANDING_PREFIX
@@ -12,12 +15,15 @@ from loglake.sources.tables import Table
 TABLE_PREFIX = "processed/"
 SUPERSEDED_PREFIX = "archive/superseded/"
 
+_STREAM_PREFIX = f"{WORK_PREFIX}streams/"
+
 
 class Lake:
     """A landing zone, an archive and the tables made from them.
 
     ``root`` is a local path or a ``file:``, ``hdfs:``, ``s3a:``, ``gs:`` or ``abfss:`` URI that
-    every executor can reach.
+    every executor can reach. ``settings``, such as ``fs.s3a.access.key``, and ``filesystem`` say
+    how to reach it; see :class:`~loglake.sources.storage.Folder`.
     """
 
     def __init__(
@@ -25,8 +31,10 @@ class Lake:
         root: str | os.PathLike,
         landing: str = LANDING_PREFIX,
         archive: str = ARCHIVE_PREFIX,
+        settings: Mapping[str, str] | None = None,
+        filesystem: fs.FileSystem | None = None,
     ):
-        self.root = Folder(root)
+        self.root = Folder(root, settings, filesystem)
         self.landing = landing.strip("/") + "/"
         self.archive = archive.strip("/") + "/"
         if self.landing.startswith(self.archive) or self.archive.startswith(self.landing):
@@ -54,10 +62,15 @@ class Lake:
 
     @property
     def loads(self) -> Table:
-        """One row for each delivery whose rows are in the processed table."""
-        schema = StructType([*DELIVERY_SCHEMA, StructField("rows_written", LongType())])
+        """Each delivery whose rows are in the processed table, with its size if known."""
+        counts = [StructField(name, LongType()) for name in ("size_bytes", "rows_written")]
+        schema = StructType([*DELIVERY_SCHEMA, *counts])
         return self.table("loads", schema, sort_by="landed_at", journal=self.processed.journal)
 
     def checkpoint(self, stream: str) -> str:
         """Where the named stream keeps its progress between runs."""
-        return self.root.uri(f"{WORK_PREFIX}streams/{stream}")
+        return self.root.uri(_STREAM_PREFIX + stream)
+
+    def stream_id(self, stream: str) -> str:
+        """The id that Spark gave a started stream. It changes only with a new checkpoint."""
+        return json.loads(self.root.read_note(f"{_STREAM_PREFIX}{stream}/metadata"))["id"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loglake.functions.keys import archive_key
 from loglake.lake import SUPERSEDED_PREFIX, Lake
-from loglake.session import is_empty, materialize
+from loglake.session import frees_scratch, is_empty, materialize
 from loglake.sources.csv_logs import list_zone
 from loglake.sources.manifests import map_files
 from loglake.sources.storage import Folder
@@ -59,6 +59,7 @@ def compare_with_archive(files: DataFrame, lake: Lake) -> DataFrame:
     return map_files(with_archive_key(files, lake), root, compare, "archive_holds string")
 
 
+@frees_scratch
 def move_to_archive(files: DataFrame, lake: Lake) -> None:
     """Move the files of a manifest; raise :class:`ArchiveIncomplete` if any move fails.
 

@@ -4,6 +4,7 @@ To keep history across runs, use :mod:`loglake.streaming.ingest` instead.
 """
 
 import logging
+import uuid
 from datetime import datetime
 from typing import NamedTuple
 
@@ -12,17 +13,28 @@ from pyspark.sql import functions as F
 
 from loglake.functions.keys import is_batch_input
 from loglake.lake import Lake
-from loglake.operators.cleaning import PREVIEW_ROWS, clean_logs
+from loglake.operators.cleaning import PREVIEW_ROWS
 from loglake.plans.archiving import inspect_archived, move_to_archive
 from loglake.plans.landing import land_files
-from loglake.plans.loading import count_loads, deliveries, with_rows_written
-from loglake.schema import CLEAN_COLUMNS
-from loglake.session import is_empty
-from loglake.sources.csv_logs import NoInputFiles, list_zone, read_listed, scan_logs_csv
-from loglake.sources.tables import Change
+from loglake.plans.loading import Loader, count_loads, replace_with_files, with_rows_written
+from loglake.schema import CLEAN_COLUMNS, DELIVERY_COLUMNS
+from loglake.session import frees_scratch, is_empty
+from loglake.sources.csv_logs import (
+    NoInputFiles,
+    keep_listed,
+    list_batch_input,
+    list_zone,
+    read_listed,
+    read_zone,
+)
+from loglake.sources.storage import WORK_PREFIX
+from loglake.sources.tables import Change, in_one_pass
 
 logger = logging.getLogger(__name__)
 
+# Holds the name of a run's change to the table, until all its files are archived.
+_OPEN_RUN = f"{WORK_PREFIX}journal/open_run"
+
 
 class FlowResult(NamedTuple):
     """What :func:`land_process_archive` did."""
@@ -38,10 +50,20 @@ def read_processed(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def write_partitioned(cleaned: DataFrame, lake: Lake) -> None:
-    """Replace the whole processed table. If the write fails, the old table stays."""
-    with Change(cleaned.sparkSession, lake.processed) as change:
-        change.overwrite(lake.processed, cleaned)
-        change.clear(lake.loads)
+    """Replace the whole processed table. If the write fails, the old table stays.
+
+    If the rows have ``source_key`` and ``landed_at``, their files count as loaded. Without
+    ``landed_at``, they count as having arrived now, so that untimed rows can expire one day.
+    """
+    table, has_lineage = lake.processed, set(DELIVERY_COLUMNS) <= set(cleaned.columns)
+    if "landed_at" not in cleaned.columns:
+        cleaned = cleaned.withColumn("landed_at", F.current_timestamp())
+    with Change(cleaned.sparkSession, table) as change:
+        change.overwrite(table, cleaned)
+        if has_lineage:
+            change.overwrite(lake.loads, count_loads(change.staged(table)), in_one_pass)
+        else:
+            change.clear(lake.loads)
 
 
 def process_logs(
@@ -49,43 +71,69 @@ def process_logs(
 ) -> DataFrame:
     """Clean the landing zone's logs into the processed table, show a few rows and return it.
 
-    The landing files are not touched. ``options`` and failures are those of ``scan_logs_csv``.
+    The landing files count as loaded, but are not touched. ``options`` and failures are those of
+    ``scan_logs_csv``.
     """
-    write_partitioned(clean_logs(scan_logs_csv(spark, lake, **options)), lake)
+    _replace_from_zone(spark, lake, options)
     table = read_processed(spark, lake)
     if preview_rows:
         table.show(preview_rows)
     return table
 
 
+@frees_scratch
+def _replace_from_zone(spark: SparkSession, lake: Lake, options: dict[str, str]) -> None:
+    files = list_batch_input(spark, lake)
+    if is_empty(files):
+        raise NoInputFiles(lake.root.uri(lake.landing))
+    logs = keep_listed(read_zone(spark, lake, lake.landing, nested=False, **options), files)
+    with Change(spark, lake.processed) as change:
+        replace_with_files(change, lake, logs, files)
+
+
 def orchestrate_landing_run(spark: SparkSession, lake: Lake) -> DataFrame:
     """List the landing zone, process what is listed, then archive it; one row per listed file.
 
     With nothing listed, nothing happens. If the write fails, its error is raised and no file is
     moved. Files that arrive meanwhile wait for the next run. Nested and hidden files are archived
-    without being read, which ``was_read`` shows.
+    without being read, which ``was_read`` shows. A run that stopped while archiving is carried on
+    instead: its rows stay, and files that came since are added to them.
     """
     was_read = is_batch_input("object_key", lake.landing)
     files = list_zone(spark, lake, lake.landing).withColumn("was_read", was_read)
     if not is_empty(files):
-        _replace_from_files(files.where("was_read"), lake)
+        if not _carry_on_open_run(files.where("was_read"), lake):
+            _start_run(files.where("was_read"), lake)
         move_to_archive(files, lake)
+        lake.root.write_note(_OPEN_RUN, b"")
     counted = with_rows_written(files, lake).fillna(0, "rows_written")
     report = inspect_archived(counted.select("object_key", "was_read", "rows_written"), lake)
     return report.select("object_key", "archive_key", "was_read", "rows_written", "sha256")
 
 
-def _replace_from_files(files: DataFrame, lake: Lake) -> None:
+def _start_run(files: DataFrame, lake: Lake) -> None:
     if is_empty(files):
         raise NoInputFiles(lake.root.uri(lake.landing))
-    # The table does not say which file a row is from, so the counts need the parsed rows again.
-    cleaned = clean_logs(read_listed(lake, lake.landing, files)).persist()
-    try:
-        with Change(files.sparkSession, lake.processed) as change:
-            change.overwrite(lake.processed, cleaned.select(*CLEAN_COLUMNS))
-            change.overwrite(lake.loads, count_loads(cleaned, expected=deliveries(files)))
-    finally:
-        cleaned.unpersist()
+    name = f"run-{uuid.uuid4().hex}"
+    with Change(files.sparkSession, lake.processed, name) as change:
+        replace_with_files(change, lake, read_listed(lake, files), files)
+        lake.root.write_note(_OPEN_RUN, name.encode())
+
+
+@frees_scratch
+def _carry_on_open_run(files: DataFrame, lake: Lake) -> bool:
+    """If a run wrote its table but left files behind, append what is new to it, and say so."""
+    name = lake.root.read_note(_OPEN_RUN)
+    if not name:
+        return False
+    with Change(files.sparkSession, lake.processed, name.decode()) as change:
+        if not change.already_applied:
+            return False
+    loader = Loader(files, lake)
+    if is_empty(loader.files.dropna(subset="rows_written")) and not is_empty(files):
+        return False
+    loader.append_rest()
+    return True
 
 
 def land_process_archive(

@@ -13,7 +13,7 @@ from loglake.functions.keys import landing_key
 from loglake.lake import TABLE_PREFIX, Lake
 from loglake.operators.naming import plan_landing_keys
 from loglake.operators.skew import with_group_values
-from loglake.session import is_empty, materialize
+from loglake.session import frees_scratch, is_empty, materialize
 from loglake.sources.manifests import glob_files, list_files, map_files, with_sha256
 from loglake.sources.storage import WORK_PREFIX, Folder
 from loglake.sources.tables import Change
@@ -21,6 +21,7 @@ from loglake.sources.tables import Change
 _DIGESTS_SCHEMA = "object_key string, size_bytes bigint, last_modified timestamp, sha256 string"
 
 
+@frees_scratch
 def land_files(
     spark: SparkSession, source_pattern: str, lake: Lake, stamp: datetime | None = None
 ) -> DataFrame:
@@ -31,10 +32,10 @@ def land_files(
     ``size_bytes`` and ``sha256`` are read back from the copy. The stamp defaults to now, in UTC.
     """
     hosts, matches = glob_files(spark, source_pattern)
-    sources = matches.select(F.col("object_key").alias("source_path"))
-    return _copy(sources, hosts, lake, stamp or datetime.now(timezone.utc))
+    return _copy(_as_sources(matches), hosts, lake, stamp or datetime.now(timezone.utc))
 
 
+@frees_scratch
 def land_unseen_files(
     spark: SparkSession, source_pattern: str, lake: Lake, stamp: datetime | None = None
 ) -> DataFrame:
@@ -49,7 +50,7 @@ def land_unseen_files(
 
     held = _lake_digests(lake, sizes=sources.select("size_bytes").distinct())
     # Sources and held files meet in one table, in which only the sources have a path.
-    both = sources.select("sha256", F.col("object_key").alias("source_path")).unionByName(
+    both = _as_sources(sources).unionByName(
         held.select("sha256", "object_key"), allowMissingColumns=True
     )
     least = {"known_key": F.min("object_key"), "first_path": F.min("source_path")}
@@ -66,13 +67,19 @@ def land_unseen_files(
             landing_key("source_path", stamp, lake.landing).alias("target_key"),
             verdict.alias("status"),
             "known_key",
+            "source_bytes",
         )
     )
 
     is_new = F.col("status").isNull()
-    copied = _copy(judged.where(is_new).select("source_path"), hosts, lake, stamp)
+    copied = _copy(judged.where(is_new).select("source_path", "source_bytes"), hosts, lake, stamp)
     copied = copied.select("source_path", "target_key", "status")
-    return judged.where(~is_new).unionByName(copied, allowMissingColumns=True)
+    return judged.where(~is_new).drop("source_bytes").unionByName(copied, allowMissingColumns=True)
+
+
+def _as_sources(files: DataFrame) -> DataFrame:
+    names = {"object_key": "source_path", "size_bytes": "source_bytes"}
+    return files.drop("last_modified").withColumnsRenamed(names)
 
 
 def _lake_digests(lake: Lake, sizes: DataFrame) -> DataFrame:
@@ -116,4 +123,5 @@ def _copy(sources: DataFrame, hosts: Folder, lake: Lake, stamp: datetime) -> Dat
 
     plan = plan_landing_keys(sources, stamp, landing)
     results = "status string, size_bytes bigint, sha256 string, error string"
-    return materialize(map_files(plan, root, copy, results).drop("files_with_key"))
+    copied = map_files(plan, root, copy, results, size="source_bytes")
+    return materialize(copied.drop("files_with_key", "source_bytes"))

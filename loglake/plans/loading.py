@@ -1,62 +1,119 @@
 """Putting rows into the processed table together with the record of which files they came from.
 
-Rows and record are one change, so whatever stops a job, a file is either loaded or not.
+Rows and record are one change, so whatever stops a job, a file is either loaded or not. A delivery
+is known by its key, its exact time of arrival and, where the record has it, its size.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglake.functions.times import to_second
 from loglake.lake import Lake
 from loglake.operators.cleaning import clean_logs
 from loglake.schema import DELIVERY_COLUMNS
-from loglake.session import is_empty
-from loglake.sources.csv_logs import read_listed
-from loglake.sources.tables import Change, ConcurrentChange
+from loglake.session import is_empty, materialize
+from loglake.sources.csv_logs import keep_listed, read_listed
+from loglake.sources.tables import Change, ConcurrentChange, in_one_pass, in_ranges
 
 
 def deliveries(files: DataFrame) -> DataFrame:
     """Add to a manifest the ``source_key`` and ``landed_at`` under which loads are recorded."""
     return files.withColumns(
-        {"source_key": F.col("object_key"), "landed_at": to_second("last_modified")}
+        {"source_key": F.col("object_key"), "landed_at": F.col("last_modified")}
     )
 
 
-def with_rows_written(files: DataFrame, lake: Lake) -> DataFrame:
-    """Add to a manifest the ``rows_written`` for each file; null if it is not loaded."""
-    files = deliveries(files)
-    # The record grows with the lake's history; narrowed first, it needs no shuffle of its own.
-    known = lake.loads.read(files.sparkSession).join(files, DELIVERY_COLUMNS, "left_semi")
-    return files.join(known, DELIVERY_COLUMNS, "left")
+def with_rows_written(files: DataFrame, lake: Lake, ask_table: bool = False) -> DataFrame:
+    """Add to a manifest the ``rows_written`` for each file; null if it is not loaded.
+
+    With ``ask_table``, or if there is no record of loads, the table's own rows count as well.
+    """
+    spark, files = files.sparkSession, deliveries(files)
+    has_record = lake.root.exists(lake.loads.key)
+    if not (has_record or lake.processed.version() or lake.root.exists(lake.processed.key)):
+        return files.withColumn("rows_written", F.lit(None).cast("long"))
+
+    known = lake.loads.read(spark)
+    if ask_table or not has_record:
+        stored = count_loads(lake.processed.read(spark))
+        known = known.unionByName(stored.join(known, DELIVERY_COLUMNS, "left_anti"))
+    # The record grows with the lake's history, most of which this filter lets the scan skip.
+    earliest = files.select(F.min(F.unix_micros("landed_at"))).first()[0] or 0
+    known = known.where(F.col("landed_at") >= F.timestamp_micros(F.lit(earliest)))
+    known = known.toDF("known_key", "known_time", "known_size", "rows_written")
+    is_same = [
+        F.col("source_key") == F.col("known_key"),
+        F.col("landed_at") == F.col("known_time"),
+        F.coalesce(F.col("size_bytes") == F.col("known_size"), F.lit(True)),
+    ]
+    return files.join(known, is_same, "left").select(*files.columns, "rows_written")
 
 
 def count_loads(written: DataFrame, expected: DataFrame | None = None) -> DataFrame:
-    """Count the written rows of each delivery; ``expected`` ones without rows get a zero."""
-    landed_at = to_second("landed_at").alias("landed_at")
-    tally = written.select("source_key", landed_at, F.lit(1).alias("rows"))
+    """Count the written rows of each delivery. ``expected`` ones get a row anyway, and a size."""
+    no_size = F.lit(None).cast("long").alias("size_bytes")
+    tally = written.select(*DELIVERY_COLUMNS, no_size, F.lit(1).alias("rows"))
     if expected is not None:
-        tally = tally.union(expected.select("source_key", landed_at, F.lit(0)))
-    return tally.groupBy(*DELIVERY_COLUMNS).agg(F.sum("rows").alias("rows_written"))
+        size = "size_bytes" if "size_bytes" in expected.columns else no_size
+        tally = tally.union(expected.select(*DELIVERY_COLUMNS, size, F.lit(0)))
+    return tally.groupBy(*DELIVERY_COLUMNS).agg(
+        F.max("size_bytes").alias("size_bytes"), F.sum("rows").alias("rows_written")
+    )
 
 
-def append_logs(logs: DataFrame, lake: Lake, expected: DataFrame | None = None) -> None:
-    """Clean delivered rows, append them, and record their files and the ``expected`` as loaded."""
+def replace_with_files(change: Change, lake: Lake, logs: DataFrame, files: DataFrame) -> None:
+    """Make the rows of a manifest's files the whole table, and those files its whole record."""
+    change.overwrite(lake.processed, clean_logs(logs), in_one_pass)
+    # Counting in the Parquet just written saves parsing the input a second time.
+    loads = count_loads(change.staged(lake.processed), deliveries(files))
+    change.overwrite(lake.loads, loads, in_one_pass)
+
+
+def adopt_logs(logs: DataFrame, lake: Lake) -> None:
+    """Clean and append rows that were loaded elsewhere, so that their files count as loaded."""
     spark = logs.sparkSession
     with Change(spark, lake.processed) as change:
-        change.append(lake.processed, clean_logs(logs))
-        # Counting in the Parquet just written saves parsing the input a second time.
-        change.append(lake.loads, count_loads(change.staged(lake.processed), expected))
+        change.append(lake.processed, clean_logs(logs), in_ranges)
+        change.append(lake.loads, count_loads(change.staged(lake.processed), expected=logs))
         if not is_empty(lake.loads.read(spark).join(change.staged(lake.loads), DELIVERY_COLUMNS)):
             raise ConcurrentChange("Another job has already loaded some of these files.")
 
 
-def append_files(files: DataFrame, lake: Lake) -> None:
-    """Load the landing files of a manifest, unless they have no row to give."""
-    logs = read_listed(lake, lake.landing, files)
-    if not is_empty(clean_logs(logs)):
-        append_logs(logs, lake, expected=deliveries(files))
+class Loader:
+    """Appends the files of one listing, each exactly once, and reads the record of loads only once.
 
+    ``files`` is that listing, with the ``rows_written`` so far; null for a file that still waits.
+    """
 
-def adopt_logs(logs: DataFrame, lake: Lake) -> None:
-    """Start a lake from rows that were loaded elsewhere, so that their files count as loaded."""
-    append_logs(logs, lake, expected=logs)
+    def __init__(self, files: DataFrame, lake: Lake):
+        self._lake = lake
+        self._version = lake.processed.version()
+        self.files = with_rows_written(files, lake)
+        if lake.root.exists(lake.processed.key):
+            self.files = materialize(self.files)
+
+    def append_from(self, logs: DataFrame) -> None:
+        """Append the rows that come from waiting files. Files must be whole in ``logs``."""
+        self._append(keep_listed(logs, self._waiting()))
+
+    def append_rest(self) -> None:
+        """Read and append all files that still wait, unless they have no row to give."""
+        logs = read_listed(self._lake, self._waiting().where(F.col("size_bytes") > 0))
+        if not is_empty(clean_logs(logs)):
+            self._append(logs)
+
+    def _waiting(self) -> DataFrame:
+        return self.files.where(F.col("rows_written").isNull())
+
+    def _append(self, logs: DataFrame) -> None:
+        table = self._lake.processed
+        with Change(logs.sparkSession, table) as change:
+            if change.version != self._version:
+                raise ConcurrentChange("Another job may have already loaded some of these files.")
+            change.append(table, clean_logs(logs))
+            counts = change.staged(table).groupBy("source_key").agg(F.count("*").alias("added"))
+            counted = materialize(self.files.join(counts, "source_key", "left"))
+            loads = counted.dropna(subset="added").withColumn("rows_written", F.col("added"))
+            change.append(self._lake.loads, loads)
+        self._version = change.version
+        rows_written = F.coalesce("rows_written", "added")
+        self.files = counted.withColumn("rows_written", rows_written).select(*self.files.columns)

@@ -2,16 +2,17 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.functions.keys import is_hidden
 from loglake.functions.times import instant
-from loglake.lake import Lake
+from loglake.lake import SUPERSEDED_PREFIX, Lake
 from loglake.operators.joins import join_null_safe
-from loglake.session import materialize
+from loglake.operators.ordering import with_totals_before
+from loglake.session import frees_scratch, materialize
 from loglake.sources.manifests import list_files
-from loglake.sources.tables import FILE, Change, Table
+from loglake.sources.tables import FILE, RETIRED_PREFIX, STAGING_PREFIX, Change, Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # A file of this share of the target size is large enough to be left alone.
@@ -46,6 +47,7 @@ def compact_processed_table(
     return report
 
 
+@frees_scratch
 def compact_table(
     spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
@@ -55,13 +57,11 @@ def compact_table(
     Large files are not read.
     """
     with Change(spark, table) as change:
-        files = materialize(_pack(_data_files(spark, table), target_bytes))
-        small = files.where(F.col("files_in_bin") > 1)
-        if bins := small.select("folder", "bin").distinct().count():
-            # Two bins of one folder never share a task, so each bin becomes exactly one file.
-            task = F.pmod(F.pmod(F.hash("folder"), bins) + F.col("bin"), bins).alias("task")
-            rows = table.read_files(small).join(small.select(FILE, task), FILE).drop(FILE)
-            change.replace_files(table, small, rows.repartitionById(bins, "task"))
+        files = _data_files(spark, table)
+        packed = materialize(_pack(files, target_bytes))
+        if bins := packed.select("task").distinct().count():
+            rows = table.read_files(packed, "task").drop(FILE)
+            change.replace_files(table, packed, rows.repartitionById(bins, "task"))
     return files
 
 
@@ -73,21 +73,14 @@ def _data_files(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def _pack(files: DataFrame, target_bytes: int) -> DataFrame:
-    """Give each small file the number of its ``bin`` in the folder, and add ``files_in_bin``.
-
-    The windows see one short row per file, as does Spark's own index of the table.
-    """
-    is_small = F.col("size_bytes") < target_bytes * _LARGE_ENOUGH
-    small_bytes = F.when(is_small, F.col("size_bytes"))
-    by_age = Window.partitionBy("folder").orderBy("last_modified", FILE)
-    bytes_before = F.sum(small_bytes).over(by_age) - small_bytes
-    # Bins of one file are not rewritten; the others are numbered without gaps.
-    in_use = Window.partitionBy("folder", F.col("files_in_bin") > 1).orderBy("bin")
-    return (
-        files.withColumn("bin", F.floor(bytes_before / target_bytes))
-        .withColumn("files_in_bin", F.count("bin").over(Window.partitionBy("folder", "bin")))
-        .withColumn("bin", F.dense_rank().over(in_use))
-    )
+    """The small files that share a bin with others, each with the ``task`` that merges its bin."""
+    small = files.where(F.col("size_bytes") < target_bytes * _LARGE_ENOUGH)
+    before = {"bytes_before": F.col("size_bytes")}
+    binned = with_totals_before(small, ["folder"], ["last_modified", FILE], before)
+    binned = materialize(binned.withColumn("bin", F.floor(F.col("bytes_before") / target_bytes)))
+    shared = binned.groupBy("folder", "bin").count().where(F.col("count") > 1)
+    tasks = with_totals_before(shared, [], ["folder", "bin"], {"task": F.lit(1)})
+    return binned.join(tasks, ["folder", "bin"]).select(FILE, F.col("task").cast("int"))
 
 
 def expire_old_logs(spark: SparkSession, lake: Lake, cutoff: date | datetime) -> DataFrame:
@@ -114,3 +107,22 @@ def expire_old_logs(spark: SparkSession, lake: Lake, cutoff: date | datetime) ->
     )
     report = join_null_safe(deleted, kept, ["status_code"], "full")
     return report.fillna(0, ["rows_deleted", "rows_kept"])
+
+
+def reclaimable_space(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The files and bytes that jobs have set aside, per ``folder``. No job deletes them.
+
+    Expired and replaced rows take up space, and can be read, until their retired files are
+    removed. That is safe whenever no job is running or waiting to be run again.
+    """
+    first, *others = [
+        list_files(spark, lake.root, folder).select(
+            F.lit(folder).alias("folder"),
+            F.count("*").alias("files"),
+            F.zeroifnull(F.sum("size_bytes")).alias("size_bytes"),
+        )
+        for folder in (RETIRED_PREFIX, STAGING_PREFIX, SUPERSEDED_PREFIX)
+    ]
+    for other in others:
+        first = first.union(other)
+    return first

@@ -1,13 +1,11 @@
 """A strict batch load that sets malformed lines aside instead of filling them with nulls."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from loglake.functions.csv_text import is_well_formed, parse_checked
+from loglake.functions.csv_text import is_well_formed, line_fault
 from loglake.lake import Lake
-from loglake.operators.cleaning import clean_logs
-from loglake.schema import CLEAN_COLUMNS
-from loglake.session import is_empty, no_rows
+from loglake.plans.loading import replace_with_files
+from loglake.session import frees_scratch, is_empty, no_rows
 from loglake.sources.csv_logs import list_batch_input, read_listed
 from loglake.sources.lines import find_data_lines
 from loglake.sources.tables import Change, Table
@@ -30,25 +28,14 @@ def quarantine_malformed_rows(spark: SparkSession, lake: Lake) -> DataFrame:
     if is_empty(files):
         return no_rows(spark, quarantine(lake).schema)
 
-    refused = find_data_lines(lake.root, lake.landing, files, lambda line: ~is_well_formed(line))
-    refused = refused.withColumn("reason", _reason("line")).withColumnRenamed("line", "raw_line")
-    accepted = read_listed(lake, lake.landing, files, mode="DROPMALFORMED").dropna(subset="log_id")
-    with Change(spark, lake.processed) as change:
-        change.overwrite(quarantine(lake), refused)
-        change.overwrite(lake.processed, clean_logs(accepted).select(*CLEAN_COLUMNS))
-        change.clear(lake.loads)
+    _load_strictly(files, lake)
     return quarantine(lake).read(spark)
 
 
-def _reason(line: str) -> Column:
-    text, typed = parse_checked(line, typed=False), parse_checked(line, typed=True)
-
-    def unparsable(column: str) -> Column:
-        return text[column].isNotNull() & typed[column].isNull()
-
-    return (
-        F.when(text["damaged"].isNotNull(), "field_count")
-        .when(unparsable("timestamp"), "bad_timestamp")
-        .when(unparsable("status_code"), "bad_status")
-        .otherwise("missing_log_id")
-    )
+@frees_scratch
+def _load_strictly(files: DataFrame, lake: Lake) -> None:
+    refused = find_data_lines(lake.root, files, lambda line: ~is_well_formed(line))
+    refused = refused.withColumn("reason", line_fault("line")).withColumnRenamed("line", "raw_line")
+    with Change(files.sparkSession, lake.processed) as change:
+        change.overwrite(quarantine(lake), refused)
+        replace_with_files(change, lake, read_listed(lake, files, strict=True), files)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from loglake.lake import Lake
 from loglake.plans.archiving import compare_with_archive, inspect_archived, move_to_archive
-from loglake.plans.loading import append_files, with_rows_written
-from loglake.session import materialize
+from loglake.plans.loading import Loader, with_rows_written
+from loglake.session import frees_scratch, materialize
 from loglake.sources.csv_logs import list_visible
 from loglake.sources.manifests import map_files
 from loglake.sources.tables import finish_stopped_change
@@ -26,11 +26,12 @@ def plan_recovery(spark: SparkSession, lake: Lake) -> DataFrame:
         .when(F.col("archive_holds") == "same", "delete")
         .otherwise("archive")
     )
-    return with_rows_written(files, lake).select(
+    return with_rows_written(files, lake, ask_table=True).select(
         "object_key", "size_bytes", "last_modified", remedy.alias("remedy")
     )
 
 
+@frees_scratch
 def recover_lake_state(spark: SparkSession, lake: Lake) -> DataFrame:
     """Carry out :func:`plan_recovery`: load what is missing, then finish every move.
 
@@ -39,11 +40,12 @@ def recover_lake_state(spark: SparkSession, lake: Lake) -> DataFrame:
     root, remedy = lake.root, F.col("remedy")
     finish_stopped_change(spark, lake.processed)
     plan = materialize(plan_recovery(spark, lake))
-    append_files(plan.where(remedy == "load"), lake)
+    loader = Loader(plan.where(remedy == "load"), lake)
+    loader.append_rest()
     move_to_archive(plan.where(remedy != "conflict"), lake)
 
-    added = F.coalesce(F.when(remedy == "load", F.col("rows_written")), F.lit(0))
-    report = with_rows_written(plan, lake).select("object_key", "remedy", added.alias("rows_added"))
+    files = loader.files.unionByName(plan.where(remedy != "load"), allowMissingColumns=True)
+    report = files.select("object_key", "remedy", F.zeroifnull("rows_written").alias("rows_added"))
 
     def look(file: dict) -> dict:
         return {"in_landing": root.exists(file["object_key"])}

@@ -1,8 +1,9 @@
 """Loading the processed table again from the archived originals, which are only read."""
 
+import logging
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.functions.keys import former_landing_key
@@ -11,23 +12,27 @@ from loglake.lake import Lake
 from loglake.operators.cleaning import clean_logs
 from loglake.plans.batch import read_processed
 from loglake.plans.loading import count_loads, deliveries
-from loglake.schema import CLEAN_COLUMNS
-from loglake.session import is_empty, materialize
+from loglake.schema import CLEAN_COLUMNS, DELIVERY_COLUMNS
+from loglake.session import frees_scratch, is_empty, materialize
 from loglake.sources.csv_logs import NoInputFiles, list_visible, read_listed, read_zone
 from loglake.sources.tables import Change
 
+logger = logging.getLogger(__name__)
+
 
 def replay_archive(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rebuild the whole table from the archive, which restores what replacing runs dropped.
 
     Returns the table, with each row's former landing key as ``source_key``. An archive without
     rows is taken for a mistake if it would wipe out a table: that raises :class:`NoInputFiles`.
+    There is a warning if any of the :func:`unrestorable_deliveries` get lost.
     """
     rows = _archived_rows(spark, lake)
     with Change(spark, lake.processed) as change:
         if not is_empty(lake.processed.read(spark)) and is_empty(rows):
             raise NoInputFiles(lake.root.uri(lake.archive))
-        change.overwrite_by_day(lake.processed, rows)
+        _warn_of_gaps(spark, lake)
+        change.overwrite(lake.processed, rows)
         change.overwrite(lake.loads, count_loads(change.staged(lake.processed)))
     return lake.processed.read(spark).select(*CLEAN_COLUMNS, "source_key")
 
@@ -39,15 +44,23 @@ def backfill_event_days(
 
     A file of any age can hold rows of the range, so the whole archive is read. Of the table, only
     files with rows in the range are rewritten. Rows without a timestamp stay. Returns the table.
+    There is a warning if the archive is missing, or has :func:`unrestorable_deliveries`.
     """
     if as_utc(start) >= as_utc(end):
         raise ValueError(f"The range from {start} to {end} is empty.")
     in_range = (F.col("timestamp") >= instant(start)) & (F.col("timestamp") < instant(end))
-    with Change(spark, lake.processed) as change:
-        change.replace_where(lake.processed, in_range, _archived_rows(spark, lake).where(in_range))
+    _backfill(spark, lake, in_range)
     return read_processed(spark, lake)
 
 
+@frees_scratch
+def _backfill(spark: SparkSession, lake: Lake, in_range: Column) -> None:
+    with Change(spark, lake.processed) as change:
+        _warn_of_gaps(spark, lake)
+        rows = materialize(_archived_rows(spark, lake).where(in_range))
+        change.replace_where(lake.processed, in_range, rows)
+
+
 def reload_archived_files(files: DataFrame, lake: Lake) -> DataFrame:
     """Replace the stored rows of some files by a fresh load, and return the table.
 
@@ -68,16 +81,45 @@ def reload_archived_files(files: DataFrame, lake: Lake) -> DataFrame:
             .withColumn("source_key", landed_as)
             .join(loads, "source_key", "left")
             .where(F.col("first").eqNullSafe(F.col("last")))
-            .select("object_key", "source_key", F.coalesce("last", "landed_at").alias("landed_at"))
+            .withColumn("landed_at", F.coalesce("last", "landed_at"))
+            .withColumn("delivery", F.struct(*DELIVERY_COLUMNS))
         )
-        rows = clean_logs(read_listed(lake, lake.archive, chosen))
-        rows = rows.select(*CLEAN_COLUMNS, F.col("source_key").alias("object_key"))
-        rows = materialize(rows.join(chosen, "object_key"))
+        rows = clean_logs(read_listed(lake, chosen, "delivery"))
+        rows = materialize(rows.select(*CLEAN_COLUMNS, "delivery.*"))
         change.replace_keys(table, chosen.select("source_key"), rows)
         change.replace_keys(lake.loads, chosen.select("source_key"), count_loads(rows, chosen))
     return table.read(spark).select(*CLEAN_COLUMNS, "source_key")
 
 
+def unrestorable_deliveries(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The loaded deliveries whose rows the archive cannot supply again.
+
+    The ``reason`` is ``not_archived``, or ``name_reused`` if a later delivery has taken the key.
+    """
+    landed_as = former_landing_key("object_key", lake.landing, lake.archive)
+    archived = list_visible(spark, lake, lake.archive).select(landed_as.alias("source_key"))
+    loads = lake.loads.read(spark)
+    restorable = loads.groupBy("source_key").agg(F.max("landed_at").alias("last"))
+    restorable = restorable.join(archived, "source_key", "left_semi")
+    reason = F.when(F.col("last").isNull(), "not_archived").otherwise("name_reused")
+    return (
+        loads.join(restorable, "source_key", "left")
+        .where((F.col("rows_written") > 0) & ~F.col("landed_at").eqNullSafe(F.col("last")))
+        .select(*DELIVERY_COLUMNS, "rows_written", reason.alias("reason"))
+    )
+
+
+@frees_scratch
+def _warn_of_gaps(spark: SparkSession, lake: Lake) -> None:
+    if not lake.root.exists(lake.archive):
+        logger.warning("There is no archive at %s.", lake.root.uri(lake.archive))
+    if lake.root.exists(lake.loads.key):
+        totals = [F.count("*"), F.sum("rows_written"), F.min("source_key")]
+        gaps = unrestorable_deliveries(spark, lake).select(*totals).first()
+        if gaps[0]:
+            logger.warning("The archive lacks %d loaded file(s) with %d row(s), such as %s.", *gaps)
+
+
 def _archived_rows(spark: SparkSession, lake: Lake) -> DataFrame:
     rows = clean_logs(read_zone(spark, lake, lake.archive, nested=True))
     landed_as = former_landing_key("source_key", lake.landing, lake.archive)

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.functions.status import is_error
-from loglake.functions.times import to_second, utc_date
+from loglake.functions.times import utc_date
 from loglake.lake import Lake
 from loglake.operators.aggregates import add_counts
 from loglake.operators.cleaning import normalize_action
 from loglake.operators.joins import join_null_safe
 from loglake.plans.loading import deliveries
 from loglake.schema import DELIVERY_COLUMNS, DELIVERY_SCHEMA
-from loglake.session import is_empty, materialize
+from loglake.session import frees_scratch, is_empty, materialize
 from loglake.sources.csv_logs import list_batch_input, read_listed
 from loglake.sources.tables import Change, Table
 
@@ -35,19 +35,20 @@ def refresh_daily_summary(spark: SparkSession, lake: Lake) -> DataFrame:
     """
     waiting = deliveries(list_batch_input(spark, lake))
     new = waiting.join(_counted_files(lake).read(spark), DELIVERY_COLUMNS, "left_anti")
-    added = add_to_daily_summary(read_listed(lake, lake.landing, materialize(new)), lake)
+    added = add_to_daily_summary(read_listed(lake, materialize(new)), lake)
     added = added.select(*_KEY, F.col("requests").alias("added_requests"))
     summary = join_null_safe(daily_summary(lake).read(spark), added, _KEY, "left")
     return summary.fillna(0, "added_requests")
 
 
+@frees_scratch
 def add_to_daily_summary(logs: DataFrame, lake: Lake) -> DataFrame:
     """Merge delivered rows into the summary, each file once, and return what was added."""
     spark, summary, counted = logs.sparkSession, daily_summary(lake), _counted_files(lake)
     identified = F.col("user_id").isNotNull()
     per_file = (
         normalize_action(logs)
-        .withColumns({"landed_at": to_second("landed_at"), "event_day": utc_date("timestamp")})
+        .withColumn("event_day", utc_date("timestamp"))
         .groupBy(*DELIVERY_COLUMNS, *_KEY)
         .agg(
             F.count_if(identified).alias("requests"),

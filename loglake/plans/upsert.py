@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from loglake.lake import Lake
 from loglake.operators.cleaning import clean_logs
 from loglake.operators.dedupe import latest_per_id, precedence
-from loglake.operators.skew import find_hot_keys, salted_join
+from loglake.operators.skew import lookup_join
 from loglake.plans.loading import count_loads
 from loglake.schema import CLEAN_COLUMNS, DELIVERY_COLUMNS, PROCESSED_SCHEMA
-from loglake.session import materialize
-from loglake.sources.csv_logs import read_zone
-from loglake.sources.tables import Change, Table
+from loglake.session import frees_scratch, materialize
+from loglake.sources.csv_logs import keep_listed, list_batch_input, read_zone
+from loglake.sources.tables import FILE, Change, Table
 
 
 def rows_without_id(lake: Lake) -> Table:
@@ -24,23 +24,36 @@ def upsert_logs(spark: SparkSession, lake: Lake) -> DataFrame:
 
     The landing files count as loaded but stay where they are; merging them again changes nothing.
     """
-    changes = merge_logs(read_zone(spark, lake, lake.landing, nested=False), lake)
+    files = list_batch_input(spark, lake)
+    logs = keep_listed(read_zone(spark, lake, lake.landing, nested=False), files)
+    changes = merge_logs(logs, lake)
     table = lake.processed.read(spark).select(*CLEAN_COLUMNS, "landed_at")
     return table.join(changes, "log_id", "left").fillna("unchanged", "change_kind")
 
 
+@frees_scratch
 def merge_logs(logs: DataFrame, lake: Lake) -> DataFrame:
     """Store each delivered row that beats the stored one of its log id; the latest delivery wins.
 
-    Only files that hold a beaten row are rewritten. Returns ``log_id`` and ``change_kind`` of the
-    winners: ``inserted``, ``updated``, or ``unchanged`` if the same values just arrived again.
+    One pass over the table finds the rivals and their files, and only files that hold a beaten
+    row are rewritten. Returns ``log_id`` and ``change_kind`` of the winners: ``inserted``,
+    ``updated``, or ``unchanged`` if the same values just arrived again.
     """
     spark, table = logs.sparkSession, lake.processed
     cleaned = materialize(clean_logs(logs))
     with Change(spark, table) as change:
-        winners = materialize(_winners(cleaned, table.read(spark)))
+        ids = materialize(cleaned.select("log_id").dropna().distinct())
+        stored = table.read_with_files(spark)
+        rivals = materialize(lookup_join(stored, ids, ["log_id"], "left_semi"))
+        winners = materialize(_winners(cleaned, rivals))
         beaten = winners.where(F.col("change_kind") != "inserted").select("log_id")
-        change.replace_keys(table, beaten, winners)
+        holders = rivals.select("log_id", FILE).distinct().join(beaten, "log_id", "left_semi")
+        change.rewrite_files(
+            table,
+            holders.select(FILE).distinct(),
+            lambda old: lookup_join(old, beaten, ["log_id"], "left_anti"),
+            winners,
+        )
 
         unmatched = cleaned.where(F.col("log_id").isNull())
         files = unmatched.select(*DELIVERY_COLUMNS).distinct()
@@ -51,11 +64,8 @@ def merge_logs(logs: DataFrame, lake: Lake) -> DataFrame:
     return winners.select("log_id", "change_kind")
 
 
-def _winners(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
-    ids = cleaned.select("log_id").dropna().distinct()
-    hot = find_hot_keys(stored, ["log_id"])
-    rivals = latest_per_id(salted_join(stored, ids, ["log_id"], "left_semi", hot))
-    rivals = rivals.select("log_id", precedence().alias("rival"))
+def _winners(cleaned: DataFrame, rivals: DataFrame) -> DataFrame:
+    rivals = latest_per_id(rivals).select("log_id", precedence().alias("rival"))
     new, old = precedence(), F.col("rival")
     kind = (
         F.when(old.isNull(), "inserted")

@@ -10,25 +10,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.functions.csv_text import CSV_OPTIONS
+from loglake.functions.csv_text import CSV_OPTIONS, TEXT_SCHEMA, typed_fields, value_fault
 from loglake.functions.keys import is_batch_input, is_csv_in, is_visible_csv
 from loglake.functions.times import to_second
 from loglake.lake import Lake
-from loglake.schema import DELIVERED_LOG_SCHEMA, LOG_COLUMNS, LOG_SCHEMA
+from loglake.operators.skew import lookup_join
+from loglake.schema import DELIVERED_LOG_SCHEMA, LOG_COLUMNS
 from loglake.session import file_name_encoding, is_empty, no_rows
 from loglake.sources.manifests import list_files
 from loglake.sources.scans import (
     lies_directly_in,
     lies_in_underscore_folder,
+    load_named,
     scan_files,
     scanned_key,
     source_keys,
 )
-from loglake.sources.storage import FILE_OPTIONS, Folder
+from loglake.sources.storage import Folder
 
 # A zone is read as one folder, not through a glob, which would cost one lookup per file. The
 # recursive lookup also keeps subfolders such as dt=2024-01-15 from being taken for partitions.
-ZONE_OPTIONS = {**FILE_OPTIONS, "recursiveFileLookup": "true", "pathGlobFilter": "[!_.]*.csv"}
+ZONE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[!_.]*.csv"}
 _READ_OPTIONS = {**ZONE_OPTIONS, **CSV_OPTIONS, "header": "true"}
 
 
@@ -70,35 +72,55 @@ def scan_logs_csv(spark: SparkSession, lake: Lake, **options: str) -> DataFrame:
     if lake.root.exists(lake.landing):
         rows = _scan_zone(spark, lake, lake.landing, nested=False, **options)
         if not (is_empty(rows) and is_empty(list_batch_input(spark, lake))):
-            return rows
+            return rows.withColumns(typed_fields())
     raise NoInputFiles(lake.root.uri(lake.landing))
 
 
-def read_zone(spark: SparkSession, lake: Lake, zone: str, nested: bool) -> DataFrame:
+def read_zone(
+    spark: SparkSession, lake: Lake, zone: str, nested: bool, **options: str
+) -> DataFrame:
     """Read a zone's visible CSV files, with ``source_key`` and ``landed_at`` on every row."""
     if not lake.root.exists(zone):
         return no_rows(spark, DELIVERED_LOG_SCHEMA)
-    return _with_delivery(_scan_zone(spark, lake, zone, nested), lake.root)
+    return _with_delivery(_scan_zone(spark, lake, zone, nested, **options), lake.root)
 
 
-def read_listed(lake: Lake, zone: str, files: DataFrame, **options: str) -> DataFrame:
-    """Like :func:`read_zone`, for just the files of a manifest."""
-    spark = files.sparkSession
+def read_listed(lake: Lake, files: DataFrame, *carried: str, strict: bool = False) -> DataFrame:
+    """Like :func:`read_zone`, for just the files of a manifest, and with its ``carried`` columns.
+
+    ``strict`` leaves out every line that is not well-formed.
+    """
+    spark, root = files.sparkSession, lake.root
 
     def scan(keys: Sequence[str]) -> DataFrame:
         if not keys:
             return no_rows(spark, DELIVERED_LOG_SCHEMA)
-        reader = spark.read.schema(LOG_SCHEMA).options(**{**_READ_OPTIONS, **options})
-        return _with_delivery(reader.csv([lake.root.read_path(key) for key in keys]), lake.root)
+        reader = spark.read.format("csv").schema(TEXT_SCHEMA).options(**_READ_OPTIONS)
+        rows = load_named(reader.option("mode", "DROPMALFORMED") if strict else reader, root, keys)
+        return _with_delivery(rows.where(value_fault().isNull()) if strict else rows, root)
+
+    listed = source_keys(files, "last_modified", *carried)
+    return _at_listed_time(scan_files(scan, listed), *carried)
+
+
+def keep_listed(logs: DataFrame, files: DataFrame) -> DataFrame:
+    """Of the rows of a zone or a stream, those of a manifest's files, as :func:`read_listed`."""
+    return _at_listed_time(lookup_join(logs, source_keys(files, "last_modified"), ["source_key"]))
+
 
-    return scan_files(scan, zone, source_keys(files))
+def _at_listed_time(rows: DataFrame, *carried: str) -> DataFrame:
+    """Take ``landed_at`` from the listing: Spark rounds it, but it identifies a delivery."""
+    as_listed = to_second("landed_at") == to_second("last_modified")
+    changed = F.raise_error(F.concat("source_key", F.lit(" changed since its listing; run again.")))
+    landed_at = F.when(as_listed, F.col("last_modified")).otherwise(changed)
+    return rows.select(*LOG_COLUMNS, "source_key", landed_at.alias("landed_at"), *carried)
 
 
 def stream_landing(spark: SparkSession, lake: Lake, max_bytes_per_batch: int) -> DataFrame:
     """Like :func:`read_zone`, as a stream of the files that arrive in the landing zone."""
     rows = (
-        spark.readStream.schema(LOG_SCHEMA)
-        .options(**_READ_OPTIONS)
+        spark.readStream.schema(TEXT_SCHEMA)
+        .options(**_READ_OPTIONS, **lake.root.spark_options)
         .option("maxBytesPerTrigger", max_bytes_per_batch)
         # Another job may load and archive the files of a failed batch before it is tried again.
         .option("ignoreMissingFiles", True)
@@ -111,7 +133,8 @@ def _scan_zone(
     spark: SparkSession, lake: Lake, zone: str, nested: bool, **options: str
 ) -> DataFrame:
     _require_visible_names(spark, lake, zone)
-    reader = spark.read.schema(LOG_SCHEMA).options(**{**_READ_OPTIONS, **options})
+    options = {**_READ_OPTIONS, **lake.root.spark_options, **options}
+    reader = spark.read.schema(TEXT_SCHEMA).options(**options)
     return _only_visible(reader.csv(lake.root.read_path(zone)), lake.root, zone, nested)
 
 
@@ -127,14 +150,12 @@ def _only_visible(scan: DataFrame, root: Folder, zone: str, nested: bool) -> Dat
     if nested:
         # Spark skips hidden folders by itself, except those named like _key=value.
         return scan.where(~lies_in_underscore_folder(root, zone))
-    # Testing every row's path slows the scan by about a tenth, which a flat zone can be spared.
-    has_subfolders = any(entry.is_folder for entry in root.entries(zone))
-    return scan.where(lies_directly_in(root, zone)) if has_subfolders else scan
+    return scan.where(lies_directly_in(root, zone))
 
 
 def _with_delivery(scan: DataFrame, root: Folder) -> DataFrame:
     return scan.select(
-        *LOG_COLUMNS,
+        *[value.alias(name) for name, value in typed_fields().items()],
         scanned_key(root).alias("source_key"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )

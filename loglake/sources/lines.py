@@ -9,7 +9,7 @@ from loglake.functions.csv_text import is_blank
 from loglake.operators.joins import join_per_key
 from loglake.session import materialize, no_rows
 from loglake.sources.csv_logs import ZONE_OPTIONS
-from loglake.sources.scans import scan_files, scanned_key, source_keys
+from loglake.sources.scans import load_named, scan_files, scanned_key, source_keys
 from loglake.sources.storage import Folder
 
 # With a separator that is not text and no quoting, the CSV reader yields whole lines, and still
@@ -17,7 +17,7 @@ from loglake.sources.storage import Folder
 _WHOLE_LINES = {"header": "true", "sep": "\uffff", "quote": ""}
 
 
-def read_data_lines(root: Folder, zone: str, files: DataFrame) -> DataFrame:
+def read_data_lines(root: Folder, files: DataFrame) -> DataFrame:
     """The data lines of a manifest's files, as ``source_key`` and ``line``."""
     spark = files.sparkSession
 
@@ -25,14 +25,14 @@ def read_data_lines(root: Folder, zone: str, files: DataFrame) -> DataFrame:
         if not keys:
             return no_rows(spark, "source_key string, line string")
         reader = spark.read.schema("line string").options(**ZONE_OPTIONS, **_WHOLE_LINES)
-        lines = reader.csv([root.read_path(key) for key in keys])
+        lines = load_named(reader.format("csv"), root, keys)
         return lines.select(scanned_key(root).alias("source_key"), "line")
 
-    return scan_files(scan, zone, source_keys(files))
+    return scan_files(scan, source_keys(files))
 
 
 def find_data_lines(
-    root: Folder, zone: str, files: DataFrame, wanted: Callable[[Column], Column]
+    root: Folder, files: DataFrame, wanted: Callable[[Column], Column]
 ) -> DataFrame:
     """The data lines that meet a condition, with their ``line_no`` among all lines of the file.
 
@@ -42,7 +42,7 @@ def find_data_lines(
     spark = files.sparkSession
 
     def scan(keys: Sequence[str]) -> DataFrame:
-        lines = spark.read.options(**ZONE_OPTIONS).text([root.read_path(key) for key in keys])
+        lines = load_named(spark.read.format("text").options(**ZONE_OPTIONS), root, keys)
         return lines.select(
             scanned_key(root).alias("source_key"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -54,7 +54,7 @@ def find_data_lines(
     line, place = F.col("line"), F.col("place")
     found = F.when(~is_blank(line) & wanted(line), F.struct(place, line))
     tallies = materialize(
-        scan_files(scan, zone, source_keys(files))
+        scan_files(scan, source_keys(files))
         .groupBy("source_key", "block", found.alias("found"))
         .agg(
             F.count("*").alias("lines"),

@@ -121,13 +121,26 @@ def _spread(files: DataFrame) -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, files.columns[0])
 
 
+def _deal_by_size(files: DataFrame, size: str) -> DataFrame:
+    """Deal the files out like cards, largest first, so that all tasks get about as many bytes."""
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    turn = F.pmod(F.monotonically_increasing_id() + F.hash(F.spark_partition_id()), tasks)
+    in_order = files.sortWithinPartitions(F.desc(size), files.columns[0])
+    return in_order.withColumn("task", turn.cast("int")).repartitionById(tasks, "task").drop("task")
+
+
 def map_files(
-    files: DataFrame, root: Folder, step: Callable[[dict], dict | None], adds: str
+    files: DataFrame,
+    root: Folder,
+    step: Callable[[dict], dict | None],
+    adds: str,
+    size: str = "size_bytes",
 ) -> DataFrame:
     """Run ``step`` on the executors for each row of a manifest of files on ``root``.
 
     The step returns values for the new columns that ``adds`` declares; those it leaves out are
-    null. Spark runs a task again when its executor is lost, so a step must be safe to repeat.
+    null. If the manifest has the column ``size``, the work is shared out by it. Spark runs a task
+    again when its executor is lost, so a step must be safe to repeat.
     """
     added = StructType.fromDDL(adds)
     arrow_schema = to_arrow_schema(added)
@@ -139,7 +152,8 @@ def map_files(
             names = batch.schema.names + values.schema.names
             yield pa.record_batch(batch.columns + values.columns, names=names)
 
-    return _spread(files).mapInArrow(run, StructType([*files.schema, *added]))
+    dealt = _deal_by_size(files, size) if size in files.columns else _spread(files)
+    return dealt.mapInArrow(run, StructType([*files.schema, *added]))
 
 
 def for_each(root: Folder, step: Callable, items: Sequence) -> list:

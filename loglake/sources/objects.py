@@ -3,13 +3,16 @@
 import re
 from abc import ABC, abstractmethod
 from codecs import BOM_UTF8
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.functions.csv_text import is_blank, log_fields
 from loglake.functions.keys import is_visible_csv
+from loglake.operators.skew import lookup_join
 from loglake.session import materialize, shuffle_tasks
 from loglake.sources.lines import read_data_lines
 from loglake.sources.manifests import list_files, map_files, with_sha256
@@ -20,6 +23,7 @@ _PREAMBLE = r"\A\x{FEFF}?+(?:[\x00-\x20]*[\r\n])?+"
 _HEADER = _PREAMBLE + r"([\x00-\x20]*+[^\r\n]+)"
 # Each match is the next 65,536 characters of a text and the rest of their last line.
 _BLOCK = rf"(?s)(?:{_PREAMBLE})?(.{{0,65536}}+[^\r\n]*+)"
+_LINES_PER_BATCH = 10_000
 
 
 class Objects(ABC):
@@ -147,13 +151,15 @@ class StoredObjects(Objects):
     def data_lines(self) -> DataFrame:
         root, visible = self._root, is_visible_csv("object_key", self._prefix)
 
-        def read_whole(file: dict) -> dict:
-            return {"content": b"".join(root.read(file["object_key"])).decode(errors="replace")}
+        def read_strays(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
+                lines = islice(_text_lines(root, key), 1, None)
+                while page := list(islice(lines, _LINES_PER_BATCH)):
+                    yield pa.record_batch({"source_key": [key] * len(page), "line": page})
 
-        # Spark's readers refuse hidden names, so those strays are fetched whole.
-        strays = map_files(self._files.where(~visible), root, read_whole, "content string")
-        lines = read_data_lines(root, self._prefix, self._files.where(visible))
-        return lines.union(ExportedObjects(strays).data_lines())
+        # Spark's readers refuse hidden names, so tasks read those strays themselves.
+        lines = read_data_lines(root, self._files.where(visible))
+        return lines.union(self._files.where(~visible).mapInArrow(read_strays, lines.schema))
 
     def lines(self, layout: Callable[[Column], Column]) -> DataFrame:
         headers = self.headers().dropna().toDF("source_key", "line")
@@ -161,7 +167,8 @@ class StoredObjects(Objects):
             headers.withColumns({"is_header": F.lit(True), "layout": layout(F.col("line"))})
         )
         data = self.data_lines().withColumn("is_header", F.lit(False))
-        return headers.unionByName(data.join(headers.select("source_key", "layout"), "source_key"))
+        layouts = headers.select("source_key", "layout")
+        return headers.unionByName(lookup_join(data, layouts, ["source_key"]))
 
     def _with_header(self) -> DataFrame:
         root = self._root
@@ -172,6 +179,14 @@ class StoredObjects(Objects):
         return map_files(self._files, root, read_header, "header string")
 
 
+def _text_lines(root: Folder, key: str) -> Iterator[str]:
+    """A file's lines that are not blank, without their ends."""
+    for number, line in enumerate(root.lines(key)):
+        line = line if number else line.removeprefix(BOM_UTF8)
+        if max(line, default=0) > 0x20:
+            yield line.rstrip(b"\r\n").decode(errors="replace")
+
+
 def _first_text_line(chunks: Iterable[bytes]) -> str | None:
     """Read only as far as the end of the first line that is not blank."""
     start, line = b"", None

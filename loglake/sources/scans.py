@@ -7,15 +7,16 @@ again for every row, so the ones here compare bytes and decode nothing.
 import re
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
+from functools import reduce
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.session import sql_settings
-from loglake.sources.storage import GLOB_CHARACTER, Folder
+from loglake.sources.storage import Folder
 
-# The most file names that are handed to a reader one by one.
+# The most file names that are handed to one reader.
 MAX_NAMED_FILES = 100_000
 
 _PATH = "_metadata.file_path"
@@ -50,27 +51,39 @@ def _encoded_path_below(root: Folder, prefix: str) -> Column:
     return F.substr(_PATH, F.instr(_PATH, base) + len(base))
 
 
-def scan_files(
-    scan: Callable[[Sequence[str]], DataFrame], folder: str, keys: DataFrame
-) -> DataFrame:
-    """Read only those files of a folder that the single column of ``keys`` names.
+def scan_files(scan: Callable[[Sequence[str]], DataFrame], files: DataFrame) -> DataFrame:
+    """Read just the files that the first column of ``files`` names, each once, and no others.
 
-    ``scan`` reads a list of keys and tells each row's file in a column of that name. Up to
-    ``MAX_NAMED_FILES`` files are opened by name; beyond that the folder is read and joined.
+    ``scan`` reads a list of keys and tells each row's file in a column of that name. Further
+    columns of ``files`` are added to the rows. Files go in groups of ``MAX_NAMED_FILES``, which
+    bounds what is fetched and broadcast at a time, so no row is shuffled.
     """
-    (key_column,) = keys.columns
-    first = keys.limit(MAX_NAMED_FILES + 1).toArrow()[key_column].to_pylist()
-    # A name with a glob character, even escaped, would cost a listing of its whole folder.
-    if len(first) > MAX_NAMED_FILES or any(map(GLOB_CHARACTER.search, first)):
-        rows = scan([folder])
-        return rows.join(keys, key_column, "left_semi").select(*rows.columns)
-    with grouped_lookups(keys.sparkSession):
-        return scan(sorted(set(first)))
-
-
-def source_keys(files: DataFrame) -> DataFrame:
-    """The keys of a manifest, under the name that they have on log rows."""
-    return files.select(F.col("object_key").alias("source_key"))
+    key, parts, remaining = F.col(files.columns[0]), [], files
+    while True:
+        group = remaining.orderBy(key).limit(MAX_NAMED_FILES).toArrow()
+        keys = group.column(0).to_pylist()
+        with grouped_lookups(files.sparkSession):
+            rows = scan(keys)
+        if len(files.columns) > 1:
+            facts = files.sparkSession.createDataFrame(group, files.schema)
+            rows = rows.join(F.broadcast(facts), files.columns[0])
+        parts.append(rows)
+        if len(keys) < MAX_NAMED_FILES:
+            return reduce(lambda earlier, later: earlier.union(later), parts)
+        remaining = files.where(key > keys[-1])
+
+
+def load_named(reader: DataFrameReader, root: Folder, keys: Sequence[str]) -> DataFrame:
+    """Have a reader open files by their literal names, whatever characters those hold."""
+    # Spark's own file streams do the same. As a glob, even an escaped name costs a listing of its
+    # folder, and cannot have a colon.
+    literal = reader.options(**root.spark_options).option("__globPaths__", "false")
+    return literal.load([root.uri(key) for key in keys])
+
+
+def source_keys(files: DataFrame, *carried: str) -> DataFrame:
+    """The keys of a manifest, under the name that they have on log rows, and further columns."""
+    return files.select(F.col("object_key").alias("source_key"), *carried)
 
 
 def grouped_lookups(spark: SparkSession) -> AbstractContextManager[None]:

@@ -7,7 +7,8 @@ import hashlib
 import os
 import re
 import uuid
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator, Mapping
+from contextlib import suppress
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -29,6 +30,16 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _SCHEMES_WITH_FOLDERS = ("file", "hdfs", "viewfs")
 _CHUNK_BYTES = 1 << 20
 
+# Hadoop's settings for S3, and what pyarrow calls them.
+_S3_SETTINGS = {
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+    "fs.s3a.assumed.role.arn": "role_arn",
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+}
+
 
 class Entry(NamedTuple):
     """A file or folder as a listing shows it."""
@@ -40,9 +51,19 @@ class Entry(NamedTuple):
 
 
 class Folder:
-    """A root location. Keys are relative to it and taken literally."""
-
-    def __init__(self, location: str | os.PathLike):
+    """A root location. Keys are relative to it and taken literally.
+
+    ``settings`` are Hadoop's, and go to every read and write that Spark does here. Those for S3
+    also set up the client that lists and copies. For other stores that client takes its defaults,
+    unless a ready ``filesystem`` is given.
+    """
+
+    def __init__(
+        self,
+        location: str | os.PathLike,
+        settings: Mapping[str, str] | None = None,
+        filesystem: fs.FileSystem | None = None,
+    ):
         location = os.fspath(location)
         if not location:
             raise ValueError("A location is required.")
@@ -52,6 +73,11 @@ class Folder:
         self.authority = authority
         self.path = re.sub("/+", "/", path).rstrip("/")
         self.renames_folders = scheme in _SCHEMES_WITH_FOLDERS
+        self.spark_options = {**FILE_OPTIONS, **(settings or {})}
+        if settings:
+            # A cached client would have the settings of whoever used this store first.
+            self.spark_options[f"fs.{scheme}.impl.disable.cache"] = "true"
+        self._filesystem = filesystem
         self._connection: tuple[fs.FileSystem, str] | None = None
 
     def __getstate__(self) -> dict:
@@ -71,13 +97,21 @@ class Folder:
         if ".." in key.split("/"):
             raise ValueError(f"The key {key!r} points outside {self.uri()}.")
         if self._connection is None:
-            scheme = _ARROW_SCHEMES.get(self.scheme, self.scheme)
-            address = f"{scheme}://{self.authority}{quote(self.path)}/"
-            system, base = fs.FileSystem.from_uri(address)
-            self._connection = system, base.rstrip("/")
+            self._connection = self._connect()
         system, base = self._connection
         return system, f"{base}/{key}".rstrip("/") or "/"
 
+    def _connect(self) -> tuple[fs.FileSystem, str]:
+        scheme, options = _ARROW_SCHEMES.get(self.scheme, self.scheme), self.spark_options
+        base = self.path if self.renames_folders else self.authority + self.path
+        for_s3 = {ours: options[name] for name, ours in _S3_SETTINGS.items() if name in options}
+        if self._filesystem is not None:
+            return self._filesystem, base
+        if scheme == "s3" and for_s3:
+            return fs.S3FileSystem(**for_s3), base
+        system, base = fs.FileSystem.from_uri(f"{scheme}://{self.authority}{quote(self.path)}/")
+        return system, base.rstrip("/")
+
     def stat(self, key: str) -> Entry | None:
         """What lies at a key, if anything."""
         system, path = self.locate(key)
@@ -88,9 +122,15 @@ class Folder:
         return self.stat(key) is not None
 
     def entries(self, key: str = "") -> Iterator[Entry]:
-        """The files and folders directly in a folder; none if it is missing."""
+        """The files and folders directly in a folder; none if it is missing.
+
+        A mounted folder is read entry by entry. For other stores, pyarrow fetches it whole.
+        """
         system, path = self.locate(key)
         prefix = key.rstrip("/") + "/" if key else ""
+        if isinstance(system, fs.LocalFileSystem):
+            yield from _mounted_entries(path, prefix)
+            return
         for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
             yield _entry(prefix + info.base_name, info)
 
@@ -109,6 +149,15 @@ class Folder:
             while chunk := stream.read(_CHUNK_BYTES):
                 yield chunk
 
+    def lines(self, key: str) -> Iterator[bytes]:
+        """A file's lines, each with its end: LF, CRLF or CR."""
+        rest = b""
+        for chunk in self.read(key):
+            *whole, rest = (rest + chunk).splitlines(keepends=True)
+            yield from whole
+        if rest:
+            yield rest
+
     def sha256(self, key: str) -> str:
         digest = hashlib.sha256()
         for chunk in self.read(key):
@@ -116,15 +165,20 @@ class Folder:
         return digest.hexdigest()
 
     def write(self, key: str, chunks: Iterable[bytes]) -> None:
-        """Write a file that appears at its key whole or not at all."""
-        partial = f"{WORK_PREFIX}uploads/{uuid.uuid4().hex}"
+        """Write a file that appears at its key whole or not at all.
+
+        An object store shows an upload only once it ends, so a new key is written directly there.
+        """
+        direct = self.scheme not in _SCHEMES_WITH_FOLDERS and not self.exists(key)
+        partial = key if direct else f"{WORK_PREFIX}uploads/{uuid.uuid4().hex}"
         system, path = self._prepare(partial)
         try:
-            with system.open_output_stream(path, compression=None) as stream:
+            with system.open_output_stream(path, None, buffer_size=_CHUNK_BYTES) as stream:
                 for chunk in chunks:
                     stream.write(chunk)
-            self.move(partial, key)
-        except OSError:
+            if not direct:
+                self.move(partial, key)
+        except BaseException:
             if self.exists(partial):
                 system.delete_file(path)
             raise
@@ -159,6 +213,15 @@ class Folder:
         return system, path
 
 
+def _mounted_entries(path: str, prefix: str) -> Iterator[Entry]:
+    with suppress(FileNotFoundError), os.scandir(path) as found:
+        for item in found:
+            with suppress(FileNotFoundError):
+                status, is_folder = item.stat(), item.is_dir()
+                size = None if is_folder else status.st_size
+                yield Entry(prefix + item.name, size, status.st_mtime_ns // 1000, is_folder)
+
+
 def _entry(key: str, info: fs.FileInfo) -> Entry:
     modified = None if info.mtime_ns is None else info.mtime_ns // 1000
     return Entry(key, info.size, modified, info.type == fs.FileType.Directory)

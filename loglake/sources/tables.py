@@ -20,17 +20,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loglake.functions.times import utc_date
 from loglake.operators.joins import match_keys
-from loglake.session import is_empty, no_rows, sql_settings
+from loglake.session import is_empty, no_rows, shuffle_tasks, sql_settings
 from loglake.sources.manifests import for_each, list_files, map_files
-from loglake.sources.scans import scan_files, scanned_key
-from loglake.sources.storage import FILE_OPTIONS, WORK_PREFIX, Folder
+from loglake.sources.scans import load_named, scan_files, scanned_key
+from loglake.sources.storage import WORK_PREFIX, Folder
 
 # The column in which Table.read_with_files tells each row's file.
 FILE = "table_file"
 # Up to this many files are moved directly; more are worth a Spark job.
 MAX_DIRECT_MOVES = 500
+STAGING_PREFIX = f"{WORK_PREFIX}staging/"
+RETIRED_PREFIX = f"{WORK_PREFIX}retired/"
+
+_FORMAT_OPTIONS = {
+    "parquet": {},
+    # Left alone, Spark would cut times to milliseconds and leave out null fields.
+    "json": {
+        "timeZone": "UTC",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "ignoreNullFields": "false",
+    },
+}
 
 
 class ConcurrentChange(RuntimeError):
@@ -39,7 +50,7 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder with a declared schema, so that it reads the same when empty or missing."""
+    """A folder of files with a declared schema, so it reads the same when empty or missing."""
 
     root: Folder
     key: str
@@ -47,6 +58,12 @@ class Table:
     journal: str
     partition_by: str | None = None
     sort_by: str | None = None
+    format: str = "parquet"
+
+    @property
+    def options(self) -> dict[str, str]:
+        """What Spark needs to read and write the table's files."""
+        return {**self.root.spark_options, **_FORMAT_OPTIONS[self.format]}
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as of the last decided change."""
@@ -62,10 +79,14 @@ class Table:
                 rows = self._as_if_finished(rows, step)
         return rows
 
-    def read_files(self, files: DataFrame) -> DataFrame:
-        """Like :meth:`read_with_files`, for just the files named in the column ``FILE``."""
+    def read_files(self, files: DataFrame, *carried: str) -> DataFrame:
+        """The rows of just the files named in the column ``FILE``, with its ``carried`` columns."""
         scan = partial(self._scan, files.sparkSession, self.key)
-        return scan_files(scan, self.key, files.select(FILE))
+        return scan_files(scan, files.select(FILE, *carried))
+
+    def version(self) -> bytes | None:
+        """A token that differs after any change to a table of this journal."""
+        return self.root.read_note(_latest_key(self.journal))
 
     def _scan(
         self,
@@ -77,9 +98,9 @@ class Table:
         if keys is None:
             keys = [folder] if self.root.exists(folder) else []
         if keys:
-            reader = spark.read.schema(self.schema).options(**FILE_OPTIONS)
+            reader = spark.read.format(self.format).schema(self.schema).options(**self.options)
             reader = reader.option("basePath", self.root.uri(folder))
-            rows, file = reader.parquet(*map(self.root.read_path, keys)), scanned_key(self.root)
+            rows, file = load_named(reader, self.root, keys), scanned_key(self.root)
         else:
             rows, file = no_rows(spark, self.schema), F.lit("")
         # Dropping the column later would not do: Spark would still produce all file metadata.
@@ -107,19 +128,50 @@ class _Step:
 
     @property
     def staged(self) -> str:
-        return f"{WORK_PREFIX}staging/{self.attempt}/{self.table}/rows"
+        return f"{STAGING_PREFIX}{self.attempt}/{self.table}/rows"
 
     @property
     def listed(self) -> str:
-        return f"{WORK_PREFIX}staging/{self.attempt}/{self.table}/replaced_files"
+        return f"{STAGING_PREFIX}{self.attempt}/{self.table}/replaced_files"
 
     @property
     def cleared(self) -> str:
-        return f"{WORK_PREFIX}staging/{self.attempt}/{self.table}/cleared"
+        return f"{STAGING_PREFIX}{self.attempt}/{self.table}/cleared"
 
     @property
     def retired(self) -> str:
-        return f"{WORK_PREFIX}retired/{self.attempt}/{self.table}"
+        return f"{RETIRED_PREFIX}{self.attempt}/{self.table}"
+
+
+Layout = Callable[[Table, DataFrame], DataFrame]
+
+
+def in_ranges(table: Table, rows: DataFrame) -> DataFrame:
+    """Give each task an equal, unbroken stretch of the table's order, however hot a partition is.
+
+    A later change to a few days then finds them in few files. Finding the stretches takes a first
+    pass over ``rows``.
+    """
+    order = [column for column in (table.partition_by, table.sort_by) if column]
+    if not order:
+        return in_one_pass(table, rows)
+    return rows.withColumn("salt", F.spark_partition_id()).repartitionByRange(*order, "salt")
+
+
+def in_one_pass(table: Table, rows: DataFrame) -> DataFrame:
+    """Deal each partition out over up to half of all tasks, without looking at the rows first.
+
+    This suits freshly parsed files: they are costly to read twice, and span little time anyway.
+    """
+    if not table.partition_by:
+        return rows.hint("rebalance")
+    salt = F.spark_partition_id() % max(shuffle_tasks(rows.sparkSession) // 2, 1)
+    return rows.withColumn("salt", salt).hint("rebalance", table.partition_by, "salt")
+
+
+def as_partitioned(table: Table, rows: DataFrame) -> DataFrame:
+    """Leave the rows in the tasks that have them."""
+    return rows
 
 
 class Change:
@@ -136,39 +188,46 @@ class Change:
         self._attempt = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         self._name = name or self._attempt
         self._steps: list[_Step] = []
-        self._latest_at_start: bytes | None = None
+        self.version: bytes | None = None
         self.already_applied = False
 
     def __enter__(self) -> "Change":
-        self._latest_at_start = self._root.read_note(_latest_key(self._journal))
+        self.version = self._root.read_note(_latest_key(self._journal))
         _finish_pending(self._spark, self._root, self._journal)
         self.already_applied = self._root.exists(_applied_key(self._journal, self._name))
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error is None and self._steps and not self.already_applied:
-            if self._root.read_note(_latest_key(self._journal)) != self._latest_at_start:
+            if not self._claim():
                 raise ConcurrentChange(f"Another job changed {self._journal} while this one ran.")
-            self._root.write_note(_latest_key(self._journal), self._attempt.encode())
             note = {"name": self._name, "steps": [asdict(step) for step in self._steps]}
             self._root.write(_pending_key(self._journal), [json.dumps(note).encode()])
+            # A job that began since the claim has not seen this change, and must not follow it.
+            self.version = f"{self._attempt} decided".encode()
+            self._root.write_note(_latest_key(self._journal), self.version)
             _finish_pending(self._spark, self._root, self._journal)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def _claim(self) -> bool:
+        """True for at most one of the changes that began at the same version, in any interleaving.
+
+        This is Lamport's splitter, which needs only plain reads and writes of two notes.
+        """
+        root, mark = self._root, self._attempt.encode()
+        latest, claimant = _latest_key(self._journal), f"{_latest_key(self._journal)}.claim"
+        root.write_note(claimant, mark)
+        if root.exists(_pending_key(self._journal)) or root.read_note(latest) != self.version:
+            return False
+        root.write_note(latest, mark)
+        return root.read_note(claimant) == mark
+
+    def append(self, table: Table, rows: DataFrame, layout: Layout = in_one_pass) -> None:
         """Add rows."""
-        self._stage(table, rows, "nothing")
+        self._stage(table, rows, "nothing", layout)
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
+    def overwrite(self, table: Table, rows: DataFrame, layout: Layout = in_ranges) -> None:
         """Replace the whole table, partitions that ``rows`` lacks included."""
-        self._stage(table, rows, "all")
-
-    def overwrite_by_day(self, table: Table, rows: DataFrame) -> None:
-        """Like :meth:`overwrite`, for a long history, keeping each day of the sort column together.
-
-        A later change to a few days then finds them in few files.
-        """
-        days = rows.withColumn("day", utc_date(table.sort_by))
-        self._stage(table, days.hint("rebalance", table.partition_by, "day"), "all", arranged=True)
+        self._stage(table, rows, "all", layout)
 
     def clear(self, table: Table) -> None:
         """Empty the table, if it exists."""
@@ -196,7 +255,23 @@ class Change:
     def replace_files(self, table: Table, files: DataFrame, rows: DataFrame) -> None:
         """Swap the files named in ``FILE`` for ``rows``, written as they are partitioned."""
         self._save_list(table, files)
-        self._stage(table, rows, "listed", arranged=True)
+        self._stage(table, rows, "listed", as_partitioned)
+
+    def rewrite_files(
+        self,
+        table: Table,
+        files: DataFrame,
+        staying: Callable[[DataFrame], DataFrame],
+        rows: DataFrame | None,
+    ) -> None:
+        """Swap the files named in ``FILE`` for their ``staying`` rows, and add ``rows``, if any."""
+        if self._root.exists(table.key) and not is_empty(files := self._save_list(table, files)):
+            kept = staying(table.read_files(files)).drop(FILE)
+            if rows is not None:
+                kept = kept.unionByName(rows, allowMissingColumns=True)
+            self._stage(table, kept, "listed", in_ranges)
+        elif rows is not None:
+            self.append(table, rows, in_ranges)
 
     def staged(self, table: Table) -> DataFrame:
         """The rows that this change has written for a table; readable until the block ends."""
@@ -211,42 +286,28 @@ class Change:
         rows: DataFrame | None,
     ) -> None:
         """Rewrite only the files that hold a leaving row."""
-        files = None
-        if self._root.exists(table.key):
-            stored = table.read_with_files(self._spark)
-            files = self._save_list(table, leaving(stored).select(FILE).distinct())
-        if files is not None and not is_empty(files):
-            kept = staying(table.read_files(files)).drop(FILE)
-            if rows is not None:
-                kept = kept.unionByName(rows, allowMissingColumns=True)
-            self._stage(table, kept, "listed")
-        elif rows is not None:
-            self.append(table, rows)
+        files = leaving(table.read_with_files(self._spark)).select(FILE).distinct()
+        self.rewrite_files(table, files, staying, rows)
 
     def _save_list(self, table: Table, files: DataFrame) -> DataFrame:
         step = _Step(table.key, self._attempt, "listed")
-        files.select(FILE).write.options(**FILE_OPTIONS).parquet(self._root.uri(step.listed))
+        writer = files.select(FILE).write.options(**self._root.spark_options)
+        writer.parquet(self._root.uri(step.listed))
         return _read_list(self._spark, self._root, step)
 
-    def _stage(self, table: Table, rows: DataFrame, replaces: str, arranged: bool = False) -> None:
+    def _stage(self, table: Table, rows: DataFrame, replaces: str, layout: Layout) -> None:
         if table.journal != self._journal:
             raise ValueError(f"{table.key} does not belong to the journal {self._journal}.")
         step = _Step(table.key, self._attempt, replaces)
-        rows = rows.select(*[name for name in table.schema.names if name in rows.columns])
+        columns = [name for name in table.schema.names if name in rows.columns]
+        rows = layout(table, rows.select(*columns)).select(*columns)
         # The default type for timestamps has no statistics, so time filters could skip nothing.
         settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-        if not arranged and table.partition_by:
-            # A rebalance gathers each partition into few files and splits the hot ones. Merging
-            # small partitions into one task would save no file, since each has its own folder.
-            rows = rows.hint("rebalance", table.partition_by)
-            settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
-        elif not arranged:
-            rows = rows.hint("rebalance")
         order = [column for column in (table.partition_by, table.sort_by) if column]
         writer = (rows.sortWithinPartitions(*order) if order else rows).write
         with sql_settings(rows.sparkSession, settings):
-            writer.options(**FILE_OPTIONS).parquet(
-                self._root.uri(step.staged), partitionBy=table.partition_by
+            writer.options(**table.options).save(
+                self._root.uri(step.staged), table.format, partitionBy=table.partition_by
             )
         self._steps.append(step)
 
@@ -279,7 +340,7 @@ def _pending_steps(root: Folder, journal: str) -> list[_Step]:
 
 
 def _read_list(spark: SparkSession, root: Folder, step: _Step) -> DataFrame:
-    reader = spark.read.schema(f"{FILE} string").options(**FILE_OPTIONS)
+    reader = spark.read.schema(f"{FILE} string").options(**root.spark_options)
     return reader.parquet(root.read_path(step.listed))
 
 

@@ -14,13 +14,10 @@ from loglake.lake import Lake
 from loglake.operators.cleaning import clean_logs, flag_errors
 from loglake.operators.joins import match_keys
 from loglake.schema import CLEAN_COLUMNS, LOG_COLUMNS, LOG_SCHEMA, PROCESSED_SCHEMA
-from loglake.session import materialize
+from loglake.session import frees_scratch, materialize
 from loglake.sources.tables import Change, Table
 from loglake.streaming.runner import drain
 
-# A batch that spans more days than this is compared with all days.
-_MAX_NAMED_DAYS = 1000
-
 
 def distinct_logs(lake: Lake) -> Table:
     """Cleaned records without repeats, one folder per status code."""
@@ -36,6 +33,7 @@ def stream_dedupe_logs(logs: DataFrame, lake: Lake) -> DataFrame:
     table = distinct_logs(lake)
     memory = memory_table(lake, table, LOG_COLUMNS)
 
+    @frees_scratch
     def append(batch: DataFrame, batch_id: int) -> None:
         with Change(batch.sparkSession, table) as change:
             change.append(table, flag_errors(first_sightings(batch, memory, change)))
@@ -67,8 +65,6 @@ def first_sightings(records: DataFrame, memory: Table, change: Change) -> DataFr
 
 
 def _on_days_of(records: DataFrame) -> Column:
-    day = F.col("event_day")
-    days = [row.event_day for row in records.select(day).distinct().take(_MAX_NAMED_DAYS + 1)]
-    if len(days) > _MAX_NAMED_DAYS:
-        return F.lit(True)
-    return day.isin(days) | (day.isNull() & F.lit(None in days))
+    """Spark works this subquery out first, and then opens only the folders of those days."""
+    day = F.struct("event_day")
+    return F.array_contains(records.select(F.collect_set(day)).scalar(), day)

@@ -14,7 +14,7 @@ from loglake.lake import Lake
 from loglake.operators.aggregates import add_counts
 from loglake.operators.cleaning import drop_anonymous
 from loglake.schema import DELIVERED_LOG_SCHEMA
-from loglake.session import materialize
+from loglake.session import frees_scratch, materialize
 from loglake.sources.tables import Change, Table
 from loglake.streaming.runner import drain
 
@@ -48,8 +48,10 @@ def stream_error_windows(
     timely = F.coalesce(delay.between(0, max_delay_seconds * MICROS_PER_SECOND), F.lit(False))
     window = F.window("timestamp", f"{window_seconds} seconds", f"{slide_seconds} seconds")
 
+    @frees_scratch
     def count(batch: DataFrame, batch_id: int) -> None:
-        with Change(batch.sparkSession, table, name=f"batch-{batch_id}") as change:
+        name = f"{lake.stream_id(table.journal)}-batch-{batch_id}"
+        with Change(batch.sparkSession, table, name) as change:
             if change.already_applied:
                 return
             added = materialize(

@@ -11,7 +11,7 @@ from loglake.functions.times import MINUTE, seconds_between
 from loglake.lake import Lake
 from loglake.operators.cleaning import timed_requests
 from loglake.operators.ordering import pause_slot, with_run_start
-from loglake.session import materialize
+from loglake.session import frees_scratch, materialize
 from loglake.sources.tables import Change, Table
 from loglake.streaming.dedupe import first_sightings, memory_table
 from loglake.streaming.runner import drain
@@ -44,6 +44,7 @@ def stream_failed_logins(
     memory = memory_table(lake, table, _REFUSAL)
     is_alert = F.col("refusals") >= min_refusals
 
+    @frees_scratch
     def revise(batch: DataFrame, batch_id: int) -> None:
         with Change(batch.sparkSession, table) as change:
             spans = _spans(first_sightings(batch, memory, change), pause_seconds)

@@ -1,18 +1,17 @@
 """Incremental ingestion: append each arriving file's rows exactly once, then archive the file."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loglake.functions.times import to_second
 from loglake.lake import Lake
 from loglake.plans.archiving import move_to_archive, with_archive_key
-from loglake.plans.loading import append_files, append_logs, with_rows_written
-from loglake.session import is_empty
+from loglake.plans.loading import Loader
+from loglake.session import frees_scratch, is_empty, no_rows
 from loglake.sources.csv_logs import list_visible, stream_landing
 from loglake.sources.tables import finish_stopped_change
 from loglake.streaming.runner import MAX_BYTES_PER_BATCH, drain
 
 
+@frees_scratch
 def ingest_new_files(
     spark: SparkSession, lake: Lake, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
@@ -23,28 +22,15 @@ def ingest_new_files(
     """
     finish_stopped_change(spark, lake.processed)
     waiting = list_visible(spark, lake, lake.landing)
-    if not is_empty(waiting):
-        _load_arrivals(waiting, lake, max_bytes_per_batch)
-        # A stream knows files by name, and ignores those much older than its newest. So it misses
-        # reused names and long-delayed files, and it never shows files without rows.
-        missed = with_rows_written(waiting, lake).where(F.col("rows_written").isNull())
-        append_files(missed, lake)
-        move_to_archive(waiting, lake)
-    report = with_archive_key(with_rows_written(waiting, lake), lake)
+    if is_empty(waiting):
+        return no_rows(spark, "object_key string, archive_key string, rows_written bigint")
+
+    loader = Loader(waiting, lake)
+    arrivals = stream_landing(spark, lake, max_bytes_per_batch)
+    drain(arrivals, lake.checkpoint("ingest"), lambda batch, batch_id: loader.append_from(batch))
+    # A stream knows files by name, and ignores those much older than its newest. So it misses
+    # reused names, long-delayed files, and those that it saw before they were listed.
+    loader.append_rest()
+    move_to_archive(waiting, lake)
+    report = with_archive_key(loader.files, lake)
     return report.select("object_key", "archive_key", "rows_written").fillna(0)
-
-
-def _load_arrivals(waiting: DataFrame, lake: Lake, max_bytes_per_batch: int) -> None:
-    # Files can be loaded without the stream knowing: by another job, or just before a stop.
-    loaded = with_rows_written(waiting, lake).dropna(subset="rows_written")
-    loaded = loaded.select(F.struct("source_key", "landed_at").alias("delivery"))
-    any_loaded = not is_empty(loaded)
-    delivery = F.struct("source_key", to_second("landed_at").alias("landed_at"))
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        if any_loaded:
-            batch = batch.join(loaded, delivery == F.col("delivery"), "left_anti")
-        append_logs(batch, lake)
-
-    arrivals = stream_landing(waiting.sparkSession, lake, max_bytes_per_batch)
-    drain(arrivals, lake.checkpoint("ingest"), load)

@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from loglake.lake import Lake
 from loglake.operators.cleaning import timed_requests
-from loglake.session import materialize
+from loglake.session import frees_scratch, materialize
 from loglake.sources.tables import Change, Table
 from loglake.streaming.runner import drain
 
 
 def user_state(lake: Lake) -> Table:
-    """One row per user."""
+    """One row per user. Files go by ``last_seen``, so batches leave dormant users' files alone."""
     schema = (
         "user_id string, requests bigint, errors bigint, last_seen timestamp, "
         "last_action string, last_status int, last_error_at timestamp"
     )
-    return lake.table("user_state", schema, sort_by="user_id")
+    return lake.table("user_state", schema, sort_by="last_seen")
 
 
 def summarize_users(logs: DataFrame) -> DataFrame:
@@ -49,6 +49,7 @@ def stream_user_state(logs: DataFrame, lake: Lake) -> DataFrame:
     """
     table = user_state(lake)
 
+    @frees_scratch
     def upsert(changed_users: DataFrame, batch_id: int) -> None:
         with Change(changed_users.sparkSession, table) as change:
             change.upsert(table, materialize(changed_users), ["user_id"])

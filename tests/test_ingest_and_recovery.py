@@ -3,8 +3,10 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loglake.operators.cleaning import clean_logs
 from loglake.plans import batch
-from loglake.plans.loading import adopt_logs, append_files
+from loglake.plans.loading import Loader, adopt_logs
+from loglake.plans.quarantine import quarantine_malformed_rows
 from loglake.plans.recovery import plan_recovery, recover_lake_state
 from loglake.sources import tables
 from loglake.sources.csv_logs import list_visible
@@ -76,7 +78,7 @@ def test_a_file_that_arrives_during_a_run_is_not_archived_by_it(spark, lake, mon
 
 def test_overlapping_jobs_do_not_load_a_file_twice(spark, lake, monkeypatch):
     def drain_after_another_job(*arguments, drain=ingest.drain):
-        append_files(list_visible(spark, lake, lake.landing), lake)
+        Loader(list_visible(spark, lake, lake.landing), lake).append_rest()
         drain(*arguments)
 
     arrive(lake, "a")
@@ -87,15 +89,15 @@ def test_overlapping_jobs_do_not_load_a_file_twice(spark, lake, monkeypatch):
     assert_loaded_once_and_archived(spark, lake, "a")
 
 
-def append_then_stop(*arguments, append=ingest.append_logs):
+def append_then_stop(*arguments, append=Loader.append_from):
     append(*arguments)
     stop()
 
 
 STOPS = {
-    "before the write": (ingest, "append_logs", stop),
+    "before the write": (Loader, "append_from", stop),
     "before the new files are in place": (tables, "_move_folder", stop),
-    "before the stream notes its progress": (ingest, "append_logs", append_then_stop),
+    "before the stream notes its progress": (Loader, "append_from", append_then_stop),
     "before archiving": (ingest, "move_to_archive", stop),
 }
 
@@ -153,3 +155,48 @@ def test_recovery_does_only_what_each_file_needs(spark, lake):
     }
     assert bag(recover_lake_state(spark, lake), "remedy") == {"conflict": 1}
     assert bag(lake.processed.read(spark), "log_id") == {"id": 3, "new": 1, "resent": 1}
+
+
+@pytest.mark.parametrize("then", [recover_lake_state, ingest_new_files])
+@pytest.mark.parametrize("first", [batch.process_logs, quarantine_malformed_rows])
+def test_files_that_a_replacing_job_read_are_not_loaded_again(spark, lake, first, then):
+    arrive(lake, "a", "b")
+    first(spark, lake)
+    then(spark, lake)
+    assert_loaded_once_and_archived(spark, lake, "a", "b")
+
+
+def test_recovery_trusts_the_lineage_of_a_table_that_others_wrote(spark, lake):
+    arrive(lake, "a", "b", modified=at(microseconds=123_456))
+    stored = clean_logs(logs_frame(spark, [log(log_id="a", landed_at=at(microseconds=123_456))]))
+    stored.write.partitionBy("status_code").parquet(lake.root.uri(lake.processed.key))
+    report = keyed(recover_lake_state(spark, lake), "object_key", "remedy", "rows_added")
+    assert report == {"raw/logs/a.csv": ("archive", 0), "raw/logs/b.csv": ("load", 1)}
+    assert_loaded_once_and_archived(spark, lake, "a", "b")
+
+
+@pytest.mark.parametrize(("delay", "ids"), [(0.8, ["b"]), (0.0, ["b", "c"])])
+def test_a_name_that_is_reused_within_a_second_is_loaded(spark, lake, delay, ids):
+    arrive(lake, "a", modified=at(seconds=0.1))
+    ingest_new_files(spark, lake)
+    put(lake.root.path, {"raw/logs/a.csv": csv_of(*ids)}, modified=at(seconds=0.1 + delay))
+    assert bag(ingest_new_files(spark, lake), "rows_written") == {len(ids): 1}
+    assert bag(lake.processed.read(spark), "log_id") == Counter(["a", *ids])
+
+
+def test_a_batch_run_that_stopped_while_archiving_is_carried_on(spark, lake, monkeypatch):
+    def archive_one_and_stop(files, lake):
+        lake.root.move("raw/logs/a.csv", "archive/logs/a.csv")
+        stop()
+
+    arrive(lake, "a", "b")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(batch, "move_to_archive", archive_one_and_stop)
+        batch.orchestrate_landing_run(spark, lake)
+    arrive(lake, "c")
+    batch.orchestrate_landing_run(spark, lake)
+    assert_loaded_once_and_archived(spark, lake, "a", "b", "c")
+
+    arrive(lake, "next")
+    batch.orchestrate_landing_run(spark, lake)
+    assert bag(lake.processed.read(spark), "log_id") == {"next": 1}

@@ -5,12 +5,13 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from loglake import Lake
 from loglake.audits import files, headers
 from loglake.functions.keys import is_csv_in
-from loglake.session import materialize, scratch_folder, sql_settings
+from loglake.session import frees_scratch, materialize, scratch_folder, sql_settings
 from loglake.sources import csv_logs, scans
 from loglake.sources.csv_logs import (
     NoInputFiles,
@@ -24,7 +25,7 @@ from loglake.sources.manifests import for_each, glob_files
 from loglake.sources.objects import ExportedObjects, StoredObjects
 from loglake.sources.storage import Folder
 from tests.awkward import NAMES, log_file
-from tests.support import HEADER, at, bag, csv_of, files_in, frame, keyed, put
+from tests.support import HEADER, at, bag, csv_of, files_in, frame, keyed, put, stop
 
 # Made up for the test: each line is damaged in its own way.
 DAMAGED_LINES = {
@@ -68,7 +69,17 @@ def test_a_manifest_limits_a_scan_however_long_it_is(spark, lake, monkeypatch, m
     monkeypatch.setattr(scans, "MAX_NAMED_FILES", most_named)
     put(lake.root.path, {f"raw/logs/{name}": csv_of(name) for name in NAMES})
     wanted = list_visible(spark, lake, lake.landing).where(~F.col("object_key").contains("plain"))
-    assert bag(read_listed(lake, lake.landing, wanted), "source_key") == bag(wanted, "object_key")
+    rows = read_listed(lake, wanted)
+    assert bag(rows, "source_key") == bag(wanted, "object_key")
+    assert len(rows.inputFiles()) == wanted.count()
+
+
+def test_a_file_that_changed_since_its_listing_fails_the_read(spark, lake):
+    put(lake.root.path, {"raw/logs/a.csv": csv_of("a")}, modified=at())
+    listed = list_visible(spark, lake, lake.landing)
+    put(lake.root.path, {"raw/logs/a.csv": csv_of("b")}, modified=at(seconds=5))
+    with pytest.raises(Exception, match="changed since its listing"):
+        read_listed(lake, listed).collect()
 
 
 def test_a_large_file_is_split_and_loses_only_its_header(spark, lake):
@@ -200,3 +211,49 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_job_frees_its_own_intermediate_results_and_no_others(spark):
+    folders = {}
+
+    def stored(name, rows):
+        rows = materialize(rows)
+        folders[name] = Folder(rows.inputFiles()[0])
+        return rows
+
+    @frees_scratch
+    def job(given):
+        return stored("step", given.where("id > 0")).where("id < 2")
+
+    assert bag(job(stored("input", spark.range(3))), "id") == {1: 1}
+    assert [name for name, file in folders.items() if file.exists("")] == ["input"]
+
+
+def test_one_set_of_settings_serves_spark_and_the_file_client():
+    # The credentials are made up for the test, and no request is sent.
+    settings = {
+        "fs.s3a.access.key": "id",
+        "fs.s3a.secret.key": "secret",
+        "fs.s3a.endpoint.region": "sa-east-1",
+    }
+    root = Lake("s3a://bucket/lake", settings=settings).root
+    system, path = root.locate("a.csv")
+    assert path == "bucket/lake/a.csv"
+    assert system == fs.S3FileSystem(access_key="id", secret_key="secret", region="sa-east-1")
+    assert settings.items() <= root.spark_options.items()
+
+
+def test_an_object_store_gets_uploads_at_their_final_key(tmp_path, monkeypatch):
+    def failing_source():
+        yield b"half"
+        raise OSError("the source went away")
+
+    (tmp_path / "bucket/_work/uploads").mkdir(parents=True)
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    root = Folder("s3a://bucket", filesystem=store)
+    monkeypatch.setattr(root, "move", stop)
+    root.write("a.csv", [b"whole"])
+    for key in ("a.csv", "b.csv"):
+        with pytest.raises(OSError):
+            root.write(key, failing_source())
+    assert files_in(tmp_path) == {"bucket/a.csv": b"whole"}

@@ -6,16 +6,18 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from loglake.schema import DELIVERED_LOG_SCHEMA
+from loglake.session import sql_settings
 from loglake.sources import tables
 from loglake.streaming.dedupe import stream_dedupe_logs
 from loglake.streaming.error_windows import stream_error_windows, untimely_rows
 from loglake.streaming.failed_logins import stream_failed_logins
 from loglake.streaming.runner import stream_logs
-from loglake.streaming.user_state import stream_user_state
+from loglake.streaming.user_state import stream_user_state, user_state
 from tests.awkward import awkward_logs
-from tests.support import at, bag, log, logs_frame, stop
+from tests.support import at, bag, log, logs_frame, put, stop
 
 Request = namedtuple("Request", DELIVERED_LOG_SCHEMA.names)
 FIVE_MINUTES = timedelta(minutes=5)
@@ -129,3 +131,48 @@ def test_untimely_rows_are_set_aside(spark, lake):
     deliver(spark, lake, [*rows, log(log_id="untimed", timestamp=None), log(user_id=None)])
     assert bag(run(spark, lake, stream_error_windows), "requests") == {1: 2}
     assert set(bag(untimely_rows(lake).read(spark), "log_id")) == {"late", "future", "untimed"}
+
+
+@pytest.mark.parametrize(("job", "rows"), [(stream_dedupe_logs, 11), (stream_failed_logins, 2)])
+def test_a_wildly_wrong_clock_does_not_stop_a_stream(spark, lake, job, rows):
+    refusals = [log(log_id=str(number), action="login", status_code=401) for number in range(5)]
+    deliver(spark, lake, refusals[:1])
+    run(spark, lake, job)
+    years = F.explode(F.array(*[F.lit(year).cast("timestamp") for year in ("86400", "-0300")]))
+    for _ in range(2):
+        wrong = logs_frame(spark, refusals).withColumn("timestamp", years).coalesce(1)
+        with sql_settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+            wrong.write.mode("append").parquet(lake.root.uri("inbox"))
+    assert run(spark, lake, job).count() == rows
+
+
+def test_a_batch_opens_only_the_memory_of_its_own_days(spark, lake):
+    deliver(spark, lake, [log(), log(timestamp=None)])
+    run(spark, lake, stream_dedupe_logs)
+    trap = "processed/distinct_logs_seen/event_day=2020-02-02/trap.parquet"
+    put(lake.root.path, {trap: "not Parquet"})
+    deliver(spark, lake, [log(), log(timestamp=None), log(timestamp=at(days=-9000))])
+    assert run(spark, lake, stream_dedupe_logs).count() == 3
+
+
+def test_a_new_checkpoint_skips_no_batch(spark, lake):
+    deliver(spark, lake, [log()])
+    run(spark, lake, stream_error_windows)
+    for folder in ("inbox", "_work/streams"):
+        lake.root.move(folder, f"earlier/{folder}")
+    deliver(spark, lake, [log()])
+    assert bag(run(spark, lake, stream_error_windows), "requests") == {2: 2}
+
+
+def test_a_batch_leaves_the_files_of_dormant_users_alone(spark, lake):
+    def files():
+        return set(bag(user_state(lake).read_with_files(spark), tables.FILE))
+
+    users = [f"user {7919 * number % 800}" for number in range(800)]
+    deliver(spark, lake, [log(user_id=u, timestamp=at(hours=n)) for n, u in enumerate(users)])
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run(spark, lake, stream_user_state)
+    before = files()
+    deliver(spark, lake, [log(user_id=user, timestamp=at(days=99)) for user in users[-50:]])
+    assert bag(run(spark, lake, stream_user_state), "requests") == {1: 750, 2: 50}
+    assert len(before) == 8 and len(before - files()) == 1

@@ -1,15 +1,30 @@
+import hashlib
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from loglake.plans.batch import orchestrate_landing_run
-from loglake.plans.loading import append_logs
-from loglake.plans.maintenance import compact_processed_table, compact_table, expire_old_logs
+from loglake.operators.cleaning import clean_logs
+from loglake.plans.batch import orchestrate_landing_run, process_logs, write_partitioned
+from loglake.plans.loading import adopt_logs
+from loglake.plans.maintenance import (
+    compact_processed_table,
+    compact_table,
+    expire_old_logs,
+    reclaimable_space,
+)
+from loglake.plans.quarantine import quarantine_malformed_rows
 from loglake.plans.recovery import plan_recovery
-from loglake.plans.replay import backfill_event_days, reload_archived_files, replay_archive
+from loglake.plans.replay import (
+    backfill_event_days,
+    reload_archived_files,
+    replay_archive,
+    unrestorable_deliveries,
+)
 from loglake.plans.summary import add_to_daily_summary, refresh_daily_summary
 from loglake.plans.upsert import merge_logs, rows_without_id, upsert_logs
+from loglake.schema import CLEAN_COLUMNS
+from loglake.session import sql_settings
 from loglake.sources.csv_logs import NoInputFiles
 from loglake.sources.tables import Change
 from tests.support import HEADER, at, bag, csv_of, files_in, frame, keyed, log, logs_frame, put
@@ -32,7 +47,7 @@ def test_replay_restores_the_history_that_runs_replaced(spark, lake):
 
 
 def test_replay_of_an_empty_archive_keeps_the_table(spark, lake):
-    append_logs(logs_frame(spark, [log()]), lake)
+    adopt_logs(logs_frame(spark, [log()]), lake)
     with pytest.raises(NoInputFiles):
         replay_archive(spark, lake)
     assert lake.processed.read(spark).count() == 1
@@ -41,7 +56,7 @@ def test_replay_of_an_empty_archive_keeps_the_table(spark, lake):
 def test_backfill_replaces_only_its_range(spark, lake):
     times = {"before": at(days=1, microseconds=-1), "inside": at(days=1), "after": at(days=2)}
     stored = [log(log_id=name, timestamp=time) for name, time in {**times, "untimed": None}.items()]
-    append_logs(logs_frame(spark, stored), lake)
+    adopt_logs(logs_frame(spark, stored), lake)
     archived = {"a.csv": csv_of("new", "new", day=2), "x/b.csv": csv_of("outside", day=3)}
     put(f"{lake.root.path}/archive/logs", archived)
     for _ in range(2):
@@ -58,7 +73,7 @@ def test_reloading_touches_only_files_that_the_archive_can_replace(spark, lake):
         for name, days in loads.items()
         for day in days
     ]
-    append_logs(logs_frame(spark, stored), lake)
+    adopt_logs(logs_frame(spark, stored), lake)
     archived = ["twice", "fine", "reused", "unread"]
     put(lake.root.path, {f"archive/logs/{name}.csv": csv_of(name) for name in archived}, at(days=5))
     keys = [(f"archive/logs/{name}.csv",) for name in ("twice", "gone", "reused", "unread")]
@@ -79,6 +94,7 @@ def test_reloading_touches_only_files_that_the_archive_can_replace(spark, lake):
 def test_reloading_refuses_a_table_that_does_not_know_its_files(spark, lake):
     put(lake.root.path, {"raw/logs/a.csv": csv_of("a")})
     files = orchestrate_landing_run(spark, lake).select(F.col("archive_key").alias("object_key"))
+    write_partitioned(lake.processed.read(spark).select(*CLEAN_COLUMNS), lake)
     with pytest.raises(ValueError):
         reload_archived_files(files, lake)
 
@@ -108,7 +124,7 @@ def test_upsert_corrects_rows_and_can_be_repeated(spark, lake):
 def test_compaction_changes_files_but_no_row(spark, lake):
     for run in range(3):
         rows = [log(status_code=status, landed_at=at(days=run)) for status in (200, 200, None)]
-        append_logs(logs_frame(spark, rows + [log(status_code=404)] * (run == 0)), lake)
+        adopt_logs(logs_frame(spark, rows + [log(status_code=404)] * (run == 0)), lake)
     rows, loads = bag(lake.processed.read(spark)), bag(lake.loads.read(spark))
     report = compact_processed_table(spark, lake)
     assert keyed(report, "status_code", "row_count", "files_before", "files_after") == {
@@ -145,7 +161,7 @@ def test_expiry_falls_back_on_the_arrival_time(spark, lake):
         log(log_id="landed early", timestamp=None, landed_at=at(days=-1)),
         log(log_id="landed late", timestamp=None, status_code=None),
     ]
-    append_logs(logs_frame(spark, rows), lake)
+    adopt_logs(logs_frame(spark, rows), lake)
     report = expire_old_logs(spark, lake, date(2024, 1, 1))
     assert keyed(report, "status_code", "rows_deleted", "rows_kept", "oldest_kept") == {
         404: (1, 0, None),
@@ -167,3 +183,51 @@ def test_the_summary_counts_each_delivery_once(spark, lake):
             (date(2024, 1, 1), "view", 2, 1, added): 1,
             (None, None, 2, 0, added): 1,
         }
+
+
+def test_replay_and_backfill_warn_of_what_the_archive_lacks(spark, lake, caplog):
+    loads = [("reused", 1), ("reused", 2), ("gone", 1), ("fine", 1)]
+    stored = [log(source_key=f"raw/logs/{name}.csv", landed_at=at(days=day)) for name, day in loads]
+    adopt_logs(logs_frame(spark, stored), lake)
+    backfill_event_days(spark, lake, date(2024, 1, 2), date(2024, 1, 3))
+    assert "no archive" in caplog.text and "lacks 4 loaded file(s)" in caplog.text
+
+    put(f"{lake.root.path}/archive/logs", {"reused.csv": csv_of("a"), "fine.csv": csv_of("b")})
+    assert set(bag(unrestorable_deliveries(spark, lake))) == {
+        ("raw/logs/reused.csv", at(days=1), 1, "name_reused"),
+        ("raw/logs/gone.csv", at(days=1), 1, "not_archived"),
+    }
+    replay_archive(spark, lake)
+    assert "lacks 2 loaded file(s) with 2 row(s)" in caplog.text
+
+
+def test_a_small_merge_rewrites_one_file_and_keeps_its_exact_arrival_time(spark, lake):
+    numbered = {"log_id": F.md5(F.col("n").cast("string")), "timestamp": F.timestamp_seconds("n")}
+    rows = logs_frame(spark, [log()]).withColumn("n", F.expr("explode(sequence(0, 40000))"))
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_partitioned(clean_logs(rows.withColumns(numbered)), lake)
+    before, landed_at = data_files(lake, lake.processed), at(days=1, microseconds=123_456)
+    put(lake.root.path, {"raw/logs/a.csv": csv_of(hashlib.md5(b"7").hexdigest())}, landed_at)
+
+    changed = upsert_logs(spark, lake).where("change_kind != 'unchanged'")
+    assert bag(changed, "landed_at", "change_kind") == {(landed_at, "updated"): 1}
+    (replaced,) = before.keys() - data_files(lake, lake.processed).keys()
+    assert len(before) == 8
+    set_aside = keyed(reclaimable_space(spark, lake), "folder", "files", "size_bytes")
+    assert set_aside["_work/retired/"] == (1, len(before[replaced]))
+
+
+def write_without_lineage(spark, lake):
+    cleaned = clean_logs(logs_frame(spark, [log(timestamp=None)]))
+    write_partitioned(cleaned.select(*CLEAN_COLUMNS), lake)
+
+
+@pytest.mark.parametrize(
+    "writer",
+    [process_logs, orchestrate_landing_run, quarantine_malformed_rows, write_without_lineage],
+)
+def test_untimed_rows_expire_whoever_wrote_them(spark, lake, writer):
+    put(lake.root.path, {"raw/logs/a.csv": f"{HEADER}\nuntimed,,ann,view,200"}, at())
+    writer(spark, lake)
+    report = expire_old_logs(spark, lake, date(9000, 1, 1))
+    assert bag(report, "rows_deleted", "rows_kept") == {(1, 0): 1}

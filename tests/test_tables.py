@@ -139,35 +139,63 @@ def test_only_files_with_leaving_rows_are_rewritten_and_they_are_kept(spark, lak
     assert list(files_in(lake.root.path, "_work/retired").values()) == [replaced]
 
 
-def test_a_hot_partition_is_written_by_several_tasks(spark, lake):
-    table = lake.table("skewed", "id bigint, part int", partition_by="part")
+def rows_per_file(spark, table, rows, layout, partitions) -> dict:
+    small_files = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    }
+    with sql_settings(spark, small_files), Change(spark, table) as change:
+        change.overwrite(table, rows, layout)
+    return bag(table.read_with_files(spark), "part", FILE)
+
+
+@pytest.mark.parametrize("partitions", [16, 2001])
+@pytest.mark.parametrize("layout", [tables.in_ranges, tables.in_one_pass])
+def test_a_hot_partition_is_written_evenly_by_several_tasks(spark, lake, layout, partitions):
+    table = lake.table("skewed", "id bigint, part int", partition_by="part", sort_by="id")
     part = F.when(F.col("id") < 10, 1).otherwise(0).alias("part")
     rows = spark.range(200_000, numPartitions=8).select(F.xxhash64("id").alias("id"), part)
-    with sql_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
-        with Change(spark, table) as change:
-            change.overwrite(table, rows)
-    files = bag(table.read_with_files(spark).select("part", FILE).distinct(), "part")
-    assert files[0] >= 4 and files[1] == 1
+    files = rows_per_file(spark, table, rows, layout, partitions)
+    per_part = Counter(part for part, _ in files)
+    assert per_part[0] >= 4 and per_part[1] == 1
+    assert max(files.values()) <= 200_000 / 4
 
 
-def test_a_history_written_by_day_keeps_each_day_in_few_files(spark, lake):
+def test_a_written_history_keeps_each_day_in_few_files(spark, lake):
     table = lake.table("history", "time timestamp, part int", partition_by="part", sort_by="time")
     time = F.timestamp_seconds(F.pmod(F.xxhash64("id"), 40 * 86_400)).alias("time")
     rows = spark.range(200_000, numPartitions=8).select(time, F.lit(0).alias("part"))
-    small_files = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
-    }
+    before = rows_per_file(spark, table, rows, tables.in_ranges, partitions=16)
+    with Change(spark, table) as change:
+        change.replace_where(table, F.unix_seconds("time") < 86_400, None)
+    after = bag(table.read_with_files(spark), "part", FILE)
+    assert len(before) >= 5 and len(before.keys() - after.keys()) == 1
 
-    def share_of_files_with_first_day(write) -> float:
-        with sql_settings(spark, small_files), Change(spark, table) as change:
-            write(change, table, rows)
-        stored = table.read_with_files(spark)
-        first_day = stored.where(F.unix_seconds("time") < 86_400)
-        return len(bag(first_day, FILE)) / len(bag(stored, FILE))
 
-    assert share_of_files_with_first_day(Change.overwrite) == 1
-    assert share_of_files_with_first_day(Change.overwrite_by_day) <= 0.5
+@pytest.mark.parametrize("notes_written", [0, 1, 2])
+def test_of_two_commits_at_one_instant_at_most_one_wins(spark, table, monkeypatch, notes_written):
+    changes = [Change(spark, table).__enter__() for _ in range(2)]
+    for change in changes:
+        change.append(table, frame(spark, NEW, SCHEMA))
+    write_note, written, refused = table.root.write_note, [], []
+
+    def commit(change):
+        try:
+            change.__exit__(None, None, None)
+        except ConcurrentChange:
+            refused.append(change)
+
+    def interrupted(key, content):
+        written.append(key)
+        if len(written) == notes_written + 1:
+            commit(changes[1])
+        write_note(key, content)
+
+    monkeypatch.setattr(table.root, "write_note", interrupted)
+    commit(changes[0])
+    assert len(refused) == 1
+    assert as_others_see_it(spark, table) == Counter(OLD + NEW)
 
 
 def test_timestamps_are_stored_with_statistics(spark, lake):
