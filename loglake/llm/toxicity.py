@@ -74,10 +74,10 @@ def train_toxicity_model(
     sample = balanced_sample(labelled, max_examples).withColumnRenamed("item", "id")
     examples = materialize(
         texts.join(F.broadcast(sample), "id")
-        .groupBy("id", "label", "weight", "draw")
+        .groupBy("id", "label", "weight")
         .agg(F.min("text").alias("text"))
         .groupBy("text", "label", "weight")
-        .agg(F.min("id").alias("id"), F.min("draw").alias("draw"))
+        .agg(F.min("id").alias("id"), F.xxhash64("text", "label").alias("tiebreak"))
     )
     terms = _telling_terms(examples, max_terms, min_lift)
     idf = _inverse_frequencies(texts, terms)
@@ -94,7 +94,7 @@ def train_toxicity_model(
     # Examples with the same main term lie side by side, which keeps the blocks' maxima tight.
     main_term = F.array_max(F.arrays_zip("weights", "terms"))
     vectors = vectors.withColumns({"main": main_term["terms"], "peak": -main_term["weights"]})
-    order = [(name, "ascending") for name in ("main", "peak", "draw")]
+    order = [(name, "ascending") for name in ("main", "peak", "tiebreak")]
     table = vectors.drop("text").toArrow().sort_by(order)
     own_terms, own_weights = (table[name].combine_chunks() for name in ("terms", "weights"))
     owners = own_terms.value_parent_indices().to_numpy()
