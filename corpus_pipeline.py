@@ -19,9 +19,14 @@ from loglake.sources.datasets import read_dataset
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a language model, learned from ``lang``, rejects; that includes null texts."""
-    packed = docs.select(F.struct("*").alias("row"), "text")
-    judged = identify_languages(packed, train_language_model(docs))
+    """Drop what a language model rejects; that includes null texts.
+
+    It learns from the documents' own ``lang``, or from the corpus folder's if they have none.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        model = train_language_model(read_dataset(spark, sf_dir, "documents"))
+    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     return judged.where(~F.col("rejected")).select("row.*")
 
 
