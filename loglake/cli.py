@@ -18,8 +18,12 @@ from loglake.operators import reports as operators
 from loglake.plans import (
     archiving,
     batch,
+    bundles,
+    documents,
+    erasure,
     landing,
     maintenance,
+    mirror,
     partitions,
     quarantine,
     recovery,
@@ -28,6 +32,7 @@ from loglake.plans import (
     upsert,
 )
 from loglake.sources import csv_logs
+from loglake.sources.storage import Folder
 from loglake.streaming import dedupe, error_windows, failed_logins, ingest, user_state
 from loglake.streaming.runner import stream_logs
 
@@ -48,9 +53,16 @@ _LAKE_JOBS = [
     recovery.recover_lake_state,
     replay.replay_archive,
     replay.backfill_event_days,
+    replay.unrestorable_deliveries,
     upsert.upsert_logs,
     maintenance.compact_processed_table,
     maintenance.expire_old_logs,
+    maintenance.reclaimable_space,
+    erasure.erase_users,
+    mirror.mirror_lake,
+    bundles.bundle_archive,
+    bundles.restore_bundles,
+    documents.export_user_documents,
     summary.refresh_daily_summary,
     partitions.describe_partitions,
     partitions.read_status_partitions,
@@ -65,6 +77,10 @@ _STREAM_JOBS = [
 # A job's parameter of one of these names becomes an option, required if it has no default.
 _OPTIONS = {
     "lake": {"type": Lake, "metavar": "URI", "help": "the root of the lake"},
+    "mirror": {"type": Lake, "metavar": "URI", "help": "the root of the lake's copy"},
+    "folder": {"type": Folder, "metavar": "URI", "help": "where to put the restored files"},
+    "user_ids": {"nargs": "+", "metavar": "ID", "help": "the users to erase"},
+    "page_rows": {"type": int, "help": "the most requests in one document"},
     "data_dir": {"metavar": "URI", "help": "the folder of an exported lake"},
     "logs": {"metavar": "URI", "help": "the folder in which Parquet files of log rows arrive"},
     "source_pattern": {"metavar": "GLOB", "help": "the files to upload"},
