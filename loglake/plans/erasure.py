@@ -90,7 +90,7 @@ def _erase_rows(files: DataFrame, lake: Lake, names: frozenset[str]) -> DataFram
     def scan(keys: Sequence[str]) -> DataFrame:
         if not keys:
             return no_rows(spark, f"{_SEARCHED}, object_key string")
-        reader = spark.read.format("parquet").schema(_SEARCHED).option("recursiveFileLookup", True)
+        reader = spark.read.format("parquet").schema(_SEARCHED)
         return load_named(reader, root, keys).withColumn("object_key", scanned_key(root))
 
     def names_user(column: str) -> Column:

@@ -74,11 +74,14 @@ def scan_files(scan: Callable[[Sequence[str]], DataFrame], files: DataFrame) ->
 
 
 def load_named(reader: DataFrameReader, root: Folder, keys: Sequence[str]) -> DataFrame:
-    """Have a reader open files by their literal names, whatever characters those hold."""
+    """Have a reader open files by their literal names, whatever characters those hold.
+
+    The files get no partition columns.
+    """
     # Spark's own file streams do the same. As a glob, even an escaped name costs a listing of its
-    # folder, and cannot have a colon.
-    literal = reader.options(**root.spark_options).option("__globPaths__", "false")
-    return literal.load([root.uri(key) for key in keys])
+    # folder, and cannot have a colon. Without the recursive lookup, rows would come several times.
+    literal = {"__globPaths__": "false", "recursiveFileLookup": "true"}
+    return reader.options(**{**root.spark_options, **literal}).load([*map(root.uri, keys)])
 
 
 def source_keys(files: DataFrame, *carried: str) -> DataFrame:

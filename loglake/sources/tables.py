@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from loglake.operators.joins import match_keys
 from loglake.session import is_empty, no_rows, shuffle_tasks, sql_settings
 from loglake.sources.manifests import for_each, list_files, map_files
-from loglake.sources.scans import load_named, scan_files, scanned_key
+from loglake.sources.scans import scan_files, scanned_key
 from loglake.sources.storage import WORK_PREFIX, Folder
 
 # The column in which Table.read_with_files tells each row's file.
@@ -100,7 +100,7 @@ class Table:
         if keys:
             reader = spark.read.format(self.format).schema(self.schema).options(**self.options)
             reader = reader.option("basePath", self.root.uri(folder))
-            rows, file = load_named(reader, self.root, keys), scanned_key(self.root)
+            rows, file = reader.load([*map(self.root.read_path, keys)]), scanned_key(self.root)
         else:
             rows, file = no_rows(spark, self.schema), F.lit("")
         # Dropping the column later would not do: Spark would still produce all file metadata.

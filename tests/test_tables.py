@@ -205,3 +205,13 @@ def test_timestamps_are_stored_with_statistics(spark, lake):
     (key,) = bag(table.read_with_files(spark), FILE)
     statistics = pq.read_metadata(f"{lake.root.path}/{key}").row_group(0).column(0).statistics
     assert (statistics.min, statistics.max) == (at(), at(days=1))
+
+
+@pytest.mark.parametrize("partition_by", ["part", None])
+def test_each_named_file_is_read_once(spark, lake, partition_by):
+    table = lake.table("numbers", SCHEMA, partition_by)
+    for rows in (OLD, NEW):
+        with Change(spark, table) as change:
+            change.append(table, frame(spark, rows, SCHEMA))
+    files = table.read_with_files(spark).select(FILE).distinct()
+    assert bag(table.read_files(files).drop(FILE)) == Counter(OLD + NEW)
