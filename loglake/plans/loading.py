@@ -12,7 +12,17 @@ from loglake.operators.cleaning import clean_logs
 from loglake.schema import DELIVERY_COLUMNS
 from loglake.session import is_empty, materialize
 from loglake.sources.csv_logs import keep_listed, read_listed
-from loglake.sources.tables import Change, ConcurrentChange, in_one_pass, in_ranges
+from loglake.sources.tables import (
+    Change,
+    ConcurrentChange,
+    Layout,
+    as_partitioned,
+    in_one_pass,
+    in_ranges,
+)
+
+# Input files of this mean size give each task enough rows to write sizeable files of its own.
+LARGE_FILE_BYTES = 16 << 20
 
 
 def deliveries(files: DataFrame) -> DataFrame:
@@ -62,12 +72,18 @@ def count_loads(written: DataFrame, expected: DataFrame | None = None) -> DataFr
 
 def replace_with_files(change: Change, lake: Lake, logs: DataFrame, files: DataFrame) -> None:
     """Make the rows of a manifest's files the whole table, and those files its whole record."""
-    change.overwrite(lake.processed, clean_logs(logs), in_one_pass)
+    change.overwrite(lake.processed, clean_logs(logs), _layout_for(files))
     # Counting in the Parquet just written saves parsing the input a second time.
     loads = count_loads(change.staged(lake.processed), deliveries(files))
     change.overwrite(lake.loads, loads, in_one_pass)
 
 
+def _layout_for(files: DataFrame) -> Layout:
+    """Rows of large files are written without a shuffle. Those of small ones are gathered first."""
+    mean_bytes = files.select(F.avg("size_bytes")).first()[0] or 0
+    return as_partitioned if mean_bytes >= LARGE_FILE_BYTES else in_one_pass
+
+
 def adopt_logs(logs: DataFrame, lake: Lake) -> None:
     """Clean and append rows that were loaded elsewhere, so that their files count as loaded."""
     spark = logs.sparkSession
@@ -109,7 +125,7 @@ class Loader:
         with Change(logs.sparkSession, table) as change:
             if change.version != self._version:
                 raise ConcurrentChange("Another job may have already loaded some of these files.")
-            change.append(table, clean_logs(logs))
+            change.append(table, clean_logs(logs), _layout_for(self._waiting()))
             counts = change.staged(table).groupBy("source_key").agg(F.count("*").alias("added"))
             counted = materialize(self.files.join(counts, "source_key", "left"))
             loads = counted.dropna(subset="added").withColumn("rows_written", F.col("added"))
