@@ -53,7 +53,7 @@ def find_contamination(
     matter only in telling names, and each item is also sought in lower case.
 
     Matched windows at the same offset form a passage. Its consistency is 1 if each original value
-    has one replacement and the other way round, and falls with each conflict. Passages below
+    has one replacement and vice versa, and falls with each conflict. Passages below
     ``min_consistency`` ask a different question and do not count. An item is found if the others
     cover ``enough_tokens`` of it, or the share ``min_coverage`` of a shorter one.
 
