@@ -1,21 +1,28 @@
 """Turn pairs of conversations into preference examples: one prompt and two masked completions."""
 
+import base64
 import os
+import re
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from loglake.llm.columns import text_or_empty
 from loglake.operators.joins import broadcast_if_small, join_per_key
 from loglake.operators.ordering import with_totals_before
 from loglake.session import is_empty, materialize
 
+# How byte-level vocabularies of the GPT-2 kind cut a text before merging its bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# The tokenizer is slow, or fails, on enormous runs. Cuts before a space change no token.
+_STRETCH = re.compile(r".{1,20000}\Z|.{1,20000}(?= \S)|.{1,20000}", re.DOTALL)
 _SIDES = ("chosen", "rejected")
 _PAIRS_PER_STEP = 256
 _EXAMPLE = (
@@ -28,7 +35,8 @@ _EXAMPLE = (
 class ChatTemplate(NamedTuple):
     """A turn is ``start``, the role, a line break, the text, ``end`` and a line break.
 
-    A marker that the tokenizer lacks gets the next free id. Only ``trained_role`` is learned from.
+    The markers get the two ids after the end-of-text token, which follows the vocabulary's last.
+    Only ``trained_role`` is learned from.
     """
 
     start: str = "<|im_start|>"
@@ -41,6 +49,7 @@ def format_preferences(
     chosen: DataFrame,
     rejected: DataFrame,
     tokenizer_file: str | os.PathLike | None = None,
+    split_pattern: str = SPLIT_PATTERN,
     template: ChatTemplate = ChatTemplate(),
     turns_per_row: int = 256,
 ) -> DataFrame:
@@ -60,16 +69,17 @@ def format_preferences(
     differently. Repeated rows count once. A null text is empty, and a null role is the template's
     ``missing_role``. Turns without a ``conv_id`` belong to no pair. Other columns are ignored.
 
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library; the default is
-    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. Executors need no copy of it.
+    ``tokenizer_file`` is a ``tiktoken`` rank file, of which executors need no copy. The default is
+    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    vocabulary = path.read_text(encoding="utf-8")
+    path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    entries = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     fields = StructType.fromDDL(_EXAMPLE)
     example_type = to_arrow_type(fields)
 
     def render(prompts: pa.Array, *completions: pa.Array) -> pa.Array:
-        renderer = _Renderer(Tokenizer.from_str(vocabulary), template)
+        renderer = _Renderer(ranks, split_pattern, template)
         parts = [pa.array([], example_type)]
         for first in range(0, len(prompts), _PAIRS_PER_STEP):
             step = [c.slice(first, _PAIRS_PER_STEP).to_pylist() for c in (prompts, *completions)]
@@ -134,13 +144,12 @@ def _with_pieces(turns: DataFrame, turns_per_row: int) -> DataFrame:
 
 
 class _Renderer:
-    def __init__(self, tokenizer: Tokenizer, template: ChatTemplate):
-        tokenizer.add_special_tokens([template.start, template.end])
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer, self._template = tokenizer, template
-        self._start, self._end = map(tokenizer.token_to_id, (template.start, template.end))
+    def __init__(self, ranks: dict[bytes, int], split_pattern: str, template: ChatTemplate):
+        self._tokenizer = tiktoken.Encoding(
+            "chat", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._template = template
+        self._start, self._end = self._tokenizer.n_vocab + 1, self._tokenizer.n_vocab + 2
         self._line_break = self._encode("\n")
 
     def example(self, prompt: list[dict], chosen: list[dict], rejected: list[dict]) -> dict:
@@ -150,7 +159,10 @@ class _Renderer:
         return example
 
     def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        ids = []
+        for stretch in _STRETCH.findall(text):
+            ids += self._tokenizer.encode_ordinary(stretch)
+        return ids
 
     def _render(self, turns: list[dict]) -> tuple[str, list[int], list[bool]]:
         lines, ids, mask = [], [], []

@@ -62,14 +62,14 @@ def test_pairs_without_two_replies_are_marked_not_dropped(spark):
     assert examples(spark, [], []) == []
 
 
-def test_nulls_ties_repeats_and_a_very_long_turn(spark):
-    long = "word " * 100_000
+def test_nulls_ties_repeats_and_a_very_long_turn(spark, decode):
+    long = "word " * 100_000 + " " * 1_200_000 + "z" * 300_000
     chosen = [(1, None, "assistant", long), (1, 0, "user", "b"), (1, 0, "user", "a")]
     chosen += [(1, 0, "user", "a"), (1, 1, None, None), (None, 0, "user", "lost")]
     (row,) = examples(spark, chosen, [(1, 0, "user", "a"), (1, 1, "assistant", "")])
     assert row.prompt == rendered([("user", "a")])
     assert row.chosen == rendered([("user", "b"), ("unknown", ""), ("assistant", long)])
-    assert row.usable
+    assert row.usable and decode(row.chosen_ids) == row.chosen
 
 
 def test_the_pieces_of_long_pairs_add_up_to_the_whole(spark):
