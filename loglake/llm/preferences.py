@@ -3,6 +3,7 @@
 import base64
 import os
 import re
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,8 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from loglake.llm.columns import text_or_empty
-from loglake.operators.joins import broadcast_if_small, join_per_key
+from loglake.operators.joins import broadcast_if_small
 from loglake.operators.ordering import with_totals_before
+from loglake.operators.skew import lookup_join
 from loglake.session import is_empty, materialize
 
 # How byte-level vocabularies of the GPT-2 kind cut a text before merging its bytes.
@@ -45,15 +47,23 @@ class ChatTemplate(NamedTuple):
     missing_role: str = "unknown"
 
 
-def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
+def format_preferences(chosen: DataFrame, rejected: DataFrame, **options) -> DataFrame:
+    """Like :func:`format_sided_turns`, where each side has a table of its own and no ``side``."""
+    one, other = (
+        turns.select("conv_id", "turn", "role", "text", F.lit(side).alias("side"))
+        for turns, side in zip((chosen, rejected), _SIDES)
+    )
+    return format_sided_turns(one.union(other), **options)
+
+
+def format_sided_turns(
+    turns: DataFrame,
     tokenizer_file: str | os.PathLike | None = None,
     split_pattern: str = SPLIT_PATTERN,
     template: ChatTemplate = ChatTemplate(),
     turns_per_row: int = 256,
 ) -> DataFrame:
-    """Pair two tables of turns (``conv_id``, ``turn``, ``role``, ``text``) by their ``conv_id``.
+    """Pair the two sides of each ``conv_id``, from ``side``, ``turn``, ``role`` and ``text``.
 
     The longest run of turns with which both conversations begin, ``prompt_turns`` long, is rendered
     once as ``prompt``. What follows on each side is ``chosen`` and ``rejected``. All three also
@@ -63,11 +73,13 @@ def format_preferences(
 
     A pair with more than ``turns_per_row`` turns goes on in further rows, numbered by ``piece``.
     Each of its columns is then the concatenation of the pieces', so nothing is cut off, and no
-    task has to hold a whole conversation.
+    task has to hold a whole conversation. The turns of shorter pairs are shuffled once, and not at
+    all if they are already partitioned by ``conv_id``.
 
     Turns go by ``turn`` with null last, then by role and text; the sides may number them
     differently. Repeated rows count once. A null text is empty, and a null role is the template's
-    ``missing_role``. Turns without a ``conv_id`` belong to no pair. Other columns are ignored.
+    ``missing_role``. Turns without a ``conv_id``, or whose ``side`` is neither ``chosen`` nor
+    ``rejected``, belong to no pair. Other columns are ignored.
 
     ``tokenizer_file`` is a ``tiktoken`` rank file, of which executors need no copy. The default is
     ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
@@ -86,9 +98,7 @@ def format_preferences(
             parts.append(pa.array(list(map(renderer.example, *step)), example_type))
         return pa.concat_arrays(parts)
 
-    turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    sides = [F.sort_array(F.collect_set(_on(side, "turn")))["said"].alias(side) for side in _SIDES]
-    pieces = _with_pieces(turns, turns_per_row).groupBy("conv_id", "piece", "parted").agg(*sides)
+    pieces = _pieces(_sortable(turns, template), turns_per_row)
     agrees = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other) & ~F.col("parted"))
     shared = (F.array_position(F.array_append(agrees, False), False) - 1).cast("int")
     tails = [F.slice(side, shared + 1, F.size(side)) for side in _SIDES]
@@ -101,28 +111,33 @@ def format_preferences(
     )
 
 
-def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
+def _sortable(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """Each ``turn`` as one struct that sorts in the order of its conversation."""
     said = F.struct(
         text_or_empty(F.coalesce("role", F.lit(template.missing_role))).alias("role"),
         text_or_empty("text").alias("text"),
     )
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", said.alias("said"))
-    known = conversations.where(F.col("conv_id").isNotNull())
-    return known.select("conv_id", F.lit(side).alias("side"), turn.alias("turn"))
+    paired = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*_SIDES))
+    return paired.select("conv_id", "side", turn.alias("turn"))
 
 
 def _on(side: str, column: str) -> Column:
     return F.when(F.col("side") == side, F.col(column))
 
 
-def _with_pieces(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """Add each turn's ``piece``, and whether the two sides have ``parted`` in an earlier piece."""
+def _gather(turns: DataFrame, piece: Column, parted: Column) -> DataFrame:
+    sides = [F.sort_array(F.collect_set(_on(side, "turn")))["said"].alias(side) for side in _SIDES]
+    return turns.groupBy("conv_id", piece.alias("piece"), parted.alias("parted")).agg(*sides)
+
+
+def _pieces(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Both sides' turns in each ``piece``, and whether they have ``parted`` in an earlier one."""
     sizes = turns.groupBy("conv_id").agg(*[F.count(_on(s, "side")).alias(s) for s in _SIDES])
     long_ids = materialize(sizes.where(F.greatest(*_SIDES) > turns_per_row).select("conv_id"))
-    in_one_piece = {"piece": F.lit(0).cast("long"), "parted": F.lit(False)}
+    in_one_piece = partial(_gather, piece=F.lit(0).cast("long"), parted=F.lit(False))
     if is_empty(long_ids):
-        return turns.withColumns(in_one_piece)
+        return in_one_piece(turns)
 
     long_ids = broadcast_if_small(long_ids)
     long = turns.join(long_ids, "conv_id", "left_semi").distinct()
@@ -130,17 +145,16 @@ def _with_pieces(turns: DataFrame, turns_per_row: int) -> DataFrame:
         with_totals_before(long, ["conv_id", "side"], ["turn"], {"place": F.lit(1)})
     )
     piece = F.floor(F.col("place") / turns_per_row)
-    partings = (
-        placed.groupBy("conv_id", "place", "turn.said")
+    partings = materialize(
+        placed.groupBy("conv_id", "place", "turn.said.role", F.sha2("turn.said.text", 256))
         .count()
         .where(F.col("count") < len(_SIDES))
         .groupBy("conv_id")
         .agg(F.min(piece).alias("parting"))
     )
-    cut = join_per_key(placed, partings, ["conv_id"], "left").select(
-        *turns.columns, piece, F.coalesce(piece > F.col("parting"), F.lit(False))
-    )
-    return turns.join(long_ids, "conv_id", "left_anti").withColumns(in_one_piece).union(cut)
+    parted = F.coalesce(piece > F.col("parting"), F.lit(False))
+    cut = _gather(lookup_join(placed, partings, ["conv_id"], "left"), piece, parted)
+    return in_one_piece(turns.join(long_ids, "conv_id", "left_anti")).union(cut)
 
 
 class _Renderer:

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer
 
-from loglake.llm.preferences import format_preferences
+from loglake.llm.preferences import format_preferences, format_sided_turns
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame
+from tests.support import final_plan, frame
 
 START, END = 50257, 50258
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -85,3 +85,16 @@ def test_the_pieces_of_long_pairs_add_up_to_the_whole(spark):
         assert sum(piece.prompt_turns for piece in own) == whole.prompt_turns
         for column in ("prompt", "chosen", "rejected", "chosen_ids", "rejected_mask"):
             assert [item for piece in own for item in piece[column]] == list(whole[column])
+
+
+def test_one_table_that_is_partitioned_by_conversation_is_not_shuffled_again(spark):
+    sides = {
+        "chosen": numbered(1, [*OPENING, ("assistant", "4")]),
+        "rejected": numbered(1, [*OPENING, ("assistant", "5")]),
+        "draft": numbered(2, OPENING),
+        None: numbered(1, [("user", "stray")]),
+    }
+    rows = [(*turn, side) for side, turns in sides.items() for turn in turns]
+    pairs = format_sided_turns(frame(spark, rows, f"{SCHEMA}, side string").repartition("conv_id"))
+    assert pairs.collect() == examples(spark, sides["chosen"], sides["rejected"])
+    assert final_plan(pairs).count("Exchange") == 1
