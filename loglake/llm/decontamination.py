@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.llm.columns import attach, let, positions, unused_name
+from loglake.llm.screening import keep_known_hashes
 from loglake.operators.joins import broadcast_if_small
 from loglake.session import frees_scratch, materialize
 
@@ -174,14 +175,14 @@ def _findings(
     """One row per contaminated text, by its ``digest``."""
     sought = materialize(_item_windows(benchmark, window, min_plain_words))
     widths = sought.select(F.collect_set(F.size("shapes"))).first()[0] or [window]
-    hashes = broadcast_if_small(materialize(sought.select("hash").distinct()))
+    hashes = materialize(sought.select("hash").distinct())
 
     # All texts are screened by bare hashes. Only hits are looked at closely, once for all copies.
     texts = texts.withColumn("digest", F.md5("text"))
     start = F.floor(F.col("index") / len(widths)).cast("int")
+    windows = texts.select("digest", F.posexplode(_window_hashes(widths)).alias("index", "hash"))
     hits = materialize(
-        texts.select("digest", F.posexplode(_window_hashes(widths)).alias("index", "hash"))
-        .join(hashes, "hash", "left_semi")
+        keep_known_hashes(windows, hashes)
         .groupBy("digest")
         .agg(F.collect_set(start).alias("starts"))
     )

@@ -36,13 +36,17 @@ def benchmark(spark):
     return frame(spark, items, "item_id long, text string")
 
 
-@pytest.fixture(scope="module")
-def found(spark, benchmark):
+def judge_cases(spark, benchmark):
     texts = [f"{prose(case, 50)} {text} {prose(text, 50)}" for case, text in CASES.items()]
     rows = find_contamination(documents(spark, texts), benchmark).orderBy("doc_id").collect()
     return dict(zip(CASES, rows, strict=True))
 
 
+@pytest.fixture(scope="module")
+def found(spark, benchmark):
+    return judge_cases(spark, benchmark)
+
+
 def test_numbers_names_and_units_become_typed_slots(spark):
     shapes = documents(spark, ["If Ann pays $3.50 for two kg"]).select(template("text")).first()[0]
     assert " ".join(shapes) == "IF <name> PAYS <unit> <number> FOR <number> <unit>"
@@ -66,6 +70,12 @@ def test_the_evidence_tells_what_was_found(found):
     assert evidence("one phrase") == (0, None, None, None, None)
 
 
+def test_a_benchmark_too_large_to_broadcast_finds_the_same(
+    spark, benchmark, found, nothing_is_small
+):
+    assert judge_cases(spark, benchmark) == found
+
+
 def test_odd_rows_stay_and_a_leak_ends_a_very_long_text(spark, benchmark):
     odd = odd_documents(spark)
     leaks = frame(spark, [(None, f"{prose(1, 30_000)} {ORIGINAL}")] * 2, "doc_id long, text string")
