@@ -163,6 +163,14 @@ def test_each_kind_of_user_gets_a_cluster_however_rare(spark, kinds):
     assert set(bag(clusters, "distance")) == {0}
 
 
+def test_a_cluster_that_stays_empty_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("loglake.models.user_clusters._MAX_RESTARTS", 2)
+    monkeypatch.setattr("pyspark.ml.clustering.KMeansSummary.clusterSizes", [2, 0])
+    rows = [log(user_id=action, action=action) for action in ("view", "buy")]
+    with pytest.raises(RuntimeError, match="2 starts left one of 2 clusters empty"):
+        cluster_users(logs_frame(spark, rows * 10))
+
+
 def test_planted_departures_are_the_most_unusual_days(spark):
     rng = random.Random(0)
     departures = {
