@@ -7,7 +7,7 @@ adds edges, and a chain of any length takes a number of passes that is logarithm
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglake.operators.joins import join_per_key
+from loglake.operators.skew import HotKeys, find_hot_keys, salted_join
 from loglake.session import frees_scratch, is_empty, materialize
 
 
@@ -15,7 +15,7 @@ from loglake.session import frees_scratch, is_empty, materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two columns of linked nodes, find each ``node``'s ``root``: its component's least node.
 
-    Roots themselves get no row.
+    Roots themselves get no row. The links of a hub are dealt out over several tasks.
     """
     one, other = edges.columns
     links = materialize(
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        hubs = {end: find_hot_keys(links, [end]) for end in links.columns}
+        links = materialize(_small_star(_large_star(links, hubs["root"]), hubs["node"]))
     return links
 
 
@@ -32,16 +33,16 @@ def _least_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys | None) -> DataFrame:
     """Point each link past its smaller end, to the least neighbour of that end."""
     onward = _least_neighbour(links).withColumnRenamed("node", "root")
-    moved = join_per_key(links, onward, ["root"], "left")
+    moved = salted_join(links, onward, ["root"], "left", hubs)
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys | None) -> DataFrame:
     """Link each node and all its smaller neighbours to the least of them."""
-    joined = join_per_key(links, _least_neighbour(links), ["node"])
+    joined = salted_join(links, _least_neighbour(links), ["node"], "inner", hubs)
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(node.alias("node"), F.col("least").alias("root")).distinct()
 

@@ -80,18 +80,26 @@ def salted_join(
     """
     if hot is None:
         return rows.join(per_key, list(on), how)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     # The partition id parts exact copies, and stays the same when a task is run again.
-    scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), hot.tasks)
+    scatter = F.pmod(F.hash(F.spark_partition_id(), *hashable), hot.tasks)
     last_salt = F.when(hot.is_hot, hot.tasks - 1).otherwise(0)
     rows = rows.withColumn("salt", F.when(hot.is_hot, scatter).otherwise(0))
     copies = materialize(per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt))))
     return rows.join(copies, [*on, "salt"], how).drop("salt")
 
 
+def spread_join(
+    rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`salted_join` that first finds the hot keys, in a pass of its own over ``rows``."""
+    return salted_join(rows, per_key, on, how, find_hot_keys(rows, on))
+
+
 def lookup_join(
     rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join many rows to stored ones: by broadcast if those fit, and else with hot keys salted."""
     if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), list(on), how)
-    return salted_join(rows, per_key, on, how, find_hot_keys(rows, on))
+    return spread_join(rows, per_key, on, how)
