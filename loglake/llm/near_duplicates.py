@@ -5,6 +5,8 @@
 3. A small bucket proposes its few pairs. A crowded one, as many near copies or a common passage
    make it, would propose too many; its texts go through an exact prefix filter instead.
 4. Proposed pairs are verified on their whole texts, and the links are joined into components.
+
+Joins on a text, a bucket or a shingle are salted wherever one of those holds many rows.
 """
 
 import numpy as np
@@ -21,8 +23,8 @@ from loglake.llm.probminhash import (
     signatures,
 )
 from loglake.operators.components import connected_components
-from loglake.operators.joins import broadcast_if_small, join_per_key
-from loglake.operators.skew import find_hot_keys, salted_join
+from loglake.operators.joins import broadcast_if_small
+from loglake.operators.skew import find_hot_keys, salted_join, spread_join
 from loglake.session import frees_scratch, is_empty, materialize
 
 _ROUNDING = 1e-9
@@ -72,7 +74,7 @@ def near_duplicate_groups(
 
     groups = _with_group(originals, roots).select("digest", "group_id")
     group_id = F.coalesce("group_id", "id")
-    return sketches.join(groups, "digest", "left").select(
+    return spread_join(sketches, groups, ["digest"], "left").select(
         F.col("id").alias(id_column),
         group_id.alias("group_id"),
         (~group_id.eqNullSafe(F.col("id"))).alias("is_duplicate"),
@@ -111,7 +113,7 @@ def _link(
     """The ``root`` of each ``node`` among the distinct texts that is linked to a lesser one."""
     members = originals.select("id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    members = materialize(join_per_key(members, shared, ["bucket"]))
+    members = materialize(spread_join(members, shared, ["bucket"]))
     crowding = members.groupBy("id").agg((F.max("count") > small_bucket).alias("crowded"))
     crowding = broadcast_if_small(materialize(crowding))
     suspects = materialize(texts.join(crowding, "id").distinct())
@@ -123,7 +125,8 @@ def _link(
     tried = materialize(_distinct_pairs(proposed))
     roots = connected_components(_verify(tried, suspects, threshold, shingle_words))
 
-    remaining = _pairs_across_groups(_with_group(prefixes, roots), threshold)
+    grouped = materialize(_with_group(prefixes.select("shingle", "id", "own"), roots))
+    remaining = _pairs_across_groups(grouped, threshold)
     untried = materialize(_distinct_pairs(remaining).join(tried, tried.columns, "left_anti"))
     if is_empty(untried):
         return roots
@@ -181,7 +184,7 @@ def _prefixes(crowded: DataFrame, threshold: float, shingle_words: int) -> DataF
         F.count("*").over(common_first).alias("size"),
     )
     prefixes = materialize(
-        join_per_key(shingles, shared, ["shingle"])
+        spread_join(shingles, shared, ["shingle"])
         .select("shingle", "id", own.alias("own"))
         .where(_excess("own") <= _allowance(threshold))
     )
@@ -190,7 +193,7 @@ def _prefixes(crowded: DataFrame, threshold: float, shingle_words: int) -> DataF
         F.min(contender)["id"].alias("leader_id"), F.min(contender)["own"].alias("leader")
     )
     return materialize(
-        join_per_key(prefixes, leaders, ["shingle"])
+        spread_join(prefixes, leaders, ["shingle"])
         .where(F.col("id") != F.col("leader_id"))
         .where(_excess("own") + _excess("leader") <= _allowance(threshold))
     )
@@ -219,23 +222,40 @@ def _pairs_across_groups(prefixes: DataFrame, threshold: float) -> DataFrame:
     """All pairs that the filter allows and that the leaders have not brought together already.
 
     One text of such a pair uses at most half the allowance. Those that look alike to the filter
-    are tested as one, so a large group costs no more than its variety.
+    are tested as one. The texts of a shingle's largest group meet only those outside it, so a
+    crowd of near copies is never tested against itself.
     """
+    prefixes = materialize(_contested(prefixes))
+    meets = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
     close = prefixes.where(2 * _excess("own") <= _allowance(threshold)).select(
         "shingle",
+        F.explode(meets).alias("in_largest"),
         F.col("group_id").alias("other_group"),
         F.col("own").alias("other"),
         F.col("id").alias("other_id"),
     )
     kinds = close.drop("other_id").distinct()
     return (
-        join_per_key(prefixes, kinds, ["shingle"])
+        spread_join(prefixes, kinds, ["shingle", "in_largest"])
         .where((F.col("group_id") != F.col("other_group")) & _may_link("own", "other", threshold))
         .join(close, kinds.columns)
         .select("id", "other_id")
     )
 
 
+def _contested(prefixes: DataFrame) -> DataFrame:
+    """The rows of shingles that several groups hold, and whether each is ``in_largest`` of them."""
+    largest = (
+        prefixes.groupBy("shingle", "group_id")
+        .count()
+        .groupBy("shingle")
+        .agg(F.count("*").alias("groups"), F.max(F.struct("count", "group_id")).alias("largest"))
+        .where(F.col("groups") > 1)
+    )
+    in_largest = (F.col("group_id") == F.col("largest.group_id")).alias("in_largest")
+    return spread_join(prefixes, largest, ["shingle"]).select(*prefixes.columns, in_largest)
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """The pairs whose exact similarity reaches the threshold."""
 

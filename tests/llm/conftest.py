@@ -1,12 +1,16 @@
 import pytest
 
-from loglake.operators import joins
+from loglake.operators import joins, skew
 from loglake.session import sql_settings
 
 
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
-    """Make measured joins take the route that they take on a corpus of real size."""
+    """Make measured joins take the route that they take on a corpus of real size.
+
+    Every row is sampled, so that hot keys are found and salted even among a few rows.
+    """
+    monkeypatch.setattr(skew, "_SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield

@@ -9,8 +9,9 @@ import pytest
 
 from loglake.llm import near_duplicates, probminhash
 from loglake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from loglake.session import sql_settings
 from tests.llm.corpus import documents, odd_documents, prose
-from tests.support import bag, keyed
+from tests.support import bag, frame, keyed
 
 
 def weighted_shingles(text):
@@ -96,6 +97,26 @@ def test_crowds_are_verified_in_linear_work(spark, monkeypatch):
     assert sum(verified) < 10 * len(texts)
 
 
+def test_hot_copies_buckets_and_shingles_are_salted_without_losing_a_link(spark, nothing_is_small):
+    draw, crowd = random.Random(7), " ".join(f"word{number}" for number in range(12))
+    texts = [f"{crowd} {edited('a b c', draw.randint(0, 2), draw)}" for _ in range(60)]
+    texts += [prose("copy", 6)] * 40 + [prose(number, 6) for number in range(5)]
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": 40}):
+        found = near_duplicate_groups(documents(spark, texts))
+    assert keyed(found, "doc_id", "group_id") == brute_force_groups(texts)
+
+
+def test_a_shingle_pairs_texts_across_all_of_its_groups_and_within_none(spark):
+    groups = {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6}
+    rows = [(70, doc, (20.0, 20.0, 20), group) for doc, group in groups.items()]
+    rows += [(71, doc, (20.0, 20.0, 20), 7) for doc in (7, 8)]
+    own = "struct<total: double, weight: double, size: long>"
+    prefixes = frame(spark, rows, f"shingle long, id long, own {own}, group_id long")
+    pairs = near_duplicates._distinct_pairs(near_duplicates._pairs_across_groups(prefixes, 0.8))
+    expected = {(a, b) for a, b in itertools.combinations(groups, 2) if groups[a] != groups[b]}
+    assert set(bag(pairs)) == expected
+
+
 def test_the_threshold_is_included_and_case_is_not_a_difference(spark):
     words, others = [f"a{n}" for n in range(104)], [f"b{n}" for n in range(104)]
     texts = [" ".join(part) for part in (words, words[:84], others, others[:83])]
