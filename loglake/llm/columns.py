@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglake.operators.joins import broadcast_if_small
+from loglake.operators.skew import lookup_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -55,11 +55,10 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame, name: str) -> Data
     """Add the struct ``name``: the row of ``findings`` whose first column is ``key``, or null.
 
     ``findings`` is stored and has one row per key, which may be null. While it is measured to be
-    small, the wide ``rows`` stay in place. Otherwise they are shuffled, and Spark splits hot keys.
+    small, the wide ``rows`` stay in place. Otherwise they are shuffled, with hot keys salted.
     """
-    own, other = unused_name(rows, "own_key"), unused_name(rows, "other_key")
-    packed = broadcast_if_small(findings).select(
-        F.col(findings.columns[0]).alias(other), F.struct("*").alias(name)
-    )
-    joined = rows.withColumn(own, key).join(packed, F.col(own).eqNullSafe(F.col(other)), "left")
-    return joined.drop(own, other)
+    # Inside a struct, null equals null, and no name can clash.
+    own = rows.select(F.struct(key.alias("value")).alias("key"), F.struct("*").alias("row"))
+    other = F.struct(F.col(findings.columns[0]).alias("value")).alias("key")
+    joined = lookup_join(own, findings.select(other, F.struct("*").alias("found")), ["key"], "left")
+    return joined.select("row.*", F.col("found").alias(name))

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.llm.columns import attach, let, positions, unused_name
-from loglake.llm.screening import keep_known_hashes
-from loglake.operators.joins import broadcast_if_small
+from loglake.llm.screening import join_rare_matches, keep_known_hashes
+from loglake.operators.skew import lookup_join
 from loglake.session import frees_scratch, materialize
 
 NUMBER, UNIT, NAME = SLOTS = ("<number>", "<unit>", "<name>")
@@ -186,13 +186,9 @@ def _findings(
         .groupBy("digest")
         .agg(F.collect_set(start).alias("starts"))
     )
-    matches = (
-        texts.join(broadcast_if_small(hits), "digest")
-        .distinct()
-        .select("digest", _windows(F.col("starts"), widths))
-        .drop("shapes")
-        .join(broadcast_if_small(sought), "hash")
-    )
+    suspects = join_rare_matches(texts, hits, "digest").distinct()
+    at_hits = suspects.select("digest", _windows(F.col("starts"), widths)).drop("shapes")
+    matches = lookup_join(at_hits, sought, ["hash"])
 
     places = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
     items = (

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.llm.columns import attach, positions, uniform, unused_name, word_count
-from loglake.operators.joins import broadcast_if_small, join_null_safe
+from loglake.operators.joins import join_null_safe
 from loglake.operators.ordering import with_totals_before
+from loglake.operators.skew import lookup_join
 from loglake.session import frees_scratch, materialize
 
 
@@ -124,17 +125,18 @@ def _plan_sources(
 
     size, appeal = F.col("size"), F.col("appeal")
     steps = _filling_steps(traits, ["source"], size * appeal, size, 1 / appeal)
-    sources = materialize(
-        join_null_safe(sources, steps, ["source"], "left")
-        .groupBy(*sources.columns)
-        .agg(F.zeroifnull(_level(F.col("missing"))).alias("level"))
+    levels = (
+        attach(steps, F.col("source"), sources, "plan")
+        .groupBy("source")
+        .agg(_level(F.col("plan.missing")).alias("level"))
     )
+    sources = materialize(join_null_safe(sources, levels, ["source"], "left").fillna(0.0, "level"))
 
-    rank = _rank(F.col("draw"), _chance(appeal, F.col("level")))
+    rank = _rank(F.col("draw"), _chance(appeal, F.col("plan.level")))
     ties = (
-        join_null_safe(traits, broadcast_if_small(sources), ["source"])
+        attach(traits, F.col("source"), sources, "plan")
         .where(rank.isNotNull())
-        .groupBy("source", "missing", rank.alias("rank"))
+        .groupBy("source", "plan.missing", rank.alias("rank"))
         .agg(F.sum("size").alias("size"))
     )
     last_ranks = (
@@ -161,10 +163,10 @@ def _filling_steps(
         .withColumn("vessel_set", F.struct(F.lit(0), *keys))
     )
     before = {"held": F.col("step_cap"), "full_weight": F.col("step_weight")}
-    steps = with_totals_before(steps, ["vessel_set"], ["full_at"], before)
+    steps = materialize(with_totals_before(steps, ["vessel_set"], ["full_at"], before))
     totals = steps.groupBy("vessel_set").agg(F.sum("step_weight").alias("all_weight"))
     open_weight = F.greatest(F.col("all_weight") - F.col("full_weight"), "step_weight")
-    return steps.join(totals.hint("rebalance"), "vessel_set").select(
+    return lookup_join(steps, totals, ["vessel_set"]).select(
         *keys, "held", open_weight.alias("open_weight")
     )
 

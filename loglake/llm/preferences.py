@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from loglake.llm.columns import text_or_empty
-from loglake.operators.joins import broadcast_if_small
 from loglake.operators.ordering import with_totals_before
 from loglake.operators.skew import lookup_join
 from loglake.session import is_empty, materialize
@@ -139,8 +138,7 @@ def _pieces(turns: DataFrame, turns_per_row: int) -> DataFrame:
     if is_empty(long_ids):
         return in_one_piece(turns)
 
-    long_ids = broadcast_if_small(long_ids)
-    long = turns.join(long_ids, "conv_id", "left_semi").distinct()
+    long = lookup_join(turns, long_ids, ["conv_id"], "left_semi").distinct()
     placed = materialize(
         with_totals_before(long, ["conv_id", "side"], ["turn"], {"place": F.lit(1)})
     )
@@ -154,7 +152,7 @@ def _pieces(turns: DataFrame, turns_per_row: int) -> DataFrame:
     )
     parted = F.coalesce(piece > F.col("parting"), F.lit(False))
     cut = _gather(lookup_join(placed, partings, ["conv_id"], "left"), piece, parted)
-    return in_one_piece(turns.join(long_ids, "conv_id", "left_anti")).union(cut)
+    return in_one_piece(lookup_join(turns, long_ids, ["conv_id"], "left_anti")).union(cut)
 
 
 class _Renderer:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loglake.llm.columns import positions
 from loglake.operators.joins import fits_broadcast
+from loglake.operators.skew import spread_join
 from loglake.session import materialize
 
 # At most 65,536 blocks of 64 words of 64 bits: 32 MB, however many hashes there are.
@@ -19,11 +20,21 @@ def keep_known_hashes(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Exactly the ``rows`` whose ``hash`` is among the stored ``known`` ones; null never is.
 
     A small set is broadcast. A large one is joined by a shuffle, but only to the few rows that its
-    Bloom filter lets through.
+    Bloom filter lets through, and with hot hashes salted.
     """
     if fits_broadcast(known):
         return rows.join(F.broadcast(known), "hash", "left_semi")
-    return pass_bloom_filter(rows, known).join(known, "hash", "left_semi")
+    return spread_join(materialize(pass_bloom_filter(rows, known)), known, ["hash"], "left_semi")
+
+
+def join_rare_matches(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """An inner join to stored rows in which hardly any of the ``rows`` without a match moves."""
+    if fits_broadcast(per_key):
+        return rows.join(F.broadcast(per_key), key)
+    key_hash = F.xxhash64(key).alias("hash")
+    hashed = rows.select(key_hash, F.struct("*").alias("row"))
+    likely = materialize(pass_bloom_filter(hashed, per_key.select(key_hash)).select("row.*"))
+    return spread_join(likely, per_key, [key])
 
 
 def pass_bloom_filter(
