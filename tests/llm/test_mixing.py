@@ -67,6 +67,13 @@ def test_full_and_unwanted_sources_need_no_luck(plan):
     assert copies == {("small", 2), ("middling", 2), ("blank", 0), ("off", 0), ("unlisted", 0)}
 
 
+def test_the_mix_is_the_same_with_too_many_sources_to_broadcast(
+    spark, corpus, plan, nothing_is_small
+):
+    salted = plan_mix(corpus, weights_of(spark, WEIGHTS), share=1.2)
+    assert keyed(salted, "doc_id", "copies") == {row.doc_id: row.copies for row in plan}
+
+
 def test_equal_sizes_give_a_fixed_count_with_unequal_chances(spark):
     corpus = frame(spark, [(number, "a", "w") for number in range(6000)], SCHEMA)
     appeal = F.lit([1.0, 3.0, 50.0])[F.col("doc_id") % 3]
