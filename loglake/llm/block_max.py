@@ -12,7 +12,10 @@ _DECIMALS = 12
 
 
 class BlockMaxIndex:
-    """An inverted index whose lists are cut at the same vectors, with each block's top weight."""
+    """An inverted index whose lists are cut at the same vectors, with each block's top weight.
+
+    A term has top weights only for the blocks that hold it, so the index grows with its entries.
+    """
 
     def __init__(
         self,
@@ -27,10 +30,10 @@ class BlockMaxIndex:
         self._vectors, self._weights = vectors[by_term], weights[by_term]
         self._n_blocks = int(vectors.max(initial=0)) // block_size + 1
         cells = terms[by_term] * self._n_blocks + self._vectors // block_size
-        self._starts = np.searchsorted(cells, np.arange(n_terms * self._n_blocks + 1))
-        maxima = np.zeros(n_terms * self._n_blocks)
-        np.maximum.at(maxima, cells, self._weights)
-        self._maxima = maxima.reshape(n_terms, self._n_blocks)
+        self._cells, starts = np.unique(cells, return_index=True)
+        self._starts = np.append(starts, len(cells))
+        self._maxima = np.maximum.reduceat(self._weights, starts)
+        self._first_cells = np.searchsorted(self._cells, np.arange(n_terms + 1) * self._n_blocks)
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, k: int
@@ -41,7 +44,12 @@ class BlockMaxIndex:
         cannot reach the k-th score so far is never opened.
         """
         found, scores = np.empty(0, np.int64), np.empty(0)
-        promise = weights @ self._maxima[terms]
+        if not len(terms):
+            return found, scores
+        lengths = self._first_cells[terms + 1] - self._first_cells[terms]
+        held = ranges(self._first_cells[terms], lengths)
+        bounds = self._maxima[held] * weights.repeat(lengths)
+        promise = np.bincount(self._cells[held] % self._n_blocks, bounds)
         blocks = np.argsort(-promise)[: np.count_nonzero(promise)]
         batch = 2
         while len(blocks):
@@ -57,8 +65,9 @@ class BlockMaxIndex:
         self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         cells = (terms[:, None] * self._n_blocks + blocks).ravel()
-        lengths = self._starts[cells + 1] - self._starts[cells]
-        postings = ranges(self._starts[cells], lengths)
+        starts, ends = self._starts[np.searchsorted(self._cells, [cells, cells + 1])]
+        lengths = ends - starts
+        postings = ranges(starts, lengths)
         products = self._weights[postings] * weights.repeat(len(blocks)).repeat(lengths)
         vectors, slots = np.unique(self._vectors[postings], return_inverse=True)
         return vectors, np.bincount(slots, products).round(_DECIMALS)

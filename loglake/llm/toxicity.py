@@ -19,6 +19,7 @@ from loglake.llm.batches import annotate, list_array, portions
 from loglake.llm.block_max import BlockMaxIndex
 from loglake.llm.columns import text_or_empty
 from loglake.llm.learning import balanced_sample, sigmoid
+from loglake.llm.near_duplicates import near_duplicate_groups
 from loglake.llm.texts import Bags, Spans, Texts
 from loglake.session import frees_scratch, materialize
 
@@ -51,20 +52,20 @@ def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 2_000,
     min_lift: float = 16.0,
     neighbours: int = 15,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Index at most ``max_examples`` labelled documents, over at most ``max_terms`` terms.
+    """Index at most ``max_examples`` labelled documents, over all their telling terms.
 
     A term must be ``min_lift`` times as common in toxic examples as in clean ones, beyond doubt.
     ``labels`` gives 0 or 1 for some whole-number ids; other values teach nothing. Of several texts
-    under one id the least is used, and copies of a text count once per label. Inverse document
-    frequencies come from all ``documents``. Votes are calibrated by leaving each example out in
-    turn, weighted back to the true share of toxic labels.
+    under one id the least is used, and copies of a text count once per label. Near copies are all
+    indexed, but count once per group and label in choosing terms and in calibrating. Inverse
+    document frequencies come from all ``documents``. Votes are calibrated by leaving each example
+    out in turn, weighted back to the true share of toxic labels.
     """
     texts = documents.select(
         F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text")
@@ -79,7 +80,8 @@ def train_toxicity_model(
         .groupBy("text", "label", "weight")
         .agg(F.min("id").alias("id"), F.xxhash64("text", "label").alias("tiebreak"))
     )
-    terms = _telling_terms(examples, max_terms, min_lift)
+    examples = materialize(_with_shares(examples))
+    terms = _telling_terms(examples, min_lift)
     idf = _inverse_frequencies(texts, terms)
 
     def vectorize(strings: list[str]) -> dict:
@@ -108,7 +110,8 @@ def train_toxicity_model(
         found, cosines = index.nearest(*query, neighbours + 1)
         others = np.flatnonzero(found != number)[:neighbours]
         votes[number] = _votes(is_toxic[found[others]], cosines[others], length)
-    calibration = _fit_logistic(votes, is_toxic, table["weight"].to_numpy())
+    stands_for = table["weight"].to_numpy() * table["share"].to_numpy()
+    calibration = _fit_logistic(votes, is_toxic, stands_for)
     ids = table["id"].to_numpy()
     return ToxicityModel(terms, idf, index, ids, is_toxic, neighbours, calibration)
 
@@ -140,6 +143,15 @@ def score_toxicity(
     return annotate(documents, [text_column], _VERDICT, judge)
 
 
+def _with_shares(examples: DataFrame) -> DataFrame:
+    """Add each example's ``share``: the near copies of a text that have one label share 1."""
+    groups = materialize(near_duplicate_groups(examples, id_column="id").distinct())
+    grouped = examples.join(F.broadcast(groups), "id")
+    shares = grouped.groupBy("group_id", "label").agg((1 / F.count("*")).alias("share"))
+    shared = grouped.join(F.broadcast(shares), ["group_id", "label"])
+    return shared.select(*examples.columns, "share")
+
+
 def _term_bags(strings: list[str], wanted: np.ndarray | None = None) -> Bags:
     """Count each text's words and stems: all by hash, or those in ``wanted`` by their place."""
     texts = Texts.folded(strings)
@@ -172,11 +184,13 @@ def _vectors(
 
 
 def _document_frequencies(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """For each ``term``, how many rows of ``text`` with ``label`` 1 and 0 have it."""
+    """For each ``term``, the summed ``share`` of the texts with ``label`` 1 and 0 that have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def summed(pending: list[np.ndarray]) -> pa.RecordBatch:
-            packed, counts = np.unique(np.concatenate(pending), return_counts=True)
+        def summed(pending: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            entries, shares = map(np.concatenate, zip(*pending))
+            packed, places = np.unique(entries, return_inverse=True)
+            counts = np.bincount(places, shares).astype(float)
             toxic = counts * (packed & 1)
             return pa.record_batch({"term": packed >> 1, "toxic": toxic, "clean": counts - toxic})
 
@@ -184,7 +198,8 @@ def _document_frequencies(texts: DataFrame, wanted: np.ndarray | None = None) ->
         for batch in batches:
             for portion in portions(batch["text"]):
                 bags = _term_bags(batch["text"][portion].to_pylist(), wanted)
-                pending.append(bags.keys << 1 | batch["label"][portion].to_numpy()[bags.owners])
+                labels, shares = (batch[name][portion].to_numpy() for name in ("label", "share"))
+                pending.append((bags.keys << 1 | labels[bags.owners], shares[bags.owners]))
                 size += len(bags.keys)
                 if size > _PENDING_TERMS:
                     yield summed(pending)
@@ -192,20 +207,27 @@ def _document_frequencies(texts: DataFrame, wanted: np.ndarray | None = None) ->
         if pending:
             yield summed(pending)
 
-    partial = texts.select("text", "label").mapInArrow(count, "term long, toxic long, clean long")
-    return partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    schema = "term long, toxic double, clean double"
+    partial = texts.select("text", "label", "share").mapInArrow(count, schema)
+    return partial.groupBy("term").agg(_total("toxic"), _total("clean"))
+
+
+def _total(shares: str) -> Column:
+    """A sum that is rounded, so that the order of adding cannot tip a comparison."""
+    return F.round(F.sum(shares), 8).alias(shares)
 
 
 def _inverse_frequencies(texts: DataFrame, terms: np.ndarray) -> np.ndarray:
-    counted = _document_frequencies(texts.withColumn("label", F.lit(0)), terms).toArrow()
+    alike = texts.withColumns({"label": F.lit(0), "share": F.lit(1.0)})
+    counted = _document_frequencies(alike, terms).toArrow()
     frequencies = np.zeros(len(terms))
     frequencies[counted["term"].to_numpy()] = counted["clean"].to_numpy()
     return 1 + np.log((1 + texts.count()) / (1 + frequencies))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, min_lift: float) -> np.ndarray:
-    """The terms that are most clearly more common in toxic examples, by the G-test."""
-    sizes = dict(examples.groupBy("label").count().collect())
+def _telling_terms(examples: DataFrame, min_lift: float) -> np.ndarray:
+    """All terms that are clearly more common in toxic examples, by the G-test."""
+    sizes = dict(examples.groupBy("label").agg(_total("share")).collect())
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
 
     def log_likelihood(ones: Column, zeros: Column) -> Column:
@@ -216,13 +238,9 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_lift: float) -> np.n
     statistic = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
     # More examples bring more terms that could pass by luck, so the bar rises with them.
     bar = max(_ONE_IN_TEN_THOUSAND, 2 * math.log(1 + n_toxic + n_clean))
-    best = (
-        _document_frequencies(examples)
-        .where((toxic * n_clean > min_lift * (clean + 0.5) * n_toxic) & (statistic >= bar))
-        .orderBy(statistic.desc(), "term")
-        .take(max_terms)
-    )
-    return np.array(sorted(row.term for row in best), np.int64)
+    telling = (toxic * n_clean > min_lift * (clean + 0.5) * n_toxic) & (statistic >= bar)
+    terms = _document_frequencies(examples).where(telling).select("term").toArrow()
+    return np.sort(terms["term"].to_numpy())
 
 
 def _votes(labels: np.ndarray, cosines: np.ndarray, length: float) -> tuple[float, float, float]:

@@ -1,6 +1,7 @@
 """The insults here are invented words."""
 
 import math
+import pickle
 import random
 import re
 from collections import Counter
@@ -51,6 +52,34 @@ def test_the_index_is_exact_and_skips_most_blocks(monkeypatch):
     assert sum(opened) < 0.25 * 200 * 125
 
 
+def test_the_index_grows_with_its_entries_and_not_with_terms_times_blocks():
+    numbers = np.arange(10_000)
+    index = BlockMaxIndex(numbers, numbers, np.ones(10_000), n_terms=10_000)
+    assert len(pickle.dumps(index)) < 100 * 10_000
+    assert index.nearest(np.array([3, 9_999]), np.array([0.6, 0.8]), 5)[0].tolist() == [9_999, 3]
+
+
+def test_every_telling_term_is_kept(spark):
+    insults = [chr(0x4E00 + number) for number in range(2_500)]
+    texts = [" ".join(random.Random(seed).sample(insults, len(insults))) for seed in range(20)]
+    texts += [prose(seed) for seed in range(60)]
+    labels = frame(spark, [(number, int(number < 20)) for number in range(80)], LABELS)
+    own = train_toxicity_model(documents(spark, texts), labels)
+    assert len(own.terms) == len(insults)
+    assert all(row.evidence for row in score_toxicity(documents(spark, insults), own).collect())
+
+
+def test_hundreds_of_near_copies_of_a_long_toxic_text_count_once(spark):
+    tirade = f"{prose('tirade', 2_500, 'el')} {prose('tirade', 2_500, 'br')} zub wex"
+    copies = [f"{tirade} {number}" for number in range(200)]
+    labels = [(number, int(number % 5 == 0)) for number in range(400)]
+    labels += [(number, 1) for number in range(600, 800)]
+    own = train_toxicity_model(documents(spark, TEXTS + copies), frame(spark, labels, LABELS))
+    rows = score_toxicity(documents(spark, TEXTS).where("doc_id >= 400"), own).collect()
+    assert {row.doc_id for row in rows if row.predicted} == set(range(400, 600, 5))
+    assert len(own.terms) == len(INSULTS) and len(own.example_ids) == 600
+
+
 def test_unlabelled_documents_get_sure_and_right_scores(spark, model):
     scored = score_toxicity(documents(spark, TEXTS).where("doc_id >= 400"), model)
     for number, (score, predicted) in keyed(scored, "doc_id", "score", "predicted").items():
