@@ -5,6 +5,7 @@
 match counts if its slots are refilled consistently. All of it is built from Spark's own functions.
 """
 
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,10 @@ from loglake.session import frees_scratch, materialize
 
 NUMBER, UNIT, NAME = SLOTS = ("<number>", "<unit>", "<name>")
 
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,/:][0-9]++)*+|[%$€£¥]"
+# Scripts without spaces, in which each letter is a token: Thai to Myanmar, Khmer, kana and Han.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3005-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+_WORD = rf"[a-z[\p{{L}}&&[^{_UNSPACED}]]][a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]*+"
+_TOKEN = _WORD + r"|\p{L}\p{M}*+|[0-9]++(?:[.,/:][0-9]++)*+|[%$€£¥]"
 
 # English words for numbers and units, and words that often start a sentence but are never names.
 _NUMBER_WORDS = """
@@ -50,8 +54,11 @@ def find_contamination(
     """Add ``contaminated`` and the evidence for it, from a benchmark of ``item_id`` and ``text``.
 
     Windows have ``window`` tokens, or all of a shorter item. Those with fewer than
-    ``min_plain_words`` outside slots say too little and are not sought. Case and punctuation
-    matter only in telling names, and each item is also sought in lower case.
+    ``min_plain_words`` outside slots say too little as templates and are sought by their literal
+    values. An item that has such windows, but enough plain words in all, is also sought by its
+    whole template. An item with fewer tokens than that cannot be told from chance; it is not
+    sought, and a warning says so. Case and punctuation matter only in telling names, and each item
+    is also sought in lower case. In scripts without spaces, each letter is a token.
 
     Matched windows at the same offset form a passage. Its consistency is 1 if each original value
     has one replacement and vice versa, and falls with each conflict. Passages below
@@ -68,7 +75,7 @@ def find_contamination(
         documents.select(F.col(text_column).alias("text")),
         benchmark,
         window,
-        min_plain_words,
+        max(min_plain_words, 1),
         min_consistency,
         lambda length: F.least(F.lit(enough_tokens), min_coverage * length),
     )
@@ -131,38 +138,78 @@ def _window_hashes(widths: Sequence[int]) -> Column:
     return _with_template("text", hashes)
 
 
-def _windows(starts: Column, widths: Sequence[Column | int]) -> Column:
-    """A row for each of the given windows of ``text``: its hash, start, shapes and values."""
+def _span(start: Column, width: Column) -> Column:
+    return F.struct(start.alias("start"), width.alias("width"))
 
-    def windows(shapes: Column, values: Column) -> Column:
-        def window(start: Column, width: Column | int) -> Column:
+
+def _plain_words(shapes: Column | str) -> Column:
+    return F.size(F.filter(shapes, lambda shape: ~shape.isin(*SLOTS)))
+
+
+def _windows(spans: Column, min_plain_words: int) -> Column:
+    """A row for each of the given spans of ``text``: its start, shapes, values and join ``key``."""
+
+    def windows(all_shapes: Column, all_values: Column) -> Column:
+        def window(span: Column) -> Column:
+            shapes = F.slice(all_shapes, span["start"] + 1, span["width"])
+            values = F.slice(all_values, span["start"] + 1, span["width"])
+            telling = F.when(_plain_words(shapes) >= min_plain_words, shapes).otherwise(values)
             return F.struct(
-                F.xxhash64(F.slice(shapes, start + 1, width)).alias("hash"),
-                start.alias("start"),
-                F.slice(shapes, start + 1, width).alias("shapes"),
-                F.slice(values, start + 1, width).alias("values"),
+                F.xxhash64(telling).alias("key"),
+                span["start"].alias("start"),
+                shapes.alias("shapes"),
+                values.alias("values"),
             )
 
-        return F.flatten(F.transform(starts, lambda at: F.array(*[window(at, w) for w in widths])))
+        return F.transform(spans, window)
 
     return F.inline(_with_template("text", windows))
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_plain_words: int) -> DataFrame:
+    """The items' windows, and whole templates where those say more than the windows do.
+
+    Texts are screened for ``hash``. For a whole template it is that of the window with the most
+    plain words, which lies ``shift`` tokens in.
+    """
     spellings = F.explode(F.array("text", F.lower("text"))).alias("text")
     item = F.struct("item_id", F.md5("text"), F.size(template("text")).alias("length"))
-    width = F.least("item.length", F.lit(window))
-    plain_words = F.size(F.filter("shapes", lambda shape: ~shape.isin(*SLOTS)))
+    length = F.col("item.length")
+    width = F.least(length, F.lit(window))
+    spans = F.transform(positions(length - width + 1), lambda start: _span(start, width))
+    spans = F.array_append(spans, _span(F.lit(0), length))
+
+    plain = F.transform(
+        positions(F.size("shapes") - width + 1),
+        lambda start: _plain_words(F.slice("shapes", start + 1, width)),
+    )
+    has_weak_window = F.array_min("plain") < min_plain_words
+    says_more = has_weak_window & (_plain_words("shapes") >= min_plain_words)
     return (
         benchmark.select(item.alias("item"), "text")
+        .where(length >= min_plain_words)
         .select("item", spellings)
-        .select("item", _windows(positions(F.col("item.length") - width + 1), [width]))
-        .where(plain_words >= max(min_plain_words, 1))
+        .select("item", _windows(spans, min_plain_words))
+        .withColumn("plain", plain)
+        .where((F.size("shapes") == width) | says_more)
+        .withColumn("shift", F.array_position("plain", F.array_max("plain")).cast("int") - 1)
+        .withColumn("hash", F.xxhash64(F.slice("shapes", F.col("shift") + 1, width)))
+        .drop("plain")
         .distinct()
         .withColumnsRenamed({"start": "item_start", "values": "originals"})
     )
 
 
+def _warn_of_short_items(benchmark: DataFrame, min_tokens: int) -> None:
+    short = benchmark.where((F.trim("text") != "") & (F.size(template("text")) < min_tokens))
+    count, example = short.select(F.count("*"), F.min("item_id")).first()
+    if count:
+        warnings.warn(
+            f"{count} benchmark row(s), such as item {example}, have fewer than {min_tokens} "
+            "tokens and are not sought."
+        )
+
+
 @frees_scratch
 def _findings(
     texts: DataFrame,
@@ -173,22 +220,25 @@ def _findings(
     needed_tokens: Callable[[Column], Column],
 ) -> DataFrame:
     """One row per contaminated text, by its ``digest``."""
+    _warn_of_short_items(benchmark, min_plain_words)
     sought = materialize(_item_windows(benchmark, window, min_plain_words))
-    widths = sought.select(F.collect_set(F.size("shapes"))).first()[0] or [window]
-    hashes = materialize(sought.select("hash").distinct())
+    probes = materialize(sought.select("hash", "shift", F.size("shapes").alias("width")).distinct())
+    widths = probes.select(F.collect_set(F.least("width", F.lit(window)))).first()[0] or [window]
+    hashes = materialize(probes.select("hash").distinct())
 
     # All texts are screened by bare hashes. Only hits are looked at closely, once for all copies.
     texts = texts.withColumn("digest", F.md5("text"))
-    start = F.floor(F.col("index") / len(widths)).cast("int")
+    start = F.floor(F.col("index") / len(widths)).cast("int") - F.col("shift")
     windows = texts.select("digest", F.posexplode(_window_hashes(widths)).alias("index", "hash"))
     hits = materialize(
-        keep_known_hashes(windows, hashes)
+        lookup_join(keep_known_hashes(windows, hashes), probes, ["hash"])
+        .where(start >= 0)
         .groupBy("digest")
-        .agg(F.collect_set(start).alias("starts"))
+        .agg(F.collect_set(_span(start, F.col("width"))).alias("spans"))
     )
     suspects = join_rare_matches(texts, hits, "digest").distinct()
-    at_hits = suspects.select("digest", _windows(F.col("starts"), widths)).drop("shapes")
-    matches = lookup_join(at_hits, sought, ["hash"])
+    at_hits = suspects.select("digest", _windows(F.col("spans"), min_plain_words)).drop("shapes")
+    matches = lookup_join(at_hits, sought, ["key"])
 
     places = F.size(F.array_distinct(F.flatten(F.collect_set("places"))))
     items = (

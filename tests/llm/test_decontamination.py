@@ -27,6 +27,16 @@ CASES = {
     "short item": "why is the sky blue",
     "other numbers": "9 8 7 6 5 4 3 2 1 0",
 }
+RICH_IN_SLOTS = [
+    "Find the mean of 12, 15, 18, 22, 27, 31, 35, 40, 44, 52 and 60.",
+    "3, 9, 27, 81, 243, 729, 2187, 6561: what number comes next?",
+    "Which of these cities is largest? Paris, London, Berlin, Madrid, Rome, Vienna, Prague",
+    "What is 15% of $240?",
+    "Who wrote Pride and Prejudice?",
+    "Ann buys 3 kg of rice",
+    "2 3 5 7 11 13 17 19 23 29",
+]
+UNSPACED = ["世界上最长的河流是哪一条", "にほんでいちばんたかいやまはどれ", "แม่น้ำสายใดยาวที่สุดในโลก"]
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +86,35 @@ def test_a_benchmark_too_large_to_broadcast_finds_the_same(
     assert judge_cases(spark, benchmark) == found
 
 
+def items_found(spark, texts):
+    items = frame(spark, enumerate(RICH_IN_SLOTS + UNSPACED), "item_id long, text string")
+    rows = find_contamination(documents(spark, texts), items).orderBy("doc_id").collect()
+    return [(row.item_id, row.coverage) if row.contaminated else None for row in rows]
+
+
+def test_verbatim_items_are_found_however_rich_in_slots_and_in_any_script(spark):
+    texts = [f"{prose(1, 30)} {item} {prose(2, 30)}" for item in RICH_IN_SLOTS]
+    texts += [f"请问{item}谢谢" for item in UNSPACED]
+    assert items_found(spark, texts) == [(number, 1.0) for number in range(len(texts))]
+
+
+def test_items_rich_in_slots_may_be_refilled_only_if_enough_words_stay(spark):
+    expected = {
+        "Find the mean of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10 and 11.": (0, 1.0),
+        "Look at 2, 4, 8, 16, 32, 64, 128, 256: what number comes next?": (1, 1.0),
+        "32, 64, 128, 256: what number comes next?": None,
+        "What is 20% of $90?": None,
+        "Who wrote War and Peace?": None,
+        " ".join(map(str, range(500))): None,
+    }
+    assert items_found(spark, expected) == list(expected.values())
+
+
+def test_items_too_short_to_seek_are_reported(spark, benchmark):
+    with pytest.warns(UserWarning, match="1 benchmark row.*item 6"):
+        find_contamination(documents(spark, ["x"]), benchmark)
+
+
 def test_odd_rows_stay_and_a_leak_ends_a_very_long_text(spark, benchmark):
     odd = odd_documents(spark)
     leaks = frame(spark, [(None, f"{prose(1, 30_000)} {ORIGINAL}")] * 2, "doc_id long, text string")
