@@ -34,7 +34,9 @@ _SHAPES = {
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 18),
     "hex": (re.compile(r"([0-9a-f]{16,})"), 16),
 }
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_MIN_RANDOM_CHARS = 16
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{_MIN_RANDOM_CHARS},}}={{0,2}}")
+_SEPARATOR = re.compile(r"[+/_-]")
 _PLAIN_WORD = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z][a-z]{1,31}(?![A-Za-z0-9+/_-])")
 
 # The alphabets in which keys are commonly written.
@@ -181,6 +183,36 @@ def log_likelihood_ratios(model: SecretModel, values: list[str]) -> np.ndarray:
     return np.bincount(owners, model.log_ratios[cells], minlength=len(values))
 
 
+def _random_stretches(model: SecretModel, token: str) -> Iterator[tuple[int, int, float]]:
+    """Start, end and ratio of the stretches of whole segments that pass as if they stood alone.
+
+    The best stretch is taken first, and then the best of what lies on either side of it.
+    """
+    cuts = [match.start() for match in _SEPARATOR.finditer(token)]
+    if not cuts:
+        return
+    bare = token.rstrip("=")
+    starts, ends = np.array([-1, *cuts]) + 1, np.array([*cuts, len(bare)])
+    sums = np.append(0.0, np.cumsum(model.log_ratios[_transitions([bare])[1]], dtype=float))
+    # Only the first two characters of a stretch score otherwise alone than within the token.
+    heads = log_likelihood_ratios(model, [bare[start : start + 2] for start in starts])
+    opening = heads - sums.take(starts + 2, mode="clip")
+    latest_first = np.searchsorted(starts, ends - _MIN_RANDOM_CHARS, side="right") - 1
+
+    pending = [(0, len(starts))]
+    while pending:
+        low, high = pending.pop()
+        lasts = low + np.flatnonzero(latest_first[low:high] >= low)
+        best_opening = np.maximum.accumulate(opening[low:high])
+        ratios = best_opening[latest_first[lasts] - low] + sums[ends[lasts]]
+        if ratios.max(initial=-np.inf) > model.threshold:
+            last = lasts[ratios.argmax()]
+            first = low + opening[low : latest_first[last] + 1].argmax()
+            end = cuts[last] if last < len(cuts) else len(token)
+            yield int(starts[first]), end, float(ratios.max())
+            pending += [(low, first), (last + 1, high)]
+
+
 def _find(model: SecretModel, text: str) -> list[Secret]:
     spans = [
         (kind, *match.span(pattern.groups))
@@ -193,8 +225,14 @@ def _find(model: SecretModel, text: str) -> list[Secret]:
     if not spans:
         return []
     ratios = log_likelihood_ratios(model, [text[start:end] for _, start, end in spans]).tolist()
-    found = [Secret(*span, ratio) for span, ratio in zip(spans, ratios)]
-    found = [one for one in found if one.kind != "random" or one.log_ratio > model.threshold]
+    found = []
+    for (kind, start, end), ratio in zip(spans, ratios):
+        if kind != "random" or ratio > model.threshold:
+            found.append(Secret(kind, start, end, ratio))
+            continue
+        for first, last, own_ratio in _random_stretches(model, text[start:end]):
+            if (start + first, start + last) not in shaped:
+                found.append(Secret(kind, start + first, start + last, own_ratio))
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
 
@@ -204,8 +242,10 @@ def find_secrets(documents: DataFrame, model: SecretModel, text_column: str = "t
     ``assign`` is a value of 12 or more characters given to a password, secret, token or API key,
     ``access`` a cloud access key id, and ``hex`` 16 or more lower-case hexadecimal digits. These
     are reported whatever the model says. ``random`` is any other token of 16 or more characters
-    that passes the model's threshold. Spans of different kinds may overlap. They count code points
-    from 0, exclude their end, and are sorted by start and then in that order of kinds.
+    that passes the model's threshold. In a token that does not, such as a path with a key in it,
+    it is each best stretch of that length between ``/``, ``_``, ``-`` and ``+`` that does. Spans of
+    different kinds may overlap. They count code points from 0, exclude their end, and are sorted by
+    start and then in that order of kinds.
 
     A null or empty text has no spans. Each row is scanned whole and alone, without a shuffle, so
     repeated rows stay repeated. An input column named ``secrets`` is replaced.

@@ -50,6 +50,23 @@ def test_the_model_adds_random_tokens_and_leaves_identifiers(spark, model):
     assert secrets_in(spark, model, expected) == expected
 
 
+def test_keys_within_paths_are_found_and_masked(spark, model):
+    path = "com/service/account/download/document"
+    other, parted = RANDOM[::-1], f"{RANDOM[:12]}/{RANDOM[12:]}=="
+    expected = {
+        f"https://example.{path}/{RANDOM}": [("random", RANDOM)],
+        f"{RANDOM}_{path}/{path}/{path}-{other}/{path}": [("random", RANDOM), ("random", other)],
+        f"/{path}/{path}/{parted}": [("random", parted)],
+        f"{path}/{path}/{HEX}/": [("hex", HEX)],
+        f"{path}//{path}/": [],
+    }
+    assert secrets_in(spark, model, expected) == expected
+    url = documents(spark, [f"https://example.{path}/{RANDOM}/{path}"])
+    alone = log_likelihood_ratios(model, [RANDOM])[0]
+    assert find_secrets(url, model).first().secrets[0].log_ratio == pytest.approx(alone)
+    assert redact_secrets(url, model).first().text == f"https://example.{path}/[SECRET]/{path}"
+
+
 def test_unseen_keys_pass_the_threshold(model):
     draw = random.Random("unseen")
     for alphabet in (string.ascii_letters + string.digits, string.ascii_uppercase + string.digits):
