@@ -98,16 +98,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has secrets, with counts and a digest of those that have known shapes."""
+    """Where each document has secrets, with counts and a digest of those that have known shapes.
+
+    Spans are whole matches, so that of an assignment runs from its name to the end of its value.
+    """
     texts = _texts(spark, data_dir)
     model = secret_scan.train_secret_model(secret_scan.derive_samples(texts))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
+    def placed(span: Column) -> Column:
+        rank = F.array_position(F.lit(list(secret_scan.KINDS)), span["kind"])
+        written = F.concat_ws(":", span["kind"], span["match_start"], span["end"])
+        return F.struct(span["match_start"], rank.alias("rank"), written.alias("written"))
+
     def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(written, ",")
+        return F.array_join(F.sort_array(F.transform(spans, placed))["written"], ",")
 
     shaped = ("assign", "access", "hex")
     return secret_scan.find_secrets(texts, model).select(

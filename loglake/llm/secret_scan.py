@@ -70,7 +70,9 @@ _STATE_OF_BYTE = np.array([_ALPHABET.find(chr(byte)) % _STATES for byte in range
 _PRIOR_COUNT = 30.0
 _CALIBRATION_EVERY = 5
 _SAMPLES_PER_DOCUMENT = 24
-_SPANS = "secrets array<struct<kind: string, start: int, end: int, log_ratio: double>>"
+_SPANS = (
+    "secrets array<struct<kind: string, start: int, end: int, log_ratio: double, match_start: int>>"
+)
 
 
 class SecretModel(NamedTuple):
@@ -85,6 +87,7 @@ class Secret(NamedTuple):
     start: int
     end: int
     log_ratio: float
+    match_start: int
 
 
 @frees_scratch
@@ -215,24 +218,25 @@ def _random_stretches(model: SecretModel, token: str) -> Iterator[tuple[int, int
 
 def _find(model: SecretModel, text: str) -> list[Secret]:
     spans = [
-        (kind, *match.span(pattern.groups))
+        (kind, *match.span(pattern.groups), match.start())
         for kind, (pattern, least) in _SHAPES.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least
     ]
-    shaped = {(start, end) for _, start, end in spans}
-    spans += [("random", *m.span()) for m in _CANDIDATE.finditer(text) if m.span() not in shaped]
+    shaped = {(start, end) for _, start, end, _ in spans}
+    tokens = (match for match in _CANDIDATE.finditer(text) if match.span() not in shaped)
+    spans += [("random", *token.span(), token.start()) for token in tokens]
     if not spans:
         return []
-    ratios = log_likelihood_ratios(model, [text[start:end] for _, start, end in spans]).tolist()
+    ratios = log_likelihood_ratios(model, [text[start:end] for _, start, end, _ in spans]).tolist()
     found = []
-    for (kind, start, end), ratio in zip(spans, ratios):
+    for (kind, start, end, match_start), ratio in zip(spans, ratios):
         if kind != "random" or ratio > model.threshold:
-            found.append(Secret(kind, start, end, ratio))
+            found.append(Secret(kind, start, end, ratio, match_start))
             continue
         for first, last, own_ratio in _random_stretches(model, text[start:end]):
             if (start + first, start + last) not in shaped:
-                found.append(Secret(kind, start + first, start + last, own_ratio))
+                found.append(Secret(kind, start + first, start + last, own_ratio, start + first))
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
 
@@ -247,6 +251,9 @@ def find_secrets(documents: DataFrame, model: SecretModel, text_column: str = "t
     different kinds may overlap. They count code points from 0, exclude their end, and are sorted by
     start and then in that order of kinds.
 
+    ``start`` is where the secret itself begins, and ``match_start`` where its whole match does.
+    They differ only for ``assign``, whose match begins at the name that the value is given to.
+
     A null or empty text has no spans. Each row is scanned whole and alone, without a shuffle, so
     repeated rows stay repeated. An input column named ``secrets`` is replaced.
     """

@@ -1,10 +1,12 @@
 """All keys and passwords here are made up for the tests, and open nothing."""
 
+import hashlib
 import random
 import string
 
 import pytest
 
+from loglake.llm.reports import secret_spans
 from loglake.llm.secret_scan import (
     derive_samples,
     find_secrets,
@@ -44,6 +46,25 @@ def test_known_shapes_are_found_without_any_training(spark):
     assert secrets_in(spark, train_secret_model(frame(spark, [], SAMPLES)), expected) == expected
 
 
+def test_the_report_lists_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    expected = {
+        "😀 PassWord' :  \"horse.battery\"": "assign:2:29",
+        f"token = {HEX}": "assign:0:24,hex:8:24",
+        f"{HEX}api_key=twelve_chars": "hex:0:17,assign:16:36",
+        f"AKIA{'X' * 9}TOKEN=twelve_chars": "access:0:18,assign:13:31",
+        "token=elevenchars": "",
+        None: "",
+    }
+    texts = frame(spark, enumerate(expected), "doc_id long, text string")
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(secret_spans(spark, str(tmp_path)).collect())
+    for row, spans in zip(rows, expected.values(), strict=True):
+        assert ",".join(s for s in row.spans.split(",") if not s.startswith("random")) == spans
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+        counts = [spans.count(kind) for kind in ("assign", "access", "hex")]
+        assert [row.n_assign, row.n_access, row.n_hex] == counts
+
+
 def test_the_model_adds_random_tokens_and_leaves_identifiers(spark, model):
     ordinary = "getCustomerAccountName MAX_RETRY_COUNT_2024 project/build/output-file-12"
     expected = {f"use {RANDOM}.": [("random", RANDOM)], ordinary: [], prose(999, 3000, "br"): []}
