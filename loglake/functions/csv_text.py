@@ -6,7 +6,7 @@ so a line gives the same row whether it comes from a file, a stream or a column.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglake.schema import LOG_COLUMNS
@@ -22,6 +22,9 @@ _STATUS = r"^[+-]?\d+\z"
 _VISIBLE_CHARACTER = r"[^\x00-\x20]"
 # A field with its comma. Only quotes that open the field protect commas.
 _FIELD = r'((?:"[^"]*+")*+[^,]*+),'
+# Unlike the CSV reader, from_csv ends a line at U+FFFF and may drop a leading U+FEFF.
+_MARK = "\ufffe"
+_STAND_INS = {_MARK: f"{_MARK}0", "\uffff": f"{_MARK}1", "\ufeff": f"{_MARK}2"}
 
 
 def is_blank(line: Column | str) -> Column:
@@ -68,6 +71,28 @@ def log_fields(line: Column | str) -> Column:
     return F.inline(F.transform(F.array(F.from_csv(line, TEXT_SCHEMA, CSV_OPTIONS)), typed))
 
 
+def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Replace the column ``line`` by the five typed log columns, as the CSV reader gives them.
+
+    ``strict`` leaves out every line that is not well-formed.
+    """
+
+    def restored(name: str) -> Column:
+        field = F.col(name)
+        for character, stand_in in reversed(_STAND_INS.items()):
+            field = F.replace(field, F.lit(stand_in), F.lit(character))
+        return F.when(F.col(name).contains(_MARK), field).otherwise(F.col(name))
+
+    line = F.col("line")
+    for character, stand_in in _STAND_INS.items():
+        line = F.replace(line, F.lit(character), F.lit(stand_in))
+    if strict:
+        lines = lines.where(is_well_formed(line))
+    fields = F.inline(F.array(F.from_csv(line, TEXT_SCHEMA, CSV_OPTIONS)))
+    texts = {name: restored(name) for name in ("log_id", "user_id", "action")}
+    return lines.select("*", fields).drop("line").withColumns({**typed_fields(), **texts})
+
+
 def line_fault(line: Column | str) -> Column:
     """``field_count`` for a line that has not exactly five fields, else its :func:`value_fault`."""
 

@@ -21,11 +21,10 @@ from loglake.schema import CLEAN_COLUMNS, DELIVERY_COLUMNS
 from loglake.session import frees_scratch, is_empty
 from loglake.sources.csv_logs import (
     NoInputFiles,
-    keep_listed,
     list_batch_input,
     list_zone,
+    read_batch_input,
     read_listed,
-    read_zone,
 )
 from loglake.sources.storage import WORK_PREFIX
 from loglake.sources.tables import Change, in_one_pass
@@ -86,7 +85,7 @@ def _replace_from_zone(spark: SparkSession, lake: Lake, options: dict[str, str])
     files = list_batch_input(spark, lake)
     if is_empty(files):
         raise NoInputFiles(lake.root.uri(lake.landing))
-    logs = keep_listed(read_zone(spark, lake, lake.landing, nested=False, **options), files)
+    logs = read_batch_input(lake, files, **options)
     with Change(spark, lake.processed) as change:
         replace_with_files(change, lake, logs, files)
 

@@ -10,8 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglake.functions.csv_text import CSV_OPTIONS, TEXT_SCHEMA, typed_fields, value_fault
-from loglake.functions.keys import is_batch_input, is_csv_in, is_visible_csv
+from loglake.functions.csv_text import (
+    CSV_OPTIONS,
+    TEXT_SCHEMA,
+    parse_lines,
+    typed_fields,
+    value_fault,
+)
+from loglake.functions.keys import file_name, is_batch_input, is_csv_in, is_visible_csv
 from loglake.functions.times import to_second
 from loglake.lake import Lake
 from loglake.operators.skew import lookup_join
@@ -26,12 +32,14 @@ from loglake.sources.scans import (
     scanned_key,
     source_keys,
 )
+from loglake.sources.small_files import fetch_data_lines, small_file_tasks
 from loglake.sources.storage import Folder
 
 # A zone is read as one folder, not through a glob, which would cost one lookup per file. The
 # recursive lookup also keeps subfolders such as dt=2024-01-15 from being taken for partitions.
 ZONE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[!_.]*.csv"}
 _READ_OPTIONS = {**ZONE_OPTIONS, **CSV_OPTIONS, "header": "true"}
+_READABLE_NAME = r"(?s)^[^_.].*\.csv\z"
 
 
 class NoInputFiles(FileNotFoundError):
@@ -88,9 +96,14 @@ def read_zone(
 def read_listed(lake: Lake, files: DataFrame, *carried: str, strict: bool = False) -> DataFrame:
     """Like :func:`read_zone`, for just the files of a manifest, and with its ``carried`` columns.
 
-    ``strict`` leaves out every line that is not well-formed.
+    ``strict`` leaves out every line that is not well-formed. Many small files are fetched by tasks,
+    so that their names never reach the driver.
     """
     spark, root = files.sparkSession, lake.root
+    if tasks := small_file_tasks(files):
+        readable = files.where(file_name("object_key").rlike(_READABLE_NAME))
+        listed = source_keys(readable, *dict.fromkeys(["size_bytes", "last_modified", *carried]))
+        return _at_listed_time(parse_lines(fetch_data_lines(root, listed, tasks), strict), *carried)
 
     def scan(keys: Sequence[str]) -> DataFrame:
         if not keys:
@@ -103,6 +116,14 @@ def read_listed(lake: Lake, files: DataFrame, *carried: str, strict: bool = Fals
     return _at_listed_time(scan_files(scan, listed), *carried)
 
 
+def read_batch_input(lake: Lake, files: DataFrame, **options: str) -> DataFrame:
+    """Read the files from :func:`list_batch_input`. ``options`` go to Spark's CSV reader."""
+    if not options and small_file_tasks(files):
+        return read_listed(lake, files)
+    zone = read_zone(files.sparkSession, lake, lake.landing, nested=False, **options)
+    return keep_listed(zone, files)
+
+
 def keep_listed(logs: DataFrame, files: DataFrame) -> DataFrame:
     """Of the rows of a zone or a stream, those of a manifest's files, as :func:`read_listed`."""
     return _at_listed_time(lookup_join(logs, source_keys(files, "last_modified"), ["source_key"]))
