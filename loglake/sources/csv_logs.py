@@ -40,6 +40,7 @@ from loglake.sources.storage import Folder
 ZONE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[!_.]*.csv"}
 _READ_OPTIONS = {**ZONE_OPTIONS, **CSV_OPTIONS, "header": "true"}
 _READABLE_NAME = r"(?s)^[^_.].*\.csv\z"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class NoInputFiles(FileNotFoundError):
@@ -137,17 +138,29 @@ def _at_listed_time(rows: DataFrame, *carried: str) -> DataFrame:
     return rows.select(*LOG_COLUMNS, "source_key", landed_at.alias("landed_at"), *carried)
 
 
-def stream_landing(spark: SparkSession, lake: Lake, max_bytes_per_batch: int) -> DataFrame:
-    """Like :func:`read_zone`, as a stream of the files that arrive in the landing zone."""
-    rows = (
-        spark.readStream.schema(TEXT_SCHEMA)
+def stream_landing(
+    spark: SparkSession, lake: Lake, max_bytes_per_batch: int, fetch_tasks: int | None = None
+) -> DataFrame:
+    """Like :func:`read_zone`, as a stream of the files that arrive in the landing zone.
+
+    For many small files, pass their ``small_file_tasks`` as ``fetch_tasks``. Rows and checkpoint
+    are the same either way, so each run can choose anew.
+    """
+    source = (
+        spark.readStream.format("binaryFile" if fetch_tasks else "csv")
+        .schema(_FILE_SCHEMA if fetch_tasks else TEXT_SCHEMA)
         .options(**_READ_OPTIONS, **lake.root.spark_options)
         .option("maxBytesPerTrigger", max_bytes_per_batch)
         # Another job may load and archive the files of a failed batch before it is tried again.
         .option("ignoreMissingFiles", True)
-        .csv(lake.root.read_path(lake.landing))
+        .load(lake.root.read_path(lake.landing))
     )
-    return _with_delivery(_only_visible(rows, lake.root, lake.landing, nested=True), lake.root)
+    visible = _only_visible(source, lake.root, lake.landing, nested=True)
+    if not fetch_tasks:
+        return _with_delivery(visible, lake.root)
+    files = visible.select(scanned_key(lake.root), "length").toDF("source_key", "size_bytes")
+    lines = fetch_data_lines(lake.root, files, fetch_tasks, skip_missing=True)
+    return parse_lines(lines).select(*DELIVERED_LOG_SCHEMA.names)
 
 
 def _scan_zone(

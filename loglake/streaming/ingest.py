@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loglake.lake import Lake
 from loglake.plans.archiving import move_to_archive, with_archive_key
 from loglake.plans.loading import Loader
-from loglake.session import frees_scratch, is_empty, no_rows
+from loglake.session import frees_scratch, is_empty, no_rows, sql_settings
 from loglake.sources.csv_logs import list_visible, stream_landing
+from loglake.sources.small_files import small_file_tasks
 from loglake.sources.tables import finish_stopped_change
 from loglake.streaming.runner import MAX_BYTES_PER_BATCH, drain
 
@@ -25,9 +26,11 @@ def ingest_new_files(
     if is_empty(waiting):
         return no_rows(spark, "object_key string, archive_key string, rows_written bigint")
 
-    loader = Loader(waiting, lake)
-    arrivals = stream_landing(spark, lake, max_bytes_per_batch)
-    drain(arrivals, lake.checkpoint("ingest"), lambda batch, batch_id: loader.append_from(batch))
+    loader, tasks = Loader(waiting, lake), small_file_tasks(waiting)
+    arrivals = stream_landing(spark, lake, max_bytes_per_batch, tasks)
+    # Left alone, Spark would start a task for every few files, however small they are.
+    with sql_settings(spark, {"spark.sql.files.maxPartitionNum": tasks} if tasks else {}):
+        drain(arrivals, lake.checkpoint("ingest"), lambda batch, _: loader.append_from(batch))
     # A stream knows files by name, and ignores those much older than its newest. So it misses
     # reused names, long-delayed files, and those that it saw before they were listed.
     loader.append_rest()

@@ -4,10 +4,15 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from loglake import Lake
 from loglake.plans import batch
+from loglake.plans.loading import Loader
 from loglake.sources import csv_logs, small_files
-from loglake.sources.csv_logs import list_visible, read_listed
+from loglake.sources.csv_logs import list_visible, read_listed, read_zone, stream_landing
+from loglake.streaming.ingest import ingest_new_files
+from loglake.streaming.runner import drain
 from tests.awkward import NAMES
 from tests.support import HEADER, at, bag, csv_of, files_in, put, stop
 
@@ -65,3 +70,32 @@ def test_a_run_over_many_small_files_takes_no_names_to_the_driver(spark, lake, m
     assert bag(batch.orchestrate_landing_run(spark, lake), "rows_written") == {1: len(ids)}
     assert bag(lake.processed.read(spark), "log_id") == ids
     assert files_in(lake.root.path, "raw") == {}
+
+
+def test_a_fetching_stream_gives_the_rows_of_the_csv_reader(spark, lake):
+    put_damaged_files(lake)
+    streamed = Counter()
+    arrivals = stream_landing(spark, lake, max_bytes_per_batch=10**6, fetch_tasks=3)
+    drain(arrivals, lake.checkpoint("test"), lambda rows, _: streamed.update(bag(rows)))
+    assert streamed == bag(read_zone(spark, lake, lake.landing, nested=True))
+
+
+def test_a_stopped_ingest_works_off_its_backlog_in_few_tasks(spark, tmp_path, monkeypatch):
+    lake = Lake(tmp_path)
+    put(lake.root.path, {f"raw/logs/{name}.csv": csv_of(name) for name in ("early", "gone")})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Loader, "append_from", stop)
+        ingest_new_files(spark, lake)
+    lake.root.move("raw/logs/gone.csv", "elsewhere/gone.csv")
+    ids, batches = put_many_files(lake), []
+
+    def append_and_note(loader, logs, append=Loader.append_from):
+        batches.append((logs.count(), logs.rdd.getNumPartitions()))
+        append(loader, logs)
+
+    monkeypatch.setattr(Loader, "append_from", append_and_note)
+    ingest_new_files(spark, lake)
+    assert bag(lake.processed.read(spark), "log_id") == ids + Counter(["early"])
+    assert files_in(lake.root.path, "raw") == {}
+    cores = spark.sparkContext.defaultParallelism
+    assert batches == [(1, cores), (len(ids), cores)]
