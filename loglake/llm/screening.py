@@ -1,20 +1,13 @@
 """Keeping the rows whose 64-bit ``hash`` is in a set that may be too large to broadcast."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglake.llm.columns import positions
+from loglake.operators.bloom import BLOCK_BITS, split_by_bloom_filter
 from loglake.operators.joins import fits_broadcast
 from loglake.operators.skew import spread_join
 from loglake.session import materialize
 
-# At most 65,536 blocks of 64 words of 64 bits: 32 MB, however many hashes there are.
-_BLOCK_BITS = 16
-_WORDS_PER_BLOCK = 64
-_BITS_PER_HASH = 4
-
 
 def keep_known_hashes(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Exactly the ``rows`` whose ``hash`` is among the stored ``known`` ones; null never is.
@@ -37,34 +30,6 @@ def join_rare_matches(rows: DataFrame, per_key: DataFrame, key: str) -> DataFram
     return spread_join(likely, per_key, [key])
 
 
-def pass_bloom_filter(
-    rows: DataFrame, known: DataFrame, block_bits: int = _BLOCK_BITS
-) -> DataFrame:
-    """All ``rows`` with a ``known`` hash, and a few others, without shuffling them.
-
-    Each hash sets a few bits of a single word, as in Putze et al., "Cache-, Hash- and
-    Space-Efficient Bloom Filters" (2007). By default, about 0.15% of the other rows pass against
-    10 million hashes, and 9% against 50 million.
-    """
-    block, word = F.shiftrightunsigned("hash", 64 - block_bits), _six_bits(_BITS_PER_HASH)
-    one = F.lit(1).cast("long")
-    bits = [F.call_function("shiftleft", one, _six_bits(n)) for n in range(_BITS_PER_HASH)]
-    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
-
-    words = F.transform(
-        positions(F.lit(_WORDS_PER_BLOCK)), lambda n: F.zeroifnull(F.try_element_at("used", n))
-    )
-    blocks = materialize(
-        known.groupBy(block.alias("block"), word.alias("word"))
-        .agg(F.bit_or(mask).alias("bits"))
-        .dropna()
-        .groupBy("block")
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("used"))
-        .select("block", words.alias("words"))
-    )
-    all_set = blocks["words"][word].bitwiseAND(mask) == mask
-    return rows.join(F.broadcast(blocks), (block == blocks["block"]) & all_set, "left_semi")
-
-
-def _six_bits(number: int) -> Column:
-    return F.shiftrightunsigned("hash", 6 * number).bitwiseAND(63).cast("int")
+def pass_bloom_filter(rows: DataFrame, known: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """All ``rows`` with a ``known`` hash, and a few others, without shuffling them."""
+    return split_by_bloom_filter(rows, known, block_bits)[0]

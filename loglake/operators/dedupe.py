@@ -3,27 +3,45 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglake.operators.bloom import sparse_join
 from loglake.operators.cleaning import clean_logs, flag_errors
 from loglake.schema import CLEAN_COLUMNS
+from loglake.session import materialize
 
 # Among rows of one log id, the greatest in these columns wins. Null is least.
 PRECEDENCE = ["landed_at", "timestamp", "status_code", "user_id", "action"]
 
+_HASH = "log_id_hash"
+
 
 def precedence(*carried: str) -> Column:
     """A struct that orders rows by which one wins, with further columns carried along."""
     return F.struct(*PRECEDENCE, *carried)
 
 
-def latest_per_id(cleaned: DataFrame, *carried: str) -> DataFrame:
+def latest_per_id(cleaned: DataFrame, *carried: str, few_repeats: bool = False) -> DataFrame:
     """The winning row of each non-null log id, and in ``copies`` how many rows had the id.
 
     As an aggregate, this picks a winner in every task before the shuffle, so a placeholder id
     shared by many rows costs no more than any other.
+
+    ``few_repeats`` gives the same result for stored rows, and moves far less if most ids occur
+    once: a first job counts hashes of the ids, and only rows with a repeated hash are shuffled.
     """
+    identified = cleaned.where(F.col("log_id").isNotNull())
+    if not few_repeats:
+        return _pick_winners(identified, *carried)
+    hashed = identified.select("log_id", *PRECEDENCE, *carried, F.xxhash64("log_id").alias(_HASH))
+    repeated = materialize(hashed.groupBy(_HASH).count().where(F.col("count") > 1))
+    counted = sparse_join(hashed, repeated.toDF(_HASH, "copies"), _HASH, "left").drop(_HASH)
+    winners = materialize(_pick_winners(counted.dropna(subset="copies"), *carried))
+    alone = counted.where(F.col("copies").isNull()).fillna(1, "copies")
+    return winners.unionByName(flag_errors(alone))
+
+
+def _pick_winners(identified: DataFrame, *carried: str) -> DataFrame:
     return (
-        cleaned.where(F.col("log_id").isNotNull())
-        .groupBy("log_id")
+        identified.groupBy("log_id")
         .agg(F.max(precedence(*carried)).alias("winner"), F.count("*").alias("copies"))
         .select("log_id", "winner.*", "copies")
         .transform(flag_errors)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglake.lake import Lake
+from loglake.operators.bloom import sparse_join
 from loglake.operators.cleaning import clean_logs
 from loglake.operators.dedupe import latest_per_id, precedence
 from loglake.operators.skew import lookup_join
 from loglake.plans.loading import count_loads
 from loglake.schema import CLEAN_COLUMNS, DELIVERY_COLUMNS, PROCESSED_SCHEMA
 from loglake.session import frees_scratch, materialize
-from loglake.sources.csv_logs import keep_listed, list_batch_input, read_zone
+from loglake.sources.csv_logs import list_batch_input, read_batch_input
 from loglake.sources.tables import FILE, Change, Table
 
 
@@ -25,10 +26,14 @@ def upsert_logs(spark: SparkSession, lake: Lake) -> DataFrame:
     The landing files count as loaded but stay where they are; merging them again changes nothing.
     """
     files = list_batch_input(spark, lake)
-    logs = keep_listed(read_zone(spark, lake, lake.landing, nested=False), files)
-    changes = merge_logs(logs, lake)
+    changes = merge_logs(read_batch_input(lake, files), lake)
     table = lake.processed.read(spark).select(*CLEAN_COLUMNS, "landed_at")
-    return table.join(changes, "log_id", "left").fillna("unchanged", "change_kind")
+    # A winner is the only stored row of its id, and arrived when one of the files did.
+    arrivals = files.select(F.col("last_modified").alias("landed_at")).distinct()
+    arrived = lookup_join(table, arrivals, ["landed_at"], "left_semi")
+    others = lookup_join(table, arrivals, ["landed_at"], "left_anti")
+    marked = arrived.join(changes, "log_id", "left").unionByName(others, allowMissingColumns=True)
+    return marked.select(*table.columns, "change_kind").fillna("unchanged", "change_kind")
 
 
 @frees_scratch
@@ -42,17 +47,18 @@ def merge_logs(logs: DataFrame, lake: Lake) -> DataFrame:
     spark, table = logs.sparkSession, lake.processed
     cleaned = materialize(clean_logs(logs))
     with Change(spark, table) as change:
-        ids = materialize(cleaned.select("log_id").dropna().distinct())
+        latest = latest_per_id(cleaned, "source_key", few_repeats=True)
         stored = table.read_with_files(spark)
-        rivals = materialize(lookup_join(stored, ids, ["log_id"], "left_semi"))
-        winners = materialize(_winners(cleaned, rivals))
+        rivals = materialize(sparse_join(stored, latest.select("log_id"), "log_id", "left_semi"))
+        winners = materialize(_winners(latest, rivals))
         beaten = winners.where(F.col("change_kind") != "inserted").select("log_id")
         holders = rivals.select("log_id", FILE).distinct().join(beaten, "log_id", "left_semi")
         change.rewrite_files(
             table,
             holders.select(FILE).distinct(),
-            lambda old: lookup_join(old, beaten, ["log_id"], "left_anti"),
+            lambda old: sparse_join(old, beaten, "log_id", "left_anti"),
             winners,
+            regroup=False,
         )
 
         unmatched = cleaned.where(F.col("log_id").isNull())
@@ -64,8 +70,8 @@ def merge_logs(logs: DataFrame, lake: Lake) -> DataFrame:
     return winners.select("log_id", "change_kind")
 
 
-def _winners(cleaned: DataFrame, rivals: DataFrame) -> DataFrame:
-    rivals = latest_per_id(rivals).select("log_id", precedence().alias("rival"))
+def _winners(latest: DataFrame, rivals: DataFrame) -> DataFrame:
+    rivals = materialize(latest_per_id(rivals).select("log_id", precedence().alias("rival")))
     new, old = precedence(), F.col("rival")
     kind = (
         F.when(old.isNull(), "inserted")
@@ -73,8 +79,7 @@ def _winners(cleaned: DataFrame, rivals: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        latest_per_id(cleaned, "source_key")
-        .join(rivals, "log_id", "left")
+        sparse_join(latest, rivals, "log_id", "left")
         .where(old.isNull() | (new > old))
         .select(*PROCESSED_SCHEMA.names, kind.alias("change_kind"))
     )

@@ -263,13 +263,18 @@ class Change:
         files: DataFrame,
         staying: Callable[[DataFrame], DataFrame],
         rows: DataFrame | None,
+        regroup: bool = True,
     ) -> None:
-        """Swap the files named in ``FILE`` for their ``staying`` rows, and add ``rows``, if any."""
+        """Swap the files named in ``FILE`` for their ``staying`` rows, and add ``rows``, if any.
+
+        Without ``regroup``, only ``rows`` are shuffled; the others are written where they are read.
+        """
         if self._root.exists(table.key) and not is_empty(files := self._save_list(table, files)):
             kept = staying(table.read_files(files)).drop(FILE)
             if rows is not None:
-                kept = kept.unionByName(rows, allowMissingColumns=True)
-            self._stage(table, kept, "listed", in_ranges)
+                added = rows if regroup else in_ranges(table, rows)
+                kept = kept.unionByName(added, allowMissingColumns=True)
+            self._stage(table, kept, "listed", in_ranges if regroup else as_partitioned)
         elif rows is not None:
             self.append(table, rows, in_ranges)
 
