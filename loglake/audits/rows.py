@@ -1,5 +1,7 @@
 """The quality of delivered log rows, before any cleaning."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,10 @@ from loglake.operators.aggregates import most_frequent
 from loglake.operators.cleaning import drop_anonymous, normalize_action
 from loglake.operators.skew import with_group_values
 from loglake.schema import LOG_COLUMNS
-from loglake.session import materialize
+from loglake.session import materialize, sql_settings
+
+# A task of the profile holds every distinct value of its rows in memory, up to five for each row.
+PROFILED_ROWS_PER_TASK = 500_000
 
 
 def conflicting_log_ids(logs: DataFrame) -> DataFrame:
@@ -45,7 +50,21 @@ def profile_log_columns(logs: DataFrame) -> DataFrame:
     """Nulls, exact distinct values and placeholders for each log column and day of arrival.
 
     A placeholder is a blank text or the word null: it means nothing but passes a null test.
+    The number of tasks follows the number of rows, which bounds each task's memory.
     """
+    needed = math.ceil(logs.count() / PROFILED_ROWS_PER_TASK)
+    tasks = max(needed, logs.sparkSession.sparkContext.defaultParallelism)
+    # Spark would size the tasks by compressed bytes, which say little about the values in them.
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with sql_settings(logs.sparkSession, settings):
+        return materialize(_profile(logs))
+
+
+def _profile(logs: DataFrame) -> DataFrame:
     as_text = {
         "timestamp": F.unix_micros("timestamp").cast("string"),
         "status_code": F.col("status_code").cast("string"),

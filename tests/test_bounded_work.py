@@ -3,12 +3,15 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from loglake.audits import rows as row_audits
 from loglake.operators import joins
 from loglake.operators.cleaning import clean_logs
 from loglake.operators.dedupe import latest_per_id
 from loglake.plans.batch import write_partitioned
 from loglake.plans.upsert import upsert_logs
+from loglake.session import materialize
 from loglake.sources import tables
 from tests.support import at, bag, csv_of, keyed, log, logs_frame, put
 
@@ -44,3 +47,22 @@ def test_a_merge_shuffles_only_the_rows_that_it_adds(spark, lake, monkeypatch, e
         "new": (500, "inserted"),
     }
     assert shuffled == {"7": 1, "new": 1}
+
+
+def test_a_profile_gets_more_tasks_for_more_rows(spark, monkeypatch):
+    context = spark.sparkContext
+    tasks = context.defaultParallelism + 20
+    ids = spark.range(tasks * 100).select(F.col("id").cast("string").alias("log_id"))
+    logs = materialize(ids.crossJoin(logs_frame(spark, [log()]).drop("log_id")))
+    monkeypatch.setattr(row_audits, "PROFILED_ROWS_PER_TASK", 100)
+
+    context.setLocalProperty("spark.jobGroup.id", "profile")
+    try:
+        distinct = keyed(row_audits.profile_log_columns(logs), "column_name", "distinct_count")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert distinct.pop("log_id") == tasks * 100 and set(distinct.values()) == {1}
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("profile"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) == tasks
