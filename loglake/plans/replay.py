@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglake.functions.csv_text import parse_lines
 from loglake.functions.keys import former_landing_key
 from loglake.functions.times import as_utc, instant
 from loglake.lake import Lake
@@ -15,6 +16,8 @@ from loglake.plans.loading import count_loads, deliveries
 from loglake.schema import CLEAN_COLUMNS, DELIVERY_COLUMNS
 from loglake.session import frees_scratch, is_empty, materialize
 from loglake.sources.csv_logs import NoInputFiles, list_visible, read_listed, read_zone
+from loglake.sources.scans import source_keys
+from loglake.sources.small_files import fetch_data_lines, small_file_tasks
 from loglake.sources.tables import Change
 
 logger = logging.getLogger(__name__)
@@ -121,6 +124,11 @@ def _warn_of_gaps(spark: SparkSession, lake: Lake) -> None:
 
 
 def _archived_rows(spark: SparkSession, lake: Lake) -> DataFrame:
-    rows = clean_logs(read_zone(spark, lake, lake.archive, nested=True))
+    files = list_visible(spark, lake, lake.archive)
+    if tasks := small_file_tasks(files):
+        lines = fetch_data_lines(lake.root, source_keys(files, "size_bytes"), tasks)
+        rows = parse_lines(lines).drop("size_bytes")
+    else:
+        rows = read_zone(spark, lake, lake.archive, nested=True)
     landed_as = former_landing_key("source_key", lake.landing, lake.archive)
-    return rows.withColumn("source_key", landed_as)
+    return clean_logs(rows).withColumn("source_key", landed_as)

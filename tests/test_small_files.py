@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from loglake import Lake
-from loglake.plans import batch
+from loglake.plans import batch, replay
 from loglake.plans.loading import Loader
 from loglake.sources import csv_logs, small_files
 from loglake.sources.csv_logs import list_visible, read_listed, read_zone, stream_landing
@@ -99,3 +100,14 @@ def test_a_stopped_ingest_works_off_its_backlog_in_few_tasks(spark, tmp_path, mo
     assert files_in(lake.root.path, "raw") == {}
     cores = spark.sparkContext.defaultParallelism
     assert batches == [(1, cores), (len(ids), cores)]
+
+
+def test_a_backfill_fetches_an_archive_of_many_small_files(spark, lake, monkeypatch):
+    ids = put_many_files(lake, "archive/logs/nested")
+    others = {"_hidden.csv": csv_of("hidden"), "later.csv": csv_of("later", day=2)}
+    put(f"{lake.root.path}/archive/logs", others)
+    monkeypatch.setattr(replay, "read_zone", stop)
+    table = replay.backfill_event_days(spark, lake, date(2024, 1, 1), date(2024, 1, 2))
+    assert bag(table, "log_id") == ids
+    sources = Counter(f"raw/logs/nested/{name}.csv" for name in ids)
+    assert bag(lake.processed.read(spark), "source_key") == sources
