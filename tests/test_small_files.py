@@ -102,6 +102,21 @@ def test_a_stopped_ingest_works_off_its_backlog_in_few_tasks(spark, tmp_path, mo
     assert batches == [(1, cores), (len(ids), cores)]
 
 
+def test_each_run_of_ingestion_parses_many_small_files_in_few_tasks(spark, tmp_path, monkeypatch):
+    lake, ids, tasks = Lake(tmp_path), Counter(), []
+
+    def append_and_note(loader, logs, append=Loader.append_from):
+        tasks.append(logs.rdd.getNumPartitions())
+        append(loader, logs)
+
+    monkeypatch.setattr(Loader, "append_from", append_and_note)
+    for folder in ("raw/logs", "raw/logs/later"):
+        ids += put_many_files(lake, folder)
+        assert set(bag(ingest_new_files(spark, lake), "rows_written")) == {1}
+    assert bag(lake.processed.read(spark), "log_id") == ids
+    assert tasks == [spark.sparkContext.defaultParallelism] * 2
+
+
 def test_a_backfill_fetches_an_archive_of_many_small_files(spark, lake, monkeypatch):
     ids = put_many_files(lake, "archive/logs/nested")
     others = {"_hidden.csv": csv_of("hidden"), "later.csv": csv_of("later", day=2)}
