@@ -71,6 +71,10 @@ class Lake:
         """Where the named stream keeps its progress between runs."""
         return self.root.uri(_STREAM_PREFIX + stream)
 
+    def listings(self, stream: str) -> str:
+        """The prefix of the saved manifests that feed the named stream."""
+        return f"{_STREAM_PREFIX}{stream}.listings/"
+
     def stream_id(self, stream: str) -> str:
         """The id that Spark gave a started stream. It changes only with a new checkpoint."""
         return json.loads(self.root.read_note(f"{_STREAM_PREFIX}{stream}/metadata"))["id"]

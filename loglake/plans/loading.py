@@ -109,23 +109,25 @@ class Loader:
 
     def append_from(self, logs: DataFrame) -> None:
         """Append the rows that come from waiting files. Files must be whole in ``logs``."""
-        self._append(keep_listed(logs, self._waiting()))
+        self.append(keep_listed(logs, self.waiting()))
 
     def append_rest(self) -> None:
         """Read and append all files that still wait, unless they have no row to give."""
-        logs = read_listed(self._lake, self._waiting().where(F.col("size_bytes") > 0))
+        logs = read_listed(self._lake, self.waiting().where(F.col("size_bytes") > 0))
         if not is_empty(clean_logs(logs)):
-            self._append(logs)
+            self.append(logs)
 
-    def _waiting(self) -> DataFrame:
+    def waiting(self) -> DataFrame:
+        """The files of the listing that are not loaded yet."""
         return self.files.where(F.col("rows_written").isNull())
 
-    def _append(self, logs: DataFrame) -> None:
+    def append(self, logs: DataFrame) -> None:
+        """Append the rows of whole files that are known to wait, with their times as listed."""
         table = self._lake.processed
         with Change(logs.sparkSession, table) as change:
             if change.version != self._version:
                 raise ConcurrentChange("Another job may have already loaded some of these files.")
-            change.append(table, clean_logs(logs), _layout_for(self._waiting()))
+            change.append(table, clean_logs(logs), _layout_for(self.waiting()))
             counts = change.staged(table).groupBy("source_key").agg(F.count("*").alias("added"))
             counted = materialize(self.files.join(counts, "source_key", "left"))
             loads = counted.dropna(subset="added").withColumn("rows_written", F.col("added"))

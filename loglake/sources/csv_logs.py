@@ -5,6 +5,8 @@ file's first remaining line are skipped. A damaged line stays, with null for wha
 cannot be parsed. Spark splits large files, so no task has to read one alone.
 """
 
+import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,7 @@ ZONE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "[!_.]*.csv"}
 _READ_OPTIONS = {**ZONE_OPTIONS, **CSV_OPTIONS, "header": "true"}
 _READABLE_NAME = r"(?s)^[^_.].*\.csv\z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILES_PER_PAGE = 20_000
 
 
 class NoInputFiles(FileNotFoundError):
@@ -163,6 +166,35 @@ def stream_landing(
     return parse_lines(lines).select(*DELIVERED_LOG_SCHEMA.names)
 
 
+def stream_listed(
+    lake: Lake, files: DataFrame, stream: str, max_bytes_per_batch: int, fetch_tasks: int
+) -> DataFrame:
+    """Like :func:`read_listed`, as the named stream of the rows of very many small, visible files.
+
+    The manifest is saved in pages beside the stream's checkpoint. The stream then looks up and
+    remembers only the pages, and tasks fetch the files that those name. Each file is whole in one
+    batch, and the mean batch holds at most ``max_bytes_per_batch``, or one file.
+    """
+    root, listings = lake.root, lake.listings(stream)
+    listing = f"{listings}{uuid.uuid4().hex}/"
+    listed = source_keys(files, "size_bytes", "last_modified")
+    count, size = listed.select(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
+    batches = min(math.ceil(size / max_bytes_per_batch), count) or 1
+    pages_per_batch = math.ceil(count / batches / _FILES_PER_PAGE) or 1
+    pages = listed.repartition(batches * pages_per_batch)
+    pages.write.options(**root.spark_options).parquet(root.uri(listing))
+
+    arrivals = (
+        files.sparkSession.readStream.schema(listed.schema)
+        .options(**root.spark_options, recursiveFileLookup=True, maxFilesPerTrigger=pages_per_batch)
+        .parquet(root.read_path(listings))
+        # What a stopped run left undone is in this manifest again, and must not come twice.
+        .where(lies_directly_in(root, listing))
+    )
+    lines = fetch_data_lines(root, arrivals, fetch_tasks, skip_missing=True)
+    return _at_listed_time(parse_lines(lines))
+
+
 def _scan_zone(
     spark: SparkSession, lake: Lake, zone: str, nested: bool, **options: str
 ) -> DataFrame:

@@ -6,11 +6,15 @@ from loglake.lake import Lake
 from loglake.plans.archiving import move_to_archive, with_archive_key
 from loglake.plans.loading import Loader
 from loglake.session import frees_scratch, is_empty, no_rows, sql_settings
-from loglake.sources.csv_logs import list_visible, stream_landing
+from loglake.sources.csv_logs import list_visible, stream_landing, stream_listed
 from loglake.sources.small_files import small_file_tasks
 from loglake.sources.tables import finish_stopped_change
 from loglake.streaming.runner import MAX_BYTES_PER_BATCH, drain
 
+# A stream over a folder looks up and remembers every file in a single thread. More small files
+# than this are streamed from their listing instead.
+MAX_TRACKED_FILES = 5_000
+
 
 @frees_scratch
 def ingest_new_files(
@@ -27,10 +31,15 @@ def ingest_new_files(
         return no_rows(spark, "object_key string, archive_key string, rows_written bigint")
 
     loader, tasks = Loader(waiting, lake), small_file_tasks(waiting)
-    arrivals = stream_landing(spark, lake, max_bytes_per_batch, tasks)
-    # Left alone, Spark would start a task for every few files, however small they are.
-    with sql_settings(spark, {"spark.sql.files.maxPartitionNum": tasks} if tasks else {}):
-        drain(arrivals, lake.checkpoint("ingest"), lambda batch, _: loader.append_from(batch))
+    if not tasks or waiting.count() <= MAX_TRACKED_FILES:
+        arrivals = stream_landing(spark, lake, max_bytes_per_batch, tasks)
+        # Left alone, Spark would start a task for every few files, however small they are.
+        with sql_settings(spark, {"spark.sql.files.maxPartitionNum": tasks} if tasks else {}):
+            drain(arrivals, lake.checkpoint("ingest"), lambda batch, _: loader.append_from(batch))
+    elif not is_empty(loader.waiting()):
+        stream = "ingest_listed"
+        arrivals = stream_listed(lake, loader.waiting(), stream, max_bytes_per_batch, tasks)
+        drain(arrivals, lake.checkpoint(stream), lambda batch, _: loader.append(batch))
     # A stream knows files by name, and ignores those much older than its newest. So it misses
     # reused names, long-delayed files, and those that it saw before they were listed.
     loader.append_rest()
